@@ -139,7 +139,7 @@ def _widen(templates: DataFrame, min_variants: int) -> DataFrame:
 
 
 def _single_spaced(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"(?U)\s+", " "))
 
 
 def _tokens(text: Column) -> Column:

@@ -8,11 +8,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.strict_json import with_json_value
+from eventlake.functions.strict_json import evaluated_once, with_json_value
 from eventlake.plans.staging_audit import SPOILED_STATES, with_state
 from eventlake.session import materialize
 from eventlake.sources.file_table import FileTable
-from eventlake.sources.staging import write_objects
+from eventlake.sources.staging import readable_events, write_objects
 
 FRAGMENT = "object_key string, piece_no int, text string"
 SALVAGED_PREFIX = "salvaged-"
@@ -33,8 +33,9 @@ def open_fragments(spark: SparkSession, path: str) -> FileTable:
 def split_spoiled(objects: DataFrame) -> DataFrame:
     """Cut each spoiled payload into pieces: ``piece_no``, verbatim ``text`` and ``recovered``.
 
-    Joined by commas, a file's pieces give back all that lay between its brackets. Sound files are
-    weeded out in the JVM, so only the few spoiled ones reach Python.
+    Joined by commas, a file's pieces give back all that lay between its brackets. A stray closing
+    bracket leaves the pieces up to it readable for a build; all others are marked ``lost``. Sound
+    files are weeded out in the JVM, so only the few spoiled ones reach Python.
     """
 
     @F.pandas_udf(_PIECES)
@@ -42,27 +43,36 @@ def split_spoiled(objects: DataFrame) -> DataFrame:
         return payloads.map(lambda payload: list(_pieces(payload)))
 
     spoiled = with_state(objects).where(F.col("state").isin(*SPOILED_STATES))
-    pieces = spoiled.select("object_key", F.posexplode(pieces_of("payload")))
-    pieces = pieces.select("object_key", F.col("pos").alias("piece_no"), "col.*")
+    readable = evaluated_once(readable_events(F.col("payload")))
+    pieces = (
+        spoiled.withColumn("readable", readable)
+        .select("object_key", "readable", F.posexplode(pieces_of("payload")))
+        .select("object_key", "readable", F.col("pos").alias("piece_no"), "col.*")
+    )
     # Python finds the boundaries, but is laxer about JSON than the build that will read the piece.
     recovered = F.col("intact") & F.col("_value").isNotNull()
     return with_json_value(pieces, "text", "_value").select(
-        "object_key", "piece_no", "text", recovered.alias("recovered")
+        "object_key",
+        "piece_no",
+        "text",
+        recovered.alias("recovered"),
+        (F.col("piece_no") >= F.col("readable")).alias("lost"),
     )
 
 
 def salvage_objects(
     objects: DataFrame, staging: str, fragments: FileTable, load_id: str
 ) -> DataFrame:
-    """Stage each spoiled file's events again as a sound batch, and quarantine what is left.
+    """Stage each spoiled file's lost events as a sound batch, and quarantine the fragments.
 
-    The new file has the old name after ``salvaged-``. Returns the pieces of ``split_spoiled``.
+    The new file has the old name after ``salvaged-``, and a build that reads both gets each event
+    once. Returns the pieces of ``split_spoiled``.
     """
     pieces = materialize(split_spoiled(objects))
     # One list per staged file, which its size bounds.
     bodies = F.sort_array(F.collect_list(F.struct("piece_no", "text")))["text"]
     repacked = (
-        pieces.where("recovered")
+        pieces.where("recovered AND lost")
         .groupBy(F.concat(F.lit(SALVAGED_PREFIX), "object_key").alias("object_key"))
         .agg(F.concat(F.lit("["), F.array_join(bodies, ","), F.lit("]")).alias("payload"))
     )

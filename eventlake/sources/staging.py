@@ -83,13 +83,9 @@ def parse_events(
     """
     schema = _STAGED_EVENTS if keep_data else _STAGED_EVENTS_WITHOUT_DATA
     payload = F.col("payload")
-    # Spark takes a syntax error inside a wanted field for a bad value and reads on. A first pass
-    # that wants no field has no such blind spot.
-    elements = F.from_json(payload, "array<struct<>>", STRICT_OPTIONS)
-    events = (
-        F.when(F.forall(elements, F.isnotnull), F.from_json(payload, schema, STRICT_OPTIONS))
-        .when(~is_blank(payload), F.array(F.lit(None)).cast(schema))
-    )
+    typed = F.from_json(payload, schema, STRICT_OPTIONS)
+    trace_of_spoiled = F.when(~is_blank(payload), F.array(F.lit(None)).cast(schema))
+    events = F.when(F.forall(_elements(payload), F.isnotnull), typed).otherwise(trace_of_spoiled)
     exploded = objects.select(*carry, F.inline(events))
     sent_time = F.col("timestamp")
     time = F.coalesce(
@@ -104,6 +100,21 @@ def parse_events(
     return parsed.withColumn("data", _last_value_wins(F.col("data"))) if keep_data else parsed
 
 
+def readable_events(payload: Column) -> Column:
+    """How many real events ``parse_events`` finds in a payload."""
+    elements = _elements(payload)
+    return F.when(F.forall(elements, F.isnotnull), F.size(elements)).otherwise(0)
+
+
+def _elements(payload: Column) -> Column:
+    """The first JSON value as an array of objects; null, or with nulls in it, if it is none.
+
+    Spark takes a syntax error inside a wanted field for a bad value and reads on. A parse that
+    wants no field has no such blind spot.
+    """
+    return F.from_json(payload, "array<struct<>>", STRICT_OPTIONS)
+
+
 def _last_value_wins(data: Column) -> Column:
     """``from_json`` keeps repeated keys in a map, which other map functions reject."""
     keys = F.map_keys(data)

@@ -1,19 +1,27 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
+import json
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventlake.sources import changes
 from eventlake.sources.inputs import INPUT_SCHEMAS
 
+STOPS = ("before the record", "between two moves", "after the last move")
+
 
 def utc(text: str) -> datetime:
     """The instant of an ISO-8601 time without an offset, read as UTC."""
@@ -32,7 +40,14 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
 def deliver(folder: Path, schema: str, rows: list[tuple]) -> None:
     """Put one more Parquet file into a folder that a stream reads."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(schema, rows), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
@@ -74,6 +89,54 @@ def data_files(folder: Path | str) -> set[str]:
     return {str(name) for name in names if not any(part[0] in "._" for part in name.parts)}
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain()
+    return plan.getvalue()
+
+
+def verdict_of(body: str | None) -> str:
+    """What Python's JSON parser, without its extensions, makes of a body."""
+    try:
+        value = json.loads(body or "", parse_constant=int)
+    except ValueError:
+        return "malformed"
+    return "object" if isinstance(value, dict) else "non_object"
+
+
+def type_of(text: str | None) -> str | None:
+    for number, name in enumerate(["Error", "Trace", "Performance"]):
+        if (text or "").lower() in (name.lower(), str(number)):
+            return name
+    return None
+
+
+@contextmanager
+def stopping(point: str) -> Iterator[None]:
+    """A block that must fail, because its first commit is stopped at one of ``STOPS``."""
+    commit, move_files = changes.Change.commit, changes.move_files
+
+    def stop(*_: object) -> None:
+        raise RuntimeError("simulated stop")
+
+    def move_one_then_stop(files, source, target) -> None:
+        move_files(files.limit(1), source, target)
+        stop()
+
+    def commit_then_stop(change: changes.Change) -> None:
+        commit(change)
+        stop()
+
+    patches = [
+        (changes.Change, "commit", stop),
+        (changes, "move_files", move_one_then_stop),
+        (changes.Change, "commit", commit_then_stop),
+    ]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(*patches[STOPS.index(point)])
+        yield
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 
