@@ -165,14 +165,19 @@ def test_salvage_wins_back_all_that_unchecked_batching_lost(spark, tmp_path, med
     fragments = open_fragments(spark, f"{tmp_path}/fragments")
     salvage_objects(read_objects(spark, folder), folder, fragments, "load")
 
+    def is_sound(body):
+        """Inside a batch, a body of two objects with a comma between is two events."""
+        values = json.loads(f"[{body}]") if verdict_of(f"[{body}]") != "malformed" else []
+        return set(map(type, values)) == {dict}
+
     events, in_order = [], sorted(tuples(messages.select("received_at", "message_id", "body")))
     for _, day in itertools.groupby(in_order, lambda delivery: delivery[0].date()):
         for batch in itertools.batched((body or "" for *_, body in day), 50):
-            events += [body for body in batch if verdict_of(body) == "object"]
+            events += filter(is_sound, batch)
             # If the first bad body closes the array, a build reads its object without any salvage.
-            first_bad = [body for body in batch if verdict_of(body) != "object"][:1]
-            events += [body.removesuffix("] x") for body in first_bad if body.endswith("}] x")]
-    one_by_one = frame(spark, "payload string", [(event,) for event in events])
+            first_bad = next(itertools.filterfalse(is_sound, batch), "")
+            events += [first_bad.removesuffix("] x")] * first_bad.endswith("}] x")
+    one_by_one = frame(spark, "payload string", [(f"[{event}]",) for event in events])
     found, expected = (
         parse_events(objects, keep_data=False, carry=[]).dropna("all")
         for objects in (read_objects(spark, folder), one_by_one)
