@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.events import attribute, identifier, is_error
-from eventlake.functions.text import matches
 from eventlake.functions.times import HOUR, MINUTE, period_number, period_start
 from eventlake.operators.ordered import Running, with_preceding
 
@@ -79,27 +78,6 @@ def groups_by_fingerprint(events: DataFrame) -> DataFrame:
     )
 
 
-def health_by_release(events: DataFrame) -> DataFrame:
-    """Each release's share of sessions without an error, beside that of the release before it."""
-    releases = (
-        events.select("application", attribute("release"), identifier("session"), "type")
-        .where(F.col("session").isNotNull() & matches(F.col("release"), r"\d{1,9}(\.\d{1,9}){2}"))
-        .groupBy("application", "release", "session")
-        .agg(F.some(is_error()).alias("failed"))
-        .groupBy("application", "release")
-        .agg(F.count("*").alias("sessions"), F.count_if("failed").alias("failed_sessions"))
-    )
-    numbers = F.split("release", r"\.").cast("array<int>")
-    in_order = Window.partitionBy("application").orderBy(numbers, "release")
-    error_free = (F.col("sessions") - F.col("failed_sessions")) / F.col("sessions")
-    return releases.withColumn("error_free_share", error_free).withColumns(
-        {
-            "previous_release": F.lag("release").over(in_order),
-            "previous_share": F.lag("error_free_share").over(in_order),
-        }
-    )
-
-
 def breadcrumbs(events: DataFrame) -> DataFrame:
     """For every error, how many other events its session had before, and the latest of them."""
     session = ["application", "session"]
@@ -111,6 +89,7 @@ def breadcrumbs(events: DataFrame) -> DataFrame:
         .groupBy(*session, "timestamp")
         .agg(
             F.count_if("is_step").alias("steps"),
+            F.some(~F.col("is_step")).alias("has_error"),
             F.min(F.when(F.col("is_step"), F.col("route"))).alias("route"),
         )
     )
@@ -123,7 +102,7 @@ def breadcrumbs(events: DataFrame) -> DataFrame:
         {"steps_before": Running(F.sum, F.col("steps")), "last_step": Running(F.max, step)},
     )
     errors = rows.where(is_error()).select(*session, "timestamp")
-    return errors.join(histories, [*session, "timestamp"]).select(
+    return errors.join(histories.where("has_error"), [*session, "timestamp"]).select(
         *session,
         F.col("timestamp").alias("error_time"),
         F.coalesce("steps_before", F.lit(0)).alias("steps_before"),

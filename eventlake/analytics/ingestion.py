@@ -7,10 +7,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.strict_json import evaluated_once, string_member, with_json_value
+from eventlake.functions.strict_json import (
+    evaluated_once,
+    last_member,
+    string_value,
+    with_json_members,
+    with_json_object,
+)
 from eventlake.functions.text import byte_length
 from eventlake.functions.times import (
     DECLARED_FORMAT,
+    MICROS_PER_SECOND,
+    MINUTE,
     micros_between,
     parse_declared,
     parse_iso,
@@ -20,7 +28,9 @@ from eventlake.operators.batching import DEFAULT_POLICY, BatchPolicy, assign_bat
 from eventlake.operators.joins import with_total
 from eventlake.operators.ordered import exact_percentiles
 from eventlake.plans.validation import classify_messages
+from eventlake.schemas import LAKE_MEMBERS
 from eventlake.session import cached
+from eventlake.sources.staging import event_time
 
 # The policy in use, two that favour freshness, and one that favours large files.
 CANDIDATE_POLICIES = (
@@ -30,16 +40,25 @@ CANDIDATE_POLICIES = (
     BatchPolicy(1000, 3600),
 )
 
+_DELAY_PERCENTILES = {"p50_delay_us": 50, "p99_delay_us": 99, "max_delay_us": 100}
+
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # Captures a member name whole, the quotes of any other string, and the first digit of a number.
 _NAME_OR_SCALAR = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")|-?(\d)[\d.eE+-]*+'
 
 
 def with_text_members(messages: DataFrame, **paths: str) -> DataFrame:
-    """Add a column for each path: the string there if the body is a JSON object, else null."""
-    members = [string_member("_value", path).alias(name) for name, path in paths.items()]
-    return with_json_value(messages, "body", "_value").select(
-        *messages.columns, F.inline(F.array(F.struct(*members)))
+    """Add a column for each dotted path: the string there if the body is an object, else null."""
+    members, texts = set(), []
+    for name, path in paths.items():
+        member, _, below = path.partition(".")
+        value = F.col("_object")[member]
+        if below:
+            value = F.try_variant_get(value, f"$.{below}", "variant")
+        members.add(member)
+        texts.append(string_value(value).alias(name))
+    return with_json_object(messages, "body", "_object", sorted(members)).select(
+        *messages.columns, F.inline(F.array(F.struct(*texts)))
     )
 
 
@@ -94,14 +113,88 @@ def lateness(messages: DataFrame) -> DataFrame:
         histogram,
         ["application"],
         "delay",
-        {"p50_delay_us": 50, "p99_delay_us": 99},
+        _DELAY_PERCENTILES,
         F.sum("count").alias("messages"),
         F.sum(F.when(delay < 0, F.col("count")).otherwise(0)).alias("early"),
         F.sum("earlier_day").alias("earlier_day"),
-        F.max(delay).alias("max_delay_us"),
     )
-    counts = ["messages", "early", "earlier_day"]
-    return report.select("application", *counts, "p50_delay_us", "p99_delay_us", "max_delay_us")
+    return report.select("application", "messages", "early", "earlier_day", *_DELAY_PERCENTILES)
+
+
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """For each day's redelivered messages, how long after the first delivery the last one came.
+
+    That is how long a consumer has to remember ids if it is to drop the repeats.
+    """
+    histogram = (
+        messages.groupBy("message_id")
+        .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+        .where("last > first")
+        .groupBy(
+            F.to_date("first").alias("arrival_day"), micros_between("first", "last").alias("delay")
+        )
+        .count()
+    )
+    return exact_percentiles(
+        histogram,
+        ["arrival_day"],
+        "delay",
+        _DELAY_PERCENTILES,
+        F.sum("count").alias("redelivered"),
+    ).select("arrival_day", "redelivered", *_DELAY_PERCENTILES)
+
+
+def fast_clocks(messages: DataFrame, tolerance_seconds: int = MINUTE) -> DataFrame:
+    """The devices that have dated an event later than its arrival, by more than the tolerance.
+
+    A slow clock looks like a late event, but a fast one gives itself away. ``later_day`` counts the
+    deliveries that it sent into a partition of the future.
+    """
+    sent = with_text_members(
+        messages, application="application", device="data.device", sent="timestamp"
+    ).withColumn("sent_at", evaluated_once(parse_iso(F.col("sent"))))
+    lead = micros_between("received_at", "sent_at")
+    return (
+        sent.where("device != '' AND sent_at IS NOT NULL")
+        .groupBy("application", "device")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count_if(lead > tolerance_seconds * MICROS_PER_SECOND).alias("ahead"),
+            F.count_if(F.to_date("sent_at") > F.to_date("received_at")).alias("later_day"),
+            F.max(lead).alias("max_lead_us"),
+        )
+        .where("ahead > 0")
+    )
+
+
+def field_losses(messages: DataFrame) -> DataFrame:
+    """For each arrival day, how many accepted bodies reach the lake with a null field, and why.
+
+    The member may be ``absent``, be sent as ``null``, have its name in the ``wrong_case``, or hold
+    a time that is ``unreadable``. The last two are data that the client sent and the lake loses.
+    """
+    members = F.col("_members")
+    causes = []
+    for field in LAKE_MEMBERS:
+        value = F.col(field)
+        cause = (
+            F.when(value.isNull() & last_member(members, field, any_case=True).isNull(), "absent")
+            .when(value.isNull(), "wrong_case")
+            .when(F.is_variant_null(value), "null")
+        )
+        if field == "timestamp":
+            cause = cause.when(event_time(value, string_value(value)).isNull(), "unreadable")
+        causes += [F.lit(field), cause]
+    values = F.struct(*(last_member(members, field).alias(field) for field in LAKE_MEMBERS))
+    return (
+        with_json_members(messages, "body", "_members")
+        .where(members.isNotNull())
+        .select("received_at", members, F.inline(F.array(values)))
+        .select("received_at", F.explode(F.create_map(*causes)).alias("field", "cause"))
+        .where("cause IS NOT NULL")
+        .groupBy(F.to_date("received_at").alias("arrival_day"), "field", "cause")
+        .agg(F.count("*").alias("deliveries"))
+    )
 
 
 def policy_costs(

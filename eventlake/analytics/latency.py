@@ -9,15 +9,17 @@ from eventlake.operators.ordered import exact_percentiles
 
 PERCENTILES = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}
 
-# Durations are below 2**30. Cut at this bit, neither a slice nor the list of slices exceeds 2**15.
-_SLICE_BITS = 15
-
 
 def timings(events: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``application`` and ``duration_ms`` of every timing, with any further columns."""
     return events.select("application", duration_ms(), *columns).where("duration_ms IS NOT NULL")
 
 
+def duration_slice() -> Column:
+    """Slices of ``duration_ms``. It is below 2**30, so there are at most 2**15 of 2**15 values."""
+    return F.shiftright("duration_ms", 15)
+
+
 def percentiles_by_route(events: DataFrame) -> DataFrame:
     """Exact percentiles, without interpolation, for each application and route."""
     keys = ["application", "route"]
@@ -31,7 +33,7 @@ def percentiles_by_route(events: DataFrame) -> DataFrame:
         F.sum("count").alias("timings"),
         (total_ms / F.sum("count")).alias("mean_ms"),
         F.max("duration_ms").alias("max_ms"),
-        slice_by=F.shiftright("duration_ms", _SLICE_BITS),
+        slice_by=duration_slice(),
     )
     return report.select(*keys, "timings", "mean_ms", *PERCENTILES, "max_ms")
 

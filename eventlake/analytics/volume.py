@@ -8,15 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.events import has_type
-from eventlake.functions.times import (
-    HOUR,
-    MICROS_PER_SECOND,
-    micros_between,
-    period_number,
-)
-from eventlake.operators.groups import MAX_GROUP_ROWS, map_groups
+from eventlake.functions.times import DAY, HOUR, MICROS_PER_SECOND, micros_between, period_number
+from eventlake.operators.groups import map_groups
 from eventlake.operators.joins import join_on
-from eventlake.operators.ordered import Running, with_preceding
+from eventlake.operators.ordered import Running, exact_percentiles, with_preceding
 from eventlake.schemas import CALENDAR_KEYS, PARTITION_KEYS
 from eventlake.sources.lake import partition_path, rows_per_partition, to_lake_rows, with_calendar
 
@@ -55,6 +50,27 @@ def partition_tree_counts(lake_rows: DataFrame) -> DataFrame:
     )
 
 
+def settling_times(lake_rows: DataFrame) -> DataFrame:
+    """For each application, how long after a day's end its partition got its last file.
+
+    Compacting or reporting on a day any sooner means doing so again.
+    """
+    date_text = F.format_string("%04d-%d-%d", *CALENDAR_KEYS)
+    day_end = F.unix_seconds(date_text.try_cast("timestamp")) + DAY
+    seconds = (F.unix_seconds("last_written") - day_end).alias("seconds")
+    histogram = (
+        lake_rows.groupBy(*PARTITION_KEYS)
+        .agg(F.max("written_at").alias("last_written"))
+        .groupBy("application", seconds)
+        .count()
+        .where("seconds IS NOT NULL")
+    )
+    percents = {"p50_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
+    return exact_percentiles(
+        histogram, ["application"], "seconds", percents, F.sum("count").alias("days")
+    ).select("application", "days", *percents)
+
+
 def silences(events: DataFrame, min_seconds: int = 6 * HOUR) -> DataFrame:
     """The gaps of at least ``min_seconds`` between an application's neighbouring events.
 
@@ -79,8 +95,12 @@ def map_application_days(events: DataFrame, function: Callable, schema: str, **o
     return map_groups(with_calendar(events), PARTITION_KEYS, function, schema, **options)
 
 
-def pauses(events: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Add ``pause_us``: the time since the application's latest earlier event of the same day."""
+def pauses(events: DataFrame, max_group_rows: int = 100_000) -> DataFrame:
+    """Add ``pause_us``: the time since the application's latest earlier event of the same day.
+
+    Days of up to ``max_group_rows`` events go through a group function, larger ones through
+    windows over ten-second slices. Both ways give the same result.
+    """
     events = events.select("application", "timestamp", "type")
     return map_application_days(
         events,

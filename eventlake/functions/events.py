@@ -54,3 +54,10 @@ def empty_data_marker() -> Column:
 def data_or_marker() -> Column:
     """The attribute map, or the marker if it is null or empty."""
     return F.when(lacks_data(), empty_data_marker()).otherwise(F.col("data"))
+
+
+def release_order() -> Column:
+    """A sort key for ``release``, by which 1.10.0 follows 1.9.0; null for any other form."""
+    text = F.col("release")
+    numbers = F.split(text, r"\.").try_cast("array<int>")
+    return F.when(matches(text, r"\d{1,9}(\.\d{1,9}){2}"), F.struct(numbers, text))

@@ -1,13 +1,19 @@
 """JSON as RFC 8259 defines it, on top of Spark's more forgiving parsers.
 
+Spark stops reading after the first value, and would accept ``{"a":1} x``. So a text is parsed
+inside an array, next to a seal that holds the text's own digest. No text can contain its digest,
+so finding the seal in its place proves that the text was exactly one value.
+
 Spark's limits still apply: nesting or numbers longer than about 1,000 do not parse. That is the
 right verdict here, because such a body would make its whole batch unreadable.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[ \t\r\n]*+"
+from eventlake.functions.text import matches
 
 # Turns off the extensions to JSON that ``from_json`` accepts by default.
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -22,33 +28,57 @@ def evaluated_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
-def with_json_value(rows: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``, a variant that is null unless ``source`` is exactly one JSON value.
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value. Never null."""
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))
+    second = F.try_variant_get(F.try_parse_json(sealed), "$[1]", "string")
+    return F.coalesce(second == F.md5(text), F.lit(False))
+
 
-    Spark stops reading after the first value and would accept ``{"a":1} x``. So the text is parsed
-    as the first element of an array whose second element is the text's own digest. No text can
-    contain its digest, so finding it in second place proves that one value came before it.
+def parse_checked(text: Column, data_type: str) -> Column:
+    """A struct of the ``value`` of that type, and a ``fault`` that is null if all of it was read.
+
+    On its own, ``from_json`` skips a field that has a syntax error in it without a word.
     """
-    seal = F.col("_seal")
-    sealed = F.concat(F.lit("["), source, F.lit(',"'), seal, F.lit('"]'))
-    intact = F.try_variant_get(target, "$[1]", "string") == seal
-    value = F.when(intact, F.try_variant_get(target, "$[0]", "variant"))
-    return (
-        rows.withColumn("_seal", F.md5(source))
-        .withColumn(target, evaluated_once(F.try_parse_json(sealed)))
-        .withColumn(target, evaluated_once(value))
-        .drop("_seal")
-    )
+    options = {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "fault"}
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.from_json(wrapped, f"value {data_type}, fault string", options)
+
+
+def with_json_object(
+    rows: DataFrame, source: str, target: str, members: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``target``, which is null unless ``source`` is exactly one JSON object.
+
+    It is a struct of the named ``members`` as variants, the last of a repeated name winning.
+    """
+    fields = "".join(f", `{name}` variant" for name in members)
+    return _with_sealed_object(rows, source, target, f"struct<_seal string{fields}>")
+
+
+def with_json_members(rows: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``, which is null unless ``source`` is exactly one JSON object.
+
+    It lists the ``key`` and variant ``value`` of every member, in the order they were sent.
+    """
+    parsed = _with_sealed_object(rows, source, target, "map<string,variant>")
+    return parsed.withColumn(target, evaluated_once(F.map_entries(target)))
 
 
-def opens_object(text: Column) -> Column:
-    """Whether ``text``, if it is valid JSON at all, is an object."""
-    return text.rlike(rf"\A{WHITE_SPACE}\{{")
+def last_member(members: Column, name: str, *, any_case: bool = False) -> Column:
+    """The value of the last of ``with_json_members`` that has that name, or null."""
+
+    def has_name(member: Column) -> Column:
+        if not any_case:
+            return member.key == name
+        return (F.length(member.key) == len(name)) & matches(member.key, f"(?i){name}")
+
+    return F.try_element_at(F.filter(members, has_name), F.lit(-1))["value"]
 
 
 def is_blank(text: Column) -> Column:
     """Whether ``text`` holds nothing but JSON white space."""
-    return text.rlike(rf"\A{WHITE_SPACE}\z")
+    return F.btrim(text, F.lit(" \t\r\n")) == ""
 
 
 def string_value(value: Column) -> Column:
@@ -61,6 +91,17 @@ def integer_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def string_member(value: Column | str, path: str) -> Column:
-    """The string that a JSON object holds at a dotted path, otherwise null."""
-    return string_value(F.try_variant_get(value, f"$.{path}", "variant"))
+def _with_sealed_object(rows: DataFrame, source: str, target: str, element: str) -> DataFrame:
+    """Checks and reads in one parse. The first seal keeps a text from opening an array anew."""
+    seal = F.concat(F.lit('{"_seal":"'), "_digest", F.lit('"}'))
+    sealed = F.concat(F.lit("["), seal, F.lit(","), source, F.lit(","), seal, F.lit("]"))
+    opening, value, closing = (F.get(F.col(target)["value"], index) for index in range(3))
+    intact = F.col(target)["fault"].isNull()
+    for end in (opening, closing):
+        intact &= end["_seal"].try_cast("string") == F.col("_digest")
+    return (
+        rows.withColumn("_digest", F.md5(source))
+        .withColumn(target, evaluated_once(parse_checked(sealed, f"array<{element}>")))
+        .withColumn(target, F.when(intact, value))
+        .drop("_digest")
+    )

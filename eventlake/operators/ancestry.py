@@ -32,11 +32,16 @@ def find_roots(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
     unfinished = F.col("status").isNull()
     finished: list[DataFrame] = []
+    reachable = walks
     before, left = None, walks.where(unfinished).count()
     while left not in (0, before):
-        known = reduce(DataFrame.unionByName, finished, walks)
         finished.append(walks.where(~unfinished))
-        walks = materialize(_extend(walks.where(unfinished), known, scope))
+        extended = materialize(_extend(walks.where(unfinished), reachable, scope))
+        walks = extended.drop("ending")
+        # Whatever a walk needs next was needed by another walk in this pass, so of all the walks
+        # finished earlier only those matter still. The passes thus shrink with the work left.
+        endings = extended.where("ending IS NOT NULL").select(*scope, "ending.*").distinct()
+        reachable = walks.unionByName(endings)
         before, left = left, walks.where(unfinished).count()
 
     return reduce(DataFrame.unionByName, finished, walks).select(
@@ -48,14 +53,15 @@ def find_roots(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def _extend(walks: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _extend(walks: DataFrame, reachable: DataFrame, scope: Sequence[str]) -> DataFrame:
     """``root`` is the last node that a walk has reached, and ``parent`` the one it needs next."""
-    onward = known.select(
+    onward = reachable.select(
         *scope,
         F.col("node").alias("parent"),
         F.struct("status", "root", "depth", "parent").alias("onward"),
     )
     status = F.when(F.col("onward").isNull(), "orphaned").otherwise(F.col("onward.status"))
+    ending = F.col("onward").withField("node", F.col("parent"))
     return join_on(walks, onward, [*scope, "parent"], "left").select(
         *scope,
         "node",
@@ -63,4 +69,5 @@ def _extend(walks: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFra
         F.coalesce("onward.root", "root").alias("root"),
         (F.col("depth") + F.coalesce(F.col("onward.depth") + 1, F.lit(0))).alias("depth"),
         F.col("onward.parent").alias("parent"),
+        F.when(F.col("onward.status").isNotNull(), ending).alias("ending"),
     )

@@ -61,6 +61,7 @@ def with_preceding(
             *(aggregate(name).over(earlier_slices).alias(name) for name in columns),
             *(aggregate(name).over(group).alias(total) for total, name in totals.items()),
         )
+        .dropna("all", subset=[*columns, *totals])
     )
     # The carry sorts first in its slice, where it stands in for all earlier slices.
     earlier_rows = (

@@ -26,11 +26,16 @@ def load_and_serve(
     database: str,
     table: str = DEFAULT_TABLE,
     policy: BatchPolicy = DEFAULT_POLICY,
+    *,
+    check_totals: bool = True,
 ) -> ServedTable:
     """Land the message files under ``queue``, add them to the lake and serve it.
 
-    ``root`` gets the folders staging, quarantine, lake and checkpoints. Each call takes up where
-    the last one ended or stopped, so it can be put on a schedule.
+    ``root`` gets the folders staging, quarantine, consumed, lake and checkpoints. Each call takes
+    up where the last one ended or stopped, so it can be put on a schedule.
+
+    ``check_totals`` makes sure that every queued message is in the quarantine or in the lake. Turn
+    it off once the queue is being cleared, or other jobs add rows to the lake or roll it up.
     """
     configure(spark)
     staging = Folder.at(spark, root) / "staging"
@@ -41,17 +46,18 @@ def load_and_serve(
     def queued() -> int:
         return spark.read.schema(MESSAGE).parquet(queue).count()
 
-    queued_before = queued()
+    queued_before = queued() if check_totals else 0
     messages = stream_files(spark, queue, MESSAGE)
     land_messages(messages, staging.uri, quarantine, f"{root}/checkpoints/land", policy=policy)
-    build_incrementally(staging.uri, lake, f"{root}/checkpoints/build-{table}")
-
-    # Messages that were queued while this ran may or may not be in yet.
-    accounted = quarantine.read().count() + lake.read().count()
-    if accounted != queued_before and not queued_before < accounted <= queued():
-        raise UnbalancedLoadError(
-            f"{queued_before} messages were queued, but {accounted} are stored or quarantined"
-        )
+    build_incrementally(staging.uri, lake, f"{root}/checkpoints/build", archive=f"{root}/consumed")
+
+    if check_totals:
+        accounted = quarantine.read().count() + lake.read().count()
+        # Messages that were queued while this ran may or may not be in yet.
+        if accounted != queued_before and not queued_before < accounted <= queued():
+            raise UnbalancedLoadError(
+                f"{queued_before} messages were queued, but {accounted} are stored or quarantined"
+            )
     served = ServedTable(spark, database, table)
     served.register(lake, domain)
     return served

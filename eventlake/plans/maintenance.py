@@ -74,30 +74,30 @@ def backfill_days(
     )
 
 
-def compact(table: FileTable, rows_per_file: int = ROWS_PER_COMPACTED_FILE) -> None:
-    """Leave each partition with the fewest files that hold at most ``rows_per_file`` rows each."""
-    keys = table.partition_by
-    change = Change(table.spark, table.path)
-    files = materialize(table.read_with_file().groupBy(*keys, "file").count())
-    partitions = files.groupBy(*keys).agg(
+def compact(lake: FileTable, rows_per_file: int = ROWS_PER_COMPACTED_FILE) -> None:
+    """Leave each partition with the fewest files that hold at most ``rows_per_file`` rows each.
+
+    The new files are sorted by time, which lets a query on a few hours skip most of a day.
+    """
+    change = Change(lake.spark, lake.path)
+    files = materialize(lake.read_with_file().groupBy(*PARTITION_KEYS, "file").count())
+    partitions = files.groupBy(*PARTITION_KEYS).agg(
         F.count("*").alias("files"),
         F.ceil(F.sum("count") / rows_per_file).alias("needed"),
-        F.max("count").alias("largest"),
+        F.some(F.col("count") > rows_per_file).alias("overfull"),
     )
-    untidy = partitions.where(
-        (F.col("files") != F.col("needed")) | (F.col("largest") > rows_per_file)
-    )
-    outdated = materialize(join_on(files, untidy, keys))
+    untidy = partitions.where("files != needed OR overfull")
+    outdated = materialize(join_on(files, untidy, PARTITION_KEYS))
 
     # Only partitions that need several files have their rows numbered, to deal them out exactly.
-    rows = table.read_files(outdated.where("needed = 1")).withColumn("position", F.lit(0))
+    rows = lake.read_files(outdated.where("needed = 1")).withColumn("position", F.lit(0))
     of_large_partitions = outdated.where("needed > 1")
     if not of_large_partitions.isEmpty():
-        large = table.read_files(of_large_partitions)
-        rows = rows.unionByName(with_position(large, keys, table.columns[:1]))
-    one_task_per_file = rows.repartition(*keys, F.floor(F.col("position") / rows_per_file))
-    table.add(change, one_task_per_file.sortWithinPartitions(*keys, table.columns[0]), rows_per_file)
-    table.retire(change, outdated)
+        large = lake.read_files(of_large_partitions)
+        rows = rows.unionByName(with_position(large, PARTITION_KEYS, ["timestamp"]))
+    by_new_file = rows.repartition(*PARTITION_KEYS, F.floor(F.col("position") / rows_per_file))
+    lake.add(change, by_new_file.sortWithinPartitions(*PARTITION_KEYS, "timestamp"), rows_per_file)
+    lake.retire(change, outdated)
     change.commit()
 
 

@@ -8,11 +8,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.strict_json import evaluated_once, with_json_value
+from eventlake.functions.strict_json import evaluated_once, is_json
 from eventlake.plans.staging_audit import SPOILED_STATES, with_state
 from eventlake.session import materialize
 from eventlake.sources.file_table import FileTable
-from eventlake.sources.staging import readable_events, write_objects
+from eventlake.sources.staging import event_count, write_objects
 
 FRAGMENT = "object_key string, piece_no int, text string"
 SALVAGED_PREFIX = "salvaged-"
@@ -43,15 +43,15 @@ def split_spoiled(objects: DataFrame) -> DataFrame:
         return payloads.map(lambda payload: list(_pieces(payload)))
 
     spoiled = with_state(objects).where(F.col("state").isin(*SPOILED_STATES))
-    readable = evaluated_once(readable_events(F.col("payload")))
+    readable = evaluated_once(F.coalesce(event_count(F.col("payload")), F.lit(0)))
     pieces = (
         spoiled.withColumn("readable", readable)
         .select("object_key", "readable", F.posexplode(pieces_of("payload")))
         .select("object_key", "readable", F.col("pos").alias("piece_no"), "col.*")
     )
     # Python finds the boundaries, but is laxer about JSON than the build that will read the piece.
-    recovered = F.col("intact") & F.col("_value").isNotNull()
-    return with_json_value(pieces, "text", "_value").select(
+    recovered = F.col("intact") & is_json(F.col("text"))
+    return pieces.select(
         "object_key",
         "piece_no",
         "text",

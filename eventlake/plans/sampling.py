@@ -24,14 +24,11 @@ def sample_whole_sessions(events: DataFrame, one_in: int = 10, seed: int = 0) ->
     choice is a hash of the session, and so the same in every run and every load.
     """
     keyed = events.withColumn("session", identifier("session"))
-    has_session = F.col("session").isNotNull()
-    failed = keyed.where(has_session & is_error()).select(*_SESSION).distinct()
+    failed = keyed.where(is_error()).select(*_SESSION, F.lit(True).alias("failed")).distinct()
     is_drawn = F.pmod(F.xxhash64(F.lit(seed), *_SESSION), F.lit(one_in)) == 0
-
-    certain = broadcast_if_small(failed.withColumn("weight", F.lit(1)))
-    in_sessions = (
-        join_on(keyed.where(has_session), certain, _SESSION, "left")
-        .withColumn("weight", F.coalesce("weight", F.when(is_drawn, one_in)))
+    weight = F.when(F.col("failed") | F.col("session").isNull(), 1).when(is_drawn, one_in)
+    return (
+        join_on(keyed, broadcast_if_small(failed), _SESSION, "left")
+        .select(*keyed.columns, weight.alias("weight"))
         .where("weight IS NOT NULL")
     )
-    return in_sessions.unionByName(keyed.where(~has_session).withColumn("weight", F.lit(1)))

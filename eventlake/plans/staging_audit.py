@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.strict_json import evaluated_once, is_blank, opens_object, with_json_value
+from eventlake.functions.strict_json import evaluated_once, is_blank, is_json
 from eventlake.operators.joins import broadcast_if_small
 from eventlake.session import materialize
-from eventlake.sources.staging import write_objects
+from eventlake.sources.staging import event_count, write_objects
 
 SPOILED_STATES = ("malformed", "wrong_shape")
 
@@ -17,24 +17,18 @@ def with_state(objects: DataFrame) -> DataFrame:
     A payload is ``ok`` if it is one JSON object or an array of them, ``wrong_shape`` if it is any
     other JSON value, ``blank`` if it is only white space, and otherwise ``malformed``.
     """
-    payload, value, elements = F.col("payload"), F.col("_value"), F.col("_elements")
-    # Read as structs, the elements that are no objects come out null.
-    as_objects = F.try_variant_get(value, "$", "array<struct<>>")
-    events = (
-        F.when(value.isNull(), F.when(is_blank(payload), 0))
-        .when(opens_object(payload), 1)
-        .when(F.forall(elements, F.isnotnull), F.size(elements))
-    )
+    payload, valid, events = F.col("payload"), F.col("_valid"), F.col("events")
+    count = F.when(valid, event_count(payload)).when(is_blank(payload), 0)
     state = (
-        F.when(F.col("events").isNotNull(), F.when(value.isNull(), "blank").otherwise("ok"))
-        .when(value.isNull(), "malformed")
-        .otherwise("wrong_shape")
+        F.when(valid & events.isNotNull(), "ok")
+        .when(valid, "wrong_shape")
+        .when(events.isNotNull(), "blank")
+        .otherwise("malformed")
     )
     return (
-        with_json_value(objects, "payload", "_value")
-        .withColumn("_elements", evaluated_once(as_objects))
-        .withColumn("events", evaluated_once(events.cast("bigint")))
-        .select(*objects.columns, state.alias("state"), "events")
+        objects.withColumn("_valid", evaluated_once(is_json(payload)))
+        .withColumn("events", evaluated_once(count.cast("bigint")))
+        .select(*objects.columns, state.alias("state"), events)
     )
 
 

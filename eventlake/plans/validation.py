@@ -1,20 +1,20 @@
 """Checking message bodies, and decoding them into typed events."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.events import normalized_type
 from eventlake.functions.strict_json import (
-    STRICT_OPTIONS,
     evaluated_once,
     integer_value,
-    opens_object,
+    is_json,
+    last_member,
     string_value,
-    with_json_value,
+    with_json_members,
+    with_json_object,
 )
-from eventlake.functions.text import matches
 from eventlake.functions.times import parse_iso
-from eventlake.schemas import MESSAGE
+from eventlake.schemas import LAKE_MEMBERS, MESSAGE
 from eventlake.sources.file_table import FileTable, append_split
 
 CHECKED_MESSAGE = f"{MESSAGE}, verdict string"
@@ -45,12 +45,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Only an object is accepted: any other body would spoil the batch that it is packed into.
     """
     verdict = (
-        F.when(F.col("_value").isNull(), "malformed")
-        .when(opens_object(F.col("body")), "object")
-        .otherwise("non_object")
+        F.when(F.col("_object").isNotNull(), "object")
+        .when(is_json(F.col("body")), "non_object")
+        .otherwise("malformed")
     )
     return (
-        with_json_value(messages, "body", "_value")
+        with_json_object(messages, "body", "_object")
         .select(*messages.columns, verdict.alias("verdict"))
         .withColumn("accepted", F.col("verdict") == "object")
     )
@@ -70,9 +70,8 @@ def decode_events(messages: DataFrame) -> DataFrame:
     Member names match in any ASCII case, and the last match wins. The status is the first that
     applies of not_object, bad_timestamp, bad_type and ok.
     """
-    # Unlike a variant object, a parsed map keeps its members in the order they were sent.
-    members = F.map_entries(F.from_json("body", "map<string,variant>", STRICT_OPTIONS))
-    sent = F.struct(*(_last_member(name).alias(name) for name in ("application", "timestamp", "type")))
+    members = F.col("_members")
+    sent = [last_member(members, name, any_case=True).alias(name) for name in LAKE_MEMBERS]
     texts = F.struct(
         string_value(F.col("_sent.application")).alias("application"),
         string_value(F.col("_sent.timestamp")).alias("timestamp"),
@@ -81,19 +80,18 @@ def decode_events(messages: DataFrame) -> DataFrame:
         ).alias("type"),
     )
     status = (
-        F.when(~F.col("accepted"), "not_object")
+        F.when(members.isNull(), "not_object")
         .when(F.col("timestamp").isNull(), "bad_timestamp")
         .when(F.col("type").isNull(), "bad_type")
         .otherwise("ok")
     )
     return (
-        classify_messages(messages)
-        .withColumn("_members", evaluated_once(F.when(F.col("accepted"), members)))
-        .withColumn("_sent", evaluated_once(sent))
-        .select(*messages.columns, "accepted", F.inline(F.array(texts)))
+        with_json_members(messages, "body", "_members")
+        .withColumn("_sent", evaluated_once(F.struct(*sent)))
+        .select(*messages.columns, "_members", F.inline(F.array(texts)))
         .withColumns({"timestamp": parse_iso(F.col("timestamp")), "type": normalized_type()})
         .withColumn("status", status)
-        .drop("accepted")
+        .drop("_members")
     )
 
 
@@ -104,8 +102,3 @@ def ingest_events(
     is_ok = F.col("status") == "ok"
     decoded = decode_events(messages).withColumn("body", F.when(~is_ok, F.col("body")))
     append_split(decoded, is_ok, events, quarantine, load_id)
-
-
-def _last_member(name: str) -> Column:
-    found = F.filter("_members", lambda member: matches(member.key, f"(?i){name}"))
-    return F.try_element_at(found, F.lit(-1))["value"]

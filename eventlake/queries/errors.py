@@ -65,26 +65,6 @@ FROM app_events WHERE {sql.IS_ERROR} GROUP BY ALL
 """
 
 
-def release_health(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each release's share of error-free sessions, beside that of the release before it."""
-    return errors.health_by_release(read_input(spark, sf_dir, "app_events"))
-
-
-RELEASE_HEALTH_SQL = rf"""
-WITH releases AS (
-    SELECT application, data['release'] AS release, count(DISTINCT data['session']) AS sessions,
-        count(DISTINCT data['session']) FILTER ({sql.IS_ERROR}) AS failed_sessions,
-        (sessions - failed_sessions) / sessions AS error_free_share
-    FROM app_events
-    WHERE data['session'] <> '' AND data['release'] SIMILAR TO '\d{{1,9}}\.\d{{1,9}}\.\d{{1,9}}'
-    GROUP BY application, release)
-SELECT *, lag(release) OVER in_order AS previous_release,
-    lag(error_free_share) OVER in_order AS previous_share
-FROM releases
-WINDOW in_order AS (PARTITION BY application ORDER BY split(release, '.')::INTEGER[], release)
-"""
-
-
 def error_breadcrumbs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every error, what its session did last before it."""
     return errors.breadcrumbs(read_input(spark, sf_dir, "app_events"))

@@ -130,6 +130,23 @@ GROUP BY ROLLUP ({sql.KEYS}) HAVING count(*) > 0
 """
 
 
+def lake_settling_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long after a day's end each application's partitions stop getting files."""
+    return volume.settling_times(read_input(spark, sf_dir, "lake_rows"))
+
+
+LAKE_SETTLING_TIMES_SQL = f"""
+SELECT application, count(*) AS days,
+    list(seconds ORDER BY seconds)[(count(*) * 50 + 99) // 100] AS p50_seconds,
+    list(seconds ORDER BY seconds)[(count(*) * 95 + 99) // 100] AS p95_seconds,
+    max(seconds) AS max_seconds
+FROM (SELECT application, (floor(epoch(max(written_at))) - 86400
+        - epoch(try(make_date(timestamp_year, timestamp_month, timestamp_day))))::BIGINT AS seconds
+    FROM lake_rows GROUP BY {sql.KEYS})
+WHERE seconds IS NOT NULL GROUP BY application
+"""
+
+
 def application_silences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stretches of six hours or more in which an application sent nothing."""
     return volume.silences(read_input(spark, sf_dir, "app_events"))

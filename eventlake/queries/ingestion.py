@@ -63,6 +63,59 @@ WHERE delay IS NOT NULL GROUP BY application
 """
 
 
+def redelivery_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long after the first delivery each day's messages are delivered for the last time."""
+    return ingestion.redeliveries(read_input(spark, sf_dir, "queue_messages"))
+
+
+REDELIVERY_DELAYS_SQL = """
+SELECT arrival_day, count(*) AS redelivered,
+    list(delay ORDER BY delay)[(count(*) * 50 + 99) // 100] AS p50_delay_us,
+    list(delay ORDER BY delay)[(count(*) * 99 + 99) // 100] AS p99_delay_us,
+    max(delay) AS max_delay_us
+FROM (SELECT min(received_at)::DATE AS arrival_day,
+        epoch_us(max(received_at)) - epoch_us(min(received_at)) AS delay
+    FROM queue_messages GROUP BY message_id)
+WHERE delay > 0 GROUP BY arrival_day
+"""
+
+
+def fast_device_clocks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The devices whose clocks run ahead, and the events that they filed under a future day."""
+    return ingestion.fast_clocks(_bodies(spark, sf_dir))
+
+
+FAST_DEVICE_CLOCKS_SQL = f"""
+SELECT application, device, count(*) AS deliveries, count(*) FILTER (lead > 60000000) AS ahead,
+    count(*) FILTER (sent_at::DATE > received_at::DATE) AS later_day, max(lead) AS max_lead_us
+FROM (SELECT *, {sql.string_of(sql.member("data", "device"))} AS device,
+        {sql.iso_time("timestamp_text")} AS sent_at,
+        epoch_us(sent_at) - epoch_us(received_at) AS lead
+    FROM (SELECT *, {sql.member("value", "data")} AS data FROM {_SENT}))
+WHERE device <> '' AND sent_at IS NOT NULL GROUP BY ALL HAVING ahead > 0
+"""
+
+
+def lake_field_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why fields of accepted messages end up null in the lake, counted by day, field and cause."""
+    return ingestion.field_losses(_bodies(spark, sf_dir))
+
+
+LAKE_FIELD_LOSSES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT received_at::DATE AS arrival_day, '{field}' AS field,
+        CASE WHEN {sql.member("value", field, "lower")} IS NULL THEN 'absent'
+            WHEN {sql.member("value", field)} IS NULL THEN 'wrong_case'
+            WHEN json_type({sql.member("value", field)}) = 'NULL' THEN 'null'
+            ELSE 'unreadable' END AS cause,
+        count(*) AS deliveries
+    FROM {sql.events_of(sql.PARSED_MESSAGES)}
+    WHERE value IS NOT NULL AND {field} IS NULL GROUP BY ALL
+    """
+    for field in ("application", "timestamp", "type")
+)
+
+
 def batch_policy_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number and size of staged files that the traffic needs under four batching policies."""
     return ingestion.policy_costs(read_input(spark, sf_dir, "queue_messages"))

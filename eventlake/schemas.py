@@ -6,6 +6,9 @@ STAGED_OBJECT = "object_key string, modified_at timestamp, payload string"
 
 EVENT = "application string, timestamp timestamp, type string, data map<string,string>"
 
+# The members of an event that the lake always keeps.
+LAKE_MEMBERS = ("application", "timestamp", "type")
+
 CALENDAR_KEYS = ("timestamp_year", "timestamp_month", "timestamp_day")
 PARTITION_KEYS = ("application", *CALENDAR_KEYS)
 _PARTITION_FIELDS = "application string, timestamp_year int, timestamp_month int, timestamp_day int"

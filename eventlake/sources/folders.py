@@ -139,8 +139,6 @@ def move_files(files: DataFrame, source: Folder, target: Folder) -> None:
         for (name,) in rows:
             source.move(name, target)
 
-    if source.filesystem.type_name != target.filesystem.type_name:
-        raise ValueError(f"cannot move files from {source.uri} to other storage at {target.uri}")
     files.select("name").foreachPartition(move)
 
 

@@ -16,6 +16,10 @@ from eventlake.sources.folders import Folder
 
 DEFAULT_TABLE = "app_events"
 
+# The characters that Spark writes as %XX in a folder name, and the room that the name has there.
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
+_MAX_NAME_BYTES = 255 - len("application=")
+
 
 def open_lake(spark: SparkSession, root: str, table: str = DEFAULT_TABLE) -> FileTable:
     """The event table of that name in the lake folder ``root``."""
@@ -28,8 +32,17 @@ def with_calendar(events: DataFrame) -> DataFrame:
 
 
 def with_stored_application(rows: DataFrame) -> DataFrame:
-    """Make an empty application null, as a folder name cannot tell the two apart."""
-    return rows.withColumn("application", non_empty(F.col("application")))
+    """Give each row the application name that it will be read back with.
+
+    An empty name becomes null, as a folder name cannot tell the two apart. A name that no folder
+    can have becomes ``sha256-`` and its digest: anyone can send one, and it must not stop a load.
+    """
+    name = F.col("application")
+    escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_FOLDERS))
+    too_long = (3 * F.octet_length(name) > _MAX_NAME_BYTES) & (escaped_bytes > _MAX_NAME_BYTES)
+    unusable = too_long | name.contains("\0") | name.endswith("._COPYING_")
+    stand_in = F.concat(F.lit("sha256-"), F.sha2(name, 256))
+    return rows.withColumn("application", F.when(unusable, stand_in).otherwise(non_empty(name)))
 
 
 def to_lake_rows(events: DataFrame, *, keep_data: bool = False) -> DataFrame:

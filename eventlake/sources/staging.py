@@ -10,6 +10,7 @@ from eventlake.functions.strict_json import (
     evaluated_once,
     integer_value,
     is_blank,
+    parse_checked,
     string_value,
 )
 from eventlake.functions.text import percent_decoded
@@ -83,36 +84,35 @@ def parse_events(
     """
     schema = _STAGED_EVENTS if keep_data else _STAGED_EVENTS_WITHOUT_DATA
     payload = F.col("payload")
-    typed = F.from_json(payload, schema, STRICT_OPTIONS)
-    trace_of_spoiled = F.when(~is_blank(payload), F.array(F.lit(None)).cast(schema))
-    events = F.when(F.forall(_elements(payload), F.isnotnull), typed).otherwise(trace_of_spoiled)
-    exploded = objects.select(*carry, F.inline(events))
-    sent_time = F.col("timestamp")
-    time = F.coalesce(
-        parse_iso(F.col("time_text"), allow_bare_date=True),
-        from_epoch_seconds(integer_value(sent_time)),
+    first_try = F.col("_first_try")
+    # Nearly every payload is settled by one parse. A fault may be a bad field or bad syntax, and
+    # it takes a second look to tell which.
+    events = (
+        F.when(first_try.fault.isNull() & F.forall(first_try.value, F.isnotnull), first_try.value)
+        .when(event_count(payload).isNotNull(), F.from_json(payload, schema, STRICT_OPTIONS))
+        .when(~is_blank(payload), F.array(F.lit(None)).cast(schema))
     )
+    tried = objects.withColumn("_first_try", evaluated_once(parse_checked(payload, schema)))
+    exploded = tried.select(*carry, F.inline(events))
+    sent = F.col("timestamp")
     parsed = (
-        exploded.withColumn("time_text", evaluated_once(string_value(sent_time)))
-        .withColumn("timestamp", time)
-        .drop("time_text")
+        exploded.withColumn("_text", evaluated_once(string_value(sent)))
+        .withColumn("timestamp", event_time(sent, F.col("_text")))
+        .drop("_text")
     )
     return parsed.withColumn("data", _last_value_wins(F.col("data"))) if keep_data else parsed
 
 
-def readable_events(payload: Column) -> Column:
-    """How many real events ``parse_events`` finds in a payload."""
-    elements = _elements(payload)
-    return F.when(F.forall(elements, F.isnotnull), F.size(elements)).otherwise(0)
+def event_time(sent: Column, text: Column) -> Column:
+    """The instant that the variant ``sent`` means. ``text`` is its ``string_value``."""
+    from_text = parse_iso(text, allow_bare_date=True)
+    return F.coalesce(from_text, from_epoch_seconds(integer_value(sent)))
 
 
-def _elements(payload: Column) -> Column:
-    """The first JSON value as an array of objects; null, or with nulls in it, if it is none.
-
-    Spark takes a syntax error inside a wanted field for a bad value and reads on. A parse that
-    wants no field has no such blind spot.
-    """
-    return F.from_json(payload, "array<struct<>>", STRICT_OPTIONS)
+def event_count(payload: Column) -> Column:
+    """How many objects the payload's first JSON value is or holds; null if it is anything else."""
+    elements = F.from_json(payload, "array<struct<>>", STRICT_OPTIONS)
+    return F.aggregate(elements, F.lit(0), lambda count, event: F.when(event.isNotNull(), count + 1))
 
 
 def _last_value_wins(data: Column) -> Column:

@@ -1,15 +1,18 @@
 """Consuming the staging folder one file at a time."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.plans.build import staged_lake_rows
 from eventlake.schemas import STAGED_OBJECT
+from eventlake.session import cached
+from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
-from eventlake.sources.folders import Folder, move_files
+from eventlake.sources.folders import Folder
 from eventlake.sources.staging import stream_objects
-from eventlake.streaming.runner import run_stream
+from eventlake.streaming.runner import BatchHandler, run_stream
 
 
 def build_incrementally(
@@ -18,16 +21,25 @@ def build_incrementally(
     checkpoint: str,
     *,
     keep_data: bool = False,
+    archive: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add the events of each staged file to the lake once. Late events join their own day."""
-    rows = staged_lake_rows(stream_objects(lake.spark, staging), keep_data=keep_data)
-    return run_stream(rows, checkpoint, lake.append, every)
+    """Add the events of each staged file to the lake once. Late events join their own day.
+
+    Every run lists the staging folder, so a lasting installation should name an ``archive`` to
+    which files move once their events are in the lake.
+    """
+
+    def lake_rows(objects: DataFrame) -> DataFrame:
+        return lake.clustered(staged_lake_rows(objects, keep_data=keep_data))
+
+    consume = _consumer(lake_rows, lake, staging, archive)
+    return run_stream(stream_objects(lake.spark, staging), checkpoint, consume, every)
 
 
 def open_consumed_objects(spark: SparkSession, path: str) -> FileTable:
-    """The contents of consumed files, each with the ``name`` that it had in staging."""
-    return FileTable(spark, path, f"{STAGED_OBJECT}, name string, load string", ["load"])
+    """The names and whole contents of consumed files."""
+    return FileTable(spark, path, STAGED_OBJECT)
 
 
 def consume_and_archive(
@@ -35,16 +47,28 @@ def consume_and_archive(
 ) -> StreamingQuery:
     """Store each staged file's content in ``output``, then move the file to ``archive``.
 
-    Which files to move is read from the stored output and not from the stream, so a restart can
-    finish the moves even though some of the batch's files are gone. Empty files stay behind.
+    Empty files have no content to store, and stay behind.
     """
-    source, target = (Folder.at(output.spark, folder) for folder in (staging, archive))
+    consume = _consumer(lambda objects: objects, output, staging, archive)
+    return run_stream(stream_objects(output.spark, staging), checkpoint, consume, every)
+
+
+def _consumer(
+    rows_of: Callable[[DataFrame], DataFrame], table: FileTable, staging: str, archive: str | None
+) -> BatchHandler:
+    """Storing and archiving are one change, so a restart finishes the moves and reads no file."""
+    name = Folder.at(table.spark, staging).relative_name("path")
 
     def consume(objects: DataFrame, load_id: str) -> None:
-        named = objects.withColumns({"name": source.relative_name("path"), "load": F.lit(load_id)})
-        output.append(named, load_id, cluster=False)
-        stored = Folder.at(output.spark, output.path) / f"load={load_id}"
-        if not stored.is_empty():
-            move_files(output.read_paths([stored.uri]), source, target)
+        change = Change(table.spark, table.path, load_id)
+        if change.applied:
+            return
+        if archive is None:
+            table.add(change, rows_of(objects))
+        else:
+            with cached(objects):
+                table.add(change, rows_of(objects))
+                change.retire(objects.select(name), staging, archive)
+        change.commit()
 
-    return run_stream(stream_objects(output.spark, staging), checkpoint, consume, every)
+    return consume

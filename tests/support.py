@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from eventlake.sources import changes
 from eventlake.sources.inputs import INPUT_SCHEMAS
 
-STOPS = ("before the record", "between two moves", "after the last move")
+STOPS = ("before the record", "amid the last moves", "after the last move")
 
 
 def utc(text: str) -> datetime:
@@ -119,21 +119,25 @@ def stopping(point: str) -> Iterator[None]:
     def stop(*_: object) -> None:
         raise RuntimeError("simulated stop")
 
-    def move_one_then_stop(files, source, target) -> None:
-        move_files(files.limit(1), source, target)
-        stop()
+    def stop_amid_last_moves(change: changes.Change) -> None:
+        steps_left = len(change._moves)
+
+        def move_all_but_the_last(files, source, target) -> None:
+            nonlocal steps_left
+            steps_left -= 1
+            move_files(files if steps_left else files.limit(1), source, target)
+
+        patch.setattr(changes, "move_files", move_all_but_the_last)
+        patch.setattr(changes.Change, "_mark_applied", stop)
+        commit(change)
 
     def commit_then_stop(change: changes.Change) -> None:
         commit(change)
         stop()
 
-    patches = [
-        (changes.Change, "commit", stop),
-        (changes, "move_files", move_one_then_stop),
-        (changes.Change, "commit", commit_then_stop),
-    ]
+    commits = [stop, stop_amid_last_moves, commit_then_stop]
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(*patches[STOPS.index(point)])
+        patch.setattr(changes.Change, "commit", commits[STOPS.index(point)])
         yield
 
 

@@ -128,6 +128,24 @@ def test_compaction_leaves_the_fewest_files_and_the_same_rows(spark, lake, crash
     assert data_files(lake.path) == compacted
 
 
+def test_compacted_files_are_sorted_by_time(lake):
+    rows = [stored(FIRST + timedelta(seconds=n * 37 % 100)) for n in range(100)]
+    fill(lake, rows[:50], rows[50:])
+    maintenance.compact(lake)
+    (name,) = data_files(lake.path)
+    times = pq.ParquetFile(f"{lake.path}/{name}").read()["timestamp"].to_pylist()
+    assert times == sorted(row[0] for row in rows)
+
+
+def test_a_name_that_no_folder_can_have_stops_no_load(spark, lake):
+    usable, unusable = ["x" * 243, "/" * 81], ["x" * 244, "x" * 245, "/" * 82, "a\0", "a._COPYING_"]
+    events = frame(spark, EVENT, [(name, FIRST, name, None) for name in usable + unusable])
+    maintenance.append_events(lake, events, "load")
+    stored_as = dict(tuples(lake.read().select("type", "application")))
+    assert [name for name in usable + unusable if stored_as[name] == name] == usable
+    assert len(set(stored_as.values())) == len(stored_as)
+
+
 def test_repair_empties_wrong_partitions_and_spares_right_ones(lake, crash):
     timeless = (None, "Trace", None, "a", None, None, None)
     files = fill(lake, [stored(FIRST, day=2, data="{}"), stored(None, day=2), stored(THIRD)])

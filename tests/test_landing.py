@@ -111,23 +111,15 @@ def test_a_replay_can_be_repeated_but_not_contradicted(spark, tmp_path):
         replay_messages(messages, f"{tmp_path}/staging", audit, BatchPolicy(3))
 
 
-def test_archiving_resumes_between_two_moves(spark, tmp_path, monkeypatch):
+def test_consuming_and_archiving_resume_wherever_they_stop(spark, tmp_path, crash):
     (tmp_path / "staging").mkdir()
     files = {"a.json": "[]", "b c.json": "[]", "d.json": "cut {"}
     for name, content in {**files, "empty.json": ""}.items():
         (tmp_path / "staging" / name).write_text(content)
     output = staging.open_consumed_objects(spark, f"{tmp_path}/output")
     arguments = (f"{tmp_path}/staging", output, f"{tmp_path}/archive", f"{tmp_path}/checkpoint")
-    move_files = staging.move_files
-
-    def move_one_then_stop(names, source, target):
-        move_files(names.limit(1), source, target)
-        raise RuntimeError("simulated stop")
-
-    monkeypatch.setattr(staging, "move_files", move_one_then_stop)
-    with pytest.raises(Exception, match="simulated stop"):
+    with crash():
         staging.consume_and_archive(*arguments)
-    monkeypatch.undo()
     staging.consume_and_archive(*arguments)
 
     assert_same_rows(output.read().select("object_key", "payload"), list(files.items()))

@@ -14,13 +14,16 @@ from eventlake.sources.staging import parse_events
 from tests.support import assert_same_rows, frame, input_records, tuples, utc, verdict_of
 
 VERDICTS = {
-    "object": ['{"a":1}', "{}", ' \t{"a":1}\r\n', '{"a":1,"a":2}', '{"":1e999}', '{"a":"\\ud800"}'],
+    "object": [
+        *('{"a":1}', "{}", ' \t{"a":1}\r\n', '{"a":1,"a":2}', '{"":1e999}', '{"a":"\\ud800"}'),
+        *('{"_seal":[1]}', '{"fault":"x","value":1}'),
+    ],
     "non_object": ["[1]", "[{}]", "42", "-0.5e3", "null", "true", '"s"'],
     "malformed": [
         *(None, "", " ", "oops", "{'a':1}", '{"a":1', '{"a":NaN}', '{"a":01}', '{"a":+1}'),
         *('{"a":1} x', '{"a":1}] x', '{"a":1}} x', '{"a":1},{"a":2}', '{"a":1},"x"]', '1,"x":2'),
         *('{"a":1,}', '{"a":1}/**/', '{"a":"\t"}', '{"a":"\\x"}', "﻿{}", "{}\x0c", "{}\x00"),
-        *("[{}", '["', '"', "{}{}", "[" * 5000),
+        *("[{}", '["', '"', "{}{}", "[" * 5000, '{"_seal":"\\q}', '{}],"value":[{},{}'),
     ],
 }
 
