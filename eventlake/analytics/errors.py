@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.events import attribute, identifier, is_error
 from eventlake.functions.times import HOUR, MINUTE, period_number, period_start
+from eventlake.operators.copies import repeat_rows
 from eventlake.operators.ordered import Running, with_preceding
 
 
@@ -89,7 +90,7 @@ def breadcrumbs(events: DataFrame) -> DataFrame:
         .groupBy(*session, "timestamp")
         .agg(
             F.count_if("is_step").alias("steps"),
-            F.some(~F.col("is_step")).alias("has_error"),
+            F.count_if(~F.col("is_step")).alias("errors"),
             F.min(F.when(F.col("is_step"), F.col("route"))).alias("route"),
         )
     )
@@ -101,8 +102,7 @@ def breadcrumbs(events: DataFrame) -> DataFrame:
         period_number("timestamp", MINUTE),
         {"steps_before": Running(F.sum, F.col("steps")), "last_step": Running(F.max, step)},
     )
-    errors = rows.where(is_error()).select(*session, "timestamp")
-    return errors.join(histories.where("has_error"), [*session, "timestamp"]).select(
+    return repeat_rows(histories.drop("steps", "route"), "errors").select(
         *session,
         F.col("timestamp").alias("error_time"),
         F.coalesce("steps_before", F.lit(0)).alias("steps_before"),

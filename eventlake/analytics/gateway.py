@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import matches, whole_number
-from eventlake.functions.times import DAY, HOUR, MINUTE, parse_access_time, period_number
+from eventlake.functions.times import DAY, MINUTE, parse_access_time, period_number
 from eventlake.operators.joins import side_by_side, with_total
 from eventlake.operators.ordered import Running, with_preceding
 from eventlake.sources.access_log import logged_value

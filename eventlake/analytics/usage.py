@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.events import identifier
 from eventlake.functions.times import MINUTE, period_number
 from eventlake.operators.components import connected_components
-from eventlake.operators.joins import with_total
+from eventlake.operators.joins import join_lookup, with_total
 from eventlake.operators.ordered import Running, with_preceding
 from eventlake.session import materialize
 from eventlake.sources.file_table import FileTable
@@ -93,11 +93,8 @@ def device_groups(events: DataFrame) -> DataFrame:
         F.count("device").alias("devices"),
         F.count_if(F.col("device").isNull()).alias("users"),
     )
-    return (
-        members.where("device IS NOT NULL")
-        .join(groups, "component")
-        .select("device", "group_id", "devices", "users")
-    )
+    devices = members.where("device IS NOT NULL").select("device", "component")
+    return join_lookup(devices, groups, ["component"], "devices").drop("component")
 
 
 def open_device_sketches(spark: SparkSession, path: str) -> FileTable:
@@ -109,7 +106,7 @@ def update_device_sketches(events: DataFrame, sketches: FileTable) -> None:
     """Merge the events' devices into the stored sketches. Doing so twice changes nothing."""
     keys = ["event_day", "application"]
     new = (
-        events.select("application", identifier("device"), F.to_date("timestamp").alias("event_day"))
+        events.withColumns({"device": identifier("device"), "event_day": F.to_date("timestamp")})
         .dropna(subset=["device", "event_day"])
         .groupBy(*keys)
         .agg(F.hll_sketch_agg("device", _SKETCH_BITS).alias("sketch"))

@@ -1,6 +1,7 @@
 """How many events there are, where they go, and when none came."""
 
 from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.events import has_type
 from eventlake.functions.times import DAY, HOUR, MICROS_PER_SECOND, micros_between, period_number
+from eventlake.operators.copies import repeat_rows
 from eventlake.operators.groups import map_groups
-from eventlake.operators.joins import join_on
 from eventlake.operators.ordered import Running, exact_percentiles, with_preceding
 from eventlake.schemas import CALENDAR_KEYS, PARTITION_KEYS
 from eventlake.sources.lake import partition_path, rows_per_partition, to_lake_rows, with_calendar
@@ -90,7 +91,9 @@ def silences(events: DataFrame, min_seconds: int = 6 * HOUR) -> DataFrame:
     )
 
 
-def map_application_days(events: DataFrame, function: Callable, schema: str, **options) -> DataFrame:
+def map_application_days(
+    events: DataFrame, function: Callable, schema: str, **options: Any
+) -> DataFrame:
     """Call ``function`` on all events of each application and UTC day; see ``map_groups``."""
     return map_groups(with_calendar(events), PARTITION_KEYS, function, schema, **options)
 
@@ -120,13 +123,12 @@ def _pauses_of_one_day(day: pa.Table) -> pa.Table:
 
 
 def _pauses_of_large_days(events: DataFrame) -> DataFrame:
-    keys = [*PARTITION_KEYS, "timestamp"]
-    instants = with_preceding(
-        events.select(*keys).distinct(),
+    distinct = with_preceding(
+        events.groupBy(*events.columns).count(),
         PARTITION_KEYS,
-        ["timestamp"],
+        F.unix_micros("timestamp"),
         period_number("timestamp", 10),
         {"previous": Running(F.max, F.col("timestamp"))},
     )
-    pause = micros_between("previous", "timestamp").alias("pause_us")
-    return join_on(events, instants.select(*keys, pause), keys)
+    paused = distinct.withColumn("pause_us", micros_between("previous", "timestamp"))
+    return repeat_rows(paused.drop("previous"), "count")

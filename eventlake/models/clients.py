@@ -17,7 +17,7 @@ EXPECTED_METHODS = ("POST", "OPTIONS")
 
 # Shares are taken as if each client had also sent this many ordinary requests, so that one unlucky
 # request does not make a scanner.
-_BENEFIT_OF_DOUBT = 10
+_BENEFIT_OF_DOUBT = 30
 
 
 def client_behaviour(log: DataFrame) -> DataFrame:
@@ -50,12 +50,9 @@ def rank_clients(log: DataFrame, threshold: float = 3.0) -> DataFrame:
     and each of the two scores is the lesser of its pair of z-scores. So an office that is merely
     busy does not rank high. An address is ``normal`` unless a score reaches ``threshold``.
     """
-    signs = {
-        "scanner": (_share("refused"), _share("odd_methods")),
-        "flood": (F.log1p("peak_requests"), F.log1p("throttled")),
-    }
     clients = materialize(client_behaviour(log))
-    scanner, flood = (_least_z_score(clients, features) for features in signs.values())
+    scanner = _least_z_score(clients, _share("refused"), _share("odd_methods"))
+    flood = _least_z_score(clients, F.log1p("peak_requests"), _share("throttled"))
     looks_like = (
         F.when(F.col("score") < threshold, "normal")
         .when(scanner >= flood, "scanner")
@@ -74,7 +71,7 @@ def _share(count: str) -> Column:
     return F.col(count) / (F.col("requests") + _BENEFIT_OF_DOUBT)
 
 
-def _least_z_score(clients: DataFrame, features: tuple[Column, ...]) -> Column:
+def _least_z_score(clients: DataFrame, *features: Column) -> Column:
     norms = clients.agg(
         *(F.array(F.percentile_approx(value, 0.5), F.stddev_pop(value)) for value in features)
     ).first()

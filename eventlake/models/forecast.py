@@ -16,8 +16,8 @@ def forecast_next_week(
 ) -> DataFrame:
     """A ``forecast`` for each listed application and each of the seven days from ``first_day``.
 
-    The model is a level, a weekday pattern and a linear trend, fitted to the weeks before. Pattern
-    and trend are each shrunk by the share of them that noise could explain, so a small application
+    The model is a linear trend times a weekday pattern, fitted to the weeks before. Trend and
+    pattern are each shrunk by the share of them that noise could explain, so a small application
     gets a nearly flat forecast and a large one keeps its detail. Each row also has the ``actual``
     count and, as the forecast to beat, that of ``last_week``.
     """
@@ -37,14 +37,12 @@ def forecast_next_week(
         .withColumn("pattern", F.avg(y).over(weekday) - F.col("level"))
         .withColumn("trend", F.sum(y * week).over(whole) / week_spread)
     )
-    residual = y - F.col("level") - F.col("pattern") - F.col("trend") * week
-    noise = F.sum(residual**2).over(whole) / degrees_of_freedom
-    pattern_strength = F.avg(F.col("pattern") ** 2).over(whole) * WEEK * training_weeks / (WEEK - 1)
-    trend_strength = F.col("trend") ** 2 * week_spread
-    forecast = (
-        F.col("level")
-        + _reliability(pattern_strength, noise) * F.col("pattern")
-        + _reliability(trend_strength, noise) * F.col("trend") * week
+    pattern, trend = F.col("pattern"), F.col("trend")
+    noise = F.sum((y - _expected(trend, pattern)) ** 2).over(whole) / degrees_of_freedom
+    pattern_strength = F.avg(pattern**2).over(whole) * WEEK * training_weeks / (WEEK - 1)
+    forecast = _expected(
+        trend * _reliability(trend**2 * week_spread, noise),
+        pattern * _reliability(pattern_strength, noise),
     )
     return fitted.select(
         "application",
@@ -88,6 +86,12 @@ def _with_bursts_capped(days: DataFrame, in_training: Column) -> DataFrame:
     )
 
 
+def _expected(trend: Column, pattern: Column) -> Column:
+    """A day's events, given the growth per week and its weekday's distance from the level."""
+    weekday_factor = 1 + F.coalesce(F.try_divide(pattern, F.col("level")), F.lit(0))
+    return (F.col("level") + trend * F.col("week")) * weekday_factor
+
+
 def _reliability(strength: Column, noise: Column) -> Column:
     """The share of an effect's mean square that is not noise."""
     return F.when(strength > noise, 1 - F.try_divide(noise, strength)).otherwise(0.0)

@@ -57,10 +57,11 @@ def assign_templates(events: DataFrame, min_variants: int = 4) -> DataFrame:
 
     # One list per stack, which the length of a single attribute bounds.
     frame_templates = F.sort_array(F.collect_list(F.struct("position", "template")))["template"]
+    stack_template = _printed(F.array_join(F.array_distinct(frame_templates), "\n"))
     stacks = (
         frames.join(templates, "shape")
         .groupBy("stack_id")
-        .agg(_printed(F.array_join(F.array_distinct(frame_templates), "\n")).alias("stack_template"))
+        .agg(stack_template.alias("stack_template"))
     )
     fillers = F.zip_with(
         _tokens(F.col("template")),
@@ -101,7 +102,7 @@ def _frame_shapes(errors: DataFrame) -> DataFrame:
 
 
 def _widen(templates: DataFrame, min_variants: int) -> DataFrame:
-    """The templates in which some word varies, each with the ``wider`` one that has it as a slot."""
+    """The templates in which some word varies, each with a ``wider`` one that has a slot there."""
     tokens = F.col("tokens")
 
     def is_fixed_word(token: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other, and broadcasts that check their size first."""
+"""Joins that treat null as a key, check what they broadcast and salt their hot keys."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.session import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+ROWS_PER_SALT = 100_000
 
 
 def join_on(
@@ -26,8 +27,29 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     started. A lookup that does not fit is joined by sort and merge, where Spark splits hot keys.
     """
     lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return lookup.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+    return lookup.hint("broadcast" if _fits_broadcast(lookup) else "merge")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], matches: str, how: str = "inner"
+) -> DataFrame:
+    """``join_on`` with a lookup that has one row per key and knows how many rows it ``matches``.
+
+    A small lookup is broadcast. Otherwise the entry of each hot key is repeated under several
+    salts, and its rows pick one by the task that read them, which divides even equal rows.
+    """
+    lookup = materialize(lookup)
+    if _fits_broadcast(lookup):
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    salts = F.greatest(F.ceil(F.col(matches) / ROWS_PER_SALT), F.lit(1))
+    hot_keys = broadcast_if_small(lookup.where(salts > 1).select(*keys, salts.alias("_salts")))
+    salted_rows = join_on(rows.withColumn("_salt", F.spark_partition_id()), hot_keys, keys, "left")
+    return join_on(
+        salted_rows.withColumn("_salt", F.col("_salt") % F.coalesce("_salts", F.lit(1))),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge"),
+        [*keys, "_salt"],
+        how,
+    ).drop("_salt", "_salts")
 
 
 def side_by_side(keys: Sequence[str], *counts: DataFrame) -> DataFrame:
@@ -49,3 +71,8 @@ def with_total(aggregated: DataFrame, keys: Sequence[str], column: str) -> DataF
     if not keys:
         return rows.withColumn("total", rows.agg(F.sum(column)).scalar())
     return join_on(rows, rows.groupBy(*keys).agg(F.sum(column).alias("total")), keys)
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.joins import broadcast_if_small, join_on
-from eventlake.session import materialize
+from eventlake.session import materialize, shuffle_partitions
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
@@ -30,7 +30,7 @@ class Running(NamedTuple):
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str] | Column,
     slice_by: Column,
     columns: Mapping[str, Running],
     *,
@@ -38,10 +38,13 @@ def with_preceding(
 ) -> DataFrame:
     """Add aggregates over the rows that come before each row in its group; null for the first.
 
+    ``order`` is either columns in which a group's rows all differ, or one integer expression, in
+    which rows may tie and then do not come before one another.
+
     ``slice_by`` must never decrease along ``order``. Choose it so that neither the rows of a slice
     nor the slices of a group can outgrow a task: for rows with distinct times, a clock period.
     """
-    direction = F.desc if descending else F.asc
+    direction = F.desc_nulls_first if descending else F.asc_nulls_first
     inputs = {name: running.value for name, running in columns.items()}
     totals = {running.total: name for name, running in columns.items() if running.total}
     sliced = rows.withColumns({"_slice": slice_by, "_is_row": F.lit(True), **inputs})
@@ -64,11 +67,13 @@ def with_preceding(
         .dropna("all", subset=[*columns, *totals])
     )
     # The carry sorts first in its slice, where it stands in for all earlier slices.
-    earlier_rows = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy("_is_row", *map(direction, order))
-        .rowsBetween(*_EARLIER_ROWS)
-    )
+    in_slice = Window.partitionBy(*keys, "_slice")
+    if isinstance(order, Column):
+        place = F.when(F.col("_is_row"), order)
+        earlier_rows = in_slice.orderBy(direction(place)).rangeBetween(*_EARLIER_ROWS)
+    else:
+        in_order = in_slice.orderBy("_is_row", *map(direction, order))
+        earlier_rows = in_order.rowsBetween(*_EARLIER_ROWS)
     results = {name: aggregate(name).over(earlier_rows) for name in columns}
     results |= {total: F.first(total).over(earlier_rows) for total in totals}
     return (
@@ -130,6 +135,10 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     Ties are ordered by the task that they came from, so even a flood of equal rows is divided. The
     result is materialized because Spark samples new range bounds each time it runs a sort.
     """
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
+    ordered = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin")
+        .sortWithinPartitions(*order)
+    )
     numbers = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     return materialize(ordered.withColumns(numbers).drop("_origin"))

@@ -21,7 +21,9 @@ from eventlake.session import materialize
 
 _CROSSING = "block bigint, exits array<bigint>, batches array<bigint>"
 _ENTRY = "block bigint, offset bigint, batches_before bigint"
-_BATCH = "batch_no bigint, first_message_id bigint, opened bigint, last bigint, message_count bigint"
+_BATCH = (
+    "batch_no bigint, first_message_id bigint, opened bigint, last bigint, message_count bigint"
+)
 
 
 def queue_batches(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.events import identifier, is_error
-from eventlake.operators.joins import broadcast_if_small, join_on
+from eventlake.operators.joins import join_lookup
 from eventlake.schemas import EVENT
 from eventlake.sources.file_table import FileTable
 
@@ -24,11 +24,15 @@ def sample_whole_sessions(events: DataFrame, one_in: int = 10, seed: int = 0) ->
     choice is a hash of the session, and so the same in every run and every load.
     """
     keyed = events.withColumn("session", identifier("session"))
-    failed = keyed.where(is_error()).select(*_SESSION, F.lit(True).alias("failed")).distinct()
+    certain = (
+        keyed.groupBy(*_SESSION)
+        .agg(F.count("*").alias("events"), F.some(is_error()).alias("failed"))
+        .where("failed OR session IS NULL")
+    )
     is_drawn = F.pmod(F.xxhash64(F.lit(seed), *_SESSION), F.lit(one_in)) == 0
-    weight = F.when(F.col("failed") | F.col("session").isNull(), 1).when(is_drawn, one_in)
+    weight = F.when(F.col("events").isNotNull(), 1).when(is_drawn, one_in)
     return (
-        join_on(keyed, broadcast_if_small(failed), _SESSION, "left")
+        join_lookup(keyed, certain, _SESSION, "events", "left")
         .select(*keyed.columns, weight.alias("weight"))
         .where("weight IS NOT NULL")
     )

@@ -148,11 +148,6 @@ class ServedTable:
         """Run a saved query against what the lake holds now."""
         return self.sql(f"SELECT * FROM {sql_name(self.database, name)}", refresh=refresh)
 
-    @property
-    def qualified_name(self) -> str:
-        """The table's name for use in SQL."""
-        return sql_name(self.database, self.name)
-
     @property
     def _stored(self) -> str:
         return sql_name(self.database, f"{self.name}_stored")

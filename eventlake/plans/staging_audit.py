@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.strict_json import evaluated_once, is_blank, is_json
-from eventlake.operators.joins import broadcast_if_small
+from eventlake.operators.joins import join_lookup
 from eventlake.session import materialize
 from eventlake.sources.staging import event_count, write_objects
 
@@ -45,7 +45,7 @@ def audit_objects(objects: DataFrame, quarantine: str) -> DataFrame:
             "modified_at",
             "state",
             "events",
-            F.when(F.col("events") > 0, F.sha2("payload", 256)).alias("digest"),
+            F.sha2("payload", 256).alias("digest"),
             F.when(is_spoiled, F.col("payload")).alias("payload"),
         )
     )
@@ -53,12 +53,12 @@ def audit_objects(objects: DataFrame, quarantine: str) -> DataFrame:
 
     earliest = F.min(F.struct("modified_at", "object_key"))["object_key"]
     originals = (
-        findings.where(F.col("digest").isNotNull())
-        .groupBy("digest")
+        findings.groupBy("digest")
         .agg(earliest.alias("original"), F.count("*").alias("files"))
         .where("files > 1")
     )
-    copy_of = F.when(F.col("original") != F.col("object_key"), F.col("original"))
-    return findings.join(broadcast_if_small(originals), "digest", "left").select(
+    is_copy = (F.col("events") > 0) & (F.col("original") != F.col("object_key"))
+    copy_of = F.when(is_copy, F.col("original"))
+    return join_lookup(findings, originals, ["digest"], "files", "left").select(
         "object_key", "state", "events", copy_of.alias("copy_of")
     )

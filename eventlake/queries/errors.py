@@ -98,7 +98,8 @@ trees AS (
     SELECT application, span, CASE WHEN parent IS NULL THEN 'rooted' ELSE 'orphaned' END AS status,
         span AS root_span, 0 AS depth
     FROM spans WHERE NOT EXISTS (FROM spans AS above
-        WHERE above.application IS NOT DISTINCT FROM spans.application AND above.span = spans.parent)
+        WHERE above.application IS NOT DISTINCT FROM spans.application
+            AND above.span = spans.parent)
     UNION ALL
     SELECT spans.application, spans.span, status, root_span, depth + 1 FROM trees JOIN spans
         ON spans.application IS NOT DISTINCT FROM trees.application AND spans.parent = trees.span)

@@ -14,7 +14,8 @@ from eventlake.sources.inputs import read_input
 EXPIRY_AS_OF = datetime(2025, 1, 13, 12, tzinfo=timezone.utc)
 RETENTION = timedelta(days=30)
 
-_TIME = r"""CASE WHEN regexp_full_match(request_time, '\d\d/[A-Z][a-z]{2}/\d{4}(:\d\d){3} [+-]\d{4}')
+_TIME = r"""CASE
+    WHEN regexp_full_match(request_time, '\d\d/[A-Z][a-z]{2}/\d{4}(:\d\d){3} [+-]\d{4}')
     THEN try_strptime(request_time, '%d/%b/%Y:%H:%M:%S %z') END"""
 _REQUESTS = f"(SELECT *, {_TIME} AS time FROM (SELECT DISTINCT * FROM gateway_requests))"
 

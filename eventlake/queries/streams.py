@@ -1,4 +1,4 @@
-"""Tables that are kept current from a stream. Each query returns the table once it has caught up."""
+"""Tables kept current from a stream. Each query returns the table once it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
 

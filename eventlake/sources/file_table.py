@@ -101,7 +101,8 @@ class FileTable:
         """
         draft = replace(self, path=change.work_folder(self.path))
         writer = _writer(rows.select(*(name for name in self.columns if name in rows.columns)))
-        with overridden(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if self.partition_by else {}):
+        settings = _PARTITIONED_WRITE_SETTINGS if self.partition_by else {}
+        with overridden(rows.sparkSession, settings):
             writer.partitionBy(*self.partition_by).save(
                 draft.path, self.format, maxRecordsPerFile=rows_per_file
             )

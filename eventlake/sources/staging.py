@@ -112,7 +112,7 @@ def event_time(sent: Column, text: Column) -> Column:
 def event_count(payload: Column) -> Column:
     """How many objects the payload's first JSON value is or holds; null if it is anything else."""
     elements = F.from_json(payload, "array<struct<>>", STRICT_OPTIONS)
-    return F.aggregate(elements, F.lit(0), lambda count, event: F.when(event.isNotNull(), count + 1))
+    return F.aggregate(elements, F.lit(0), lambda seen, event: F.when(event.isNotNull(), seen + 1))
 
 
 def _last_value_wins(data: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.events import attribute, duration_ms, identifier, is_error
 from eventlake.functions.times import DAY, MICROS_PER_SECOND, micros_between, period_number
+from eventlake.operators.copies import repeat_rows
 from eventlake.session import cached
 from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
@@ -19,10 +20,10 @@ SLOW_CALL_ERROR = (
     "application string, session string, slow_time timestamp, duration_ms bigint,"
     " error_time timestamp, error_code string"
 )
-# A slow call if it has a duration, otherwise an error.
+# A slow call if it has a duration, otherwise an error, with the count of its copies.
 _SIGNAL = (
     "application string, session string, timestamp timestamp, duration_ms bigint, code string,"
-    " day_number bigint"
+    " count bigint, day_number bigint"
 )
 
 
@@ -46,16 +47,17 @@ def match_slow_calls(
     time = F.col("timestamp")
     days_in_reach = F.sequence(period_number(time - reach, DAY), period_number(time + reach, DAY))
 
-    def match(new: DataFrame, load_id: str) -> None:
+    def match(batch: DataFrame, load_id: str) -> None:
         change = Change(pairs.spark, pairs.path, load_id)
         if change.applied:
             return
-        with cached(new):
+        with cached(batch.groupBy(*batch.columns).count()) as new:
             days = new.select(F.explode(days_in_reach).alias("day_number"))
             old = seen.read_files(seen.files_in(days))
             with_new_call = _pair_up(new, old.unionByName(new), within_seconds)
             with_old_call = _pair_up(old, new, within_seconds)
-            pairs.add(change, pairs.clustered(with_new_call.unionByName(with_old_call)))
+            found = repeat_rows(with_new_call.unionByName(with_old_call), "count")
+            pairs.add(change, pairs.clustered(found))
             seen.add(change, seen.clustered(new))
         change.commit()
 
@@ -77,6 +79,7 @@ def _pair_up(call_signals: DataFrame, error_signals: DataFrame, within_seconds:
         F.explode(F.array(period, period + 1)).alias("period"),
         F.col("timestamp").alias("slow_time"),
         "duration_ms",
+        F.col("count").alias("calls"),
     )
     errors = error_signals.where("duration_ms IS NULL").select(
         "application",
@@ -84,10 +87,12 @@ def _pair_up(call_signals: DataFrame, error_signals: DataFrame, within_seconds:
         period.alias("period"),
         F.col("timestamp").alias("error_time"),
         F.col("code").alias("error_code"),
+        F.col("count").alias("errors"),
     )
     delay = micros_between("slow_time", "error_time")
     return (
         calls.join(errors, ["application", "session", "period"])
         .where(delay.between(0, within_seconds * MICROS_PER_SECOND))
-        .drop("period")
+        .withColumn("count", F.col("calls") * F.col("errors"))
+        .drop("period", "calls", "errors")
     )

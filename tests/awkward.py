@@ -11,7 +11,8 @@ from tests.support import utc
 
 APPLICATIONS = ["shop"] * 8 + ["007", "a/b=c %2F+", "it's ${x}\\{[*]}", "naïve🙂", "Shop", "", None]
 SERVED = ["shop", "007", "a/b=c %2F+", "it's ${x}\\{[*]}", "idle", "sh*"]
-TYPES = ["Error", "Performance"] * 4 + ["Trace", "eRRor", "0", "2", "3", "Error\n", 'a,"b"', "", None]
+ODD_TYPES = ["eRRor", "0", "2", "3", "Error\n", 'a,"b"', "", None]
+TYPES = ["Error", "Performance"] * 4 + ["Trace", *ODD_TYPES]
 
 # Times cluster around these, so that gaps of exactly a window, and midnights, do occur.
 ANCHORS = [utc("2025-01-01T00:00:00")] * 6 + [
@@ -19,7 +20,7 @@ ANCHORS = [utc("2025-01-01T00:00:00")] * 6 + [
     utc("2024-12-14T12:00:00"),
     utc("1970-01-01T00:00:00"),
 ]
-OFFSET_SECONDS = [0, 0, 0, -1e-6, 1e-6, 1, 59, 60, -60, 61, 300, -300, 900, 1800, 3600.000001, 25200]
+SECONDS = [0, 0, 0, -1e-6, 1e-6, 1, 59, 60, -60, 61, 300, -300, 900, 1800, 3600.000001, 25200]
 
 BAD_BODIES = [
     None,
@@ -56,7 +57,7 @@ def _with_copies(rng: random.Random, rows: list[tuple], flood: int = 20) -> list
 
 
 def _time(rng: random.Random) -> datetime:
-    return rng.choice(ANCHORS) + timedelta(seconds=rng.choice(OFFSET_SECONDS))
+    return rng.choice(ANCHORS) + timedelta(seconds=rng.choice(SECONDS))
 
 
 def _maybe(rng: random.Random, value: object) -> object:
@@ -69,13 +70,13 @@ def _data(rng: random.Random) -> dict | None:
         "device": [f"n{rng.randrange(40)}", "n0"],
         "user": [f"n{rng.randrange(150)}"],
         "release": ["1.9.0", "1.10.0", "01.9.0", "1.9", "1.9.0\n"],
-        "route": ["/", "/a", "/é", "/🙂", "/￮"],
+        "route": ["/", "/a", "/é", "/🙂", "/\uffee"],
         "duration_ms": ["999", "1000", "007", str(rng.randrange(10**6)), "1234567890", "-1", "١٢"],
         "bytes": [str(rng.randrange(10**4)), "NaN"],
         "span": [f"p{rng.randrange(120)}"],
         "parent": [f"p{rng.randrange(120)}"],
         "code": ["E1", "E2"],
-        "message": ["No  item 12", " no item 7\n", "NO İTEM ٣", " x"],
+        "message": ["No  item 12", " no item 7\n", "NO İTEM ٣", "\u00a0x"],
         "stack": ["at a (b.js:1)\nat c (b.js:2)" * 3],
     }
     data = {key: rng.choice(values * 6 + ["", None]) for key, values in choices.items()}
@@ -102,8 +103,8 @@ def _body(rng: random.Random) -> str:
         ("data", rng.choice([_data(rng), {"n": 1, "o": {"z": [1, 2], "a": "é"}}, 5, '{"a":"b"}'])),
         rng.choice([("TYPE", "trace"), ("type", "Trace"), ("a.b", [[], {"c": -1e3, '"': "\\"}])]),
     ]
-    kept = [f"{json.dumps(name)} :{json.dumps(value, separators=(',', ':'))}"
-            for name, value in members if rng.random() < 0.9]
+    texts = (f'"{name}" :{json.dumps(value, separators=(",", ":"))}' for name, value in members)
+    kept = [text for text in texts if rng.random() < 0.9]
     return rng.choice(["", " \r\n"]) + "{" + rng.choice([",", ",\n\t"]).join(kept) + "}"
 
 

@@ -109,7 +109,8 @@ def test_the_sample_has_whole_sessions_all_failed_ones_and_a_tenth_of_the_rest(s
         if kind == "Error" or unit[1] is None:
             certain.add(unit)
     kept = {row[:2]: row[2:] for row in tuples(sample_sessions(spark, folder))}
-    assert kept == {unit: (1 if unit in certain else 10, sizes[unit]) for unit in certain | set(kept)}
+    assert certain <= kept.keys()
+    assert kept == {unit: (1 if unit in certain else 10, sizes[unit]) for unit in kept}
     others = len(sizes) - len(certain)
     assert abs(len(kept) - len(certain) - others / 10) <= 1 + 1.5 * math.sqrt(others)
 

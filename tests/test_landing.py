@@ -105,7 +105,7 @@ def test_a_replay_can_be_repeated_but_not_contradicted(spark, tmp_path):
     for _ in range(2):
         replay_messages(messages, f"{tmp_path}/staging", audit, BatchPolicy(2))
     assert sorted(contents(tmp_path / "staging").values()) == ["[,b]", "[c]"]
-    audited = [(r["message_count"], Path(r["destination"]).read_text()) for r in records(audit.read())]
+    audited = [(count, Path(path).read_text()) for *_, count, path in tuples(audit.read())]
     assert sorted(audited) == [(1, "[c]"), (2, "[,b]")]
     with pytest.raises(Exception, match="other content"):
         replay_messages(messages, f"{tmp_path}/staging", audit, BatchPolicy(3))

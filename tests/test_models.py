@@ -43,7 +43,7 @@ def test_the_forecast_beats_last_week(spark, request, data):
 
 def test_the_forecast_follows_pattern_and_trend_and_not_a_flood_or_the_future(spark):
     volumes = {
-        "growing": lambda day: 10 + 2 * (day // 7) + 20 * (day % 7 < 5),
+        "growing": lambda day: (10 + 2 * (day // 7)) * (3 if day % 7 < 5 else 1),
         "flooded": lambda day: 3000 if day == 17 else 10,
         "new": lambda day: 50 * (day >= 28),
     }

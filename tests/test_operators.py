@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.analytics.volume import map_application_days, pauses
-from eventlake.operators import joins, ordered
+from eventlake.operators import copies, joins
 from eventlake.operators.ancestry import find_roots
 from eventlake.operators.batching import BatchPolicy, assign_batches
 from eventlake.operators.components import connected_components
@@ -30,14 +30,21 @@ def many_tasks(spark):
         yield
 
 
+def rows_of_largest_task(rows):
+    return max(Counter(tuples(rows.select(F.spark_partition_id()))).values())
+
+
+@pytest.mark.parametrize("ties", [False, True])
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_aggregates_carry_across_slices(spark, descending):
+def test_running_aggregates_carry_across_slices(spark, descending, ties):
     rng = random.Random(2)
-    groups = {key: rng.sample(range(-200, 200), 60) for key in ("a", "", None)}
+    draw = rng.choices if ties else rng.sample
+    groups = {key: draw(range(-100, 100), k=60) for key in ("a", "", None)}
     rows = frame(spark, "key string, n bigint", [(k, n) for k, ns in groups.items() for n in ns])
     n = F.col("n")
     columns = {"sum": Running(F.sum, n, "total"), "odd": Running(F.max, F.when(n % 2 != 0, n))}
-    result = with_preceding(rows, ["key"], ["n"], F.floor(n / 9), columns, descending=descending)
+    order = n if ties else ["n"]
+    result = with_preceding(rows, ["key"], order, F.floor(n / 9), columns, descending=descending)
 
     expected = []
     for key, values in groups.items():
@@ -57,9 +64,9 @@ def test_positions_have_no_gaps_and_copies_are_divided(spark):
         for key in ("a", None)
         for position, n in enumerate(sorted(n for k, n in rows if k == key))
     ]
-    assert_same_rows(with_position(spread, ["key"], ["n"]), expected)
-    sizes = ordered._sorted_slices(spread, ["key", "n"]).groupBy("_range").count()
-    assert max(size for _, size in tuples(sizes)) < len(rows) / 4
+    placed = with_position(spread, ["key"], ["n"])
+    assert_same_rows(placed, expected)
+    assert rows_of_largest_task(placed) < len(rows) / 4
 
 
 @pytest.mark.parametrize("fixed_slices", [False, True])
@@ -181,3 +188,23 @@ def test_a_lookup_is_broadcast_only_if_it_fits(spark, monkeypatch, limit, join):
     joined = spark.range(100).join(joins.broadcast_if_small(spark.range(10)), "id")
     assert join in plan_of(joined)
     assert joined.count() == 10
+
+
+def test_a_salted_join_divides_the_equal_rows_of_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    cold_key = F.when(F.col("id") % 2 == 0, F.col("id"))
+    rows = spark.range(4000, numPartitions=40).select(cold_key.alias("key"))
+    lookup = rows.groupBy("key").count().where("key IS DISTINCT FROM 0")
+    joined = joins.join_lookup(rows, lookup, ["key"], "count", "left")
+    expected = [(0, None), *((key, 1) for key in range(2, 4000, 2)), *[(None, 2000)] * 2000]
+    assert_same_rows(joined, expected)
+    assert rows_of_largest_task(joined) < 1000
+
+
+def test_repeated_rows_are_shared_out_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(copies, "COPIES_PER_CHUNK", 10)
+    counts = [("none", 0), ("chunk", 10), ("more", 11), (None, 3999)]
+    repeated = copies.repeat_rows(frame(spark, "name string, n bigint", counts), "n")
+    assert_same_rows(repeated, [(name,) for name, count in counts for _ in range(count)])
+    assert rows_of_largest_task(repeated) < 1000

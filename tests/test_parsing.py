@@ -22,7 +22,7 @@ VERDICTS = {
     "malformed": [
         *(None, "", " ", "oops", "{'a':1}", '{"a":1', '{"a":NaN}', '{"a":01}', '{"a":+1}'),
         *('{"a":1} x', '{"a":1}] x', '{"a":1}} x', '{"a":1},{"a":2}', '{"a":1},"x"]', '1,"x":2'),
-        *('{"a":1,}', '{"a":1}/**/', '{"a":"\t"}', '{"a":"\\x"}', "﻿{}", "{}\x0c", "{}\x00"),
+        *('{"a":1,}', '{"a":1}/**/', '{"a":"\t"}', '{"a":"\\x"}', "\ufeff{}", "{}\x0c", "{}\x00"),
         *("[{}", '["', '"', "{}{}", "[" * 5000, '{"_seal":"\\q}', '{}],"value":[{},{}'),
     ],
 }
@@ -46,7 +46,8 @@ def test_verdicts_on_randomly_damaged_bodies_agree_with_python(spark):
         body = sound
         for _ in range(rng.randint(1, 3)):
             at = rng.randrange(len(body) + 1)
-            body = body[:at] + rng.choice(["", *'{}[],:"\\ 0e.-\n']) + body[at + rng.randint(0, 4) :]
+            inserted = rng.choice(["", *'{}[],:"\\ 0e.-\n'])
+            body = body[:at] + inserted + body[at + rng.randint(0, 4) :]
         bodies.add(body)
     assert verdicts(spark, bodies) == {body: verdict_of(body) for body in bodies}
 
@@ -91,12 +92,13 @@ def test_staged_payloads(spark):
 
 
 def test_payload_states(spark):
+    wrong_shapes = ["[{},null]", "[[{}]]", '["{}"]', "null", '"[]"']
     expected = [
         ("\r\n", "blank", 0),
         ("[]", "ok", 0),
         ('{"a":1,"a":2}', "ok", 1),
         (' [{},{"a":[]}] ', "ok", 2),
-        *((text, "wrong_shape", None) for text in ("[{},null]", "[[{}]]", '["{}"]', "null", '"[]"')),
+        *((text, "wrong_shape", None) for text in wrong_shapes),
         ("[{}] x", "malformed", None),
     ]
     objects = frame(spark, "payload string", [row[:1] for row in expected])
@@ -127,7 +129,11 @@ def test_payload_states(spark):
                 "31/Dec/2024:23:30:00 -0045": "2025-01-01T00:15:00",
                 "01/Jan/2025:00:00:00 +2000": "2024-12-31T04:00:00",
             },
-            ["9/Dec/2024:11:13:50 +0000", "31/Nov/2024:11:13:50 +0000", "09/Dec/2024:11:13:50 +0060"],
+            [
+                "9/Dec/2024:11:13:50 +0000",
+                "31/Nov/2024:11:13:50 +0000",
+                "09/Dec/2024:11:13:50 +0060",
+            ],
         ),
     ],
 )

@@ -99,8 +99,9 @@ def test_upsert_rewrites_only_files_with_updated_keys(
     for number, row in enumerate(ROWS):
         table.append(frame(spark, SCHEMA, [row]), f"load-{number}")
     before = data_files(table.path)
+    updates = frame(spark, SCHEMA, [(10, "b}*"), (20, None), (5, "c")])
     for _ in range(2):
-        table.upsert(frame(spark, SCHEMA, [(10, "b}*"), (20, None), (5, "c")]), ["key"], add_up, "u")
+        table.upsert(updates, ["key"], add_up, "updates")
     assert_same_rows(table.read(), [(1, "a"), (12, "b}*"), (23, None), (5, "c")])
     assert len(before & data_files(table.path)) == 1
 
