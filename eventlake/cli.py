@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators.batching import DEFAULT_POLICY, BatchPolicy
 from eventlake.plans import maintenance
-from eventlake.plans.build import rebuild_lake
+from eventlake.plans.build import drain_staging, rebuild_lake
 from eventlake.plans.end_to_end import load_and_serve
 from eventlake.plans.replay import open_batch_audit, replay_messages
 from eventlake.plans.reruns import drop_rerun_files
@@ -62,6 +62,7 @@ _OPTIONS = {
     "max-messages": {"type": int, "default": DEFAULT_POLICY.max_messages},
     "window-seconds": {"type": int, "default": DEFAULT_POLICY.window_seconds},
     "keep-data": {"action": "store_true", "default": False, "help": "keep attributes as JSON"},
+    "skip-check": {"action": "store_true", "default": False, "help": "do not compare row totals"},
     "first-day": {"type": date.fromisoformat},
     "last-day": {"type": date.fromisoformat},
     "cutoff": {"type": _instant, "help": "ISO-8601 time, UTC unless it has an offset"},
@@ -97,11 +98,18 @@ def _domain(args: Arguments) -> Domain:
     return Domain(tuple(args.applications), tuple(args.years))
 
 
-@_job("queue", "root", "table", *_DOMAIN, *_POLICY)
+@_job("queue", "root", "table", *_DOMAIN, *_POLICY, "skip-check")
 def load(spark: SparkSession, args: Arguments) -> None:
     """Land new messages, add them to the lake and register the served table."""
     load_and_serve(
-        spark, args.queue, args.root, _domain(args), args.database, args.table, _policy(args)
+        spark,
+        args.queue,
+        args.root,
+        _domain(args),
+        args.database,
+        args.table,
+        _policy(args),
+        check_totals=not args.skip_check,
     )
 
 
@@ -163,6 +171,13 @@ def build(spark: SparkSession, args: Arguments) -> StreamingQuery:
     )
 
 
+@_job("staging", *_LAKE, "archive", "keep-data")
+def drain(spark: SparkSession, args: Arguments) -> None:
+    """Add all staged files to the lake and move them to the archive."""
+    lake = open_lake(spark, args.lake, args.table)
+    drain_staging(args.staging, lake, args.archive, keep_data=args.keep_data)
+
+
 @_job("staging", *_LAKE, "keep-data")
 def rebuild(spark: SparkSession, args: Arguments) -> None:
     """Build the lake's partitions anew from all staged files."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.events import attribute, is_error
 from eventlake.functions.strict_json import evaluated_once
 from eventlake.operators.joins import broadcast_if_small
-from eventlake.session import materialize
+from eventlake.session import materialize, write_out
 
 SLOT = "<*>"
 
@@ -31,7 +31,7 @@ def learn_templates(shapes: DataFrame, min_variants: int = 4) -> DataFrame:
         widened = materialize(_widen(learned.select("template").distinct(), min_variants))
         if widened.isEmpty():
             return learned
-        learned = materialize(
+        learned = write_out(
             learned.join(widened, "template", "left").select(
                 "shape", F.coalesce("wider", "template").alias("template")
             )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import materialize
+from eventlake.session import materialize, write_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         best_centre = F.min_by("centre", F.struct(F.xxhash64(F.lit(seed), "centre"), "centre"))
         leaders = materialize(stars.groupBy("node").agg(best_centre.alias("component")))
         levels.append(leaders)
-        edges = materialize(_between_leaders(stars, leaders))
+        edges = write_out(_between_leaders(stars, leaders))
         if edges.isEmpty():
             break
 

@@ -1,9 +1,11 @@
-"""Building the lake from everything in the staging folder."""
+"""Building the lake from the files in the staging folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.session import configure
+from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
+from eventlake.sources.folders import Folder
 from eventlake.sources.lake import DEFAULT_TABLE, open_lake, to_lake_rows
 from eventlake.sources.staging import parse_events, read_objects
 
@@ -24,9 +26,25 @@ def rebuild_lake(
     """Turn all staged files into partitions of the table, with one scan and one shuffle.
 
     Each partition that has staged events ends up holding exactly those, so a rerun adds nothing.
-    The staging folder must therefore still hold all events of those days. To add files as they
-    come, or if consumed files are archived, use ``streaming.staging.build_incrementally``.
+    The staging folder must therefore still hold all events of those days; to add files as they
+    come, use ``drain_staging``.
     """
     lake = open_lake(configure(spark), lake_root, table)
     lake.replace_partitions(staged_lake_rows(read_objects(spark, staging), keep_data=keep_data))
     return lake
+
+
+def drain_staging(staging: str, lake: FileTable, archive: str, *, keep_data: bool = False) -> None:
+    """Add the events of all staged files to the lake, and move the files to ``archive``.
+
+    Both happen in one change, so whatever lies in staging is unread and no list of seen files has
+    to be kept. The cost of a run depends only on the files that are waiting.
+    """
+    change = Change(lake.spark, lake.path)
+    objects = read_objects(lake.spark, staging)
+    if objects.isEmpty():
+        return
+    lake.add(change, lake.clustered(staged_lake_rows(objects, keep_data=keep_data)))
+    names = objects.select(Folder.at(lake.spark, staging).relative_name("path"))
+    change.retire(names, staging, archive)
+    change.commit()

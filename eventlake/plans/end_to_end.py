@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from eventlake.operators.batching import DEFAULT_POLICY, BatchPolicy
+from eventlake.plans.build import drain_staging
 from eventlake.plans.serving import Domain, ServedTable
 from eventlake.plans.validation import open_checked_messages
 from eventlake.schemas import MESSAGE
@@ -11,7 +12,6 @@ from eventlake.sources.folders import Folder
 from eventlake.sources.inputs import stream_files
 from eventlake.sources.lake import DEFAULT_TABLE, open_lake
 from eventlake.streaming.landing import land_messages
-from eventlake.streaming.staging import build_incrementally
 
 
 class UnbalancedLoadError(RuntimeError):
@@ -31,7 +31,7 @@ def load_and_serve(
 ) -> ServedTable:
     """Land the message files under ``queue``, add them to the lake and serve it.
 
-    ``root`` gets the folders staging, quarantine, consumed, lake and checkpoints. Each call takes
+    ``root`` gets the folders staging, quarantine, consumed, lake and checkpoint. Each call takes
     up where the last one ended or stopped, so it can be put on a schedule.
 
     ``check_totals`` makes sure that every queued message is in the quarantine or in the lake. Turn
@@ -48,8 +48,8 @@ def load_and_serve(
 
     queued_before = queued() if check_totals else 0
     messages = stream_files(spark, queue, MESSAGE)
-    land_messages(messages, staging.uri, quarantine, f"{root}/checkpoints/land", policy=policy)
-    build_incrementally(staging.uri, lake, f"{root}/checkpoints/build", archive=f"{root}/consumed")
+    land_messages(messages, staging.uri, quarantine, f"{root}/checkpoint", policy=policy)
+    drain_staging(staging.uri, lake, f"{root}/consumed")
 
     if check_totals:
         accounted = quarantine.read().count() + lake.read().count()

@@ -18,7 +18,8 @@ MAX_SERVED_APPLICATIONS = 10_000
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# For each export format, the options under which no value changes between writing and reading.
+# For each export format, the options under which values survive writing and reading. Only CSV
+# cannot tell null from the text that it uses for null.
 EXPORT_FORMATS = {
     "parquet": {},
     "json": {"timestampFormat": _MICROSECONDS},

@@ -81,6 +81,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """``materialize`` for what one pass of a loop hands to the next, as a Parquet table.
+
+    A checkpoint keeps its plan's size estimate. Joining it with itself squares that number in every
+    pass, until planning does nothing but arithmetic. A written table has its true size.
+    """
+    path = new_workspace(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that runs several actions on them."""

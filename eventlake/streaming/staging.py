@@ -1,18 +1,15 @@
 """Consuming the staging folder one file at a time."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.plans.build import staged_lake_rows
 from eventlake.schemas import STAGED_OBJECT
-from eventlake.session import cached
 from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
 from eventlake.sources.folders import Folder
 from eventlake.sources.staging import stream_objects
-from eventlake.streaming.runner import BatchHandler, run_stream
+from eventlake.streaming.runner import run_stream
 
 
 def build_incrementally(
@@ -21,25 +18,20 @@ def build_incrementally(
     checkpoint: str,
     *,
     keep_data: bool = False,
-    archive: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Add the events of each staged file to the lake once. Late events join their own day.
 
-    Every run lists the staging folder, so a lasting installation should name an ``archive`` to
-    which files move once their events are in the lake.
+    The files stay where they are, so the stream lists and remembers all of them. Where they may be
+    moved, ``plans.build.drain_staging`` does without either.
     """
-
-    def lake_rows(objects: DataFrame) -> DataFrame:
-        return lake.clustered(staged_lake_rows(objects, keep_data=keep_data))
-
-    consume = _consumer(lake_rows, lake, staging, archive)
-    return run_stream(stream_objects(lake.spark, staging), checkpoint, consume, every)
+    rows = staged_lake_rows(stream_objects(lake.spark, staging), keep_data=keep_data)
+    return run_stream(rows, checkpoint, lake.append, every)
 
 
 def open_consumed_objects(spark: SparkSession, path: str) -> FileTable:
-    """The names and whole contents of consumed files."""
-    return FileTable(spark, path, STAGED_OBJECT)
+    """The contents of consumed files, each with the ``name`` that it has in the archive."""
+    return FileTable(spark, path, f"{STAGED_OBJECT}, name string")
 
 
 def consume_and_archive(
@@ -47,28 +39,16 @@ def consume_and_archive(
 ) -> StreamingQuery:
     """Store each staged file's content in ``output``, then move the file to ``archive``.
 
+    Both happen in one change, so a restart finishes the moves without reading any file again.
     Empty files have no content to store, and stay behind.
     """
-    consume = _consumer(lambda objects: objects, output, staging, archive)
-    return run_stream(stream_objects(output.spark, staging), checkpoint, consume, every)
-
-
-def _consumer(
-    rows_of: Callable[[DataFrame], DataFrame], table: FileTable, staging: str, archive: str | None
-) -> BatchHandler:
-    """Storing and archiving are one change, so a restart finishes the moves and reads no file."""
-    name = Folder.at(table.spark, staging).relative_name("path")
+    name = Folder.at(output.spark, staging).relative_name("path")
 
     def consume(objects: DataFrame, load_id: str) -> None:
-        change = Change(table.spark, table.path, load_id)
-        if change.applied:
-            return
-        if archive is None:
-            table.add(change, rows_of(objects))
-        else:
-            with cached(objects):
-                table.add(change, rows_of(objects))
-                change.retire(objects.select(name), staging, archive)
-        change.commit()
+        change = Change(output.spark, output.path, load_id)
+        if not change.applied:
+            stored = output.add(change, objects.withColumn("name", name))
+            change.retire(stored.read(), staging, archive)
+            change.commit()
 
-    return consume
+    return run_stream(stream_objects(output.spark, staging), checkpoint, consume, every)

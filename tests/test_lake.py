@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventlake.plans import maintenance
-from eventlake.plans.build import rebuild_lake, staged_lake_rows
+from eventlake.plans.build import drain_staging, rebuild_lake, staged_lake_rows
 from eventlake.plans.reruns import drop_rerun_files
 from eventlake.schemas import EVENT, LAKE, LAKE_FILE_ROW
 from eventlake.session import overridden
@@ -89,6 +89,20 @@ def test_an_incremental_build_takes_each_file_once_however_old(spark, tmp_path,
     assert_same_rows(lake.read(), [stored(FIRST), stored(FIRST), stored(THIRD)])
 
 
+def test_draining_adds_each_file_once_and_empties_staging(tmp_path, lake, crash):
+    arguments = (f"{tmp_path}/staging", lake, f"{tmp_path}/archive")
+    stage(tmp_path / "staging", "1.json", FIRST)
+    stage(tmp_path / "staging", "2.json", THIRD)
+    with crash():
+        drain_staging(*arguments)
+    stage(tmp_path / "staging", "3.json", FIRST)
+    for _ in range(2):
+        drain_staging(*arguments)
+    assert_same_rows(lake.read(), [stored(FIRST), stored(FIRST), stored(THIRD)])
+    assert not data_files(tmp_path / "staging")
+    assert data_files(tmp_path / "archive") == {"1.json", "2.json", "3.json"}
+
+
 def test_appending_leaves_old_files_alone_and_can_start_keeping_data(spark, lake):
     old_files = fill(lake, [stored(FIRST)])
     events = frame(spark, EVENT, [("a", FIRST, "Trace", {"k": None}), ("a", FIRST, "Trace", {})])
