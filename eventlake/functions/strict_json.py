@@ -78,7 +78,7 @@ def last_member(members: Column, name: str, *, any_case: bool = False) -> Column
 
 def is_blank(text: Column) -> Column:
     """Whether ``text`` holds nothing but JSON white space."""
-    return F.btrim(text, F.lit(" \t\r\n")) == ""
+    return matches(text, r"[ \t\r\n]*+")
 
 
 def string_value(value: Column) -> Column:

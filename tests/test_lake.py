@@ -60,6 +60,16 @@ def test_a_rebuild_writes_one_file_per_partition_and_adds_nothing_twice(spark, t
     assert pq.read_schema(tmp_path / "lake" / files[0]).names == ["timestamp", "type"]
 
 
+def test_the_ends_of_the_calendar_and_bytes_that_are_no_utf8_stop_no_build(spark, tmp_path):
+    times = [utc("0001-01-01T00:00"), utc("1582-10-10T00:00"), utc("9999-12-31T23:59:59.999999")]
+    stage(tmp_path / "staging", "1.json", *times)
+    # Deliberately corrupt content, made up for this test.
+    (tmp_path / "staging" / "2.json").write_bytes(b"\xff\xfe[\xf0")
+    lake = rebuild_lake(spark, f"{tmp_path}/staging", f"{tmp_path}/lake")
+    expected = [(time, "Trace", None, "a", time.year, time.month, time.day) for time in times]
+    assert_same_rows(lake.read(), [*expected, (None,) * 7])
+
+
 def test_the_build_is_one_shuffle_without_python(spark, tmp_path, lake):
     stage(tmp_path / "staging", "1.json", FIRST)
     plan = plan_of(lake.clustered(staged_lake_rows(read_objects(spark, f"{tmp_path}/staging"))))

@@ -38,18 +38,45 @@ def test_verdicts_on_known_traps(spark):
     assert verdicts(spark, expected) == expected
 
 
-def test_verdicts_on_randomly_damaged_bodies_agree_with_python(spark):
+def damaged(sound, count):
+    """Variants of a text with a few characters inserted or removed at random."""
     rng = random.Random(1)
-    sound = '{"a":[1,-2.5e3,{"b":null}],"c":"x\\"\\u00e9","d":true}'
-    bodies = set()
-    for _ in range(5000):
-        body = sound
+    texts = set()
+    for _ in range(count):
+        text = sound
         for _ in range(rng.randint(1, 3)):
-            at = rng.randrange(len(body) + 1)
+            at = rng.randrange(len(text) + 1)
             inserted = rng.choice(["", *'{}[],:"\\ 0e.-\n'])
-            body = body[:at] + inserted + body[at + rng.randint(0, 4) :]
-        bodies.add(body)
-    assert verdicts(spark, bodies) == {body: verdict_of(body) for body in bodies}
+            text = text[:at] + inserted + text[at + rng.randint(0, 4) :]
+        texts.add(text)
+    return texts
+
+
+def test_verdicts_on_randomly_damaged_bodies_agree_with_python(spark):
+    bodies = damaged('{"a":[1,-2.5e3,{"b":null}],"_seal":"x\\"\\u00e9","d":true}', 20_000)
+    expected = {body: verdict_of(body) for body in bodies}
+    assert verdicts(spark, bodies) == expected
+    decoded = decode_events(frame(spark, "body string", [(body,) for body in bodies]))
+    objects = decoded.where("status != 'not_object'").select("body")
+    assert_same_rows(objects, [(body,) for body in bodies if expected[body] == "object"])
+
+
+@pytest.mark.parametrize("keep_data", [False, True])
+def test_randomly_damaged_payloads_give_the_events_of_their_first_value(spark, keep_data):
+    sound = '[{"type":"a\\n","data":{"k":"v","n":[1]}},{"timestamp":12,"type":"b"}]'
+    payloads = damaged(sound, 20_000)
+    expected = []
+    for payload in payloads:
+        try:
+            value, _ = json.JSONDecoder().raw_decode(payload.lstrip())
+        except ValueError:
+            value = None
+        events = value if isinstance(value, list) else [value]
+        events = events if all(isinstance(event, dict) for event in events) else [{}]
+        expected += [(payload, event.get("type") is not None) for event in events]
+    objects = frame(spark, "object_key string, payload string", [(p, p) for p in payloads])
+    parsed = tuples(parse_events(objects, keep_data=keep_data))
+    assert_same_rows([(row[0], row[3] is not None) for row in parsed], expected)
 
 
 def test_typed_decoding(spark):
