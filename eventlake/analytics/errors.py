@@ -42,6 +42,7 @@ def spikes(
     events: DataFrame, min_errors: int = 3, factor: int = 4, baseline_hours: int = 24
 ) -> DataFrame:
     """The hours with more than ``factor`` times the mean errors of the hours before them."""
+    # The window runs over hourly counts, so it grows with the calendar and not with the traffic.
     before = (
         Window.partitionBy("application")
         .orderBy(period_number("hour_start", HOUR))

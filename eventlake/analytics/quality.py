@@ -9,6 +9,7 @@ from eventlake.functions.events import data_or_marker, lacks_data, normalized_ty
 from eventlake.functions.text import byte_length, whole_number
 from eventlake.operators.joins import join_on
 from eventlake.schemas import CALENDAR_KEYS, SERVED_YEARS
+from eventlake.session import shuffle_partitions
 from eventlake.sources.lake import with_calendar
 
 _DIGEST_LENGTH = 64
@@ -93,13 +94,19 @@ def dominant_values(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     A sketch that tracks m values miscounts by at most 2.7/m of the entries, here about a quarter of
     ``min_share``. So no such value is missed, and none below half that share is reported.
     """
-    most_reported, tracked = math.ceil(2 / min_share), math.ceil(12 / min_share)
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(most_reported), F.lit(tracked))
+    most_reported, tracked = (F.lit(math.ceil(factor / min_share)) for factor in (2, 12))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, most_reported)
+    # Every task has a sketch of every common key, so they are merged in two steps.
+    lanes = math.isqrt(shuffle_partitions(events.sparkSession))
     return (
         events.select(F.explode("data").alias("data_key", "value"))
         .where("value IS NOT NULL")
+        .groupBy("data_key", F.spark_partition_id() % lanes)
+        .agg(F.count("*").alias("entries"), sketch.alias("sketch"))
         .groupBy("data_key")
-        .agg(F.count("*").alias("key_entries"), top.alias("top"))
+        .agg(F.sum("entries").alias("key_entries"), top.alias("top"))
         .select("data_key", "key_entries", F.inline("top").alias("data_value", "estimate"))
         .where(F.col("estimate") >= 0.75 * min_share * F.col("key_entries"))
         .select("data_key", "data_value", "key_entries", "estimate")

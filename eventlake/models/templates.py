@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.events import attribute, is_error
 from eventlake.functions.strict_json import evaluated_once
-from eventlake.operators.joins import broadcast_if_small
+from eventlake.functions.text import non_empty
+from eventlake.operators.joins import join_lookup
 from eventlake.session import materialize, write_out
 
 SLOT = "<*>"
@@ -25,15 +26,15 @@ _SLOT_WORD = "0"
 
 
 def learn_templates(shapes: DataFrame, min_variants: int = 4) -> DataFrame:
-    """The ``template`` of each distinct text in the ``shape`` column, which ``shape_of`` gives."""
-    learned = materialize(shapes.select("shape").distinct().withColumn("template", F.col("shape")))
+    """Add the ``template`` to a table with one row per ``shape``, which ``shape_of`` gives."""
+    learned = materialize(shapes.withColumn("template", F.col("shape")))
     while True:
         widened = materialize(_widen(learned.select("template").distinct(), min_variants))
         if widened.isEmpty():
             return learned
         learned = write_out(
             learned.join(widened, "template", "left").select(
-                "shape", F.coalesce("wider", "template").alias("template")
+                *shapes.columns, F.coalesce("wider", "template").alias("template")
             )
         )
 
@@ -48,39 +49,35 @@ def assign_templates(events: DataFrame, min_variants: int = 4) -> DataFrame:
     errors = events.where(is_error()).select(
         "application", "timestamp", attribute("message"), attribute("stack")
     )
-    errors = errors.withColumns(
-        {"shape": shape_of(F.col("message")), "stack_id": F.unhex(F.sha2("stack", 256))}
-    )
+    stack_id = F.unhex(F.sha2(F.coalesce("stack", F.lit("")), 256))
+    errors = errors.withColumns({"shape": shape_of(F.col("message")), "stack_id": stack_id})
     frames = materialize(_frame_shapes(errors))
-    shapes = errors.select("shape").union(frames.select("shape"))
-    templates = broadcast_if_small(learn_templates(shapes, min_variants))
+    texts = errors.select("shape").union(frames.select("shape").dropna())
+    shapes = texts.groupBy("shape").agg(F.count("*").alias("uses"))
+    templates = learn_templates(shapes, min_variants)
 
     # One list per stack, which the length of a single attribute bounds.
     frame_templates = F.sort_array(F.collect_list(F.struct("position", "template")))["template"]
     stack_template = _printed(F.array_join(F.array_distinct(frame_templates), "\n"))
     stacks = (
-        frames.join(templates, "shape")
-        .groupBy("stack_id")
-        .agg(stack_template.alias("stack_template"))
+        join_lookup(frames, templates, ["shape"], "uses", "left")
+        .groupBy("stack_id", "errors")
+        .agg(non_empty(stack_template).alias("stack_template"))
     )
     fillers = F.zip_with(
         _tokens(F.col("template")),
         _tokens(_single_spaced(F.col("message"))),
         lambda expected, found: F.when(expected == _SLOT_WORD, found),
     )
-    return (
-        errors.drop("stack")
-        .join(templates, "shape")
-        .join(broadcast_if_small(stacks), "stack_id", "left")
-        .select(
-            "application",
-            "timestamp",
-            "message",
-            F.substring(F.sha2("template", 256), 1, 16).alias("template_id"),
-            _printed(F.col("template")).alias("template"),
-            F.to_json(F.array_compact(fillers)).alias("slot_values"),
-            "stack_template",
-        )
+    with_template = join_lookup(errors.drop("stack"), templates, ["shape"], "uses")
+    return join_lookup(with_template, stacks, ["stack_id"], "errors").select(
+        "application",
+        "timestamp",
+        "message",
+        F.substring(F.sha2("template", 256), 1, 16).alias("template_id"),
+        _printed(F.col("template")).alias("template"),
+        F.to_json(F.array_compact(fillers)).alias("slot_values"),
+        "stack_template",
     )
 
 
@@ -94,10 +91,9 @@ def _frame_shapes(errors: DataFrame) -> DataFrame:
     """The distinct line shapes of each distinct stack, numbered in order of appearance."""
     shapes = F.array_remove(F.array_distinct(F.transform(F.split("stack", r"\R"), shape_of)), "")
     return (
-        errors.select("stack_id", "stack")
-        .dropna()
-        .distinct()
-        .select("stack_id", F.posexplode(shapes).alias("position", "shape"))
+        errors.groupBy("stack_id", F.coalesce("stack", F.lit("")).alias("stack"))
+        .agg(F.count("*").alias("errors"))
+        .select("stack_id", "errors", F.posexplode_outer(shapes).alias("position", "shape"))
     )
 
 

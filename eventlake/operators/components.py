@@ -7,7 +7,7 @@ but all that its task's share of the edges connects it to, so few passes are nee
 """
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from eventlake.session import materialize, write_out
 
+# A task holds at most this many Arrow batches of edges in memory, by default two million edges.
+_BATCHES_AT_ONCE = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the text columns ``source`` and ``target`` with its ``component``.
@@ -59,10 +62,10 @@ def _between_leaders(stars: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _stars_of_share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
+    return map(_stars, itertools.batched(batches, _BATCHES_AT_ONCE))
+
 
+def _stars(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
     def both_ends(suffix: str) -> pa.Array:
         columns = [batch[end + suffix] for end in ("source", "target") for batch in batches]
         return pa.concat_arrays(columns)
@@ -75,7 +78,7 @@ def _stars_of_share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     nodes = ends.dictionary.take(best_first)
     sources, targets = np.split(np.argsort(best_first)[codes], 2)
     centres = nodes.take(_lowest_connected(sources, targets, len(nodes)))
-    yield pa.record_batch([nodes, centres], ["node", "centre"])
+    return pa.record_batch([nodes, centres], ["node", "centre"])
 
 
 def _lowest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:

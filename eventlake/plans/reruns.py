@@ -4,25 +4,30 @@ Events have no id, so equal rows prove nothing. A whole file does: it is superse
 file of its partition holds each of its rows at least as often.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.joins import broadcast_if_small, join_on
 from eventlake.schemas import PARTITION_KEYS
-from eventlake.session import materialize
+from eventlake.session import materialize, write_out
 from eventlake.sources.file_table import FileTable
 from eventlake.sources.lake import with_stored_application
 
 _FILE_KEYS = (*PARTITION_KEYS, "file_name")
 
+# By this factor each pass tries more candidates for the files that are still undecided.
+_WIDENING = 8
+
 
 def find_superseded_files(rows: DataFrame) -> DataFrame:
     """Each file's number of ``events``, and the last file that repeats it as ``superseded_by``.
 
     ``rows`` are lake rows with their ``file_name`` and ``written_at``. Files are not compared in
-    pairs. A file with a row that no later file has is cleared at once. For any other, the first
-    guess is the latest file that could hold all its rows, which is right for any chain of reruns.
-    Only if that fails are the holders of its rarest row tried.
+    pairs. A file with a row that no later file has is cleared at once. Any other is tried only
+    against the later holders of its rarest row, last first, until one repeats it. After any chain
+    of reruns the first try succeeds.
     """
     keyed = rows.select(
         F.struct(*PARTITION_KEYS).alias("partition"),
@@ -37,23 +42,7 @@ def find_superseded_files(rows: DataFrame) -> DataFrame:
             F.struct(F.max("written_at").alias("written_at"), "file_name").alias("file"),
         )
     )
-    shared = materialize(_shared_rows(keyed, files))
-    suspects = materialize(_suspects(shared))
-
-    guesses = suspects.select("partition", "file", F.col("latest_possible").alias("other"))
-    confirmed = materialize(_contained(guesses, shared))
-    holders = shared.select("partition", F.col("row").alias("rarest"), F.col("file").alias("other"))
-    alternatives = (
-        suspects.join(confirmed, ["partition", "file"], "left_anti")
-        .join(holders, ["partition", "rarest"])
-        .where((F.col("file") < F.col("other")) & (F.col("other") < F.col("latest_possible")))
-        .select("partition", "file", "other")
-    )
-    verdicts = (
-        confirmed.unionByName(_contained(alternatives, shared))
-        .groupBy("partition", "file")
-        .agg(F.max("other")["file_name"].alias("superseded_by"))
-    )
+    verdicts = _last_repeats(materialize(_shared_rows(keyed, files)))
     return files.join(verdicts, ["partition", "file"], "left").select(
         "partition.*", "file_name", "events", "superseded_by"
     )
@@ -72,29 +61,50 @@ def drop_rerun_files(rows: DataFrame, cleaned: FileTable) -> DataFrame:
 
 
 def _shared_rows(keyed: DataFrame, files: DataFrame) -> DataFrame:
-    """How many ``copies`` each file has of each row that is in more than one file."""
-    copies = (
+    """How many ``copies`` each file has of each row that is in more than one file.
+
+    ``place`` numbers a row's files from the last, so the window has one entry per file at most.
+    """
+    holders = Window.partitionBy("partition", "row")
+    return (
         keyed.groupBy("partition", "file_name", "row")
         .agg(F.count("*").alias("copies"))
         .join(files, ["partition", "file_name"])
-        .drop("file_name")
-    )
-    spread = copies.groupBy("partition", "row").agg(
-        F.count("*").alias("holders"), F.max("file").alias("last_holder")
+        .withColumn("place", F.row_number().over(holders.orderBy(F.desc("file"))))
+        .withColumn("holders", F.count("*").over(holders))
+        .where("holders > 1")
+        .drop("file_name", "holders")
     )
-    return copies.join(spread.where("holders > 1"), ["partition", "row"])
 
 
-def _suspects(shared: DataFrame) -> DataFrame:
-    """The files of which every row is also in some later file."""
-    return (
+def _last_repeats(shared: DataFrame) -> DataFrame:
+    """``superseded_by`` for the files that have one. Each pass tries more holders than the last."""
+    undecided = materialize(
         shared.groupBy("partition", "file", "events")
         .agg(
             F.sum("copies").alias("shared_events"),
-            F.min("last_holder").alias("latest_possible"),
-            F.min_by("row", "holders").alias("rarest"),
+            F.min_by("row", "place").alias("row"),
+            (F.min("place") - 1).alias("later_holders"),
+        )
+        .where("shared_events = events AND later_holders > 0")
+    )
+    holders = shared.select("partition", "row", "place", F.col("file").alias("other"))
+    repeats, tried = [], 0
+    while not repeats or not undecided.isEmpty():
+        reach = max(1, tried * _WIDENING)
+        places = F.sequence(F.lit(tried + 1), F.least("later_holders", F.lit(reach)))
+        candidates = (
+            undecided.withColumn("place", F.explode(places))
+            .join(holders, ["partition", "row", "place"])
+            .select("partition", "file", "other")
         )
-        .where("shared_events = events AND latest_possible > file")
+        repeats.append(write_out(_contained(candidates, shared)))
+        not_found = undecided.join(repeats[-1], ["partition", "file"], "left_anti")
+        undecided, tried = not_found.where(F.col("later_holders") > reach), reach
+    return (
+        reduce(DataFrame.unionByName, repeats)
+        .groupBy("partition", "file")
+        .agg(F.max("other")["file_name"].alias("superseded_by"))
     )
 
 

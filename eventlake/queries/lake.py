@@ -68,6 +68,7 @@ def lake_compact_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge each partition's small files; its files before and after, and what it holds."""
     rows = with_stored_application(read_input(spark, sf_dir, "lake_rows"))
     lake = open_lake(spark, new_workspace(spark))
+    # Rows of different files go to different tasks, which leaves the partitions fragmented.
     lake.append(rows.hint("rebalance", *PARTITION_KEYS, "file_name"), "lake_rows", cluster=False)
     maintenance.compact(lake)
 

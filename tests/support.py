@@ -46,7 +46,8 @@ def deliver(folder: Path, schema: str, rows: list[tuple]) -> None:
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, rows in tables.items():
-        pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), folder / f"{name}.parquet")
+        table = arrow_table(INPUT_SCHEMAS[name], rows)
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=5000)
     return str(folder)
 
 

@@ -13,6 +13,7 @@ from eventlake.queries.events import approx_frequent_values
 from eventlake.queries.latency import approx_latency_quantiles
 from eventlake.queries.usage import approx_distinct_devices, sample_sessions
 from eventlake.schemas import EVENT
+from eventlake.session import overridden
 from eventlake.sources.inputs import read_input
 from tests.support import (
     assert_same_rows,
@@ -42,8 +43,10 @@ def crowded_data(spark, tmp_path_factory):
 
 
 @pytest.fixture(params=["medium_data", "awkward_data", "crowded_data"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+def folder(spark, request):
+    """Tables that are read by many tasks, so that sketches have to be merged."""
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        yield request.getfixturevalue(request.param)
 
 
 def events_in(folder):
