@@ -46,14 +46,17 @@ def assign_templates(events: DataFrame, min_variants: int = 4) -> DataFrame:
     ``stack_template`` has one line for each kind of frame in the whole stack, in order of first
     appearance. An error without a message has the empty template.
     """
-    errors = events.where(is_error()).select(
-        "application", "timestamp", attribute("message"), attribute("stack")
+    errors = (
+        events.where(is_error())
+        .select("application", "timestamp", attribute("message"), attribute("stack"))
+        .fillna({"stack": ""})
+        .withColumn("shape", shape_of(F.col("message")))
+        .withColumn("stack_id", F.unhex(F.sha2("stack", 256)))
     )
-    stack_id = F.unhex(F.sha2(F.coalesce("stack", F.lit("")), 256))
-    errors = errors.withColumns({"shape": shape_of(F.col("message")), "stack_id": stack_id})
-    frames = materialize(_frame_shapes(errors))
-    texts = errors.select("shape").union(frames.select("shape").dropna())
-    shapes = texts.groupBy("shape").agg(F.count("*").alias("uses"))
+    kinds = materialize(errors.groupBy("shape", "stack_id", "stack").count())
+    frames = materialize(_frame_shapes(kinds))
+    texts = kinds.select("shape", "count").union(frames.select("shape", F.lit(1)).dropna())
+    shapes = texts.groupBy("shape").agg(F.sum("count").alias("uses"))
     templates = learn_templates(shapes, min_variants)
 
     # One list per stack, which the length of a single attribute bounds.
@@ -87,12 +90,12 @@ def shape_of(text: Column) -> Column:
     return F.regexp_replace(_single_spaced(text), word_with_digit, _SLOT_WORD)
 
 
-def _frame_shapes(errors: DataFrame) -> DataFrame:
+def _frame_shapes(kinds: DataFrame) -> DataFrame:
     """The distinct line shapes of each distinct stack, numbered in order of appearance."""
     shapes = F.array_remove(F.array_distinct(F.transform(F.split("stack", r"\R"), shape_of)), "")
     return (
-        errors.groupBy("stack_id", F.coalesce("stack", F.lit("")).alias("stack"))
-        .agg(F.count("*").alias("errors"))
+        kinds.groupBy("stack_id", "stack")
+        .agg(F.sum("count").alias("errors"))
         .select("stack_id", "errors", F.posexplode_outer(shapes).alias("position", "shape"))
     )
 

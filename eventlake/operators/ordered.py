@@ -54,9 +54,13 @@ def with_preceding(
 
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy(direction("_slice")).rowsBetween(*_EARLIER_ROWS)
+    # Spark computes ``rows`` once for both of its uses only if both need all of it. This count
+    # filters nothing, but keeps the optimizer from trimming the summaries' side into a second scan.
+    needs_all = F.count_if(F.hash(*rows.columns) != 0).alias("_needs_all")
     carries = (
         sliced.groupBy(*keys, "_slice")
-        .agg(*(aggregate(name).alias(name) for name in columns))
+        .agg(needs_all, *(aggregate(name).alias(name) for name in columns))
+        .where("_needs_all >= 0")
         .select(
             *keys,
             "_slice",

@@ -100,7 +100,8 @@ class FileTable:
         returned table holds just the new files.
         """
         draft = replace(self, path=change.work_folder(self.path))
-        writer = _writer(rows.select(*(name for name in self.columns if name in rows.columns)))
+        fields = [field for field in StructType.fromDDL(self.schema) if field.name in rows.columns]
+        writer = _writer(rows.select(*(F.col(field.name).cast(field.dataType) for field in fields)))
         settings = _PARTITIONED_WRITE_SETTINGS if self.partition_by else {}
         with overridden(rows.sparkSession, settings):
             writer.partitionBy(*self.partition_by).save(

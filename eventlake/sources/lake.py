@@ -40,7 +40,9 @@ def with_stored_application(rows: DataFrame) -> DataFrame:
     name = F.col("application")
     escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_FOLDERS))
     too_long = (3 * F.octet_length(name) > _MAX_NAME_BYTES) & (escaped_bytes > _MAX_NAME_BYTES)
-    unusable = too_long | name.contains("\0") | name.endswith("._COPYING_")
+    # Spark reads the first as null, and skips folders that end like the second.
+    reserved = (name == "__HIVE_DEFAULT_PARTITION__") | name.endswith("._COPYING_")
+    unusable = too_long | reserved | name.contains("\0")
     stand_in = F.concat(F.lit("sha256-"), F.sha2(name, 256))
     return rows.withColumn("application", F.when(unusable, stand_in).otherwise(non_empty(name)))
 

@@ -162,7 +162,8 @@ def test_compacted_files_are_sorted_by_time(lake):
 
 
 def test_a_name_that_no_folder_can_have_stops_no_load(spark, lake):
-    usable, unusable = ["x" * 243, "/" * 81], ["x" * 244, "x" * 245, "/" * 82, "a\0", "a._COPYING_"]
+    usable = ["x" * 243, "/" * 81, "..", "_a"]
+    unusable = ["x" * 244, "x" * 245, "/" * 82, "a\0", "a._COPYING_", "__HIVE_DEFAULT_PARTITION__"]
     events = frame(spark, EVENT, [(name, FIRST, name, None) for name in usable + unusable])
     maintenance.append_events(lake, events, "load")
     stored_as = dict(tuples(lake.read().select("type", "application")))

@@ -77,6 +77,16 @@ def test_landing_stages_each_body_once_wherever_it_stops(spark, tmp_path, monkey
     assert max(map(len, batches.values())) == 3
 
 
+def test_messages_can_come_as_json_lines(spark, tmp_path):
+    (tmp_path / "queue").mkdir()
+    message = {"message_id": 1, "received_at": NOON.isoformat(), "body": '{"a":1}'}
+    (tmp_path / "queue" / "1.json").write_text(json.dumps(message))
+    messages = stream_files(spark, f"{tmp_path}/queue", MESSAGE, "json")
+    quarantine = open_checked_messages(spark, f"{tmp_path}/quarantine")
+    landing.land_messages(messages, f"{tmp_path}/staging", quarantine, f"{tmp_path}/checkpoint")
+    assert list(contents(tmp_path / "staging").values()) == ['[{"a":1}]']
+
+
 def test_landing_writes_nothing_for_empty_input(spark, tmp_path, empty_data):
     quarantine = open_checked_messages(spark, f"{tmp_path}/quarantine")
     messages = stream_input(spark, empty_data, "queue_messages")

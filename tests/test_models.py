@@ -17,6 +17,7 @@ from eventlake.models.traffic_shapes import cluster_days
 from eventlake.queries import models
 from eventlake.queries.gateway import score_unusual_clients
 from eventlake.schemas import ACCESS_LOG_MEMBERS, EVENT, GATEWAY_REQUEST
+from tests.awkward import SERVED
 from tests.support import assert_same_rows, frame, input_records, records, tuples, type_of, utc
 
 MONDAY = utc("2025-01-06T00:00:00")
@@ -41,6 +42,13 @@ def test_the_forecast_beats_last_week(spark, request, data):
     assert ((forecast - actual) ** 2).sum() < ((last_week - actual) ** 2).sum()
 
 
+def test_the_forecast_is_finite_for_odd_names_and_days_without_events(spark, awkward_data):
+    rows = records(models.forecast_daily_volume(spark, awkward_data))
+    assert Counter(row["application"] for row in rows) == dict.fromkeys(SERVED, 7)
+    assert all(0 <= row["forecast"] < 1000 for row in rows)
+    assert {row["forecast"] for row in rows if row["application"] == "idle"} == {0}
+
+
 def test_the_forecast_follows_pattern_and_trend_and_not_a_flood_or_the_future(spark):
     volumes = {
         "growing": lambda day: (10 + 2 * (day // 7)) * (3 if day % 7 < 5 else 1),

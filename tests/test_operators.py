@@ -55,6 +55,15 @@ def test_running_aggregates_carry_across_slices(spark, descending, ties):
     assert_same_rows(result, expected)
 
 
+def test_running_aggregates_share_one_scan_of_distinct_rows(spark, small_data):
+    events = read_input(spark, small_data, "app_events")
+    times = events.select("application", "timestamp").distinct()
+    previous = {"previous": Running(F.max, F.col("timestamp"))}
+    result = with_preceding(times, ["application"], ["timestamp"], F.year("timestamp"), previous)
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_positions_have_no_gaps_and_copies_are_divided(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["a", None]), rng.randrange(500)) for _ in range(1000)] + [("a", 7)] * 3000

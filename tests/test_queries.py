@@ -1,11 +1,12 @@
 """Every query against the SQL that states its result, and on tables without rows."""
 
+import re
 import sys
 
 import pytest
 
 from eventlake.queries import all_queries
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, plan_of, run_sql, tuples
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -19,7 +20,9 @@ STATEMENTS = {
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_agrees_with_its_sql(spark, request, name, data):
     folder = request.getfixturevalue(data)
-    result = QUERIES[name](spark, folder).toArrow()
+    query = QUERIES[name](spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(query))
+    result = query.toArrow()
     expected = run_sql(folder, STATEMENTS[name])
     assert result.column_names == expected.column_names
     assert result.schema.types == expected.schema.types
@@ -29,3 +32,31 @@ def test_query_agrees_with_its_sql(spark, request, name, data):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_no_rows_for_empty_tables(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "step"),
+    [
+        ("slowest_events", r"WindowGroupLimit .* Partial"),
+        ("hourly_error_rates", r"PushedFilters: .*GreaterThanOrEqual\(timestamp"),
+        ("partition_manifest", r"ReadSchema: struct<application:string,timestamp:timestamp>"),
+        ("hidden_partitions", r"partial_count"),
+    ],
+)
+def test_work_is_cut_down_before_the_shuffle(spark, small_data, name, step):
+    assert re.search(step, plan_of(QUERIES[name](spark, small_data)))
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("error_breadcrumbs", 1),
+        ("latency_percentiles", 1),
+        ("gateway_outages", 1),
+        ("gateway_queue_reconcile", 2),
+    ],
+)
+def test_sliced_windows_scan_each_table_once(spark, small_data, name, tables):
+    query = QUERIES[name](spark, small_data)
+    query.collect()
+    assert plan_of(query).partition("== Initial Plan ==")[0].count("FileScan") == tables

@@ -1,6 +1,7 @@
 """Folders, changes, file tables and the shared folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,12 @@ def test_workspaces_are_distinct_and_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", shared_folder(spark)))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_file_is_never_overwritten(spark, tmp_path):
     here, there = (Folder.at(spark, f"file://{tmp_path}/{name}/") for name in ("here", "there"))
     here.write("x/file", b"one")
