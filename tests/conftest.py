@@ -17,7 +17,7 @@ from tests.support import STOPS, stopping, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = get_spark(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -4,12 +4,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from eventlake.session import new_workspace, shared_folder
 from eventlake.sources import file_table
 from eventlake.sources.file_table import FileTable, append_split
-from eventlake.sources.folders import Folder, list_files
+from eventlake.sources.folders import Folder, list_files, write_files
 from tests.support import assert_same_rows, data_files, frame, tuples
 
 SCHEMA = "n bigint, key string"
@@ -77,6 +78,27 @@ def test_a_load_is_added_once_wherever_it_stops(spark, table, crash):
     assert_same_rows(table.read(), ROWS * 2)
 
 
+def test_tasks_that_fail_halfway_through_writing_or_moving_are_retried(spark, table, monkeypatch):
+    def failing_once(operation):
+        def run(*arguments):
+            operation(*arguments)
+            if (task := TaskContext.get()) and task.attemptNumber() == 0:
+                raise RuntimeError("lost executor")
+
+        return run
+
+    for name in ("write", "move"):
+        monkeypatch.setattr(Folder, name, failing_once(getattr(Folder, name)))
+    rows = frame(spark, SCHEMA, ROWS)
+    for _ in range(2):
+        table.replace_partitions(rows)
+    assert_same_rows(table.read(), ROWS)
+
+    files = frame(spark, "name string, content binary", [("a", b"1"), ("b", b"2")]).coalesce(1)
+    write_files(files, Folder.at(spark, f"{table.path}-files"))
+    assert data_files(f"{table.path}-files") == {"a", "b"}
+
+
 def test_a_failed_write_leaves_nothing_that_a_plain_reader_sees(spark, table):
     table.append(frame(spark, SCHEMA, ROWS), "first")
     n = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error(F.lit("lost executor")))
