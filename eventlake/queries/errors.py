@@ -13,7 +13,11 @@ DASHBOARD_START = datetime(2024, 12, 28, tzinfo=timezone.utc)
 
 
 def hourly_error_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each served application's events and error rate for every hour of a week."""
+    """Each served application's events and error rate for every hour of a week.
+
+    Hours without events get a row too, so that a chart shows them as quiet instead of skipping
+    them.
+    """
     served = read_input(spark, sf_dir, "served_apps")
     return errors.hourly_rates(read_input(spark, sf_dir, "lake_rows"), served, DASHBOARD_START)
 
@@ -31,7 +35,10 @@ GROUP BY application, hour_start
 
 
 def error_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The hours in which an application's errors jump far above its previous day."""
+    """The hours in which an application's errors jump far above its previous day.
+
+    An hour needs at least 3 errors and over four times the mean of the 24 hours before it.
+    """
     return errors.spikes(read_input(spark, sf_dir, "app_events"))
 
 
@@ -50,7 +57,10 @@ WHERE errors > 4 * baseline
 
 
 def error_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Errors grouped by their message without numbers, case and spacing."""
+    """Errors grouped by their message without numbers, case and spacing.
+
+    That turns thousands of errors into a short list of problems, each with the devices it hit.
+    """
     return errors.groups_by_fingerprint(read_input(spark, sf_dir, "app_events"))
 
 
@@ -66,7 +76,10 @@ FROM app_events WHERE {sql.IS_ERROR} GROUP BY ALL
 
 
 def error_breadcrumbs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every error, what its session did last before it."""
+    """For every error, what its session did last before it.
+
+    The route of the last step is usually the best hint at how to reproduce the error.
+    """
     return errors.breadcrumbs(read_input(spark, sf_dir, "app_events"))
 
 
@@ -86,7 +99,10 @@ GROUP BY error.id, error.application, error.session, error.timestamp
 
 
 def trace_span_roots(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each span's root and depth, with lost parents and cycles marked."""
+    """Each span's root and depth, with lost parents and cycles marked.
+
+    Orphans point to dropped events, and cycles to a client that reuses span ids.
+    """
     return traces.span_roots(read_input(spark, sf_dir, "app_events"))
 
 

@@ -9,7 +9,10 @@ from eventlake.sources.lake import DEFAULT_TABLE
 
 
 def default_event_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each event's calendar keys and attribute entries, with a marker for those that have none."""
+    """Each event's calendar keys and attribute entries, with a marker for those that have none.
+
+    Thanks to the marker, no event vanishes when the attributes are flattened into rows.
+    """
     return quality.attribute_entries(read_input(spark, sf_dir, "app_events"))
 
 
@@ -22,7 +25,10 @@ FROM (SELECT *, CASE WHEN cardinality(data) > 0 THEN data ELSE MAP {{'__empty':
 
 
 def normalize_event_types(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each application's spellings of the event type, and the allowed type that they mean."""
+    """Each application's spellings of the event type, and the allowed type that they mean.
+
+    The type is free text, and this shows whom to ask to fix an invalid one.
+    """
     return quality.type_spellings(read_input(spark, sf_dir, "app_events"))
 
 
@@ -34,7 +40,10 @@ GROUP BY ALL
 
 
 def event_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each application, the events that lack a time, a valid type or attributes."""
+    """For each application, the events that lack a time, a valid type or attributes.
+
+    It also counts times outside the served years, and rows that equal another in every field.
+    """
     return quality.quality_report(read_input(spark, sf_dir, "app_events"))
 
 
@@ -51,7 +60,10 @@ FROM app_events GROUP BY application
 
 
 def data_key_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each application's attribute keys, with their coverage, variety and bytes."""
+    """Each application's attribute keys, with their coverage, variety and bytes.
+
+    A common key with few values deserves a column; a rare, bulky one may not deserve storing.
+    """
     return quality.key_profile(read_input(spark, sf_dir, "app_events"))
 
 
@@ -68,12 +80,18 @@ GROUP BY ALL
 
 
 def approx_frequent_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The values that make up at least 1% of an attribute key's entries, from sketches."""
+    """The values that make up at least 1% of an attribute key's entries, from sketches.
+
+    This finds noisy devices and common error codes without a shuffle of every distinct value.
+    """
     return quality.dominant_values(read_input(spark, sf_dir, "app_events"))
 
 
 def union_event_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The lake's history and the newly parsed events as one relation."""
+    """The lake's history and the newly parsed events as one relation.
+
+    A report can so include events that are not in the lake yet. Equal rows all stay.
+    """
     return volume.combine_sources(
         read_input(spark, sf_dir, "lake_rows"), read_input(spark, sf_dir, "app_events")
     )
@@ -88,7 +106,10 @@ UNION ALL SELECT 'new', application, timestamp, type, {sql.CALENDAR} FROM app_ev
 
 
 def partition_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each partition that the new events go to, with its path and row count."""
+    """Each partition that the new events go to, with its path and row count.
+
+    This previews a load before it is written: how many folders it touches, and which are odd.
+    """
     return volume.load_manifest(read_input(spark, sf_dir, "app_events"), DEFAULT_TABLE)
 
 
@@ -103,7 +124,10 @@ FROM {sql.NEW_ROWS} GROUP BY ALL
 
 
 def map_partition_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each event with the pause before it, from a function run on every application and day."""
+    """Each event with the pause before it, from a function run on every application and day.
+
+    It shows how to run your own function per partition, through ``map_application_days``.
+    """
     return volume.pauses(read_input(spark, sf_dir, "app_events"))
 
 
@@ -117,7 +141,10 @@ FROM app_events
 
 
 def volume_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The lake's events by type at every level of its partition tree."""
+    """The lake's events by type at every level of its partition tree.
+
+    One result answers for a day, a month, a year, an application and the whole lake.
+    """
     return volume.partition_tree_counts(read_input(spark, sf_dir, "lake_rows"))
 
 
@@ -131,7 +158,10 @@ GROUP BY ROLLUP ({sql.KEYS}) HAVING count(*) > 0
 
 
 def lake_settling_times(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How long after a day's end each application's partitions stop getting files."""
+    """How long after a day's end each application's partitions stop getting files.
+
+    This tells when a day can be compacted for good.
+    """
     return volume.settling_times(read_input(spark, sf_dir, "lake_rows"))
 
 
@@ -148,7 +178,10 @@ WHERE seconds IS NOT NULL GROUP BY application
 
 
 def application_silences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stretches of six hours or more in which an application sent nothing."""
+    """The stretches of six hours or more in which an application sent nothing.
+
+    Missing events raise no error anywhere, so a broken client is only seen by its gaps.
+    """
     return volume.silences(read_input(spark, sf_dir, "app_events"))
 
 

@@ -31,7 +31,10 @@ def _stored_log(spark: SparkSession, sf_dir: str) -> AccessLog:
 
 
 def store_access_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the access log as JSON records; the log read back as a typed table."""
+    """Write the access log as JSON records; the log read back as a typed table.
+
+    The records keep the gateway's text as it is, and a field that cannot be read loses no row.
+    """
     return with_types(_stored_log(spark, sf_dir).read())
 
 
@@ -44,7 +47,10 @@ FROM (SELECT request_id, nullif(COLUMNS(* EXCLUDE (request_id)), '-') FROM gatew
 
 
 def expire_access_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cut the stored access log down to a month; the records kept and expired for each day."""
+    """Cut the stored access log down to a month; the records kept and expired for each day.
+
+    A record without a readable time cannot be shown to be recent, and expires as well.
+    """
     return _stored_log(spark, sf_dir).expire(EXPIRY_AS_OF, RETENTION)
 
 
@@ -57,7 +63,10 @@ FROM (SELECT {_TIME} AS time FROM gateway_requests) GROUP BY log_day
 
 
 def gateway_hourly_status(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The gateway's requests, failures, clients and response bytes, hour by hour."""
+    """The gateway's requests, failures, clients and response bytes, hour by hour.
+
+    This is the first view of the endpoint's health. Unreadable times share a row with no hour.
+    """
     return gateway.hourly_status(_log(spark, sf_dir))
 
 
@@ -73,7 +82,11 @@ FROM {_REQUESTS} GROUP BY ALL
 
 
 def gateway_failure_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Failed requests by cause, including those that the client was told had succeeded."""
+    """Failed requests by cause, including those that the client was told had succeeded.
+
+    When the queue refuses a message behind a status of 200, the client does not retry, and only the
+    log shows the loss.
+    """
     return gateway.failure_causes(_log(spark, sf_dir))
 
 
@@ -88,7 +101,10 @@ GROUP BY status, integration_status, error_type, integration_error
 
 
 def gateway_client_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each client's busiest sliding minute, to size rate limits and spot floods."""
+    """Each client's busiest sliding minute, to size rate limits and spot floods.
+
+    Fixed minutes would cut a burst in two, so the minute ends at each request in turn.
+    """
     return gateway.client_peaks(_log(spark, sf_dir))
 
 
@@ -103,7 +119,10 @@ GROUP BY ip
 
 
 def gateway_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The periods in which the gateway could not take events, with the requests that failed."""
+    """The periods in which the gateway could not take events, with the requests that failed.
+
+    An outage is a run of five-minute windows in which at least half of the requests got a 5xx.
+    """
     return gateway.outages(_log(spark, sf_dir))
 
 
@@ -120,7 +139,10 @@ GROUP BY run
 
 
 def gateway_queue_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hour by hour, the requests handed to the queue against the messages that came out."""
+    """Hour by hour, the requests handed to the queue against the messages that came out.
+
+    A running difference that returns to its level is a backlog; one that stays away is a loss.
+    """
     messages = read_input(spark, sf_dir, "queue_messages")
     return gateway.reconcile_with_queue(_log(spark, sf_dir), messages)
 
@@ -140,5 +162,8 @@ FROM hours
 
 
 def score_unusual_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All client addresses, ranked by how much they look like a scanner or a flood."""
+    """All client addresses, ranked by how much they look like a scanner or a flood.
+
+    The endpoint is open to anyone, and this tells which addresses to look at first.
+    """
     return rank_clients(_log(spark, sf_dir))

@@ -17,7 +17,10 @@ def _bodies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def declared_timestamp_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clients' timestamp texts converted by the declared form, null where they do not follow it."""
+    """Clients' timestamp texts converted by the declared form, null where they do not follow it.
+
+    A reader that insists on that form, with milliseconds and a Z, would lose the other events.
+    """
     return ingestion.declared_timestamps(_bodies(spark, sf_dir))
 
 
@@ -31,7 +34,10 @@ FROM (SELECT message_id, timestamp_text FROM {_SENT}) WHERE timestamp_text IS NO
 
 
 def ingest_bytes_by_application(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each day's ingested messages and bytes by the application that sent them."""
+    """Each day's ingested messages and bytes by the application that sent them.
+
+    The shares divide up the bill, so redeliveries count and unreadable bodies go to no application.
+    """
     return ingestion.bytes_by_application(_bodies(spark, sf_dir))
 
 
@@ -45,7 +51,10 @@ FROM (SELECT application, received_at::DATE AS arrival_day, count(*) AS deliveri
 
 
 def arrival_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How late each application's events arrive, and how many reopen an earlier day."""
+    """How late each application's events arrive, and how many reopen an earlier day.
+
+    This tells how long to wait before trusting a day's numbers. Only first deliveries count.
+    """
     return ingestion.lateness(_bodies(spark, sf_dir))
 
 
@@ -64,7 +73,10 @@ WHERE delay IS NOT NULL GROUP BY application
 
 
 def redelivery_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How long after the first delivery each day's messages are delivered for the last time."""
+    """How long after the first delivery each day's messages are delivered for the last time.
+
+    A consumer that drops repeats has to remember ids for at least this long.
+    """
     return ingestion.redeliveries(read_input(spark, sf_dir, "queue_messages"))
 
 
@@ -81,7 +93,10 @@ WHERE delay > 0 GROUP BY arrival_day
 
 
 def fast_device_clocks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The devices whose clocks run ahead, and the events that they filed under a future day."""
+    """The devices whose clocks run ahead, and the events that they filed under a future day.
+
+    Events are filed by the client's clock, so these devices distort the newest partitions.
+    """
     return ingestion.fast_clocks(_bodies(spark, sf_dir))
 
 
@@ -97,7 +112,10 @@ WHERE device <> '' AND sent_at IS NOT NULL GROUP BY ALL HAVING ahead > 0
 
 
 def lake_field_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Why fields of accepted messages end up null in the lake, counted by day, field and cause."""
+    """Why fields of accepted messages end up null in the lake, counted by day, field and cause.
+
+    It separates what clients never sent from what they sent in a form that the build ignores.
+    """
     return ingestion.field_losses(_bodies(spark, sf_dir))
 
 
@@ -117,7 +135,10 @@ LAKE_FIELD_LOSSES_SQL = " UNION ALL ".join(
 
 
 def batch_policy_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The number and size of staged files that the traffic needs under four batching policies."""
+    """The number and size of staged files that the traffic needs under four batching policies.
+
+    Storage charges per file, so shorter windows buy fresher data with more files.
+    """
     return ingestion.policy_costs(read_input(spark, sf_dir, "queue_messages"))
 
 
@@ -142,12 +163,18 @@ FROM files GROUP BY ALL
 
 
 def batch_by_size_or_age(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The batches that the queue forms: from a first message to 1,000 messages or five minutes."""
+    """The batches that the queue forms: from a first message to 1,000 messages or five minutes.
+
+    Unlike clock-aligned windows, each batch depends on where the one before it ended.
+    """
     return queue_batches(read_input(spark, sf_dir, "queue_messages"))
 
 
 def spoiled_batch_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many good messages are lost each day when bodies are batched unchecked."""
+    """How many good messages are lost each day when bodies are batched unchecked.
+
+    This is the case for validating first: a good message is lost with any bad one in its batch.
+    """
     return ingestion.unchecked_batching_losses(_bodies(spark, sf_dir))
 
 
@@ -164,5 +191,8 @@ GROUP BY arrival_day
 
 
 def body_path_census(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every JSON path and kind of value that clients send, to catch drift from the schema."""
+    """Every JSON path and kind of value that clients send, to catch drift from the schema.
+
+    The build ignores unknown members, so a new field or a changed type shows nowhere else.
+    """
     return ingestion.path_census(_bodies(spark, sf_dir))

@@ -30,7 +30,10 @@ def _history(spark: SparkSession, sf_dir: str) -> FileTable:
 
 
 def lake_append_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Add a load of events, late ones included; each partition's rows before and after."""
+    """Add a load of events, late ones included; each partition's rows before and after.
+
+    Existing files are left alone, and events have no id, so equal rows all stay.
+    """
     events = read_input(spark, sf_dir, "app_events")
     return maintenance.append_events(_history(spark, sf_dir), events, "app_events")
 
@@ -45,7 +48,10 @@ GROUP BY ALL
 
 
 def lake_backfill_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild a week from re-parsed events; what became of each partition."""
+    """Rebuild a week from re-parsed events; what became of each partition.
+
+    This is how a parsing fix reaches old days. Partitions without new rows keep what they had.
+    """
     events = read_input(spark, sf_dir, "app_events")
     return maintenance.backfill_days(_history(spark, sf_dir), events, *BACKFILL_DAYS)
 
@@ -65,7 +71,10 @@ FROM counts
 
 
 def lake_compact_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge each partition's small files; its files before and after, and what it holds."""
+    """Merge each partition's small files; its files before and after, and what it holds.
+
+    Every run and every late event adds a file, and queries pay for each one that they open.
+    """
     rows = with_stored_application(read_input(spark, sf_dir, "lake_rows"))
     lake = open_lake(spark, new_workspace(spark))
     # Rows of different files go to different tasks, which leaves the partitions fragmented.
@@ -96,7 +105,10 @@ FROM {sql.STORED_ROWS} GROUP BY ALL
 
 
 def lake_repair_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Move rows filed under a local day to their UTC day; what each partition lost and gained."""
+    """Move rows filed under a local day to their UTC day; what each partition lost and gained.
+
+    Queries prune by the stored day, so a misfiled row is missed when its true day is asked for.
+    """
     return maintenance.repair_days(_history(spark, sf_dir))
 
 
@@ -116,7 +128,11 @@ GROUP BY ALL
 
 
 def lake_drop_rerun_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write a lake without the files that reruns repeated; each file and what supersedes it."""
+    """Write a lake without the files that reruns repeated; each file and what supersedes it.
+
+    Repeated files inflate every count, but equal rows within a file may be distinct events and
+    stay.
+    """
     rows = read_input(spark, sf_dir, "lake_rows")
     return drop_rerun_files(rows, open_lake(spark, new_workspace(spark)))
 
@@ -140,7 +156,10 @@ FROM files
 
 
 def lake_add_data_column(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append events with attributes as JSON beside old files without; what each partition has."""
+    """Append events with attributes as JSON beside old files without; what each partition has.
+
+    The table gains a column without any old file being rewritten: there it reads as null.
+    """
     lake = _history(spark, sf_dir)
     lake.append(to_lake_rows(read_input(spark, sf_dir, "app_events"), keep_data=True), "app_events")
     members = F.array_size(F.json_object_keys("data"))
@@ -169,7 +188,10 @@ GROUP BY ALL
 
 
 def lake_roll_up_old_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Replace old raw events by hourly counts; the summary table."""
+    """Replace old raw events by hourly counts; the summary table.
+
+    Old traffic is mostly looked at as trends, which counts preserve at a fraction of the storage.
+    """
     work = new_workspace(spark)
     summary = maintenance.open_hourly_summary(spark, f"{work}/hourly_summary")
     rows = read_input(spark, sf_dir, "lake_rows")

@@ -12,7 +12,11 @@ from eventlake.streaming import landing
 
 
 def land_messages_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Land the message stream; each delivery with the batch it went into, or its quarantine."""
+    """Land the message stream; each delivery with the batch it went into, or its quarantine.
+
+    One bad body would make its whole JSON array unreadable, so bodies are checked before they are
+    packed. A batch has at most 1,000 messages, all from one five-minute window.
+    """
     work = new_workspace(spark)
     quarantine = validation.open_checked_messages(spark, f"{work}/quarantine")
     receipts = landing.open_receipts(spark, f"{work}/receipts")
@@ -29,7 +33,11 @@ def land_messages_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def land_messages_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stage all stored messages unchecked; each batch's name, count and staged payload."""
+    """Stage all stored messages unchecked; each batch's name, count and staged payload.
+
+    This reproduces what a consumer without checks stages. Batches follow the clock and the delivery
+    order, so the same messages always give the same files.
+    """
     work = new_workspace(spark)
     audit = replay.open_batch_audit(spark, f"{work}/audit")
     replay.replay_messages(read_input(spark, sf_dir, "queue_messages"), f"{work}/staging", audit)
@@ -49,7 +57,11 @@ FROM {sql.BATCHED_MESSAGES} GROUP BY window_start, batch_seq
 
 
 def validate_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Split the deliveries into accepted and quarantined ones; the verdict on each."""
+    """Split the deliveries into accepted and quarantined ones; the verdict on each.
+
+    The endpoint accepts anything, so this is the first place where bad clients show. Only a body
+    that is exactly one JSON object is accepted.
+    """
     work = new_workspace(spark)
     accepted = validation.open_checked_messages(spark, f"{work}/accepted")
     quarantine = validation.open_checked_messages(spark, f"{work}/quarantine")
@@ -73,7 +85,10 @@ FROM {sql.PARSED_MESSAGES}
 
 
 def ingest_typed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Decode bodies into a typed event table and a quarantine; each delivery with its status."""
+    """Decode bodies into a typed event table and a quarantine; each delivery with its status.
+
+    For consumers that need a real time and one of the three types. Member names may be in any case.
+    """
     work = new_workspace(spark)
     events = validation.open_typed_events(spark, f"{work}/events")
     quarantine = validation.open_undecoded_messages(spark, f"{work}/quarantine")
@@ -101,7 +116,10 @@ FROM decoded
 
 
 def archive_raw_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive the message stream by arrival date; every delivery as the archive holds it."""
+    """Archive the message stream by arrival date; every delivery as the archive holds it.
+
+    Bodies are kept byte for byte, so that any later stage can be run again after a fix.
+    """
     work = new_workspace(spark)
     archive = landing.open_message_archive(spark, f"{work}/archive")
     messages = stream_input(spark, sf_dir, "queue_messages")

@@ -8,7 +8,10 @@ from eventlake.sources.inputs import read_input
 
 
 def latency_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Exact latency percentiles for each application and route."""
+    """Exact latency percentiles for each application and route.
+
+    Each is a duration that really occurred, so it can be held against a service objective.
+    """
     return latency.percentiles_by_route(read_input(spark, sf_dir, "app_events"))
 
 
@@ -23,12 +26,18 @@ FROM (SELECT application, data['route'] AS route, count(*) AS timings, avg(durat
 
 
 def approx_latency_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each application's daily latency percentiles in one pass, within 0.1% of rank."""
+    """Each application's daily latency percentiles in one pass, within 0.1% of rank.
+
+    For trends, this spares the shuffle of histograms that exact percentiles need.
+    """
     return latency.daily_quantiles(read_input(spark, sf_dir, "app_events"))
 
 
 def slowest_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each application's ten slowest performance events of every day."""
+    """Each application's ten slowest performance events of every day.
+
+    Each comes with its session and route, as a place to start looking.
+    """
     return latency.slowest_per_day(read_input(spark, sf_dir, "app_events"))
 
 
@@ -43,7 +52,10 @@ FROM {sql.TIMINGS} WHERE timestamp IS NOT NULL QUALIFY place <= 10
 
 
 def latency_size_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each application, how latency grows with transfer size."""
+    """For each application, how latency grows with transfer size.
+
+    A steep line says to shrink the payloads, and a flat one to look at the code.
+    """
     return latency.growth_with_size(read_input(spark, sf_dir, "app_events"))
 
 

@@ -15,21 +15,34 @@ TYPES_TRAINED_BEFORE = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
 def forecast_daily_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each served application's daily events for a week, forecast from the four weeks before."""
+    """Each served application's daily events for a week, forecast from the four weeks before.
+
+    This is for planning capacity and cost. The actual counts stand beside it as a check.
+    """
     served = read_input(spark, sf_dir, "served_apps")
     return forecast_next_week(read_input(spark, sf_dir, "app_events"), served, FORECAST_FROM)
 
 
 def infer_event_types(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A suggested type for every event that the type model was not trained on."""
+    """A suggested type for every event that the type model was not trained on.
+
+    Events with a missing or invalid type drop out of most reports, though their attributes give the
+    type away.
+    """
     return suggest_types(read_input(spark, sf_dir, "app_events"), TYPES_TRAINED_BEFORE)
 
 
 def traffic_shape_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Application days in four clusters by the shape of their hourly traffic."""
+    """Application days in four clusters by the shape of their hourly traffic.
+
+    The clusters are the usual daily rhythms, and a day far from its centre deserves a look.
+    """
     return cluster_days(read_input(spark, sf_dir, "app_events"))
 
 
 def mine_error_templates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every error with the learned template of its message and of its stack."""
+    """Every error with the learned template of its message and of its stack.
+
+    Unlike a fixed fingerprint, it also finds the words that vary, such as the names of things.
+    """
     return assign_templates(read_input(spark, sf_dir, "app_events"))

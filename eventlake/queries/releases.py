@@ -11,7 +11,10 @@ _BY_RELEASE = "ORDER BY split(release, '.')::INTEGER[], release"
 
 
 def release_health(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each release's share of error-free sessions, beside that of the release before it."""
+    """Each release's share of error-free sessions, beside that of the release before it.
+
+    Counting sessions keeps one device in a crash loop from condemning a release.
+    """
     return releases.health_by_release(read_input(spark, sf_dir, "app_events"))
 
 
@@ -31,7 +34,10 @@ WINDOW in_order AS (PARTITION BY application {_BY_RELEASE})
 
 
 def release_adoption(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Day by day, how many of an application's devices run each release."""
+    """Day by day, how many of an application's devices run each release.
+
+    This follows a rollout, and shows when an old release can be dropped.
+    """
     return releases.adoption(read_input(spark, sf_dir, "app_events"))
 
 
@@ -49,7 +55,10 @@ FROM devices GROUP BY application, event_day, highest
 
 
 def release_latency_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each release is slower than the one before it, by a rank test on all timings."""
+    """Whether each release is slower than the one before it, by a rank test on all timings.
+
+    Durations have long tails, which mislead a comparison of means but not one of ranks.
+    """
     return releases.latency_shifts(read_input(spark, sf_dir, "app_events"))
 
 

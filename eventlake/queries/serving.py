@@ -49,7 +49,10 @@ def _served_history(spark: SparkSession, sf_dir: str) -> ServedTable:
 
 
 def queue_to_served_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Land, build and serve the queued messages; daily counts by SQL on the served table."""
+    """Land, build and serve the queued messages; daily counts by SQL on the served table.
+
+    It fails unless the quarantine and the lake together account for every message.
+    """
     queue = input_pattern(sf_dir, "queue_messages")
     domain = _domain(spark, sf_dir)
     served = load_and_serve(spark, queue, new_workspace(spark), domain, _new_database())
@@ -64,7 +67,10 @@ WHERE {sql.IS_SERVED} GROUP BY ALL
 
 
 def serve_event_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Declare the external table over the lake; every row that SQL on it can see."""
+    """Declare the external table over the lake; every row that SQL on it can see.
+
+    Only the served applications and the years 2024 to 2099 are visible, by their stored keys.
+    """
     return _served_history(spark, sf_dir).sql(f"SELECT * FROM {DEFAULT_TABLE}")
 
 
@@ -72,14 +78,20 @@ SERVE_EVENT_TABLE_SQL = f"SELECT timestamp, type, {sql.KEYS} FROM lake_rows WHER
 
 
 def saved_sample_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Save a query that shows ten rows of the served table, and run it by name."""
+    """Save a query that shows ten rows of the served table, and run it by name.
+
+    A saved query is a view, so it always runs on what the lake holds at the time.
+    """
     served = _served_history(spark, sf_dir)
     served.save_query("sample_rows", PREVIEW, "Any ten rows of the served table")
     return served.run_query("sample_rows")
 
 
 def export_query_result(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export a daily report on the served table; the report as it is read back."""
+    """Export a daily report on the served table; the report as it is read back.
+
+    Each export gets its own folder under ``results``, for readers who have no access to the lake.
+    """
     report = _served_history(spark, sf_dir).sql(DAILY_REPORT)
     return read_export(spark, export_result(report, new_workspace(spark)))
 
@@ -91,7 +103,10 @@ FROM lake_rows WHERE {sql.IS_SERVED} GROUP BY ALL
 
 
 def projected_range_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The served applications' rows of one week, read from just those partition folders."""
+    """The served applications' rows of one week, read from just those partition folders.
+
+    No catalog is involved, so a partition can be read as soon as it is written.
+    """
     lake = load_history(open_lake(spark, new_workspace(spark)), sf_dir)
     applications = _domain(spark, sf_dir).applications
     return read_days(lake, applications, *SCANNED_DAYS).select(*SERVED_COLUMNS)
@@ -106,7 +121,10 @@ WHERE application IN (FROM served_apps)
 
 
 def hidden_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored partitions that lie outside the table's domain, and why."""
+    """The stored partitions that lie outside the table's domain, and why.
+
+    They cost storage and answer no query: a sign of an undeclared application or a wrong clock.
+    """
     return find_hidden_partitions(read_input(spark, sf_dir, "lake_rows"), _domain(spark, sf_dir))
 
 
@@ -122,7 +140,10 @@ WHERE reason IS NOT NULL GROUP BY ALL
 
 
 def served_apps_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the applications seen in events into the declared ones; the resulting registry."""
+    """Merge the applications seen in events into the declared ones; the resulting registry.
+
+    The declared list is kept by hand, and this shows which names it lacks and which are idle.
+    """
     registry = ApplicationRegistry(spark, new_workspace(spark))
     registry.declare(read_input(spark, sf_dir, "served_apps"))
     registry.record(read_input(spark, sf_dir, "app_events"), "app_events")

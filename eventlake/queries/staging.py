@@ -50,7 +50,10 @@ def _arrivals(objects: DataFrame) -> Iterator[DataFrame]:
 
 
 def staging_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every staged file's name and size, from a listing of the folder."""
+    """Every staged file's name and size, from a listing of the folder.
+
+    This shows the backlog that the next build will face. Empty files are listed too.
+    """
     return list_objects(spark, _stage(spark, sf_dir, new_workspace(spark)))
 
 
@@ -58,7 +61,10 @@ STAGING_INVENTORY_SQL = "SELECT object_key, strlen(payload) AS size_bytes FROM s
 
 
 def staging_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every staged event with its source file, and its attributes as ``key=value;...``."""
+    """Every staged event with its source file, and its attributes as ``key=value;...``.
+
+    This traces an event back to its batch. A spoiled file shows up as one event of nulls.
+    """
     events = parse_events(read_objects(spark, _stage(spark, sf_dir, new_workspace(spark))))
     entries = F.transform(
         F.sort_array(F.map_entries("data")), lambda entry: F.concat_ws("=", entry.key, entry.value)
@@ -76,7 +82,10 @@ FROM {_STAGED_EVENTS}
 
 
 def staging_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quarantine spoiled staged files; each file's state, events and the file that it repeats."""
+    """Quarantine spoiled staged files; each file's state, events and the file that it repeats.
+
+    Run before a build, it shows which files would lose their events and which would double them.
+    """
     objects = read_input_in_parallel(spark, sf_dir, "staged_objects")
     return audit_objects(objects, f"{new_workspace(spark)}/quarantine")
 
@@ -93,7 +102,11 @@ FROM {_PAYLOADS}
 
 
 def staging_salvage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stage the intact events of spoiled batches again; each recovered event and each fragment."""
+    """Stage the intact events of spoiled batches again; each recovered event and each fragment.
+
+    One bad body hides up to 999 good ones from the build. There is a row for every piece of every
+    spoiled file, with its verbatim text.
+    """
     work = new_workspace(spark)
     objects = read_input_in_parallel(spark, sf_dir, "staged_objects")
     fragments = salvage.open_fragments(spark, f"{work}/fragments")
@@ -112,7 +125,10 @@ def staging_salvage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def staging_consume_and_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Consume and archive staged files over two runs; how often each was read and where it is."""
+    """Consume and archive staged files over two runs; how often each was read and where it is.
+
+    A file moves only after its content is stored, so what is left in staging is still to be read.
+    """
     work = new_workspace(spark)
     staging, archive = f"{work}/staging", f"{work}/archive"
     Folder.at(spark, archive).create()
@@ -139,7 +155,10 @@ FROM staged_objects WHERE payload <> ''
 
 
 def build_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build the partitioned lake from all staged files; every row as the lake holds it."""
+    """Build the partitioned lake from all staged files; every row as the lake holds it.
+
+    Folders by application and UTC day let queries skip most of the data. Attributes are dropped.
+    """
     work = new_workspace(spark)
     lake = rebuild_lake(spark, _stage(spark, sf_dir, work), f"{work}/lake")
     return lake.read().select("application", "timestamp", "type", *CALENDAR_KEYS)
@@ -152,7 +171,10 @@ FROM {_STAGED_EVENTS}
 
 
 def build_lake_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Add staged files to the lake over two runs; each partition's events and time span."""
+    """Add staged files to the lake over two runs; each partition's events and time span.
+
+    Each run reads only the files that are new to it, and a late event is added to its own old day.
+    """
     work = new_workspace(spark)
     lake = open_lake(spark, f"{work}/lake")
     for arrived in _arrivals(read_input(spark, sf_dir, "staged_objects")):

@@ -12,7 +12,10 @@ _DEVICE_EVENTS = """(SELECT *, data['device'] AS device FROM app_events
 
 
 def stream_first_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each message once, with its first body and its number of deliveries."""
+    """Each message once, with its first body and its number of deliveries.
+
+    The queue delivers at least once. A repeat is recognised by its id, however late it comes.
+    """
     work = new_workspace(spark)
     table = deliveries.open_first_deliveries(spark, f"{work}/messages")
     messages = stream_input(spark, sf_dir, "queue_messages")
@@ -28,7 +31,10 @@ FROM queue_messages GROUP BY message_id
 
 
 def stream_daily_counts_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Event counts by application, day and type, with old days corrected by late events."""
+    """Event counts by application, day and type, with old days corrected by late events.
+
+    Dashboards read this small table instead of the events. No day is ever closed.
+    """
     work = new_workspace(spark)
     table = counts.open_daily_counts(spark, f"{work}/counts")
     events = stream_input(spark, sf_dir, "app_events")
@@ -44,7 +50,10 @@ FROM app_events GROUP BY ALL
 
 
 def stream_error_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sliding quarter hours in which errors are a large part of an application's events."""
+    """The sliding quarter hours in which errors are a large part of an application's events.
+
+    A window alerts with at least 3 errors that are at least a quarter of its events.
+    """
     work = new_workspace(spark)
     table = counts.open_error_alerts(spark, f"{work}/alerts")
     events = stream_input(spark, sf_dir, "app_events")
@@ -63,7 +72,10 @@ GROUP BY application, window_start HAVING errors >= 3 AND 4 * errors >= events
 
 
 def stream_device_state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each device's latest release and last sign of life."""
+    """Each device's latest release and last sign of life.
+
+    Event time decides, so an old event that arrives late does not turn a release back.
+    """
     work = new_workspace(spark)
     table = devices.open_device_states(spark, f"{work}/devices")
     events = stream_input(spark, sf_dir, "app_events")
@@ -81,7 +93,10 @@ FROM {_DEVICE_EVENTS} GROUP BY ALL
 
 
 def stream_device_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each device's periods of activity, which a gap of over 30 minutes ends."""
+    """Each device's periods of activity, which a gap of over 30 minutes ends.
+
+    These come from the times alone, and so also cover clients that send no session id.
+    """
     work = new_workspace(spark)
     pieces = devices.open_session_pieces(spark, f"{work}/sessions")
     events = stream_input(spark, sf_dir, "app_events")
@@ -103,7 +118,10 @@ GROUP BY application, device, session_no
 
 
 def stream_slow_call_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each slow call with every error that followed it within a minute in the same session."""
+    """Each slow call with every error that followed it within a minute in the same session.
+
+    A call is slow from one second. The pairs point to timeouts as the cause of errors.
+    """
     work = new_workspace(spark)
     pairs = slow_calls.open_slow_call_errors(spark, f"{work}/pairs")
     events = stream_input(spark, sf_dir, "app_events")

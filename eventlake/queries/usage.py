@@ -10,7 +10,10 @@ from eventlake.sources.inputs import read_input
 
 
 def active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each application's daily, trailing-week and first-time users, exactly."""
+    """Each application's daily, trailing-week and first-time users, exactly.
+
+    Only signed-in users count, and the week is the day itself and the six before it.
+    """
     return usage.user_activity(read_input(spark, sf_dir, "app_events"))
 
 
@@ -28,7 +31,10 @@ GROUP BY ALL
 
 
 def route_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How sessions move from one route to the next, and where they end."""
+    """How sessions move from one route to the next, and where they end.
+
+    Consecutive events on one route are one visit, so the shares describe real navigation.
+    """
     return usage.moves_between_routes(read_input(spark, sf_dir, "app_events"))
 
 
@@ -49,19 +55,28 @@ GROUP BY application, from_route, to_route
 
 
 def identity_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each device with the group of devices and users that sign-ins link it to."""
+    """Each device with the group of devices and users that sign-ins link it to.
+
+    Counting groups instead of devices counts a person or household once across applications.
+    """
     return usage.device_groups(read_input(spark, sf_dir, "app_events"))
 
 
 def approx_distinct_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store a device sketch per application and day; the daily and monthly estimates from them."""
+    """Store a device sketch per application and day; the daily and monthly estimates from them.
+
+    Distinct counts of days cannot be added up, but their sketches can be merged.
+    """
     sketches = usage.open_device_sketches(spark, new_workspace(spark))
     usage.update_device_sketches(read_input(spark, sf_dir, "app_events"), sketches)
     return usage.estimate_devices(sketches.read())
 
 
 def sample_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store all sessions with an error and a weighted tenth of the others; those that were kept."""
+    """Store all sessions with an error and a weighted tenth of the others; those that were kept.
+
+    Sessions stay whole, so paths can still be studied, and weighted counts stay unbiased.
+    """
     sample = open_sampled_events(spark, new_workspace(spark))
     kept = sample_whole_sessions(read_input(spark, sf_dir, "app_events"))
     sample.append(kept, "app_events", cluster=False)
