@@ -1,6 +1,7 @@
 """Errors: how often they happen, which belong together, and what led up to them."""
 
 import string
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from eventlake.functions.events import attribute, identifier, is_error
 from eventlake.functions.times import HOUR, MINUTE, period_number, period_start
 from eventlake.operators.copies import repeat_rows
+from eventlake.operators.joins import join_on
 from eventlake.operators.ordered import Running, with_preceding
+from eventlake.session import materialize
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
@@ -80,6 +83,38 @@ def groups_by_fingerprint(events: DataFrame) -> DataFrame:
     )
 
 
+def suspects(
+    events: DataFrame,
+    keys: Sequence[str] = ("release", "route", "device"),
+    min_errors: int = 5,
+    min_z_score: float = 3.0,
+) -> DataFrame:
+    """The values of those attributes whose error rate exceeds that of the key's other values.
+
+    ``z_score`` is that of a two-proportion test within the application. Among very many values some
+    pass by chance, so it ranks leads and proves nothing.
+    """
+    group = ["application", "data_key"]
+    entries = F.map_filter("data", lambda key, value: key.isin(*keys) & (value != ""))
+    values = materialize(
+        events.withColumn("is_error", is_error())
+        .select("application", "is_error", F.explode(entries).alias("data_key", "data_value"))
+        .groupBy(*group, "data_value")
+        .agg(F.count("*").alias("events"), F.count_if("is_error").alias("errors"))
+    )
+    totals = values.groupBy(*group).agg(
+        F.sum("events").alias("total"), (F.sum("errors") / F.sum("events")).alias("rate")
+    )
+    expected = F.col("events") * F.col("rate")
+    variance = expected * (1 - F.col("rate")) * (1 - F.col("events") / F.col("total"))
+    z_score = F.try_divide(F.col("errors") - expected, F.sqrt(variance))
+    return (
+        join_on(values.where(F.col("errors") >= min_errors), totals, group)
+        .select(*values.columns, expected.alias("expected_errors"), z_score.alias("z_score"))
+        .where(F.col("z_score") >= min_z_score)
+    )
+
+
 def breadcrumbs(events: DataFrame) -> DataFrame:
     """For every error, how many other events its session had before, and the latest of them."""
     session = ["application", "session"]

@@ -3,11 +3,13 @@
 The log repeats some records, so rows that are equal in all 16 fields count once throughout.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import matches, whole_number
-from eventlake.functions.times import DAY, MINUTE, parse_access_time, period_number
+from eventlake.functions.times import DAY, MINUTE, parse_access_time, period_number, period_start
 from eventlake.operators.joins import side_by_side, with_total
 from eventlake.operators.ordered import Running, with_preceding
 from eventlake.sources.access_log import logged_value
@@ -88,6 +90,32 @@ def peak_loads(per_second: DataFrame, span_seconds: int = MINUTE) -> DataFrame:
     )
 
 
+def rate_limit_effects(
+    log: DataFrame, limits: Sequence[int] = (5, 20, 100), window_seconds: int = MINUTE
+) -> DataFrame:
+    """For each limit on a client's requests per clock window, what it would reject on each day."""
+    windows = (
+        distinct_requests(log)
+        .select(logged_value("ip"), period_start("time", window_seconds).alias("start"))
+        .dropna()
+        .groupBy("ip", "start")
+        .count()
+    )
+    excess = F.greatest(F.col("count") - F.col("max_requests"), F.lit(0))
+    return (
+        windows.withColumn("max_requests", F.explode(F.lit(sorted(set(limits)))))
+        .groupBy("max_requests", F.to_date("start").alias("log_day"), "ip")
+        .agg(F.sum("count").alias("requests"), F.sum(excess).alias("rejected"))
+        .groupBy("max_requests", "log_day")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.sum("rejected").alias("rejected"),
+            F.count("*").alias("clients"),
+            F.count_if(F.col("rejected") > 0).alias("limited_clients"),
+        )
+    )
+
+
 def outages(log: DataFrame, window_seconds: int = 5 * MINUTE) -> DataFrame:
     """Unbroken runs of windows in which at least half of the requests got a server error."""
     window = F.col("window")

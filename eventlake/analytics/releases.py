@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from eventlake.analytics.errors import fingerprint
 from eventlake.analytics.latency import duration_slice, timings
 from eventlake.functions.events import attribute, identifier, is_error, release_order
 from eventlake.operators.joins import join_on, with_total
@@ -31,6 +32,35 @@ def health_by_release(events: DataFrame) -> DataFrame:
     )
 
 
+def new_errors(events: DataFrame) -> DataFrame:
+    """The error fingerprints that each release has and no lower release of its application had.
+
+    ``expected_earlier`` is how often the lower releases would have shown the error at this rate. If
+    that is many times, the release brought it; if below one, it may only be rare.
+    """
+    problem = F.when(is_error(), fingerprint(attribute("message"))).alias("fingerprint")
+    counts = materialize(
+        events.groupBy("application", attribute("release"), problem)
+        .count()
+        .where(release_order().isNotNull())
+    )
+    lower_releases = _in_order().rowsBetween(Window.unboundedPreceding, -1)
+    traffic = (
+        counts.groupBy(*_RELEASE)
+        .agg(F.sum("count").alias("events"))
+        .withColumn("earlier_events", F.sum("events").over(lower_releases))
+        .where("earlier_events > 0")
+    )
+    first_seen = (
+        counts.where("fingerprint IS NOT NULL")
+        .groupBy("application", "fingerprint")
+        .agg(F.min_by(F.struct("release", "count"), release_order()).alias("first"))
+        .select("application", "first.release", "fingerprint", F.col("first.count").alias("errors"))
+    )
+    expected = F.col("errors") / F.col("events") * F.col("earlier_events")
+    return join_on(first_seen, traffic, _RELEASE).withColumn("expected_earlier", expected)
+
+
 def adoption(events: DataFrame) -> DataFrame:
     """For each application and day, the devices on each release and their share of all devices.
 

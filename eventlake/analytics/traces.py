@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.events import identifier
+from eventlake.functions.events import attribute, identifier, is_error
+from eventlake.functions.text import whole_number
 from eventlake.operators.ancestry import find_roots
+from eventlake.operators.joins import join_on
+from eventlake.session import materialize
 
 
 def span_roots(events: DataFrame) -> DataFrame:
@@ -25,3 +28,45 @@ def span_roots(events: DataFrame) -> DataFrame:
         F.col("root").alias("root_span"),
         F.col("depth").cast("int"),
     )
+
+
+def call_graph(events: DataFrame) -> DataFrame:
+    """Which operation calls which: the calls, those that failed, and how long they took.
+
+    ``max_fan_out`` is the most such calls that a single span made. Calls are added up per parent
+    before the parent is looked up, so a span with very many children costs the join one row for
+    each operation that it calls. A call whose parent was lost is left out.
+    """
+    span = ["application", "span"]
+    duration = whole_number(attribute("duration_ms")).alias("duration_ms")
+    spans = materialize(
+        events.select("application", "type", duration, *map(identifier, ("span", "parent", "op")))
+        .where("span IS NOT NULL")
+        .groupBy(*span)
+        .agg(
+            F.min("parent").alias("parent"),
+            F.min("op").alias("op"),
+            F.some(is_error()).alias("failed"),
+            F.max("duration_ms").alias("duration_ms"),
+        )
+    )
+    calls = (
+        spans.where("parent IS NOT NULL")
+        .groupBy("application", F.col("parent").alias("span"), F.col("op").alias("callee"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if("failed").alias("failed"),
+            F.count("duration_ms").alias("timed"),
+            F.sum(F.col("duration_ms").cast("double")).alias("total_ms"),
+        )
+    )
+    return (
+        join_on(calls, spans.select(*span, F.col("op").alias("caller")), span)
+        .groupBy("application", "caller", "callee")
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.sum("failed").alias("failed"),
+            F.max("calls").alias("max_fan_out"),
+            F.try_divide(F.sum("total_ms"), F.sum("timed")).alias("mean_ms"),
+        )
+    )

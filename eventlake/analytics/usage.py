@@ -1,10 +1,13 @@
 """Who uses the applications, on which devices, and how they move through them."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.events import identifier
-from eventlake.functions.times import MINUTE, period_number
+from eventlake.functions.events import attribute, identifier
+from eventlake.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, period_number
 from eventlake.operators.components import connected_components
 from eventlake.operators.joins import join_lookup, with_total
 from eventlake.operators.ordered import Running, with_preceding
@@ -49,6 +52,65 @@ def user_activity(events: DataFrame, week_days: int = 7) -> DataFrame:
     )
 
 
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Of the users first seen in each week, how many are active so many weeks later.
+
+    Weeks begin on Monday. Both windows run over weeks, so they grow with the calendar alone.
+    """
+    week = F.trunc(F.to_date("timestamp"), "week").alias("week")
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    cohort_size = F.max("users").over(Window.partitionBy("application", "cohort_week"))
+    return (
+        events.select("application", identifier("user"), week)
+        .dropna(subset=["user", "week"])
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("application", "user")))
+        .groupBy("application", "cohort_week", weeks_later)
+        .agg(F.count("*").alias("users"))
+        .withColumn("share", F.col("users") / cohort_size)
+    )
+
+
+def funnel(events: DataFrame, routes: Sequence[str]) -> DataFrame:
+    """How many of each application's sessions get to each step of visiting ``routes`` in order.
+
+    A step must be strictly later than the one before, and other routes may come between. Taking the
+    earliest visit that qualifies never closes a way on, so a step is one join and one minimum, and
+    no session is gathered or sorted. ``mean_seconds`` is the time since the first step.
+    """
+    session = ["application", "session"]
+    time, route = F.col("timestamp"), F.col("route")
+    visits = materialize(
+        events.select("application", identifier("session"), time, attribute("route"))
+        .where(route.isin(*routes))
+        .dropna(subset=["session", "timestamp"])
+    )
+    entered = F.min(F.when(route == routes[0], time))
+    steps = [
+        visits.groupBy(*session)
+        .agg(F.count("*").alias("visits"), entered.alias("entered"), entered.alias("reached"))
+        .where("entered IS NOT NULL")
+    ]
+    for next_route in routes[1:]:
+        steps.append(
+            join_lookup(visits.where(route == next_route), steps[-1], session, "visits")
+            .where(time > F.col("reached"))
+            .groupBy(*session, "visits", "entered")
+            .agg(F.min(time).alias("reached"))
+        )
+    labelled = (
+        sessions.withColumns({"step": F.lit(index + 1), "route": F.lit(routes[index])})
+        for index, sessions in enumerate(steps)
+    )
+    share = F.count("*") / F.max(F.count("*")).over(Window.partitionBy("application"))
+    seconds = F.avg(micros_between("entered", "reached")) / MICROS_PER_SECOND
+    return (
+        reduce(DataFrame.unionByName, labelled)
+        .groupBy("application", "step", "route")
+        .agg(F.count("*").alias("sessions"), share.alias("share"), seconds.alias("mean_seconds"))
+    )
+
+
 def moves_between_routes(events: DataFrame) -> DataFrame:
     """How often sessions go from each route to each other one. A null target ends the session."""
     views = (

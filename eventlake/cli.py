@@ -9,23 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators.batching import DEFAULT_POLICY, BatchPolicy
-from eventlake.plans import maintenance
-from eventlake.plans.build import drain_staging, rebuild_lake
+from eventlake.plans import maintenance, validation
+from eventlake.plans.build import drain_backlog, drain_staging, rebuild_lake
 from eventlake.plans.end_to_end import load_and_serve
 from eventlake.plans.replay import open_batch_audit, replay_messages
 from eventlake.plans.reruns import drop_rerun_files
+from eventlake.plans.restore import restore_days
 from eventlake.plans.salvage import open_fragments, salvage_objects
 from eventlake.plans.serving import EXPORT_FORMATS, Domain, ServedTable, export_result
 from eventlake.plans.staging_audit import audit_objects
-from eventlake.plans.validation import open_checked_messages
 from eventlake.queries import all_queries
-from eventlake.schemas import MESSAGE, SERVED_YEARS
+from eventlake.schemas import EVENT, GATEWAY_REQUEST, MESSAGE, SERVED_YEARS
 from eventlake.session import get_spark
 from eventlake.sources.access_log import AccessLog
 from eventlake.sources.inputs import stream_files
-from eventlake.sources.lake import DEFAULT_TABLE, open_lake
+from eventlake.sources.lake import DEFAULT_TABLE, open_lake, read_days
 from eventlake.sources.staging import parse_events, read_objects
-from eventlake.streaming import landing
+from eventlake.streaming import counts, deliveries, devices, landing, slow_calls
 from eventlake.streaming.staging import (
     build_incrementally,
     consume_and_archive,
@@ -35,6 +35,16 @@ from eventlake.streaming.staging import (
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], DataFrame | StreamingQuery | None]
 
+# For each table that a stream keeps current: its input's schema, how to open it, and its job.
+_STREAMED_TABLES = {
+    "deliveries": (MESSAGE, deliveries.open_first_deliveries, deliveries.maintain_first_deliveries),
+    "daily-counts": (EVENT, counts.open_daily_counts, counts.maintain_daily_counts),
+    "error-alerts": (EVENT, counts.open_error_alerts, counts.maintain_error_alerts),
+    "devices": (EVENT, devices.open_device_states, devices.maintain_device_states),
+    "sessions": (EVENT, devices.open_session_pieces, devices.maintain_sessions),
+    "slow-calls": (EVENT, slow_calls.open_slow_call_errors, slow_calls.match_slow_calls),
+}
+
 
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
@@ -47,6 +57,7 @@ _OPTIONS = {
     "staging": {"help": "folder of staged batches"},
     "quarantine": {"help": "folder for what cannot be used"},
     "archive": {"help": "archive folder"},
+    "source": {"help": "folder of Parquet files to read"},
     "output": {"help": "folder to write to"},
     "root": {"help": "folder for staging, quarantine, lake and checkpoints"},
     "lake": {"help": "folder that holds the lake's tables"},
@@ -63,6 +74,8 @@ _OPTIONS = {
     "window-seconds": {"type": int, "default": DEFAULT_POLICY.window_seconds},
     "keep-data": {"action": "store_true", "default": False, "help": "keep attributes as JSON"},
     "skip-check": {"action": "store_true", "default": False, "help": "do not compare row totals"},
+    "backlog": {"action": "store_true", "default": False, "help": "take one subfolder at a time"},
+    "kind": {"choices": list(_STREAMED_TABLES)},
     "first-day": {"type": date.fromisoformat},
     "last-day": {"type": date.fromisoformat},
     "cutoff": {"type": _instant, "help": "ISO-8601 time, UTC unless it has an offset"},
@@ -117,12 +130,30 @@ def load(spark: SparkSession, args: Arguments) -> None:
 def land(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Stage queued messages in batches and quarantine bad bodies."""
     messages = stream_files(spark, args.queue, MESSAGE)
-    quarantine = open_checked_messages(spark, args.quarantine)
+    quarantine = validation.open_checked_messages(spark, args.quarantine)
     return landing.land_messages(
         messages, args.staging, quarantine, args.checkpoint, policy=_policy(args), every=args.every
     )
 
 
+@_job("queue", "output", "quarantine", "load-id")
+def validate(spark: SparkSession, args: Arguments) -> None:
+    """Write the messages whose body is a JSON object to the output, and quarantine the others."""
+    messages = spark.read.schema(MESSAGE).parquet(args.queue)
+    accepted = validation.open_checked_messages(spark, args.output)
+    quarantine = validation.open_checked_messages(spark, args.quarantine)
+    validation.split_messages(messages, accepted, quarantine, args.load_id)
+
+
+@_job("queue", "output", "quarantine", "load-id")
+def decode(spark: SparkSession, args: Arguments) -> None:
+    """Write messages to the output as typed events, and quarantine those that give none."""
+    messages = spark.read.schema(MESSAGE).parquet(args.queue)
+    events = validation.open_typed_events(spark, args.output)
+    quarantine = validation.open_undecoded_messages(spark, args.quarantine)
+    validation.ingest_events(messages, events, quarantine, args.load_id)
+
+
 @_job("queue", "archive", "checkpoint", "every")
 def archive(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Archive raw messages by arrival date."""
@@ -140,6 +171,14 @@ def replay(spark: SparkSession, args: Arguments) -> None:
     replay_messages(messages, args.staging, audit, _policy(args), args.load_id)
 
 
+@_job("archive", "first-day", "last-day", *_LAKE, "keep-data", *_RESULT)
+def restore(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Build a range of the lake's days anew from the archived messages, however late they came."""
+    lake = open_lake(spark, args.lake, args.table)
+    messages = landing.read_archive(landing.open_message_archive(spark, args.archive))
+    return restore_days(lake, messages, args.first_day, args.last_day, keep_data=args.keep_data)
+
+
 @_job("staging", "quarantine", *_RESULT)
 def audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report on staged files and copy spoiled ones to the quarantine."""
@@ -171,11 +210,12 @@ def build(spark: SparkSession, args: Arguments) -> StreamingQuery:
     )
 
 
-@_job("staging", *_LAKE, "archive", "keep-data")
+@_job("staging", *_LAKE, "archive", "keep-data", "backlog")
 def drain(spark: SparkSession, args: Arguments) -> None:
     """Add all staged files to the lake and move them to the archive."""
     lake = open_lake(spark, args.lake, args.table)
-    drain_staging(args.staging, lake, args.archive, keep_data=args.keep_data)
+    job = drain_backlog if args.backlog else drain_staging
+    job(args.staging, lake, args.archive, keep_data=args.keep_data)
 
 
 @_job("staging", *_LAKE, "keep-data")
@@ -220,12 +260,34 @@ def roll_up(spark: SparkSession, args: Arguments) -> None:
     maintenance.roll_up(open_lake(spark, args.lake, args.table), summary, args.cutoff)
 
 
+@_job("kind", "source", "output", "checkpoint", "every")
+def maintain(spark: SparkSession, args: Arguments) -> StreamingQuery:
+    """Keep a table in the output current from event files, or from message files for deliveries."""
+    schema, open_table, job = _STREAMED_TABLES[args.kind]
+    rows = stream_files(spark, args.source, schema)
+    return job(rows, open_table(spark, args.output), args.checkpoint, every=args.every)
+
+
+@_job("source", "log", "load-id")
+def store_log(spark: SparkSession, args: Arguments) -> None:
+    """Add the gateway's requests to the stored access log."""
+    requests = spark.read.schema(GATEWAY_REQUEST).parquet(args.source)
+    AccessLog(spark, args.log).append(requests, args.load_id)
+
+
 @_job("log", "as-of", "retention-days", *_RESULT)
 def expire_log(spark: SparkSession, args: Arguments) -> DataFrame:
     """Take old records out of the stored access log."""
     return AccessLog(spark, args.log).expire(args.as_of, timedelta(days=args.retention_days))
 
 
+@_job(*_LAKE, "applications", "first-day", "last-day", *_RESULT)
+def scan(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read a range of days of some applications, without touching the rest of the lake."""
+    lake = open_lake(spark, args.lake, args.table)
+    return read_days(lake, args.applications, args.first_day, args.last_day)
+
+
 @_job("statement", *_LAKE, *_DOMAIN, "keep-data", *_RESULT)
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Register the served table and run SQL on it."""

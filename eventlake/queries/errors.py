@@ -1,6 +1,5 @@
 """Reports on errors and call trees."""
 
-import string
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,17 +63,39 @@ def error_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return errors.groups_by_fingerprint(read_input(spark, sf_dir, "app_events"))
 
 
-ERROR_GROUPS_SQL = rf"""
-SELECT application,
-    trim(regexp_replace(regexp_replace(
-        translate(data['message'], '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
-        '[0-9]+', '#', 'g'), '[ \t\r\n]+', ' ', 'g'), ' ') AS fingerprint,
+ERROR_GROUPS_SQL = f"""
+SELECT application, {sql.FINGERPRINT} AS fingerprint,
     count(*) AS errors, count(DISTINCT nullif(data['device'], '')) AS devices,
     min(timestamp) AS first_seen, max(timestamp) AS last_seen
 FROM app_events WHERE {sql.IS_ERROR} GROUP BY ALL
 """
 
 
+def error_suspects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The releases, routes and devices that have far more than their share of errors.
+
+    The busiest route always has many errors. This shows where to look once traffic is allowed for.
+    """
+    return errors.suspects(read_input(spark, sf_dir, "app_events"))
+
+
+ERROR_SUSPECTS_SQL = f"""
+WITH counts AS (
+    SELECT application, data_key, data[data_key] AS data_value, count(*) AS events,
+        count(*) FILTER ({sql.IS_ERROR}) AS errors
+    FROM (SELECT *, unnest(['release', 'route', 'device']) AS data_key FROM app_events)
+    WHERE data[data_key] <> '' GROUP BY ALL),
+rates AS (
+    SELECT *, sum(errors) OVER whole / sum(events) OVER whole AS rate,
+        events / sum(events) OVER whole AS share
+    FROM counts WINDOW whole AS (PARTITION BY application, data_key))
+SELECT * EXCLUDE (rate, share), events * rate AS expected_errors,
+    (errors - expected_errors) / nullif(sqrt(expected_errors * (1 - rate) * (1 - share)), 0)
+        AS z_score
+FROM rates WHERE errors >= 5 AND z_score >= 3
+"""
+
+
 def error_breadcrumbs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every error, what its session did last before it.
 
@@ -123,3 +144,28 @@ SELECT spans.application, spans.span, coalesce(status, 'cyclic') AS status, root
 FROM spans LEFT JOIN trees
     ON spans.application IS NOT DISTINCT FROM trees.application AND spans.span = trees.span
 """
+
+
+def trace_call_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which operations call which, how often, and how those calls fare.
+
+    This is the map of an application's dependencies. A high fan-out points to calls made in a loop.
+    """
+    return traces.call_graph(read_input(spark, sf_dir, "app_events"))
+
+
+TRACE_CALL_GRAPH_SQL = f"""
+WITH spans AS (
+    SELECT application, data['span'] AS span, min(nullif(data['parent'], '')) AS parent,
+        min(nullif(data['op'], '')) AS op, bool_or({sql.IS_ERROR}) AS has_failed,
+        max({sql.number("data['duration_ms']")}) AS duration_ms
+    FROM app_events WHERE data['span'] <> '' GROUP BY ALL),
+edges AS (
+    SELECT child.*, above.op AS caller,
+        count(*) OVER (PARTITION BY child.application, child.parent, child.op) AS siblings
+    FROM spans AS child JOIN spans AS above
+        ON above.application IS NOT DISTINCT FROM child.application AND above.span = child.parent)
+SELECT application, caller, op AS callee, count(*) AS calls, count(*) FILTER (has_failed) AS failed,
+    max(siblings) AS max_fan_out, avg(duration_ms) AS mean_ms
+FROM edges GROUP BY ALL
+"""

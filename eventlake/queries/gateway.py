@@ -118,6 +118,25 @@ GROUP BY ip
 """
 
 
+def gateway_rate_limit_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The requests and clients that limits of 5, 20 and 100 requests a minute would turn away.
+
+    Every request on the open endpoint costs money. A good limit saves many and touches few clients.
+    """
+    return gateway.rate_limit_effects(_log(spark, sf_dir))
+
+
+GATEWAY_RATE_LIMIT_EFFECTS_SQL = f"""
+SELECT max_requests, time::DATE AS log_day, count(*) AS requests,
+    count(*) FILTER (place > max_requests) AS rejected, count(DISTINCT ip) AS clients,
+    count(DISTINCT ip) FILTER (place > max_requests) AS limited_clients
+FROM (SELECT ip, time, row_number() OVER (PARTITION BY ip, date_trunc('minute', time)) AS place,
+        unnest([5, 20, 100]) AS max_requests
+    FROM {_REQUESTS} WHERE time IS NOT NULL AND ip <> '-')
+GROUP BY ALL
+"""
+
+
 def gateway_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The periods in which the gateway could not take events, with the requests that failed.
 

@@ -1,15 +1,21 @@
 """From the queue to staging: landing, replaying, validating and archiving messages."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.plans import replay, validation
+from eventlake.plans.restore import restore_days
 from eventlake.queries import sql_parts as sql
 from eventlake.session import new_workspace
 from eventlake.sources.inputs import read_input, read_input_in_parallel, stream_input
+from eventlake.sources.lake import open_lake, partition_spans
 from eventlake.sources.staging import read_objects
 from eventlake.streaming import landing
 
+RESTORED_DAYS = (date(2024, 12, 25), date(2024, 12, 31))
+
 
 def land_messages_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the message stream; each delivery with the batch it went into, or its quarantine.
@@ -130,3 +136,21 @@ def archive_raw_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 ARCHIVE_RAW_MESSAGES_SQL = """
 SELECT strftime(received_at, '%Y/%m/%d') AS day_prefix, * FROM queue_messages
 """
+
+
+def restore_lake_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Restore a lost week of the lake from the raw archive; each partition's events and time span.
+
+    The whole archive is searched, because some of the week's events arrived after it had ended.
+    """
+    lake = open_lake(spark, new_workspace(spark))
+    restore_days(lake, archive_raw_messages(spark, sf_dir), *RESTORED_DAYS)
+    return partition_spans(lake.read())
+
+
+RESTORE_LAKE_FROM_ARCHIVE_SQL = f"""
+SELECT nullif(application, '') AS application, {sql.CALENDAR}, count(*) AS events,
+    min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM {sql.events_of(sql.PARSED_MESSAGES)}
+WHERE timestamp::DATE BETWEEN '{RESTORED_DAYS[0]}' AND '{RESTORED_DAYS[1]}' GROUP BY ALL
+"""

@@ -33,6 +33,29 @@ WINDOW in_order AS (PARTITION BY application {_BY_RELEASE})
 """
 
 
+def release_new_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The kinds of error that first appear in each release.
+
+    A new fault can hide behind a steady error rate, and the release narrows down its cause.
+    """
+    return releases.new_errors(read_input(spark, sf_dir, "app_events"))
+
+
+RELEASE_NEW_ERRORS_SQL = f"""
+WITH placed AS (
+    SELECT *, count(*) OVER (PARTITION BY application, release) AS events,
+        rank() OVER (PARTITION BY application {_BY_RELEASE}) - 1 AS earlier_events
+    FROM (SELECT *, data['release'] AS release FROM app_events WHERE {_HAS_RELEASE})),
+kinds AS (
+    SELECT application, release, {sql.FINGERPRINT} AS fingerprint, count(*) AS errors, events,
+        earlier_events
+    FROM placed WHERE {sql.IS_ERROR} AND data['message'] IS NOT NULL GROUP BY ALL)
+SELECT *, errors / events * earlier_events AS expected_earlier FROM kinds
+QUALIFY earlier_events = min(earlier_events) OVER (PARTITION BY application, fingerprint)
+    AND earlier_events > 0
+"""
+
+
 def release_adoption(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Day by day, how many of an application's devices run each release.
 

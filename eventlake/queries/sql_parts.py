@@ -1,5 +1,7 @@
 """Pieces of DuckDB SQL that several of the queries' SQL statements share."""
 
+import string
+
 KEYS = "application, timestamp_year, timestamp_month, timestamp_day"
 
 CALENDAR = """year(timestamp)::INTEGER AS timestamp_year,
@@ -11,6 +13,10 @@ NORMAL_TYPE = """CASE WHEN lower(type) IN ('error', '0') THEN 'Error'
 
 IS_ERROR = "coalesce(lower(type) IN ('error', '0'), false)"
 
+FINGERPRINT = rf"""trim(regexp_replace(regexp_replace(
+    translate(data['message'], '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+    '[0-9]+', '#', 'g'), '[ \t\r\n]+', ' ', 'g'), ' ')"""
+
 STORED_ROWS = "(SELECT * REPLACE (nullif(application, '') AS application) FROM lake_rows)"
 
 NEW_ROWS = f"""(SELECT * REPLACE (nullif(application, '') AS application), {CALENDAR}

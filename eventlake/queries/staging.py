@@ -9,11 +9,11 @@ from eventlake.plans import salvage
 from eventlake.plans.build import rebuild_lake
 from eventlake.plans.staging_audit import audit_objects
 from eventlake.queries import sql_parts as sql
-from eventlake.schemas import CALENDAR_KEYS, PARTITION_KEYS
+from eventlake.schemas import CALENDAR_KEYS
 from eventlake.session import new_workspace
 from eventlake.sources.folders import Folder
 from eventlake.sources.inputs import read_input, read_input_in_parallel
-from eventlake.sources.lake import open_lake
+from eventlake.sources.lake import open_lake, partition_spans
 from eventlake.sources.staging import list_objects, parse_events, read_objects, write_objects
 from eventlake.streaming.staging import (
     build_incrementally,
@@ -180,15 +180,7 @@ def build_lake_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     for arrived in _arrivals(read_input(spark, sf_dir, "staged_objects")):
         write_objects(arrived, f"{work}/staging")
         build_incrementally(f"{work}/staging", lake, f"{work}/checkpoint")
-    return (
-        lake.read()
-        .groupBy(*PARTITION_KEYS)
-        .agg(
-            F.count("*").alias("events"),
-            F.min("timestamp").alias("first_time"),
-            F.max("timestamp").alias("last_time"),
-        )
-    )
+    return partition_spans(lake.read())
 
 
 BUILD_LAKE_INCREMENTAL_SQL = f"""

@@ -17,10 +17,10 @@ def stream_first_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     The queue delivers at least once. A repeat is recognised by its id, however late it comes.
     """
     work = new_workspace(spark)
-    table = deliveries.open_first_deliveries(spark, f"{work}/messages")
+    tables = deliveries.open_first_deliveries(spark, f"{work}/messages")
     messages = stream_input(spark, sf_dir, "queue_messages")
-    deliveries.maintain_first_deliveries(messages, table, f"{work}/checkpoint")
-    return table.read().drop("first_day")
+    deliveries.maintain_first_deliveries(messages, tables, f"{work}/checkpoint")
+    return tables.read()
 
 
 STREAM_FIRST_DELIVERIES_SQL = """

@@ -8,6 +8,8 @@ from eventlake.plans.sampling import open_sampled_events, sample_whole_sessions
 from eventlake.session import new_workspace
 from eventlake.sources.inputs import read_input
 
+PURCHASE_ROUTES = ("/catalog", "/cart", "/checkout", "/receipt")
+
 
 def active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each application's daily, trailing-week and first-time users, exactly.
@@ -30,6 +32,59 @@ GROUP BY ALL
 """
 
 
+def user_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each week's new users come back in each later week.
+
+    A count of active users stays level when newcomers replace those who leave. Cohorts do not.
+    """
+    return usage.weekly_retention(read_input(spark, sf_dir, "app_events"))
+
+
+USER_RETENTION_SQL = """
+WITH weeks AS (
+    SELECT *, min(week) OVER (PARTITION BY application, name) AS cohort_week
+    FROM (SELECT application, data['user'] AS name, date_trunc('week', timestamp)::DATE AS week
+        FROM app_events)
+    WHERE name <> '' AND week IS NOT NULL)
+SELECT *, users / first(users) OVER (
+    PARTITION BY application, cohort_week ORDER BY weeks_later) AS share
+FROM (SELECT application, cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_later,
+        count(DISTINCT name) AS users
+    FROM weeks GROUP BY ALL)
+"""
+
+
+def session_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many sessions get from the catalog to the cart, the checkout and the receipt.
+
+    The step at which the share drops most is where people give up.
+    """
+    return usage.funnel(read_input(spark, sf_dir, "app_events"), PURCHASE_ROUTES)
+
+
+SESSION_FUNNEL_SQL = f"""
+WITH RECURSIVE visits AS (
+    SELECT application, data['session'] AS session, timestamp, data['route'] AS route
+    FROM app_events WHERE timestamp IS NOT NULL AND session <> ''),
+walks AS (
+    SELECT application, session, 1 AS step, route, timestamp AS entered, timestamp AS reached
+    FROM visits WHERE route = '{PURCHASE_ROUTES[0]}'
+    UNION
+    SELECT walks.application, walks.session, step + 1, visits.route, entered, timestamp
+    FROM walks JOIN visits
+        ON visits.application IS NOT DISTINCT FROM walks.application
+        AND visits.session = walks.session
+    WHERE visits.route = {list(PURCHASE_ROUTES)}[step + 1] AND timestamp > reached)
+SELECT application, step, route, count(*) AS sessions,
+    count(*) / max(count(*)) OVER (PARTITION BY application) AS share,
+    avg(micros) / 1000000 AS mean_seconds
+FROM (SELECT application, session, step, route,
+        epoch_us(min(reached)) - epoch_us(min(entered)) AS micros
+    FROM walks GROUP BY ALL)
+GROUP BY application, step, route
+"""
+
+
 def route_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How sessions move from one route to the next, and where they end.
 

@@ -65,6 +65,15 @@ def rows_per_partition(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*PARTITION_KEYS).agg(F.count("*").alias(name))
 
 
+def partition_spans(rows: DataFrame) -> DataFrame:
+    """Each partition's number of ``events``, and its ``first_time`` and ``last_time``."""
+    return rows.groupBy(*PARTITION_KEYS).agg(
+        F.count("*").alias("events"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+    )
+
+
 def read_days(
     lake: FileTable, applications: Collection[str], first_day: date, last_day: date
 ) -> DataFrame:

@@ -19,6 +19,9 @@ from eventlake.sources.file_table import BINARY_FILE
 from eventlake.sources.folders import Folder, list_files, write_files
 from eventlake.sources.inputs import ANY_FILE_AGE
 
+# The subfolders that ``object_name`` spreads the objects over.
+SUBFOLDERS = tuple(f"{number:02x}" for number in range(256))
+
 # An event as it is staged. The time stays a variant until its JSON type has been looked at.
 _STAGED_EVENTS = (
     "array<struct<application string, timestamp variant, type string, data map<string,string>>>"

@@ -2,54 +2,113 @@
 
 The table itself is the memory of what was seen. Streaming state would have to hold every body for
 good, because a redelivery may come at any time.
+
+Redeliveries are counted in a narrow table beside it. They are scattered over all recent files, so
+counting them in the messages' own rows would rewrite a day's bodies in every micro-batch.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlake.session import cached
+from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
 from eventlake.streaming.runner import run_stream
 
-FIRST_DELIVERY = (
-    "message_id bigint, first_received timestamp, last_received timestamp, deliveries bigint,"
-    " body string, first_day date"
-)
+FIRST_DELIVERY = "message_id bigint, first_received timestamp, body string, first_day date"
+REDELIVERIES = "message_id bigint, last_received timestamp, repeats bigint"
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """``firsts`` has one row per message, and ``repeats`` counts its further deliveries."""
+
+    firsts: FileTable
+    repeats: FileTable
 
+    def read(self) -> DataFrame:
+        """Each message with its first and last arrival, its deliveries and its earliest body."""
+        repeats = (
+            self.repeats.read()
+            .groupBy("message_id")
+            .agg(F.max("last_received").alias("last_received"), F.sum("repeats").alias("repeats"))
+        )
+        messages = self.firsts.read().join(repeats, "message_id", "left")
+        return messages.select(
+            "message_id",
+            "first_received",
+            F.coalesce("last_received", "first_received").alias("last_received"),
+            (F.coalesce("repeats", F.lit(0)) + 1).alias("deliveries"),
+            "body",
+        )
 
-def open_first_deliveries(spark: SparkSession, path: str) -> FileTable:
-    """One row per message, partitioned by first arrival so that old days come to rest."""
-    return FileTable(spark, path, FIRST_DELIVERY, ["first_day"])
+
+def open_first_deliveries(spark: SparkSession, path: str) -> Deliveries:
+    """The messages, partitioned by the day of their first arrival, and their redeliveries."""
+    return Deliveries(
+        FileTable(spark, f"{path}/firsts", FIRST_DELIVERY, ["first_day"]),
+        FileTable(spark, f"{path}/repeats", REDELIVERIES),
+    )
 
 
 def maintain_first_deliveries(
-    messages: DataFrame, table: FileTable, checkpoint: str, *, every: str | None = None
+    messages: DataFrame, tables: Deliveries, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each message's earliest body, its first and last arrival and its delivery count."""
+    """Keep each message's earliest body, and count its other deliveries.
+
+    A stored file is rewritten only if a delivery turns up that is earlier than one that it holds.
+    """
 
     def merge(batch: DataFrame, load_id: str) -> None:
-        table.upsert(batch, ["message_id"], _combine, load_id)
+        change = Change(batch.sparkSession, tables.firsts.path, load_id)
+        if change.applied:
+            return
+        with cached(_arrivals(batch, tables.firsts)) as arrivals:
+            _add_repeats(change, arrivals, tables.repeats)
+            _add_firsts(change, arrivals, tables.firsts)
+        change.commit()
 
-    deliveries = messages.select(
+    return run_stream(messages, checkpoint, merge, every)
+
+
+def _arrivals(batch: DataFrame, firsts: FileTable) -> DataFrame:
+    """One row per message of the batch. A known one has its ``stored_at`` time and ``file``."""
+    # Ids rise with time, so their range lets the scan skip most of the stored files.
+    low, high = map(F.lit, batch.agg(F.min("message_id"), F.max("message_id")).first())
+    known = (
+        firsts.read_with_file()
+        .where(F.col("message_id").between(low, high))
+        .select("message_id", F.col("first_received").alias("stored_at"), "file")
+    )
+    arrived = batch.groupBy("message_id").agg(
+        F.min_by("body", "received_at").alias("body"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        F.count("*").alias("deliveries"),
+    )
+    return arrived.join(known, "message_id", "left")
+
+
+def _add_repeats(change: Change, arrivals: DataFrame, repeats: FileTable) -> None:
+    counts = arrivals.select(
         "message_id",
-        F.col("received_at").alias("first_received"),
-        F.col("received_at").alias("last_received"),
-        F.lit(1).alias("deliveries"),
-        "body",
+        F.greatest("last_received", "stored_at").alias("last_received"),
+        (F.col("deliveries") - F.col("file").isNull().cast("int")).alias("repeats"),
     )
-    return run_stream(deliveries, checkpoint, merge, every)
-
-
-def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        stored.drop("first_day")
-        .unionByName(new)
-        .groupBy("message_id")
-        .agg(
-            F.min_by("body", "first_received").alias("body"),
-            F.min("first_received").alias("first_received"),
-            F.max("last_received").alias("last_received"),
-            F.sum("deliveries").alias("deliveries"),
-        )
-        .withColumn("first_day", F.to_date("first_received"))
+    repeats.add(change, repeats.clustered(counts.where("repeats > 0")))
+
+
+def _add_firsts(change: Change, arrivals: DataFrame, firsts: FileTable) -> None:
+    rows = arrivals.where("file IS NULL OR first_received < stored_at").select(
+        "message_id", "first_received", "body", F.to_date("first_received").alias("first_day")
     )
+    overtaken = arrivals.where("first_received < stored_at").select("message_id", "file")
+    if not overtaken.isEmpty():
+        outdated = overtaken.select("file").distinct()
+        neighbours = firsts.read_files(outdated).join(overtaken, "message_id", "left_anti")
+        rows = rows.unionByName(neighbours)
+        firsts.retire(change, outdated)
+    firsts.add(change, firsts.clustered(rows))

@@ -7,11 +7,11 @@ import pytest
 
 from eventlake.cli import main
 from eventlake.plans.serving import read_export
-from eventlake.schemas import MESSAGE
+from eventlake.schemas import EVENT, MESSAGE
 from eventlake.sources.access_log import AccessLog
 from eventlake.sources.inputs import read_input
 from eventlake.sources.lake import open_lake
-from tests.support import data_files, deliver, tuples, utc
+from tests.support import assert_same_rows, data_files, deliver, tuples, utc
 
 NOON = utc("2025-01-01T12:00:00")
 
@@ -57,6 +57,35 @@ def test_from_the_archive_back_into_the_lake(spark, tmp_path, run):
     assert lake.read().where("application = 'shop'").count() == 2
 
 
+def test_a_restore_gives_the_rows_of_a_load_with_late_ones(spark, tmp_path, run):
+    late = json.dumps({"application": "shop", "timestamp": int(NOON.timestamp()), "type": 2})
+    deliver(tmp_path / "queue", MESSAGE, [(4, utc("2025-03-01T00:00:00"), late)])
+    days = "--first-day 2025-01-01 --last-day 2025-01-01"
+    run("land --queue @queue --staging @staging --quarantine @bad --checkpoint @landing")
+    run("drain --staging @staging --lake @lake --archive @done --keep-data --backlog")
+    run("archive --queue @queue --archive @archive --checkpoint @archiving")
+    run(f"restore --archive @archive --lake @restored {days} --keep-data")
+    export = run(f"scan --lake @restored --applications shop {days} --export @out")
+    loaded = tuples(open_lake(spark, f"{tmp_path}/lake").read())
+    assert len(loaded) == 3
+    assert_same_rows(read_export(spark, export), loaded)
+
+
+def test_checking_and_decoding_messages(spark, tmp_path, run):
+    run("validate --queue @queue --output @accepted --quarantine @bad --load-id first")
+    run("decode --queue @accepted --output @typed --quarantine @untyped --load-id first")
+    assert tuples(spark.read.parquet(f"{tmp_path}/bad")) == [(2, NOON, "oops", "malformed")]
+    untyped = spark.read.parquet(f"{tmp_path}/untyped").select("message_id", "status")
+    assert_same_rows(untyped, [(1, "bad_type"), (3, "bad_type")])
+
+
+def test_keeping_a_table_current(spark, tmp_path, run):
+    deliver(tmp_path / "events", EVENT, [("shop", NOON, "Trace", None)] * 2)
+    run("maintain --kind daily-counts --source @events --output @counts --checkpoint @counting")
+    counts = spark.read.parquet(f"{tmp_path}/counts")
+    assert tuples(counts) == [("shop", NOON.date(), "Trace", 2, NOON)]
+
+
 def test_loading_and_rolling_up(spark, tmp_path, run):
     run("load --queue @queue --root @system --database loaded --applications shop")
     assert spark.table("loaded.app_events").count() == 2
@@ -68,6 +97,7 @@ def test_named_queries_and_log_expiry(spark, tmp_path, run, awkward_data):
     export = run(f"query --name gateway_outages --data {awkward_data} --export @out")
     assert read_export(spark, export).columns[0] == "outage_start"
     log = AccessLog(spark, f"{tmp_path}/log")
-    log.append(read_input(spark, awkward_data, "gateway_requests"), "load")
+    run(f"store-log --source {awkward_data}/gateway_requests.parquet --log @log --load-id first")
+    assert log.read().count() == read_input(spark, awkward_data, "gateway_requests").count()
     run("expire-log --log @log --as-of 2030-01-01")
     assert log.read().isEmpty()

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventlake.plans import maintenance
-from eventlake.plans.build import drain_staging, rebuild_lake, staged_lake_rows
+from eventlake.plans.build import drain_backlog, drain_staging, rebuild_lake, staged_lake_rows
 from eventlake.plans.reruns import drop_rerun_files
 from eventlake.schemas import EVENT, LAKE, LAKE_FILE_ROW
 from eventlake.session import overridden
@@ -113,6 +113,18 @@ def test_draining_adds_each_file_once_and_empties_staging(tmp_path, lake, crash)
     assert data_files(tmp_path / "archive") == {"1.json", "2.json", "3.json"}
 
 
+def test_a_backlog_is_drained_one_subfolder_at_a_time(tmp_path, lake, crash):
+    arguments = (f"{tmp_path}/staging", lake, f"{tmp_path}/archive")
+    for subfolder in ("", "00", "ff"):
+        stage(tmp_path / "staging" / subfolder, "1.json", FIRST)
+    with crash():
+        drain_backlog(*arguments)
+    assert data_files(tmp_path / "staging") >= {"1.json", "ff/1.json"}
+    drain_backlog(*arguments)
+    assert_same_rows(lake.read(), [stored(FIRST)] * 3)
+    assert data_files(tmp_path / "archive") == {"1.json", "00/1.json", "ff/1.json"}
+
+
 def test_appending_leaves_old_files_alone_and_can_start_keeping_data(spark, lake):
     old_files = fill(lake, [stored(FIRST)])
     events = frame(spark, EVENT, [("a", FIRST, "Trace", {"k": None}), ("a", FIRST, "Trace", {})])

@@ -6,12 +6,13 @@ from datetime import timedelta
 import pytest
 
 from eventlake.queries import streams as expected
-from eventlake.schemas import EVENT
+from eventlake.schemas import EVENT, MESSAGE
 from eventlake.sources.inputs import INPUT_SCHEMAS, stream_files
 from eventlake.streaming import counts, deliveries, devices, slow_calls
 from tests.support import (
     STOPS,
     assert_same_rows,
+    data_files,
     deliver,
     input_records,
     run_sql,
@@ -28,7 +29,7 @@ STREAMS = {
         "queue_messages",
         deliveries.open_first_deliveries,
         deliveries.maintain_first_deliveries,
-        lambda table: table.read().drop("first_day"),
+        lambda table: table.read(),
         expected.STREAM_FIRST_DELIVERIES_SQL,
     ),
     "daily counts": (
@@ -114,3 +115,19 @@ def test_a_late_event_bridges_two_sessions(spark, tmp_path):
     apart, joined = states_after_each(spark, tmp_path, "sessions", [start, end], [middle])
     assert len(apart) == 2
     assert joined == [("a", "d", start[1], end[1], 3, 3)]
+
+
+def test_bodies_are_rewritten_only_for_an_earlier_delivery(spark, tmp_path):
+    tables = deliveries.open_first_deliveries(spark, f"{tmp_path}/table")
+    earlier, later = NOON - timedelta(1), NOON + timedelta(1)
+
+    def files_after(*rows):
+        deliver(tmp_path / "input", MESSAGE, list(rows))
+        messages = stream_files(spark, f"{tmp_path}/input", MESSAGE)
+        deliveries.maintain_first_deliveries(messages, tables, f"{tmp_path}/checkpoint")
+        return data_files(tables.firsts.path)
+
+    files = files_after((1, NOON, "a"), (2, NOON, "b"))
+    assert files_after((1, later, "again"), (2, NOON, "b")) == files
+    assert not files_after((1, earlier, None)) & files
+    assert_same_rows(tables.read(), [(1, earlier, later, 3, None), (2, NOON, NOON, 2, "b")])
