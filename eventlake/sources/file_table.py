@@ -21,6 +21,9 @@ _FILE_DETAILS = "file string, file_name string, written_at timestamp"
 # Up to this many files are opened by name; more are picked out of a scan by a join.
 MAX_NAMED_FILES = 10_000
 
+# From this size on, ``top_up`` leaves a file alone.
+FULL_FILE_BYTES = 16 * 2**20
+
 # A few kilobytes of rows can fan out into thousands of files, so partitioned writes keep all
 # cores busy however small they are, and split a partition only when it would make a large file.
 _PARTITIONED_WRITE_SETTINGS = {
@@ -34,6 +37,9 @@ _NO_LOCAL_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# Takes stored rows and updates, and returns the rows that replace both.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class FileTable:
@@ -77,12 +83,12 @@ class FileTable:
         return self.read_with_file().join(files, "file", "left_semi").select(*self.columns)
 
     def files(self) -> DataFrame:
-        """The partition keys and URI (``file``) of each data file, without opening any."""
+        """Each data file's partition keys, URI (``file``) and ``length``, without opening any."""
         fields = StructType.fromDDL(self.schema)
         keys = [f"{key} {fields[key].dataType.simpleString()}" for key in self.partition_by]
         paths = [] if self.is_new() else [self.path]
         listing = self._scan(paths, "binaryFile", ", ".join([BINARY_FILE, *keys]))
-        return listing.select(*self.partition_by, "file")
+        return listing.select(*self.partition_by, "file", "length")
 
     def files_in(self, partitions: DataFrame) -> DataFrame:
         """The rows of ``files`` for the partitions that occur in ``partitions``."""
@@ -136,26 +142,39 @@ class FileTable:
         change.commit()
 
     def upsert(
-        self,
-        updates: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        load_id: str | None = None,
+        self, updates: DataFrame, keys: Sequence[str], combine: Combine, load_id: str | None = None
     ) -> None:
         """Merge ``updates`` into the table, unless that load is in already.
 
-        Only files that can hold an updated key are rewritten. ``combine`` gets those files' rows
-        and the updates, and returns the rows that replace both. If the keys include the partition
+        Only files that can hold an updated key are rewritten. If the keys include the partition
         columns, the folder names tell which files those are. Otherwise the key columns are
         searched, within the updates' range of the first key.
         """
+        self._merge(updates, lambda: self._files_holding(updates, keys), combine, load_id)
+
+    def top_up(self, updates: DataFrame, combine: Combine, load_id: str) -> None:
+        """``upsert`` for a partitioned table whose readers combine the rows of a key themselves.
+
+        The updates are merged with only the small files of their partitions. Full files come to
+        rest, so the cost of a load does not grow with what those partitions already hold.
+        """
+        is_small = F.col("length") < FULL_FILE_BYTES
+        self._merge(updates, lambda: self.files_in(updates).where(is_small), combine, load_id)
+
+    def _merge(
+        self,
+        updates: DataFrame,
+        find_files: Callable[[], DataFrame],
+        combine: Combine,
+        load_id: str | None,
+    ) -> None:
         change = Change(self.spark, self.path, load_id)
         if change.applied:
             return
         if self.is_new():
             self.add(change, self.clustered(combine(self.read(), updates)))
         else:
-            with cached(updates), cached(self._files_holding(updates, keys)) as touched:
+            with cached(updates), cached(find_files()) as touched:
                 self.add(change, self.clustered(combine(self.read_files(touched), updates)))
                 self.retire(change, touched)
         change.commit()

@@ -56,7 +56,10 @@ def maintain_device_states(
 
 
 def open_session_pieces(spark: SparkSession, path: str) -> FileTable:
-    """Device sessions cut at midnight, so that an event only ever rewrites its own day."""
+    """Device sessions in pieces, which ``read_sessions`` joins.
+
+    They are cut at midnight and between full files, so that a late event rewrites very little.
+    """
     return FileTable(spark, path, SESSION_PIECE, ["event_day"])
 
 
@@ -78,9 +81,8 @@ def maintain_sessions(
             F.count("*").alias("events"),
             F.count_if("is_error").alias("errors"),
         )
-        pieces.upsert(
+        pieces.top_up(
             periods.select(*pieces.columns),
-            _DEVICE_DAY,
             lambda stored, new: _join_periods(stored.unionByName(new), _DEVICE_DAY, gap_seconds),
             load_id,
         )
@@ -95,7 +97,7 @@ def maintain_sessions(
 
 
 def read_sessions(pieces: FileTable, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Whole sessions, open ones included, with the pieces joined across midnight."""
+    """Whole sessions, open ones included, with the pieces joined across days and files."""
     return _join_periods(pieces.read(), _DEVICE, gap_seconds)
 
 

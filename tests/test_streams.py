@@ -7,6 +7,7 @@ import pytest
 
 from eventlake.queries import streams as expected
 from eventlake.schemas import EVENT, MESSAGE
+from eventlake.sources import file_table
 from eventlake.sources.inputs import INPUT_SCHEMAS, stream_files
 from eventlake.streaming import counts, deliveries, devices, slow_calls
 from tests.support import (
@@ -108,13 +109,16 @@ def test_late_events_withdraw_an_alert(spark, tmp_path):
     assert list(map(len, states_after_each(spark, tmp_path, "error alerts", *loads))) == [3, 0]
 
 
-def test_a_late_event_bridges_two_sessions(spark, tmp_path):
+@pytest.mark.parametrize(("full_bytes", "files"), [(file_table.FULL_FILE_BYTES, 1), (1, 2)])
+def test_a_late_event_bridges_two_sessions(spark, tmp_path, monkeypatch, full_bytes, files):
+    monkeypatch.setattr(file_table, "FULL_FILE_BYTES", full_bytes)
     start, middle, end = (
         ("a", NOON + timedelta(minutes=minutes), "0", {"device": "d"}) for minutes in (0, 30, 60)
     )
     apart, joined = states_after_each(spark, tmp_path, "sessions", [start, end], [middle])
     assert len(apart) == 2
     assert joined == [("a", "d", start[1], end[1], 3, 3)]
+    assert len(data_files(tmp_path / "table")) == files
 
 
 def test_bodies_are_rewritten_only_for_an_earlier_delivery(spark, tmp_path):
