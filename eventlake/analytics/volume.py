@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.events import has_type
+from eventlake.functions.text import non_empty
 from eventlake.functions.times import DAY, HOUR, MICROS_PER_SECOND, micros_between, period_number
 from eventlake.operators.copies import repeat_rows
 from eventlake.operators.groups import map_groups
 from eventlake.operators.ordered import Running, exact_percentiles, with_preceding
 from eventlake.schemas import CALENDAR_KEYS, PARTITION_KEYS
-from eventlake.sources.lake import partition_path, rows_per_partition, to_lake_rows, with_calendar
+from eventlake.sources.lake import partition_path, rows_per_partition, with_calendar
 
 _EVENT_COLUMNS = ("application", "timestamp", "type", *CALENDAR_KEYS)
 _TYPE_COUNTS = {"errors": "Error", "traces": "Trace", "performances": "Performance"}
@@ -28,8 +29,12 @@ def combine_sources(lake_rows: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def load_manifest(events: DataFrame, table: str) -> DataFrame:
-    """Each partition that the events would go to, with its path and row count."""
-    return rows_per_partition(to_lake_rows(events), "events").select(
+    """Each partition that the events would go to, with its logical path and row count.
+
+    Names are verbatim here, even those that the lake has to escape or shorten.
+    """
+    keyed = with_calendar(events).withColumn("application", non_empty(F.col("application")))
+    return rows_per_partition(keyed, "events").select(
         *PARTITION_KEYS, partition_path(table).alias("partition_path"), "events"
     )
 

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from eventlake.analytics import errors, releases, traces, usage
+from eventlake.analytics import errors, releases, traces, usage, volume
 from eventlake.operators import joins
 from eventlake.schemas import EVENT
 from tests.support import assert_same_rows, frame, utc
@@ -77,3 +77,11 @@ def test_an_error_is_new_only_in_its_lowest_release(spark):
     rows += [event(release="1.9.0", message="new 8")] * 7
     found = releases.new_errors(frame(spark, EVENT, rows))
     assert_same_rows(found, [(None, "1.10.0", "new #", 1, 2, 8, 4.0)])
+
+
+def test_the_manifest_keeps_a_name_that_no_folder_can_have(spark):
+    name = "a/" * 200
+    events = frame(spark, EVENT, [(text, SUNDAY, None, None) for text in (name, "", None)])
+    path = f"t/application={name}/timestamp_year=2025/timestamp_month=1/timestamp_day=5"
+    expected = [(name, 2025, 1, 5, path, 1), (None, 2025, 1, 5, None, 2)]
+    assert_same_rows(volume.load_manifest(events, "t"), expected)
