@@ -3,7 +3,8 @@
 Each pass gives every node a random priority and merges it into the best node that it is known to
 be connected to, which shrinks the graph by a constant factor in expectation (Bögeholz, Brand and
 Todor, "In-database connected component analysis", 2020). Here a node knows not only its neighbours
-but all that its task's share of the edges connects it to, so few passes are needed.
+but all that its task's share of the edges connects it to, so few passes are needed, and the pass
+in which the remaining edges make up a single share is the last.
 """
 
 import itertools
@@ -14,44 +15,64 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import materialize, write_out
+from eventlake.session import Scratch, write_out
 
-# A task holds at most this many Arrow batches of edges in memory, by default two million edges.
-_BATCHES_AT_ONCE = 200
 
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+    """Label each ``node`` of the columns ``source`` and ``target`` with its ``component``.
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the text columns ``source`` and ``target`` with its ``component``.
-
-    The label is one of the component's nodes.
-    """
-    levels = []
-    for seed in itertools.count():
-        stars = materialize(_local_stars(edges, seed))
-        best_centre = F.min_by("centre", F.struct(F.xxhash64(F.lit(seed), "centre"), "centre"))
-        leaders = materialize(stars.groupBy("node").agg(best_centre.alias("component")))
-        levels.append(leaders)
-        edges = write_out(_between_leaders(stars, leaders))
-        if edges.isEmpty():
-            break
-
-    labels = levels.pop()
-    for leaders in reversed(levels):
-        later = labels.toDF("component", "merged_into")
-        labels = leaders.join(later, "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-    return labels
-
-
-def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
-    """Replace each task's edges by one edge from every node to the best node it reaches there.
-
-    Rebalancing keeps a node's edges together, yet divides those of a hub among several tasks.
+    Nodes are numbers, text or bytes, and the label is one of the component's nodes. A task holds
+    about ``edges_per_task`` edges in memory.
     """
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.write(edges.select("source", "target"))
+        levels = []
+        for seed in itertools.count():
+            if edges.count() <= edges_per_task:
+                break
+            # Rebalancing keeps a node's edges together, yet divides those of a hub.
+            shares = edges.hint("rebalance", "source")
+            stars = scratch.write(_local_stars(shares, seed, edges_per_task))
+            best_centre = F.min_by("centre", F.struct(F.xxhash64(F.lit(seed), "centre"), "centre"))
+            levels.append(scratch.write(stars.groupBy("node").agg(best_centre.alias("component"))))
+            edges = scratch.write(_between_leaders(stars, levels[-1]))
+
+        labels = _local_stars(edges.coalesce(1), seed, edges_per_task).toDF("node", "component")
+        for leaders in reversed(levels):
+            later = labels.toDF("component", "merged_into")
+            labels = leaders.join(later, "component", "left").select(
+                "node", F.coalesce("merged_into", "component").alias("component")
+            )
+        return write_out(labels)
+
+
+def lowest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1, the lowest node that the edges connect it to."""
+    label = np.arange(size)
+    while not np.array_equal(left := label[sources], right := label[targets]):
+        np.minimum.at(label, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(label, shortcut := label[label]):
+            label = shortcut
+    return label
+
+
+def _local_stars(shares: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
+    """Replace each task's edges by one edge from every node to the best node it reaches there."""
+
+    def stars_of_share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, edges = [], 0
+        for batch in batches:
+            held.append(batch)
+            edges += batch.num_rows
+            if edges >= edges_per_task:
+                yield _stars(held)
+                held, edges = [], 0
+        if edges:
+            yield _stars(held)
+
+    node = shares.schema["source"].dataType.simpleString()
     priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
-    shares = edges.select("source", "target").hint("rebalance", "source").withColumns(priorities)
-    return shares.mapInArrow(_stars_of_share, "node string, centre string")
+    return shares.withColumns(priorities).mapInArrow(stars_of_share, f"node {node}, centre {node}")
 
 
 def _between_leaders(stars: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -61,10 +82,6 @@ def _between_leaders(stars: DataFrame, leaders: DataFrame) -> DataFrame:
     return both_ends.where("source != target").select("source", "target").distinct()
 
 
-def _stars_of_share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(_stars, itertools.batched(batches, _BATCHES_AT_ONCE))
-
-
 def _stars(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
     def both_ends(suffix: str) -> pa.Array:
         columns = [batch[end + suffix] for end in ("source", "target") for batch in batches]
@@ -77,15 +94,5 @@ def _stars(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
     best_first = np.argsort(priority)
     nodes = ends.dictionary.take(best_first)
     sources, targets = np.split(np.argsort(best_first)[codes], 2)
-    centres = nodes.take(_lowest_connected(sources, targets, len(nodes)))
+    centres = nodes.take(lowest_connected(sources, targets, len(nodes)))
     return pa.record_batch([nodes, centres], ["node", "centre"])
-
-
-def _lowest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
-    """For each of the nodes 0 to ``size`` - 1, the lowest node that the edges connect it to."""
-    label = np.arange(size)
-    while not np.array_equal(left := label[sources], right := label[targets]):
-        np.minimum.at(label, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(label, shortcut := label[label]):
-            label = shortcut
-    return label

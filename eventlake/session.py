@@ -23,6 +23,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def get_spark(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session that is ready for every job in this package."""
@@ -88,9 +91,33 @@ def write_out(rows: DataFrame) -> DataFrame:
     A checkpoint keeps its plan's size estimate. Joining it with itself squares that number in every
     pass, until planning does nothing but arithmetic. A written table has its true size.
     """
-    path = new_workspace(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, new_workspace(rows.sparkSession))
+
+
+class Scratch:
+    """A new folder in the shared folder for the steps of one job, removed when its block ends.
+
+    Pass what must outlive the block through ``write_out``.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._path = new_workspace(spark)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def new_path(self) -> str:
+        """An unused path in this folder."""
+        return f"{self._path}/{uuid.uuid4().hex}"
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """``write_out`` into this folder."""
+        return _write_table(rows, self.new_path())
 
 
 @contextmanager
@@ -117,3 +144,9 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
