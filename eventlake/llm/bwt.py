@@ -27,8 +27,8 @@ START = 0
 class CollectionIndex(NamedTuple):
     """One entry per suffix in sorted order; equal suffixes are in the order of their strings.
 
-    ``bwt`` is the symbol before the suffix: ``START``, or the byte's rank among those that occur,
-    counted from 1. ``lcp`` is the number of bytes that the suffix shares with the one before it.
+    ``bwt`` is the symbol before the suffix: ``START``, or the character's rank from 1 among those
+    that occur. ``lcp`` is the number of symbols that the suffix shares with the one before it.
     """
 
     bwt: np.ndarray
@@ -36,7 +36,7 @@ class CollectionIndex(NamedTuple):
     lengths: np.ndarray
 
     def ranks(self) -> np.ndarray:
-        """For each byte of the concatenated strings, the entry of the suffix that starts there."""
+        """For each place in the concatenated strings, the entry of the suffix that starts there."""
         strings = np.arange(len(self.lengths))
         one_longer = np.empty(len(self.bwt), np.intp)
         one_longer[np.argsort(self.bwt, kind="stable")] = np.arange(len(self.bwt))
@@ -49,7 +49,7 @@ class CollectionIndex(NamedTuple):
         return ranks
 
     def longest_repeats(self) -> np.ndarray:
-        """For each byte, the length of the longest string that starts both there and elsewhere."""
+        """For each place, the length of the longest string that starts both there and elsewhere."""
         return np.maximum(self.lcp, np.roll(self.lcp, -1))[self.ranks()]
 
 
@@ -63,15 +63,15 @@ class _Insertions(NamedTuple):
 
 
 def build_index(
-    strings: Sequence[bytes], folder: Folder, max_lcp: int, block_size: int = 2**17
+    strings: Sequence[str], folder: Folder, max_lcp: int, block_size: int = 2**17
 ) -> CollectionIndex:
     """Index the strings, with LCPs counted up to ``max_lcp``, through files in ``folder``.
 
     A file holds one cell per suffix: the LCP in its high bits, and the symbol in its low bits.
     """
     lengths = np.array([len(string) for string in strings], np.intp)
-    data = np.frombuffer(b"".join(strings), np.uint8)
-    codes = np.cumsum(np.bincount(data, minlength=256) > 0)
+    data = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+    codes = np.cumsum(np.bincount(data, minlength=1) > 0)
     symbols = codes.astype(np.min_scalar_type(codes[-1]))[data]
     bits = int(codes[-1]).bit_length()
     cell_type = np.min_scalar_type((max_lcp + 1) << bits)

@@ -5,13 +5,14 @@ shares that many bytes with a neighbour in the suffix array. One array over a co
 many rounds as its longest text has bytes, each rewriting everything. So the corpus is dealt into
 many collections of short strings, such that equal windows always meet in one collection:
 
-1. A window's *anchor* is its substring of half its length that has the least hash. Equal windows
-   have equal anchors, and consecutive windows mostly share one. A run of windows with the same
-   anchor is a *fragment*, at most one and a half windows long.
+1. A window's *anchor* is its substring of two thirds its length that has the least hash. Equal
+   windows have equal anchors, and consecutive windows mostly share one. A run of windows with the
+   same anchor is a *fragment*, at most a third longer than a window.
 2. Fragments are grouped by anchor. Copies of a fragment, known by a 128-bit digest, become one
    string with a count. A group needs no index if it has a single string or only strings with
    copies: their counts already say which windows recur.
-3. The other groups are packed into collections, and each collection is indexed by ``bwt``.
+3. The other groups are packed into collections, and each collection is indexed by ``bwt``. An
+   anchor lies inside all windows of its fragment, so a name of a few symbols stands in for it.
 4. A group that is too large, such as the many different edges of a common passage, is dealt again
    with longer anchors. At the latest the anchor is the window itself.
 
@@ -19,6 +20,7 @@ Texts are shuffled only to fetch the strings of step 3, and to cut out what was
 """
 
 import hashlib
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -44,7 +46,8 @@ from eventlake.session import Scratch, shuffle_partitions, write_out
 from eventlake.sources.folders import Folder
 
 # The windows from ``start`` to ``stop`` of the text ``key`` are one fragment of ``windows``
-# windows, or several copies of it in a row. ``copies`` includes those of the whole text.
+# windows, or several copies of it in a row. ``copies`` includes those of the whole text, and
+# ``lead`` counts the fragment's bytes before its anchor.
 _FRAGMENT = {
     "key": "binary",
     "copies": "long",
@@ -53,12 +56,16 @@ _FRAGMENT = {
     "start": "long",
     "stop": "long",
     "windows": "long",
+    "lead": "long",
 }
 _WINDOWS_PER_SECTION = 2**17
 _STRINGS_PER_COLLECTION = 2048
 _HASH_BASE = 0x9E3779B97F4A7C15
 _ALL_WINDOWS = 2**40
 
+# Turns a hexadecimal number into a name whose symbols no byte can equal.
+_NAME_DIGITS = str.maketrans("0123456789abcdef", "".join(map(chr, range(256, 272))))
+
 
 def find_repeats(
     documents: DataFrame,
@@ -82,7 +89,7 @@ def find_repeats(
     texts = documents.select(key.alias("key"), F.lit(1).alias("copies"), data.alias("data"))
     with Scratch(documents.sparkSession) as scratch:
         long_enough = texts.where(F.length("data") >= length)
-        windows = _repeated_windows(long_enough, length, length // 2 + 1, max_group, scratch)
+        windows = _repeated_windows(long_enough, length, length // 3 + 1, max_group, scratch)
         in_bytes = F.collect_set(span(F.col("start"), F.col("stop") + length - 1))
         runs = windows.groupBy("key").agg(in_bytes.alias("spans"))
         return write_out(runs.select("key", merged_spans(F.col("spans")).alias("spans")))
@@ -145,7 +152,7 @@ def _repeated_windows(
     copies = F.sum("copies").alias("copies")
     shared = scratch.write(fragments.groupBy("anchor").agg(copies).where("copies > 1"))
     candidates = scratch.write(fragments.join(shared, "anchor", "left_semi"))
-    example = F.min(F.struct("key", "start", "windows")).alias("example")
+    example = F.min(F.struct("key", "start", "windows", "lead")).alias("example")
     strings = scratch.write(candidates.groupBy("anchor", "digest").agg(copies, example))
 
     groups = strings.groupBy("anchor").agg(F.count("*").alias("size"), F.min("copies").alias("few"))
@@ -154,10 +161,10 @@ def _repeated_windows(
 
     is_crowded = (F.col("size") > max_group) & F.lit(choices > 1)
     whole = strings.where("copies > 1").select("digest", F.lit(0), F.lit(_ALL_WINDOWS))
-    found = _search_collections(contested.where(~is_crowded), length, scratch).union(whole)
+    found = _search(contested.where(~is_crowded), length, choices, scratch).union(whole)
     crowded = contested.where(is_crowded).select(F.col("digest").alias("key"), "copies", "data")
     if not mixed.where(is_crowded).isEmpty():
-        deeper = _repeated_windows(crowded, length, max(1, choices // 14), max_group, scratch)
+        deeper = _repeated_windows(crowded, length, max(1, choices // 11), max_group, scratch)
         found = found.union(deeper.join(crowded.where("copies = 1"), "key", "left_semi"))
 
     return candidates.join(found.toDF("digest", "first", "end"), "digest").select(
@@ -197,21 +204,21 @@ class _Cutter:
         """The rows of ``_FRAGMENT`` for one text."""
         rows, previous, tail = [], None, self._length - 1
         for offset in range(0, len(data) - tail, _WINDOWS_PER_SECTION):
-            anchors, bounds = self._runs(data[offset : offset + _WINDOWS_PER_SECTION + tail])
-            bounds = (bounds + offset).tolist()
-            for anchor, start, stop in zip(anchors.tolist(), bounds, bounds[1:]):
+            anchors, leads, bounds = self._runs(data[offset : offset + _WINDOWS_PER_SECTION + tail])
+            spans = itertools.pairwise((bounds + offset).tolist())
+            for anchor, lead, (start, stop) in zip(anchors.tolist(), leads.tolist(), spans):
                 fragment = data[start : stop + tail]
                 if fragment == previous:
                     rows[-1][1] += copies
                     rows[-1][5] = stop
                 else:
                     digest = hashlib.sha256(fragment).digest()[:16]
-                    rows.append([key, copies, anchor, digest, start, stop, stop - start])
+                    rows.append([key, copies, anchor, digest, start, stop, stop - start, lead])
                     previous = fragment
         return rows
 
-    def _runs(self, section: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The anchors of a section's runs of windows, and the bounds of those runs."""
+    def _runs(self, section: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The anchors and leads of a section's runs of windows, and the bounds of those runs."""
         size, width = len(section), self._length - self._choices + 1
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(np.frombuffer(section, np.uint8) * self._inverse_powers[:size], out=sums[1:])
@@ -222,34 +229,37 @@ class _Cutter:
             step = min(reach, self._choices - reach)
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
         bounds = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1], [True])))
-        return hashes[least[bounds[:-1]] % 2**32].view(np.int64), bounds
+        places = least[bounds[:-1]].astype(np.uint32)
+        return hashes[places].view(np.int64), places - bounds[:-1], bounds
 
 
 def _with_data(strings: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Fetch each string's bytes from the text of its ``example``."""
-    wanted = F.struct("anchor", "size", "digest", "copies", "example.start", "example.windows")
+    described = ("anchor", "size", "digest", "copies")
+    wanted = F.struct(*described, "example.start", "example.windows", "example.lead")
     by_text = strings.groupBy(F.col("example.key")).agg(F.collect_list(wanted).alias("wanted"))
     own_bytes = F.substring("data", F.col("start") + 1, F.col("windows") + length - 1)
     return (
         texts.select("key", "data")
         .join(by_text.hint("shuffle_hash"), "key")
         .select("data", F.inline("wanted"))
-        .select("anchor", "size", "digest", "copies", own_bytes.alias("data"))
+        .select(*described, "lead", own_bytes.alias("data"))
         .distinct()
     )
 
 
-def _search_collections(strings: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+def _search(strings: DataFrame, length: int, choices: int, scratch: Scratch) -> DataFrame:
     """Index whole groups of strings; the runs of repeated windows in those without copies."""
     folder = Folder.at(strings.sparkSession, scratch.new_path())
     folder.create()
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in whole_groups(batches, "anchor", _STRINGS_PER_COLLECTION):
-            index = build_index(collection["data"].to_pylist(), folder, length)
+            shortened, window = _with_named_anchors(collection, length, choices)
+            index = build_index(shortened, folder, window)
             owners = np.repeat(np.arange(len(index.lengths)), index.lengths)
             is_single = collection["copies"].to_numpy() == 1
-            marks = np.where((index.longest_repeats() >= length) & is_single[owners], owners, -1)
+            marks = np.where((index.longest_repeats() >= window) & is_single[owners], owners, -1)
             bounds = np.flatnonzero(np.diff(marks, prepend=-1, append=-1))
             is_run = marks[bounds[:-1]] >= 0
             starts, stops = bounds[:-1][is_run], bounds[1:][is_run]
@@ -258,13 +268,26 @@ def _search_collections(strings: DataFrame, length: int, scratch: Scratch) -> Da
             yield from pa.table(runs, ["digest", "start", "stop"]).to_batches()
 
     return (
-        strings.select("anchor", "digest", "copies", "data")
+        strings.select("anchor", "digest", "copies", "lead", "data")
         .repartition(shuffle_partitions(strings.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(search, "digest binary, start long, stop long")
     )
 
 
+def _with_named_anchors(collection: pa.Table, length: int, choices: int) -> tuple[list[str], int]:
+    """The strings with equal names in place of equal anchors, and a window's length in them."""
+    width, digits = length - choices + 1, len(f"{len(collection):x}")
+    numbers: dict[str, int] = {}
+    shortened = []
+    for data, lead in zip(collection["data"].to_pylist(), collection["lead"].to_pylist()):
+        string = data.decode("latin-1")
+        number = numbers.setdefault(string[lead : lead + width], len(numbers))
+        name = f"{number:0{digits}x}".translate(_NAME_DIGITS)
+        shortened.append(string[:lead] + name + string[lead + width :])
+    return shortened, length - width + digits
+
+
 def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
     """The bytes outside the spans, concatenated as a string."""
 
