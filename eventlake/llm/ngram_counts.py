@@ -3,7 +3,7 @@
 A corpus has nearly as many distinct n-grams as words, and a Spark row for each would shuffle
 several times the corpus. So a task adds up its own n-grams, as columns of word numbers and counts,
 and sends each shard its share as one compressed block. Frequent words have small numbers, which
-brings an n-gram down to about two bytes a word. Shards are chosen by the hash of the whole n-gram,
+brings an n-gram down to under two bytes a word. Shards are chosen by the hash of the whole n-gram,
 so no frequent word or context can overload one.
 """
 
@@ -113,12 +113,18 @@ def _added_up(parts: list[Counts]) -> tuple[np.ndarray, Counts]:
 
 
 def _pack(counts: Counts, targets: np.ndarray) -> pa.RecordBatch:
-    """One block per target. Each byte of each column is a plane, compressed on its own."""
+    """One block per target, sorted by the first word, of which only the differences are sent.
+
+    Each byte of each column is a plane, compressed on its own.
+    """
     codec, columns = pa.Codec("zstd", 1), counts.words + counts.sums
     widths = bytes(column.itemsize for column in columns)
     blocks = []
     for shard, members in members_by_value(targets):
-        split = (column[members].view(np.uint8).reshape(len(members), -1).T for column in columns)
+        members = members[np.argsort(columns[0][members])]
+        block = [column[members] for column in columns]
+        block[0][1:] = np.diff(block[0])
+        split = (column.view(np.uint8).reshape(len(members), -1).T for column in block)
         planes = [codec.compress(plane.tobytes(), asbytes=True) for own in split for plane in own]
         blocks.append({"shard": shard, "size": len(members), "widths": widths, "planes": planes})
     return pa.RecordBatch.from_pylist(blocks, _BLOCK_ARROW)
@@ -134,4 +140,5 @@ def _unpack(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[Counts]:
                 for byte in range(width):
                     cells[:, byte] = np.frombuffer(codec.decompress(next(planes), len(cells)), "u1")
                 columns.append(cells.view(f"u{width}")[:, 0])
+            columns[0] = columns[0].cumsum(dtype=columns[0].dtype)
             yield Counts(columns[:order], columns[order:])
