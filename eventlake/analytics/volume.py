@@ -1,6 +1,6 @@
 """How many events there are, where they go, and when none came."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -31,7 +31,7 @@ def combine_sources(lake_rows: DataFrame, events: DataFrame) -> DataFrame:
 def load_manifest(events: DataFrame, table: str) -> DataFrame:
     """Each partition that the events would go to, with its logical path and row count.
 
-    Names are verbatim here, even those that the lake has to escape or shorten.
+    Names are verbatim here, even those that the lake has to escape or file under a digest.
     """
     keyed = with_calendar(events).withColumn("application", non_empty(F.col("application")))
     return rows_per_partition(keyed, "events").select(
@@ -103,31 +103,31 @@ def map_application_days(
     return map_groups(with_calendar(events), PARTITION_KEYS, function, schema, **options)
 
 
-def pauses(events: DataFrame, max_group_rows: int = 100_000) -> DataFrame:
+def pauses(events: DataFrame) -> DataFrame:
     """Add ``pause_us``: the time since the application's latest earlier event of the same day.
 
-    Days of up to ``max_group_rows`` events go through a group function, larger ones through
-    windows over ten-second slices. Both ways give the same result.
+    A group function streams through each day in order, and holds only two times between batches.
     """
     events = events.select("application", "timestamp", "type")
+    schema = f"{with_calendar(events).schema.toDDL()}, pause_us bigint"
     return map_application_days(
-        events,
-        _pauses_of_one_day,
-        f"{with_calendar(events).schema.toDDL()}, pause_us bigint",
-        use_arrow=True,
-        max_group_rows=max_group_rows,
-        for_large_groups=_pauses_of_large_days,
+        events, _pauses_of_one_day, schema, order=["timestamp"], use_arrow=True
     )
 
 
-def _pauses_of_one_day(day: pa.Table) -> pa.Table:
-    # Events without a time form a day of their own, in which they all tie.
-    times = day["timestamp"].cast(pa.int64()).fill_null(0).to_numpy()
-    instants, index = np.unique(times, return_inverse=True)
-    return day.append_column("pause_us", pa.array(times - instants[index - 1], mask=index == 0))
+def _pauses_of_one_day(day: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    instants = np.empty(0, np.int64)
+    for batch in day:
+        # Events without a time form a day of their own, in which they all tie.
+        times = batch["timestamp"].cast(pa.int64()).fill_null(0).to_numpy()
+        instants = np.union1d(instants[-2:], times)
+        index = np.searchsorted(instants, times)
+        yield batch.append_column("pause_us", pa.array(times - instants[index - 1], mask=index == 0))
 
 
-def _pauses_of_large_days(events: DataFrame) -> DataFrame:
+def pauses_by_slices(events: DataFrame) -> DataFrame:
+    """``pauses`` by windows over ten-second slices, for days that are too long for one task."""
+    events = with_calendar(events.select("application", "timestamp", "type"))
     distinct = with_preceding(
         events.groupBy(*events.columns).count(),
         PARTITION_KEYS,

@@ -9,7 +9,8 @@ from eventlake.session import materialize
 
 HOURS = range(24)
 
-_MAX_ITERATIONS = 300
+# After this many of MLlib's iterations, ``_settle`` takes over.
+_FIRST_ITERATIONS = 300
 # Centres that move less than this have settled.
 _TOLERANCE = 1e-5
 
@@ -51,7 +52,7 @@ def hourly_profiles(events: DataFrame) -> DataFrame:
 def _first_centres(days: DataFrame, clusters: int, seed: int) -> Centres:
     if days.isEmpty():
         return []
-    k_means = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    k_means = KMeans(k=clusters, seed=seed, maxIter=_FIRST_ITERATIONS, tol=_TOLERANCE)
     model = k_means.fit(days.select(array_to_vector("profile").alias("features")))
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
@@ -61,15 +62,15 @@ def _settle(days: DataFrame, centres: Centres, clusters: int) -> tuple[Centres,
 
     MLlib can return too few centres, or some without days. The day farthest from all centres then
     founds a cluster, and the iteration goes on from there. Usually one pass confirms its result.
+    Every other pass lowers the sum of squared distances, so the loop ends without a limit.
     """
     means = _cluster_means(days, centres)
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         proposed = means + _farthest_profile(days, centres) if len(means) < clusters else means
         if len(proposed) == len(means) == len(centres) and _shift(means, centres) < _TOLERANCE:
-            break
+            return centres, means
         centres = proposed
         means = _cluster_means(days, centres)
-    return centres, means
 
 
 def _cluster_means(days: DataFrame, centres: Centres) -> Centres:

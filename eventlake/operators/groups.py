@@ -1,14 +1,8 @@
-"""Running a caller's function on whole groups without letting a huge group sink the job."""
+"""Running a caller's function once on each whole group, whatever its size."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from eventlake.operators.joins import broadcast_if_small, join_on
-from eventlake.session import materialize
-
-MAX_GROUP_ROWS = 2_000_000
 
 
 def map_groups(
@@ -17,32 +11,17 @@ def map_groups(
     function: Callable,
     schema: str,
     *,
+    order: Sequence[str] = (),
     use_arrow: bool = False,
-    max_group_rows: int = MAX_GROUP_ROWS,
-    for_large_groups: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Call ``function`` once per group, with a pandas DataFrame or an Arrow table of its rows.
+    """Call ``function`` once per group, with all of its rows sorted by ``order``.
 
-    A group has to fit into one task's memory for that, so sizes are checked first. The rows of all
-    groups above ``max_group_rows`` go to ``for_large_groups`` instead, which must compute the same
-    result with DataFrame operations. Without it such a group is an error, raised before any
-    executor runs out of memory. Tasks can be retried, so ``function`` should have no side effects.
-    """
+    A function whose type hints take and return an ``Iterator`` of pandas DataFrames, or of Arrow
+    record batches, gets its group in pieces, so the group need not fit into memory. Any other gets
+    one DataFrame or Arrow table. Tasks can be retried, so it should have no side effects.
 
-    def apply(groups: DataFrame) -> DataFrame:
-        grouped = groups.groupBy(*keys)
-        return (grouped.applyInArrow if use_arrow else grouped.applyInPandas)(function, schema)
-
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large = materialize(sizes.where(F.col("_rows") > max_group_rows).drop("_rows"))
-    example = large.first()
-    if example is None:
-        return apply(rows)
-    if for_large_groups is None:
-        raise ValueError(
-            f"the group {example.asDict()} has more than {max_group_rows} rows; "
-            "pass for_large_groups or raise max_group_rows"
-        )
-    large = broadcast_if_small(large)
-    whole = apply(join_on(rows, large, keys, "left_anti"))
-    return whole.unionByName(for_large_groups(join_on(rows, large, keys, "left_semi")))
+    One call means one task. Where a group can be a large part of the data and the work is a running
+    aggregate, ``ordered.with_preceding`` shares it among all tasks.
+    """
+    groups = rows.repartition(*keys).sortWithinPartitions(*keys, *order).groupBy(*keys)
+    return (groups.applyInArrow if use_arrow else groups.applyInPandas)(function, schema)

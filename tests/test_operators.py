@@ -4,16 +4,19 @@ import itertools
 import math
 import random
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.analytics.volume import map_application_days, pauses
+from eventlake.analytics.volume import map_application_days, pauses, pauses_by_slices
 from eventlake.operators import copies, joins
 from eventlake.operators.ancestry import find_roots
 from eventlake.operators.batching import BatchPolicy, assign_batches
 from eventlake.operators.components import connected_components
+from eventlake.operators.groups import map_groups
 from eventlake.operators.ordered import Running, exact_percentiles, with_position, with_preceding
 from eventlake.operators.queue_batches import queue_batches
 from eventlake.queries.ingestion import batch_by_size_or_age
@@ -139,13 +142,14 @@ def components_by_merging(edges):
     return set(component.values())
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
+@pytest.mark.parametrize("edges_per_task", [20, 10_000])
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, edges_per_task):
     rng = random.Random(5)
     edges = [(f"c{n}", f"c{n + 1}") for n in range(300)] + [("hub", f"h{n}") for n in range(300)]
     edges += [(f"r{rng.randrange(300)}", f"r{rng.randrange(300)}") for _ in range(170)]
     edges += [("alone", "alone")]
     found = defaultdict(list)
-    labels = connected_components(frame(spark, "source string, target string", edges))
+    labels = connected_components(frame(spark, "source string, target string", edges), edges_per_task)
     for node, label in tuples(labels):
         found[label].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_by_merging(edges)))
@@ -174,12 +178,26 @@ def test_roots_of_deep_orphaned_and_cyclic_walks(spark):
     assert_same_rows(find_roots(rows, ["scope"]), expected)
 
 
-def test_large_groups_get_the_same_pauses_without_being_gathered(spark, awkward_data):
+def test_pauses_are_the_same_across_batches_and_across_slices(spark, awkward_data):
     events = read_input(spark, awkward_data, "app_events")
-    assert_same_rows(pauses(events, max_group_rows=10), tuples(pauses(events)))
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_same_rows(pauses(events), tuples(pauses_by_slices(events)))
 
 
-def test_any_pandas_function_gets_whole_groups_and_large_ones_are_refused(spark, awkward_data):
+def test_a_function_streams_through_a_group_of_millions_in_order(spark):
+    def check(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = 0
+        for batch in group:
+            assert len(batch) <= 100_000 and batch["id"][0].as_py() == rows
+            rows += len(batch)
+        yield pa.record_batch({"rows": [rows]})
+
+    rows = spark.range(2_000_000, -1, -1).select("id", (F.col("id") < 0).alias("key"))
+    counted = map_groups(rows, ["key"], check, "rows bigint", order=["id"], use_arrow=True)
+    assert tuples(counted) == [(2_000_001,)]
+
+
+def test_any_pandas_function_gets_whole_groups(spark, awkward_data):
     events = read_input(spark, awkward_data, "app_events")
     arguments = (events, lambda day: day.head(1).assign(rows=len(day))[["rows"]], "rows bigint")
     sizes = Counter(
@@ -187,8 +205,6 @@ def test_any_pandas_function_gets_whole_groups_and_large_ones_are_refused(spark,
         for event in input_records(awkward_data, "app_events")
     )
     assert_same_rows(map_application_days(*arguments), [(size,) for size in sizes.values()])
-    with pytest.raises(ValueError, match="more than 10 rows"):
-        map_application_days(*arguments, max_group_rows=10)
 
 
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
