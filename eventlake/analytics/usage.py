@@ -52,21 +52,33 @@ def user_activity(events: DataFrame, week_days: int = 7) -> DataFrame:
     )
 
 
-def weekly_retention(events: DataFrame) -> DataFrame:
+def weekly_retention(events: DataFrame, horizon_weeks: int = 12) -> DataFrame:
     """Of the users first seen in each week, how many are active so many weeks later.
 
-    Weeks begin on Monday. Both windows run over weeks, so they grow with the calendar alone.
+    Weeks begin on Monday. A week in which nobody came back has a row too, if it is within the
+    horizon and not after the application's last active week. The windows run over weeks, so they
+    grow with the calendar alone.
     """
     week = F.trunc(F.to_date("timestamp"), "week").alias("week")
     weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
     cohort_size = F.max("users").over(Window.partitionBy("application", "cohort_week"))
+    last_week = F.max("week").over(Window.partitionBy("application"))
+    observed = F.least((F.datediff(last_week, "cohort_week") / 7).cast("int"), F.lit(horizon_weeks))
+    # A cohort's first week, which always has users, brings an empty row for each week to follow.
+    own_week = F.col("weeks_later")
+    shown = F.sequence(own_week, F.when(own_week == 0, F.col("observed")).otherwise(own_week))
     return (
         events.select("application", identifier("user"), week)
         .dropna(subset=["user", "week"])
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("application", "user")))
-        .groupBy("application", "cohort_week", weeks_later)
-        .agg(F.count("*").alias("users"))
+        .groupBy("application", "cohort_week", "week")
+        .count()
+        .select("*", weeks_later, observed.alias("observed"))
+        .withColumn("shown", F.explode(shown))
+        .groupBy("application", "cohort_week", "shown")
+        .agg(F.sum(F.when(F.col("shown") == own_week, F.col("count")).otherwise(0)).alias("users"))
+        .withColumnRenamed("shown", "weeks_later")
         .withColumn("share", F.col("users") / cohort_size)
     )
 
@@ -77,6 +89,7 @@ def funnel(events: DataFrame, routes: Sequence[str]) -> DataFrame:
     A step must be strictly later than the one before, and other routes may come between. Taking the
     earliest visit that qualifies never closes a way on, so a step is one join and one minimum, and
     no session is gathered or sorted. ``mean_seconds`` is the time since the first step.
+    An application with a first step has a row for every step, even if no session got there.
     """
     session = ["application", "session"]
     time, route = F.col("timestamp"), F.col("route")
@@ -102,12 +115,16 @@ def funnel(events: DataFrame, routes: Sequence[str]) -> DataFrame:
         sessions.withColumns({"step": F.lit(index + 1), "route": F.lit(routes[index])})
         for index, sessions in enumerate(steps)
     )
-    share = F.count("*") / F.max(F.count("*")).over(Window.partitionBy("application"))
+    every_step = F.posexplode(F.lit(list(routes))).alias("index", "route")
+    no_sessions = steps[0].select("application").distinct().select("application", every_step)
+    sessions = F.count("session")
+    share = sessions / F.max(sessions).over(Window.partitionBy("application"))
     seconds = F.avg(micros_between("entered", "reached")) / MICROS_PER_SECOND
     return (
         reduce(DataFrame.unionByName, labelled)
+        .unionByName(no_sessions.withColumn("step", F.col("index") + 1), allowMissingColumns=True)
         .groupBy("application", "step", "route")
-        .agg(F.count("*").alias("sessions"), share.alias("share"), seconds.alias("mean_seconds"))
+        .agg(sessions.alias("sessions"), share.alias("share"), seconds.alias("mean_seconds"))
     )
 
 

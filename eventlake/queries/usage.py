@@ -45,12 +45,18 @@ WITH weeks AS (
     SELECT *, min(week) OVER (PARTITION BY application, name) AS cohort_week
     FROM (SELECT application, data['user'] AS name, date_trunc('week', timestamp)::DATE AS week
         FROM app_events)
-    WHERE name <> '' AND week IS NOT NULL)
+    WHERE name <> '' AND week IS NOT NULL),
+cohorts AS (
+    SELECT DISTINCT application, cohort_week, max(week) OVER (PARTITION BY application) AS last_week
+    FROM weeks)
 SELECT *, users / first(users) OVER (
     PARTITION BY application, cohort_week ORDER BY weeks_later) AS share
 FROM (SELECT application, cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_later,
         count(DISTINCT name) AS users
-    FROM weeks GROUP BY ALL)
+    FROM (SELECT application, cohort_week, week, name FROM weeks
+        UNION ALL SELECT application, cohort_week, cohort_week + 7 * later::INTEGER AS week, NULL
+        FROM cohorts, range(13) AS horizon(later) WHERE week <= last_week)
+    GROUP BY ALL)
 """
 
 
@@ -75,12 +81,14 @@ walks AS (
         ON visits.application IS NOT DISTINCT FROM walks.application
         AND visits.session = walks.session
     WHERE visits.route = {list(PURCHASE_ROUTES)}[step + 1] AND timestamp > reached)
-SELECT application, step, route, count(*) AS sessions,
-    count(*) / max(count(*)) OVER (PARTITION BY application) AS share,
+SELECT application, step, route, count(session) AS sessions,
+    count(session) / max(count(session)) OVER (PARTITION BY application) AS share,
     avg(micros) / 1000000 AS mean_seconds
 FROM (SELECT application, session, step, route,
         epoch_us(min(reached)) - epoch_us(min(entered)) AS micros
-    FROM walks GROUP BY ALL)
+    FROM walks GROUP BY ALL
+    UNION ALL SELECT application, NULL, place::INTEGER, {list(PURCHASE_ROUTES)}[place], NULL
+    FROM walks, generate_series(1, {len(PURCHASE_ROUTES)}) AS places(place))
 GROUP BY application, step, route
 """
 
