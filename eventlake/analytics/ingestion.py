@@ -1,15 +1,16 @@
 """What comes through the queue: its cost, its lateness and the shapes of its bodies."""
 
-import json
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.json_tokens import paths_and_kinds
 from eventlake.functions.strict_json import (
     evaluated_once,
     last_member,
+    may_exceed_limits,
+    second_look,
     string_value,
     with_json_members,
     with_json_object,
@@ -46,6 +47,8 @@ _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # Captures a member name whole, the quotes of any other string, and the first digit of a number.
 _NAME_OR_SCALAR = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")|-?(\d)[\d.eE+-]*+'
 
+_PATHS = "array<struct<path string, kind string>>"
+
 
 def with_text_members(messages: DataFrame, **paths: str) -> DataFrame:
     """Add a column for each dotted path: the string there if the body is an object, else null."""
@@ -254,14 +257,12 @@ def unchecked_batching_losses(
 def path_census(messages: DataFrame) -> DataFrame:
     """Every JSON path and kind of value in the object bodies, at any depth.
 
-    The JVM first blanks out the values, which leaves few distinct outlines however many bodies
-    there are. Only those are walked in Python.
+    The values are blanked out first, which usually leaves far fewer outlines to walk than bodies.
     """
-
-    @F.pandas_udf("array<struct<path string, kind string>>")
-    def paths_of(outlines: pd.Series) -> pd.Series:
-        return outlines.map(_paths_and_kinds)
-
+    text = F.col("outline")
+    doubtful = F.when(may_exceed_limits(text), text)
+    found = second_look(doubtful, lambda value: list(paths_and_kinds(value)), _PATHS)
+    paths = F.coalesce(found, _paths_by_level(text))
     outline = F.regexp_replace("body", _NAME_OR_SCALAR, "$1$2$3$4").alias("outline")
     return (
         classify_messages(messages)
@@ -272,7 +273,7 @@ def path_census(messages: DataFrame) -> DataFrame:
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
-        .select(F.inline(paths_of("outline")), "deliveries", "first_seen", "last_seen")
+        .select(F.inline(paths), "deliveries", "first_seen", "last_seen")
         .groupBy("path", "kind")
         .agg(
             F.sum("deliveries").alias("deliveries"),
@@ -282,17 +283,43 @@ def path_census(messages: DataFrame) -> DataFrame:
     )
 
 
-def _paths_and_kinds(text: str) -> list[dict[str, str]]:
-    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
-    found = set()
-    pending = [(f"$.{name}", value) for name, value in json.loads(text).items()]
-    while pending:
-        path, value = pending.pop()
-        found.add((path, kinds.get(type(value), "number")))
-        if isinstance(value, dict):
-            pending += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", element) for element in value]
-    # A name may hold half a surrogate pair, which UTF-8 cannot encode.
-    printable = {(path.encode(errors="replace").decode(), kind) for path, kind in found}
-    return [{"path": path, "kind": kind} for path, kind in printable]
+def _paths_by_level(text: Column) -> Column:
+    """A JSON text's distinct paths and kinds. It has no more levels than opening brackets."""
+
+    def node(path: Column, value: Column) -> Column:
+        members, elements = value.try_cast("map<string,variant>"), value.try_cast("array<variant>")
+        kind = (
+            F.when(value.isNull() | F.is_variant_null(value), "null")
+            .when(members.isNotNull(), "object")
+            .when(elements.isNotNull(), "array")
+            .when(F.schema_of_variant(value) == "STRING", "string")
+            .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
+            .otherwise("number")
+        )
+        return F.struct(path.alias("path"), kind.alias("kind"), value.alias("value"))
+
+    def children(parent: Column) -> Column:
+        named = F.transform(
+            F.map_entries(parent.value.try_cast("map<string,variant>")),
+            lambda member: node(F.concat(parent.path, F.lit("."), member.key), member.value),
+        )
+        listed = F.transform(
+            parent.value.try_cast("array<variant>"),
+            lambda element: node(F.concat(parent.path, F.lit("[]")), element),
+        )
+        return F.coalesce(named, listed)
+
+    def descend(walk: Column, _: Column) -> Column:
+        containers = F.filter(walk.level, lambda own: own.kind.isin("object", "array"))
+        seen = F.transform(walk.level, lambda own: own.dropFields("value"))
+        deeper = F.struct(
+            F.flatten(F.transform(containers, children)).alias("level"),
+            F.concat(walk.seen, seen).alias("seen"),
+        )
+        return F.when(F.size(walk.level) > 0, deeper).otherwise(walk)
+
+    root = F.array(node(F.lit("$"), F.parse_json(text)))
+    start = F.struct(root.alias("level"), F.array().cast(_PATHS).alias("seen"))
+    levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
+    below_root = F.filter(F.aggregate(levels, start, descend)["seen"], lambda own: own.path != "$")
+    return F.array_distinct(below_root)

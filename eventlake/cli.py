@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators.batching import DEFAULT_POLICY, BatchPolicy
 from eventlake.plans import maintenance, validation
-from eventlake.plans.build import drain_backlog, drain_staging, rebuild_lake
+from eventlake.plans.adoption import adopt_lake
+from eventlake.plans.build import drain_staging, rebuild_lake
 from eventlake.plans.end_to_end import load_and_serve
+from eventlake.plans.erasure import erase_users
 from eventlake.plans.replay import open_batch_audit, replay_messages
 from eventlake.plans.reruns import drop_rerun_files
 from eventlake.plans.restore import restore_days
@@ -24,6 +26,7 @@ from eventlake.session import get_spark
 from eventlake.sources.access_log import AccessLog
 from eventlake.sources.inputs import stream_files
 from eventlake.sources.lake import DEFAULT_TABLE, open_lake, read_days
+from eventlake.sources.purge import purge as purge_table
 from eventlake.sources.staging import parse_events, read_objects
 from eventlake.streaming import counts, deliveries, devices, landing, slow_calls
 from eventlake.streaming.staging import (
@@ -73,14 +76,21 @@ _OPTIONS = {
     "max-messages": {"type": int, "default": DEFAULT_POLICY.max_messages},
     "window-seconds": {"type": int, "default": DEFAULT_POLICY.window_seconds},
     "keep-data": {"action": "store_true", "default": False, "help": "keep attributes as JSON"},
-    "skip-check": {"action": "store_true", "default": False, "help": "do not compare row totals"},
-    "backlog": {"action": "store_true", "default": False, "help": "take one subfolder at a time"},
+    "manifest-only": {
+        "action": "store_true",
+        "default": False,
+        "help": "do not list staging for the files of other writers",
+    },
     "kind": {"choices": list(_STREAMED_TABLES)},
     "first-day": {"type": date.fromisoformat},
     "last-day": {"type": date.fromisoformat},
     "cutoff": {"type": _instant, "help": "ISO-8601 time, UTC unless it has an offset"},
     "as-of": {"type": _instant, "help": "ISO-8601 time, UTC unless it has an offset"},
     "retention-days": {"type": int, "default": 30},
+    "grace-hours": {"type": float, "default": 0, "help": "how long replaced files are kept"},
+    "folder": {"help": "folder of any table, log or archive"},
+    "report": {"help": "name of a saved query"},
+    "description": {"default": ""},
     "rows-per-file": {"type": int, "default": maintenance.ROWS_PER_COMPACTED_FILE},
     "statement": {"help": "Spark SQL"},
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
@@ -90,6 +100,7 @@ _OPTIONS = {
 _LAKE = ("lake", "table")
 _POLICY = ("max-messages", "window-seconds")
 _DOMAIN = ("database", "applications", "years")
+_SERVED = (*_LAKE, *_DOMAIN, "keep-data")
 _RESULT = ("export", "format")
 
 _JOBS: dict[Job, tuple[str, ...]] = {}
@@ -111,18 +122,18 @@ def _domain(args: Arguments) -> Domain:
     return Domain(tuple(args.applications), tuple(args.years))
 
 
-@_job("queue", "root", "table", *_DOMAIN, *_POLICY, "skip-check")
+def _served(spark: SparkSession, args: Arguments) -> ServedTable:
+    served = ServedTable(spark, args.database, args.table)
+    lake = open_lake(spark, args.lake, args.table)
+    served.register(lake, _domain(args), with_data=args.keep_data)
+    return served
+
+
+@_job("queue", "root", "table", *_DOMAIN, *_POLICY)
 def load(spark: SparkSession, args: Arguments) -> None:
     """Land new messages, add them to the lake and register the served table."""
     load_and_serve(
-        spark,
-        args.queue,
-        args.root,
-        _domain(args),
-        args.database,
-        args.table,
-        _policy(args),
-        check_totals=not args.skip_check,
+        spark, args.queue, args.root, _domain(args), args.database, args.table, _policy(args)
     )
 
 
@@ -192,30 +203,27 @@ def salvage(spark: SparkSession, args: Arguments) -> DataFrame:
     return salvage_objects(spoiled, args.staging, open_fragments(spark, args.output), args.load_id)
 
 
-@_job("staging", "output", "archive", "checkpoint", "every")
+@_job("staging", "output", "archive", "checkpoint", "manifest-only", "every")
 def consume(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Store each staged file's content in the output, then move the file to the archive."""
     output = open_consumed_objects(spark, args.output)
-    return consume_and_archive(
-        args.staging, output, args.archive, args.checkpoint, every=args.every
-    )
+    options = {"discover": not args.manifest_only, "every": args.every}
+    return consume_and_archive(args.staging, output, args.archive, args.checkpoint, **options)
 
 
-@_job("staging", *_LAKE, "checkpoint", "keep-data", "every")
+@_job("staging", *_LAKE, "checkpoint", "keep-data", "manifest-only", "every")
 def build(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Add the staged files that are new since the last run to the lake."""
     lake = open_lake(spark, args.lake, args.table)
-    return build_incrementally(
-        args.staging, lake, args.checkpoint, keep_data=args.keep_data, every=args.every
-    )
+    options = {"keep_data": args.keep_data, "discover": not args.manifest_only, "every": args.every}
+    return build_incrementally(args.staging, lake, args.checkpoint, **options)
 
 
-@_job("staging", *_LAKE, "archive", "keep-data", "backlog")
+@_job("staging", *_LAKE, "archive", "keep-data")
 def drain(spark: SparkSession, args: Arguments) -> None:
     """Add all staged files to the lake and move them to the archive."""
     lake = open_lake(spark, args.lake, args.table)
-    job = drain_backlog if args.backlog else drain_staging
-    job(args.staging, lake, args.archive, keep_data=args.keep_data)
+    drain_staging(args.staging, lake, args.archive, keep_data=args.keep_data)
 
 
 @_job("staging", *_LAKE, "keep-data")
@@ -275,10 +283,30 @@ def store_log(spark: SparkSession, args: Arguments) -> None:
     AccessLog(spark, args.log).append(requests, args.load_id)
 
 
-@_job("log", "as-of", "retention-days", *_RESULT)
+@_job("log", "as-of", "retention-days", "grace-hours", *_RESULT)
 def expire_log(spark: SparkSession, args: Arguments) -> DataFrame:
     """Take old records out of the stored access log."""
-    return AccessLog(spark, args.log).expire(args.as_of, timedelta(days=args.retention_days))
+    periods = timedelta(days=args.retention_days), timedelta(hours=args.grace_hours)
+    return AccessLog(spark, args.log).expire(args.as_of, *periods)
+
+
+@_job("folder", "as-of", "grace-hours", *_RESULT)
+def purge(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the replaced files whose grace is over. Only files of this very run are deleted."""
+    return purge_table(spark, args.folder, args.as_of, timedelta(hours=args.grace_hours))
+
+
+@_job("archive", "source", *_RESULT)
+def erase(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take the source's users out of the archive, and list the old files that have to go."""
+    users = spark.read.schema("user string").parquet(args.source)
+    return erase_users(landing.open_message_archive(spark, args.archive), users)
+
+
+@_job("source", *_LAKE)
+def adopt(spark: SparkSession, args: Arguments) -> None:
+    """Add the rows of a lake that was written with pandas, leaving its files as they are."""
+    adopt_lake(args.source, open_lake(spark, args.lake, args.table))
 
 
 @_job(*_LAKE, "applications", "first-day", "last-day", *_RESULT)
@@ -288,13 +316,35 @@ def scan(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_days(lake, args.applications, args.first_day, args.last_day)
 
 
-@_job("statement", *_LAKE, *_DOMAIN, "keep-data", *_RESULT)
+@_job("statement", *_SERVED, *_RESULT)
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Register the served table and run SQL on it."""
-    served = ServedTable(spark, args.database, args.table)
-    lake = open_lake(spark, args.lake, args.table)
-    served.register(lake, _domain(args), with_data=args.keep_data)
-    return served.sql(args.statement, refresh=False)
+    return _served(spark, args).sql(args.statement)
+
+
+@_job("report", "statement", "description", *_SERVED)
+def save_report(spark: SparkSession, args: Arguments) -> None:
+    """Keep an SQL query on the served table under a name."""
+    _served(spark, args).save_query(args.report, args.statement, args.description)
+
+
+@_job(*_SERVED, *_RESULT)
+def list_reports(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the saved queries."""
+    return _served(spark, args).saved_queries()
+
+
+@_job("report", *_SERVED, *_RESULT)
+def run_report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a saved query by its name."""
+    return _served(spark, args).run_query(args.report)
+
+
+@_job(*_SERVED, "output", "format")
+def run_reports(spark: SparkSession, args: Arguments) -> None:
+    """Run all saved queries, and export each result under the output."""
+    for name, export in _served(spark, args).export_all_queries(args.output, args.format).items():
+        print(name, export)
 
 
 @_job("name", "data", *_RESULT)

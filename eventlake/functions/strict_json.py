@@ -4,15 +4,19 @@ Spark stops reading after the first value, and would accept ``{"a":1} x``. So a
 inside an array, next to a seal that holds the text's own digest. No text can contain its digest,
 so finding the seal in its place proves that the text was exactly one value.
 
-Spark's limits still apply: nesting or numbers longer than about 1,000 do not parse. That is the
-right verdict here, because such a body would make its whole batch unreadable.
+Spark's parser also has limits that JSON has not. The few texts that could reach one are handed to
+``json_tokens``; for all others, Python sees only a null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from eventlake.functions import json_tokens
 from eventlake.functions.text import matches
 
 # Turns off the extensions to JSON that ``from_json`` accepts by default.
@@ -28,21 +32,78 @@ def evaluated_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def may_exceed_limits(text: Column) -> Column:
+    """Whether a text is long enough, or has the brackets or digits, to stop Spark's parser."""
+    size = F.octet_length(text)
+    return (size > 2 * json_tokens.SAFE_DEPTH) & (
+        (size > json_tokens.SAFE_NAME_LENGTH)
+        | (F.regexp_count(text, F.lit(r"[\[{]")) > json_tokens.SAFE_DEPTH)
+        | text.rlike(f"[0-9]{{{json_tokens.SAFE_DIGITS}}}")
+    )
+
+
+def second_look(
+    text: Column, read: Callable[[json_tokens.Value], object], data_type: str, *, alone: bool = True
+) -> Column:
+    """What ``read`` makes of the text's ``json_tokens.first_value``; null if there is none."""
+    result_type = DataType.fromDDL(data_type)
+    arrow_type = to_arrow_type(result_type)
+
+    def look_at(data: bytes | None) -> object:
+        value = data and json_tokens.first_value(data.decode(errors="replace"), alone=alone)
+        return read(value) if value else None
+
+    @F.arrow_udf(result_type)
+    def look_again(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), arrow_type)
+        return pa.array([look_at(data) for data in texts.to_pylist()], arrow_type)
+
+    return look_again(text.cast("binary"))
+
+
+def within_limits(text: Column) -> Column:
+    """The text, ``json_tokens.trimmed`` if it is one JSON value that may be too much for Spark."""
+    doubtful = F.when(may_exceed_limits(text), text)
+    return F.coalesce(second_look(doubtful, json_tokens.trimmed, "string"), text)
+
+
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value. Never null."""
+    doubtful = F.when(may_exceed_limits(text) & ~parses_as_json(text), text)
+    return second_look(doubtful, bool, "boolean").isNotNull() | parses_as_json(text)
+
+
+def parses_as_json(text: Column) -> Column:
+    """``is_json`` for a text that is ``within_limits``."""
     sealed = F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))
     second = F.try_variant_get(F.try_parse_json(sealed), "$[1]", "string")
     return F.coalesce(second == F.md5(text), F.lit(False))
 
 
-def parse_checked(text: Column, data_type: str) -> Column:
-    """A struct of the ``value`` of that type, and a ``fault`` that is null if all of it was read.
+def with_sealed(rows: DataFrame, text: Column, target: str, data_type: str) -> DataFrame:
+    """Add ``target``, which is null unless Spark reads the text as exactly one value of the type.
 
-    On its own, ``from_json`` skips a field that has a syntax error in it without a word.
+    The type is a map, a struct with a field ``_seal``, or an array of such structs. This checks and
+    reads in one parse. The first of the two seals keeps a text from opening their array anew.
     """
+    is_array = data_type.startswith("array")
+    seal = F.concat(F.lit("[" * is_array + '{"_seal":"'), "_digest", F.lit('"}' + "]" * is_array))
+    sealed = F.concat(F.lit('{"value":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
+    # Unless it is asked for the fault, ``from_json`` skips a field that has a syntax error in it.
     options = {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "fault"}
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.from_json(wrapped, f"value {data_type}, fault string", options)
+    parsed = F.from_json(sealed, f"value array<{data_type}>, fault string", options)
+    opening, value, closing = (F.get(F.col(target)["value"], index) for index in range(3))
+    intact = F.col(target)["fault"].isNull()
+    for end in (opening, closing):
+        found = (F.get(end, 0) if is_array else end)["_seal"]
+        intact &= found.try_cast("string") == F.col("_digest")
+    return (
+        rows.withColumn("_digest", F.md5(text))
+        .withColumn(target, evaluated_once(parsed))
+        .withColumn(target, F.when(intact, value))
+        .drop("_digest")
+    )
 
 
 def with_json_object(
@@ -53,7 +114,7 @@ def with_json_object(
     It is a struct of the named ``members`` as variants, the last of a repeated name winning.
     """
     fields = "".join(f", `{name}` variant" for name in members)
-    return _with_sealed_object(rows, source, target, f"struct<_seal string{fields}>")
+    return with_sealed(rows, within_limits(F.col(source)), target, f"struct<_seal string{fields}>")
 
 
 def with_json_members(rows: DataFrame, source: str, target: str) -> DataFrame:
@@ -61,7 +122,7 @@ def with_json_members(rows: DataFrame, source: str, target: str) -> DataFrame:
 
     It lists the ``key`` and variant ``value`` of every member, in the order they were sent.
     """
-    parsed = _with_sealed_object(rows, source, target, "map<string,variant>")
+    parsed = with_sealed(rows, within_limits(F.col(source)), target, "map<string,variant>")
     return parsed.withColumn(target, evaluated_once(F.map_entries(target)))
 
 
@@ -89,19 +150,3 @@ def string_value(value: Column) -> Column:
 def integer_value(value: Column) -> Column:
     """The value of a variant that is a JSON integer, otherwise null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-
-
-def _with_sealed_object(rows: DataFrame, source: str, target: str, element: str) -> DataFrame:
-    """Checks and reads in one parse. The first seal keeps a text from opening an array anew."""
-    seal = F.concat(F.lit('{"_seal":"'), "_digest", F.lit('"}'))
-    sealed = F.concat(F.lit("["), seal, F.lit(","), source, F.lit(","), seal, F.lit("]"))
-    opening, value, closing = (F.get(F.col(target)["value"], index) for index in range(3))
-    intact = F.col(target)["fault"].isNull()
-    for end in (opening, closing):
-        intact &= end["_seal"].try_cast("string") == F.col("_digest")
-    return (
-        rows.withColumn("_digest", F.md5(source))
-        .withColumn(target, evaluated_once(parse_checked(sealed, f"array<{element}>")))
-        .withColumn(target, F.when(intact, value))
-        .drop("_digest")
-    )

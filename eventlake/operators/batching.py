@@ -1,16 +1,20 @@
 """Cutting messages into clock-aligned batches and packing each batch as a JSON array."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import MINUTE, period_start
+from eventlake.operators.joins import broadcast_if_small
 from eventlake.operators.ordered import with_position
 
 DELIVERY_ORDER = ("received_at", "message_id")
 
+# A busy window is divided into lanes of about this many messages, each packed by its own task.
+MESSAGES_PER_LANE = 50_000
+
 
 @dataclass(frozen=True)
 class BatchPolicy:
@@ -42,6 +46,49 @@ def assign_batches(messages: DataFrame, policy: BatchPolicy = DEFAULT_POLICY) ->
     return placed.withColumn("batch_seq", batch_seq).drop("position")
 
 
+def plan_slots(messages: DataFrame, policy: BatchPolicy = DEFAULT_POLICY) -> DataFrame:
+    """``assign_batches`` with a hash in place of each body, and the ``lane`` of each batch."""
+    slots = assign_batches(messages.select(*DELIVERY_ORDER, _body_hash()), policy)
+    batches_per_lane = -(-MESSAGES_PER_LANE // policy.max_messages)
+    return slots.withColumn("lane", F.floor(F.col("batch_seq") / batches_per_lane))
+
+
+def fill_slots(slots: DataFrame, messages: DataFrame, policy: BatchPolicy) -> DataFrame:
+    """Add each slot's ``body``, with one shuffle that also brings every lane together.
+
+    A body finds its lane by bisecting the lanes' bounds. Copies of one delivery can reach over
+    several lanes, each of which needs just one of them. So each copy goes to the first, the last
+    and one at random: a lane in between holds tens of thousands of copies, and cannot be missed.
+    """
+    order = F.struct(*DELIVERY_ORDER)
+    bounds = (
+        slots.groupBy("window_start", "lane")
+        .agg(F.struct("lane", F.min(order).alias("first"), F.max(order).alias("last")).alias("span"))
+        .groupBy("window_start")
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+        .where(F.size("spans") > 1)
+    )
+    ended = _leading(F.col("spans"), lambda span: span["last"] < order)
+    begun = _leading(F.col("spans"), lambda span: span["first"] <= order)
+    reach = {"low": ended, "high": F.greatest(begun - 1, F.lit(0))}
+    between = F.col("low") + F.pmod("draw", F.col("high") - F.col("low") + 1)
+    bodies = (
+        with_window(messages, policy)
+        .withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+        .join(broadcast_if_small(bounds), "window_start", "left")
+        .withColumns(reach)
+        .withColumn("lane", F.explode(F.array_distinct(F.array("low", between, "high"))))
+        .select("window_start", "lane", *DELIVERY_ORDER, _body_hash(), "body")
+    )
+    copies = Window.partitionBy("window_start", "lane", *DELIVERY_ORDER, "body_hash")
+    return (
+        slots.unionByName(bodies, allowMissingColumns=True)
+        .repartition("window_start", "lane")
+        .withColumn("body", F.first("body", ignorenulls=True).over(copies))
+        .where("batch_seq IS NOT NULL")
+    )
+
+
 def batch_key(prefix: Column) -> Column:
     """A batch's file name: the prefix, its window's epoch seconds and its number in the window."""
     return F.format_string("%s-%d-%05d.json", prefix, F.unix_seconds("window_start"), "batch_seq")
@@ -59,3 +106,18 @@ def pack_batches(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("*").alias("message_count"),
         F.concat(F.lit("["), bodies, F.lit("]")).alias("payload"),
     )
+
+
+def _body_hash() -> Column:
+    return F.xxhash64("body").alias("body_hash")
+
+
+def _leading(values: Column, holds: Callable[[Column], Column]) -> Column:
+    """How many elements meet a condition that only the array's first ones meet; 0 for null."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.pow(F.lit(2), power).cast("int")
+        return F.when(holds(F.get(values, further - 1)), further).otherwise(count)
+
+    powers = F.sequence(F.ceil(F.log2(F.array_size(values))), F.lit(0))
+    return F.coalesce(F.aggregate(powers, F.lit(0), advance), F.lit(0))

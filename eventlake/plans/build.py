@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake.session import configure
 from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
-from eventlake.sources.folders import Folder
 from eventlake.sources.lake import DEFAULT_TABLE, open_lake, to_lake_rows
-from eventlake.sources.staging import SUBFOLDERS, parse_events, read_objects
+from eventlake.sources.staging import parse_events, read_objects, staged_files
 
 
 def staged_lake_rows(objects: DataFrame, *, keep_data: bool = False) -> DataFrame:
@@ -41,22 +40,10 @@ def drain_staging(staging: str, lake: FileTable, archive: str, *, keep_data: boo
     to be kept. The cost of a run depends only on the files that are waiting.
     """
     change = Change(lake.spark, lake.path)
-    objects = read_objects(lake.spark, staging)
-    if objects.isEmpty():
+    files = staged_files(lake.spark, staging)
+    if files.isEmpty():
         return
-    lake.add(change, lake.clustered(staged_lake_rows(objects, keep_data=keep_data)))
-    names = objects.select(Folder.at(lake.spark, staging).relative_name("path"))
-    change.retire(names, staging, archive)
+    rows = staged_lake_rows(read_objects(lake.spark, staging, files), keep_data=keep_data)
+    lake.add(change, lake.clustered(rows))
+    change.retire(files, staging, archive)
     change.commit()
-
-
-def drain_backlog(staging: str, lake: FileTable, archive: str, *, keep_data: bool = False) -> None:
-    """``drain_staging`` for more files than Spark can list at once: one subfolder after another.
-
-    Each subfolder is a change of its own, so a stop loses little work. Each also adds its own files
-    to the partitions, which are best compacted afterwards.
-    """
-    folder = Folder.at(lake.spark, staging)
-    for name in filter(folder.holds, SUBFOLDERS):
-        drain_staging((folder / name).uri, lake, f"{archive}/{name}", keep_data=keep_data)
-    drain_staging(staging, lake, archive, keep_data=keep_data)

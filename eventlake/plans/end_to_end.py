@@ -3,19 +3,14 @@
 from pyspark.sql import SparkSession
 
 from eventlake.operators.batching import DEFAULT_POLICY, BatchPolicy
-from eventlake.plans.build import drain_staging
 from eventlake.plans.serving import Domain, ServedTable
 from eventlake.plans.validation import open_checked_messages
 from eventlake.schemas import MESSAGE
 from eventlake.session import configure
-from eventlake.sources.folders import Folder
 from eventlake.sources.inputs import stream_files
 from eventlake.sources.lake import DEFAULT_TABLE, open_lake
 from eventlake.streaming.landing import land_messages
-
-
-class UnbalancedLoadError(RuntimeError):
-    """The quarantine and the lake together do not account for the queued messages."""
+from eventlake.streaming.staging import build_incrementally
 
 
 def load_and_serve(
@@ -26,38 +21,22 @@ def load_and_serve(
     database: str,
     table: str = DEFAULT_TABLE,
     policy: BatchPolicy = DEFAULT_POLICY,
-    *,
-    check_totals: bool = True,
 ) -> ServedTable:
     """Land the message files under ``queue``, add them to the lake and serve it.
 
     ``root`` gets the folders staging, quarantine, consumed, lake and checkpoint. Each call takes
     up where the last one ended or stopped, so it can be put on a schedule.
 
-    ``check_totals`` makes sure that every queued message is in the quarantine or in the lake. Turn
-    it off once the queue is being cleared, or other jobs add rows to the lake or roll it up.
+    Every load is checked before it is published: its messages must all be staged or quarantined,
+    and the staged ones must all be in the lake. No step looks at what earlier calls have loaded.
     """
     configure(spark)
-    staging = Folder.at(spark, root) / "staging"
-    staging.create()
+    staging, consumed, progress = (f"{root}/{name}" for name in ("staging", "consumed", "checkpoint"))
     quarantine = open_checked_messages(spark, f"{root}/quarantine")
     lake = open_lake(spark, f"{root}/lake", table)
-
-    def queued() -> int:
-        return spark.read.schema(MESSAGE).parquet(queue).count()
-
-    queued_before = queued() if check_totals else 0
     messages = stream_files(spark, queue, MESSAGE)
-    land_messages(messages, staging.uri, quarantine, f"{root}/checkpoint", policy=policy)
-    drain_staging(staging.uri, lake, f"{root}/consumed")
-
-    if check_totals:
-        accounted = quarantine.read().count() + lake.read().count()
-        # Messages that were queued while this ran may or may not be in yet.
-        if accounted != queued_before and not queued_before < accounted <= queued():
-            raise UnbalancedLoadError(
-                f"{queued_before} messages were queued, but {accounted} are stored or quarantined"
-            )
+    land_messages(messages, staging, quarantine, f"{progress}/landing", policy=policy)
+    build_incrementally(staging, lake, f"{progress}/building", archive=consumed, discover=False)
     served = ServedTable(spark, database, table)
     served.register(lake, domain)
     return served

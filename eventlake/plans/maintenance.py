@@ -1,7 +1,7 @@
 """Upkeep of an existing lake.
 
 Each job is one ``Change``: it can be stopped at any point and run again, it rewrites only the files
-that it has to, and it sets the files that it replaces aside instead of deleting them.
+that it has to, and it sets the files that it replaces aside, for ``sources.purge``.
 """
 
 from datetime import date, datetime
@@ -16,12 +16,7 @@ from eventlake.schemas import CALENDAR_KEYS, PARTITION_KEYS
 from eventlake.session import materialize
 from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
-from eventlake.sources.lake import (
-    rows_per_partition,
-    to_lake_rows,
-    with_calendar,
-    with_stored_application,
-)
+from eventlake.sources.lake import rows_per_partition, to_lake_rows, with_calendar
 
 ROWS_PER_COMPACTED_FILE = 1_000_000
 
@@ -55,7 +50,7 @@ def backfill_days(
     Returns each partition's ``action`` (replaced, created or kept), ``rows_before`` and
     ``rows_after``.
     """
-    change = Change(lake.spark, lake.path)
+    change = Change(lake.spark, lake.path, exclusive=True)
     in_range = F.col("timestamp").cast("date").between(first_day, last_day)
     rows = to_lake_rows(events.where(in_range), keep_data=keep_data)
     before = materialize(rows_per_partition(lake.read(), "rows_before"))
@@ -96,7 +91,8 @@ def compact(lake: FileTable, rows_per_file: int = ROWS_PER_COMPACTED_FILE) -> No
         large = lake.read_files(of_large_partitions)
         rows = rows.unionByName(with_position(large, PARTITION_KEYS, ["timestamp"]))
     by_new_file = rows.repartition(*PARTITION_KEYS, F.floor(F.col("position") / rows_per_file))
-    lake.add(change, by_new_file.sortWithinPartitions(*PARTITION_KEYS, "timestamp"), rows_per_file)
+    in_order = lake.as_stored(by_new_file).sortWithinPartitions(*PARTITION_KEYS, "timestamp")
+    lake.add(change, in_order, rows_per_file)
     lake.retire(change, outdated)
     change.commit()
 
@@ -139,31 +135,16 @@ def roll_up(lake: FileTable, summary: FileTable, cutoff: datetime) -> None:
     leaves. Old events that arrive later are added to their hours by the next run.
     """
     change = Change(lake.spark, lake.path)
-    old = lake.read_with_file().where(F.col("timestamp") < cutoff)
-    outdated = materialize(old.select("file").distinct())
-    if not outdated.isEmpty():
-        _add_by_age(change, lake.read_files(outdated), lake, summary, cutoff)
-        lake.retire(change, outdated)
-        change.commit()
-
-
-def load_rolled_up(
-    rows: DataFrame, lake: FileTable, summary: FileTable, cutoff: datetime, load_id: str
-) -> None:
-    """Take over lake rows from elsewhere, once: old ones only as counts, the others as they are."""
-    change = Change(lake.spark, lake.path, load_id)
-    if not change.applied:
-        _add_by_age(change, rows, lake, summary, cutoff)
-        change.commit()
-
-
-def _add_by_age(
-    change: Change, rows: DataFrame, lake: FileTable, summary: FileTable, cutoff: datetime
-) -> None:
-    is_old = F.coalesce(F.col("timestamp") < cutoff, F.lit(False))
+    is_old = F.col("timestamp") < cutoff
+    outdated = materialize(lake.read_with_file().where(is_old).select("file").distinct())
+    if outdated.isEmpty():
+        return
+    rows = lake.read_files(outdated)
     hour_start = period_start("timestamp", HOUR).alias("hour_start")
     old = rows.where(is_old).select("application", "type", hour_start, F.lit(1).alias("events"))
     summary.add(change, side_by_side(_SUMMARY_KEYS, summary.read(), old))
     if not summary.is_new():
         summary.retire(change, summary.files())
-    lake.add(change, lake.clustered(with_stored_application(rows.where(~is_old))))
+    lake.add(change, lake.clustered(rows.where(~is_old.eqNullSafe(True))))
+    lake.retire(change, outdated)
+    change.commit()

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from eventlake.operators.batching import (
     DEFAULT_POLICY,
     BatchPolicy,
-    assign_batches,
     batch_key,
+    fill_slots,
     pack_batches,
+    plan_slots,
 )
 from eventlake.sources.file_table import FileTable
 from eventlake.sources.staging import object_name, write_objects
@@ -36,14 +37,14 @@ def replay_messages(
 
     Names and contents follow from the messages alone, so a rerun or a retried task finds its files
     already there. Other messages for the same windows need another ``prefix``: a staged file is
-    never overwritten.
+    never overwritten. The batches are planned without the bodies, which are then shuffled once.
     """
-    assigned = assign_batches(messages, policy).withColumn("batch_key", batch_key(F.lit(prefix)))
-    batches = pack_batches(assigned, _BATCH)
+    slots = plan_slots(messages, policy).withColumn("batch_key", batch_key(F.lit(prefix)))
+    batches = pack_batches(fill_slots(slots, messages, policy), [*_BATCH, "lane"])
     write_objects(batches.withColumnRenamed("batch_key", "object_key"), staging)
 
     destination = F.concat_ws("/", F.lit(staging.rstrip("/")), object_name(F.col("batch_key")))
-    records = assigned.groupBy(*_BATCH).agg(F.count("*").alias("message_count"))
+    records = slots.groupBy(*_BATCH).agg(F.count("*").alias("message_count"))
     audit.upsert(
         records.withColumn("destination", destination),
         ["batch_key"],

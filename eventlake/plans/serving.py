@@ -1,8 +1,11 @@
 """Serving the lake through SQL: the table, its declared domain, saved queries and exports."""
 
+import itertools
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +13,12 @@ from pyspark.sql.types import StructType
 
 from eventlake.functions.text import sql_literal, sql_name
 from eventlake.schemas import LAKE, PARTITION_KEYS, SERVED_TABLE, SERVED_YEARS
-from eventlake.sources.file_table import FileTable
+from eventlake.sources.changes import Journal
+from eventlake.sources.file_table import NULL_IN_FOLDERS, FileTable
 from eventlake.sources.folders import Folder
+from eventlake.sources.lake import folder_name
 
-# The served applications are a list kept by hand, which becomes part of the view's text.
-MAX_SERVED_APPLICATIONS = 10_000
+SAVED_QUERY = "name string, database string, text string, description string"
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -46,40 +50,38 @@ class Domain:
     @classmethod
     def declared_by(cls, served_apps: DataFrame, years: tuple[int, int] = SERVED_YEARS) -> "Domain":
         """The domain of the names in a table's ``application`` column."""
-        rows = served_apps.select("application").dropna().take(MAX_SERVED_APPLICATIONS + 1)
-        if len(rows) > MAX_SERVED_APPLICATIONS:
-            raise ValueError(f"a domain can list at most {MAX_SERVED_APPLICATIONS} applications")
-        return cls(tuple(sorted({row.application for row in rows})), years)
-
-    def rules(self) -> dict[str, str]:
-        """The SQL condition that each partition key must meet, outermost key first."""
-        names = ", ".join(map(sql_literal, self.applications))
-        first_year, last_year = self.years
-        return {
-            "application": f"application IN ({names})" if names else "false",
-            "year": f"timestamp_year BETWEEN {first_year:d} AND {last_year:d}",
-            "month": "timestamp_month BETWEEN 1 AND 12",
-            "day": "timestamp_day BETWEEN 1 AND 31",
-        }
+        names = served_apps.select("application").where("application != ''").distinct()
+        return cls(tuple(sorted(row.application for row in names.collect())), years)
 
     def condition(self) -> str:
         """The SQL condition for visible rows. It uses only partition keys, so it prunes."""
-        return " AND ".join(self.rules().values())
-
-    def hidden(self, rows: DataFrame) -> DataFrame:
-        """The rows outside the domain, with the first rule that they break as ``reason``."""
-        broken = [
-            F.when(F.expr(f"({rule}) IS NOT TRUE"), name) for name, rule in self.rules().items()
-        ]
-        return rows.withColumn("reason", F.coalesce(*broken)).where("reason IS NOT NULL")
+        folders = ", ".join(sql_literal(folder_name(name)) for name in self.applications)
+        listed = f"application IN ({folders})" if folders else "false"
+        return " AND ".join([listed, *_calendar_rules(self.years).values()])
+
+    def application(self) -> str:
+        """The SQL for a visible row's application, from the name of its folder."""
+        cases = "".join(
+            f" WHEN {sql_literal(folder_name(name))} THEN {sql_literal(name)}"
+            for name in self.applications
+            if folder_name(name) != name
+        )
+        return f"CASE application{cases} ELSE application END" if cases else "application"
 
 
-def find_hidden_partitions(rows: DataFrame, domain: Domain) -> DataFrame:
-    """Each stored partition that no query can see, with the reason, its events and its files."""
+def find_hidden_partitions(
+    rows: DataFrame, served_apps: DataFrame, years: tuple[int, int] = SERVED_YEARS
+) -> DataFrame:
+    """Each stored partition that no query can see: the first rule it breaks, events and files."""
+    served = served_apps.where("application != ''").select("application", F.lit(1).alias("listed"))
+    rules = {"application": "listed = 1", **_calendar_rules(years)}
+    broken = [F.when(F.expr(f"({rule}) IS NOT TRUE"), name) for name, rule in rules.items()]
     return (
-        domain.hidden(rows)
-        .groupBy(*PARTITION_KEYS, "reason")
+        rows.groupBy(*PARTITION_KEYS)
         .agg(F.count("*").alias("events"), F.count_distinct("file_name").alias("files"))
+        .join(served.distinct(), "application", "left")
+        .select(*PARTITION_KEYS, F.coalesce(*broken).alias("reason"), "events", "files")
+        .where("reason IS NOT NULL")
     )
 
 
@@ -107,27 +109,42 @@ class ServedTable:
             f" PARTITIONED BY ({', '.join(PARTITION_KEYS)}) LOCATION {sql_literal(folder.uri)}"
             f" TBLPROPERTIES ('lake' = {sql_literal(folder.uri)})"
         )
-        declared = self.spark.sql(f"SHOW TBLPROPERTIES {self._stored} ('lake')").first()["value"]
-        if declared != folder.uri:
+        if self._properties().get("lake") != folder.uri:
             raise ValueError(f"{self._stored} already exists and does not serve {folder.uri}")
-        columns = StructType.fromDDL(LAKE if with_data else SERVED_TABLE).names
+        shown = StructType.fromDDL(LAKE if with_data else SERVED_TABLE).names
+        columns = dict(zip(shown, shown))
+        columns["application"] = f"{domain.application()} AS application"
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {sql_name(self.database, self.name)}"
-            f" AS SELECT {', '.join(columns)} FROM {self._stored} WHERE {domain.condition()}"
+            f"CREATE OR REPLACE VIEW {sql_name(self.database, self.name)} AS"
+            f" SELECT {', '.join(columns.values())} FROM {self._stored} WHERE {domain.condition()}"
         )
         self.refresh()
 
     def refresh(self) -> None:
-        """Tell the catalog about partitions and files written since it last looked."""
-        self.spark.catalog.recoverPartitions(self._stored)
+        """Tell the catalog about the partitions that the lake's changes have added since last time.
 
-    def sql(self, text: str, *, refresh: bool = True) -> DataFrame:
-        """Run SQL in this table's database.
-
-        A refresh walks all partition folders. Skip it if the jobs that write do their own.
+        No partition folder is listed, except once for a lake that this library did not begin.
         """
-        if refresh:
-            self.refresh()
+        properties = self._properties()
+        lake, known = properties["lake"], int(properties.get("last_change", -1))
+        journal = Journal(self.spark, lake)
+        if (latest := journal.latest()) > known:
+            records = map(journal.record, range(max(known, 0) + 1, latest + 1))
+            added = [move for one in records for move in one["moves"] if move["target"] == lake]
+            if known >= 0 or (added and added[0]["was_empty"]):
+                self._add_partitions({folder for move in added for folder in move["partitions"]})
+            elif not Folder.at(self.spark, lake).is_empty():
+                self.discover_partitions()
+            self.spark.sql(f"ALTER TABLE {self._stored} SET TBLPROPERTIES (last_change {latest})")
+        self.spark.catalog.refreshTable(self._stored)
+
+    def discover_partitions(self) -> None:
+        """Walk the whole lake for the partitions that other writers have added."""
+        self.spark.catalog.recoverPartitions(self._stored)
+
+    def sql(self, text: str) -> DataFrame:
+        """Run SQL in this table's database, on what the lake holds now."""
+        self.refresh()
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
         catalog.setCurrentDatabase(sql_name(self.database))
@@ -137,17 +154,48 @@ class ServedTable:
             catalog.setCurrentDatabase(previous)
 
     def save_query(self, name: str, text: str, description: str = "") -> None:
-        """Keep a query in the database, as a view. It replaces any query of the same name."""
-        if name.lower() == self.name.lower():
-            raise ValueError(f"{name} is the name of the served table")
-        self.sql(
-            f"CREATE OR REPLACE VIEW {sql_name(name)} COMMENT {sql_literal(description)} AS {text}",
-            refresh=False,
-        )
+        """Keep a query beside the lake, for any later process. It replaces one of the same name."""
+        # As a subquery the text is checked, but cannot act.
+        self.sql(f"SELECT * FROM ({text}\n)")
+        values = {"name": name, "database": self.database, "text": text, "description": description}
+        entry = self.spark.range(1).select(*(F.lit(values[key]).alias(key) for key in values))
+        keys = ["name", "database"]
+        self._saved().upsert(entry, keys, lambda old, new: old.join(new, keys, "anti").union(new))
+
+    def saved_queries(self) -> DataFrame:
+        """The ``name``, ``database``, ``text`` and ``description`` of this database's queries."""
+        return self._saved().read().where(F.col("database") == self.database).orderBy("name")
+
+    def run_query(self, name: str) -> DataFrame:
+        """Run a saved query."""
+        saved = self.saved_queries().where(F.col("name") == name).first()
+        if saved is None:
+            raise KeyError(f"{self.database} has no saved query {name!r}")
+        return self.sql(saved.text)
+
+    def export_all_queries(self, folder: str, file_format: str = "parquet") -> dict[str, str]:
+        """``export_result`` for every saved query; where each one's result went, by its name."""
+        return {
+            saved.name: export_result(self.sql(saved.text), folder, file_format)
+            for saved in self.saved_queries().toLocalIterator()
+        }
+
+    def _add_partitions(self, folders: Iterable[str]) -> None:
+        def spec(folder: str) -> str:
+            pairs = (level.split("=") for level in folder.split("/"))
+            keys = ", ".join(f"{key} = {sql_literal(unquote(value))}" for key, value in pairs)
+            return f"PARTITION ({keys})"
 
-    def run_query(self, name: str, *, refresh: bool = True) -> DataFrame:
-        """Run a saved query against what the lake holds now."""
-        return self.sql(f"SELECT * FROM {sql_name(self.database, name)}", refresh=refresh)
+        # No domain shows a partition that has a null key.
+        visible = (folder for folder in folders if f"={NULL_IN_FOLDERS}/" not in f"{folder}/")
+        for some in itertools.batched(map(spec, visible), 500):
+            self.spark.sql(f"ALTER TABLE {self._stored} ADD IF NOT EXISTS {' '.join(some)}")
+
+    def _saved(self) -> FileTable:
+        return FileTable(self.spark, f"{self._properties()['lake']}/_saved/queries", SAVED_QUERY)
+
+    def _properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._stored}").collect())
 
     @property
     def _stored(self) -> str:
@@ -167,3 +215,12 @@ def read_export(spark: SparkSession, export: str, file_format: str = "parquet")
     """Read a finished export back, with the column types that the result had."""
     schema = Folder.at(spark, export).read("_schema.sql").decode()
     return spark.read.load(export, file_format, schema, **EXPORT_FORMATS[file_format])
+
+
+def _calendar_rules(years: tuple[int, int]) -> dict[str, str]:
+    """The SQL condition that each calendar key of a visible partition meets, outermost first."""
+    return {
+        "year": f"timestamp_year BETWEEN {years[0]:d} AND {years[1]:d}",
+        "month": "timestamp_month BETWEEN 1 AND 12",
+        "day": "timestamp_day BETWEEN 1 AND 31",
+    }

@@ -7,11 +7,12 @@ from eventlake.functions.events import normalized_type
 from eventlake.functions.strict_json import (
     evaluated_once,
     integer_value,
-    is_json,
     last_member,
+    parses_as_json,
     string_value,
     with_json_members,
-    with_json_object,
+    with_sealed,
+    within_limits,
 )
 from eventlake.functions.times import parse_iso
 from eventlake.schemas import LAKE_MEMBERS, MESSAGE
@@ -46,11 +47,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """
     verdict = (
         F.when(F.col("_object").isNotNull(), "object")
-        .when(is_json(F.col("body")), "non_object")
+        .when(parses_as_json(F.col("_text")), "non_object")
         .otherwise("malformed")
     )
+    readable = messages.withColumn("_text", evaluated_once(within_limits(F.col("body"))))
     return (
-        with_json_object(messages, "body", "_object")
+        with_sealed(readable, F.col("_text"), "_object", "struct<_seal string>")
         .select(*messages.columns, verdict.alias("verdict"))
         .withColumn("accepted", F.col("verdict") == "object")
     )

@@ -3,16 +3,21 @@
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.analytics import gateway
+from eventlake.functions.times import parse_access_time
 from eventlake.models.clients import rank_clients
+from eventlake.operators.joins import side_by_side
 from eventlake.queries import sql_parts as sql
 from eventlake.session import new_workspace
 from eventlake.sources.access_log import AccessLog, with_types
 from eventlake.sources.inputs import read_input
 
 EXPIRY_AS_OF = datetime(2025, 1, 13, 12, tzinfo=timezone.utc)
+EARLIER_EXPIRY = datetime(2025, 1, 10, 12, tzinfo=timezone.utc)
 RETENTION = timedelta(days=30)
+GRACE = timedelta(hours=48)
 
 _TIME = r"""CASE
     WHEN regexp_full_match(request_time, '\d\d/[A-Z][a-z]{2}/\d{4}(:\d\d){3} [+-]\d{4}')
@@ -62,6 +67,35 @@ FROM (SELECT {_TIME} AS time FROM gateway_requests) GROUP BY log_day
 """
 
 
+def purge_retired_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expire the log twice with two days' grace; each day's records, visible and still stored.
+
+    What the first run took out is then deleted. What the second took out can still be put back.
+    """
+    log = _stored_log(spark, sf_dir)
+    for as_of in (EARLIER_EXPIRY, EXPIRY_AS_OF):
+        log.expire(as_of, RETENTION, GRACE)
+
+    def distinct_per_day(requests: DataFrame, name: str) -> DataFrame:
+        day = F.to_date(parse_access_time(F.col("request_time"))).alias("log_day")
+        return requests.distinct().select(day, F.lit(1).alias(name))
+
+    return side_by_side(
+        ["log_day"],
+        distinct_per_day(_log(spark, sf_dir), "records"),
+        distinct_per_day(log.read(), "visible"),
+        distinct_per_day(log.read().union(log.read_replaced()), "stored"),
+    )
+
+
+PURGE_RETIRED_DATA_SQL = f"""
+SELECT time::DATE AS log_day, count(*) AS records,
+    count(*) FILTER (time >= TIMESTAMPTZ '{EXPIRY_AS_OF - RETENTION}') AS visible,
+    count(*) FILTER (time >= TIMESTAMPTZ '{EARLIER_EXPIRY - RETENTION}') AS stored
+FROM {_REQUESTS} GROUP BY log_day
+"""
+
+
 def gateway_hourly_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gateway's requests, failures, clients and response bytes, hour by hour.
 

@@ -14,6 +14,7 @@ from eventlake.session import new_workspace
 from eventlake.sources.file_table import FileTable
 from eventlake.sources.inputs import read_input
 from eventlake.sources.lake import open_lake, to_lake_rows, with_stored_application
+from eventlake.sources.purge import purge
 
 BACKFILL_DAYS = (date(2024, 12, 16), date(2024, 12, 22))
 ROLL_UP_CUTOFF = datetime(2024, 12, 16, tzinfo=timezone.utc)
@@ -194,8 +195,10 @@ def lake_roll_up_old_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     work = new_workspace(spark)
     summary = maintenance.open_hourly_summary(spark, f"{work}/hourly_summary")
-    rows = read_input(spark, sf_dir, "lake_rows")
-    maintenance.load_rolled_up(rows, open_lake(spark, work), summary, ROLL_UP_CUTOFF, "lake_rows")
+    lake = open_lake(spark, work)
+    lake.append(read_input(spark, sf_dir, "lake_rows"), "lake_rows")
+    maintenance.roll_up(lake, summary, ROLL_UP_CUTOFF)
+    purge(spark, lake.path)
     return summary.read()
 
 

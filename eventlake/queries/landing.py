@@ -5,10 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions.events import attribute, identifier
 from eventlake.plans import replay, validation
+from eventlake.plans.erasure import erase_users
 from eventlake.plans.restore import restore_days
 from eventlake.queries import sql_parts as sql
 from eventlake.session import new_workspace
+from eventlake.sources.file_table import FileTable
 from eventlake.sources.inputs import read_input, read_input_in_parallel, stream_input
 from eventlake.sources.lake import open_lake, partition_spans
 from eventlake.sources.staging import read_objects
@@ -16,6 +19,9 @@ from eventlake.streaming import landing
 
 RESTORED_DAYS = (date(2024, 12, 25), date(2024, 12, 31))
 
+# The users who have been to this route count as having asked to be erased.
+ERASURE_ROUTE = "/settings"
+
 
 def land_messages_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the message stream; each delivery with the batch it went into, or its quarantine.
@@ -121,16 +127,20 @@ FROM decoded
 """
 
 
+def _archive(spark: SparkSession, sf_dir: str) -> FileTable:
+    work = new_workspace(spark)
+    archive = landing.open_message_archive(spark, f"{work}/archive")
+    messages = stream_input(spark, sf_dir, "queue_messages")
+    landing.archive_messages(messages, archive, f"{work}/checkpoint")
+    return archive
+
+
 def archive_raw_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive the message stream by arrival date; every delivery as the archive holds it.
 
     Bodies are kept byte for byte, so that any later stage can be run again after a fix.
     """
-    work = new_workspace(spark)
-    archive = landing.open_message_archive(spark, f"{work}/archive")
-    messages = stream_input(spark, sf_dir, "queue_messages")
-    landing.archive_messages(messages, archive, f"{work}/checkpoint")
-    return landing.read_archive(archive)
+    return landing.read_archive(_archive(spark, sf_dir))
 
 
 ARCHIVE_RAW_MESSAGES_SQL = """
@@ -138,6 +148,31 @@ SELECT strftime(received_at, '%Y/%m/%d') AS day_prefix, * FROM queue_messages
 """
 
 
+def erase_user_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Erase some users' messages from the raw archive; every delivery that it still holds.
+
+    A body that cannot be parsed may still name a user, and goes if the name is anywhere in it.
+    """
+    visits = read_input(spark, sf_dir, "app_events").where(attribute("route") == ERASURE_ROUTE)
+    archive = _archive(spark, sf_dir)
+    erase_users(archive, visits.select(identifier("user")))
+    return landing.read_archive(archive)
+
+
+ERASE_USER_MESSAGES_SQL = f"""
+WITH users AS (
+    SELECT DISTINCT data['user'] AS name FROM app_events
+    WHERE data['route'] = '{ERASURE_ROUTE}' AND name <> ''),
+senders AS (
+    SELECT *, CASE WHEN json_type(data) = 'OBJECT' THEN {sql.member("data", "user", "lower")}
+        END AS sender
+    FROM (SELECT *, {sql.member("value", "data", "lower")} AS data FROM {sql.PARSED_MESSAGES}))
+SELECT strftime(received_at, '%Y/%m/%d') AS day_prefix, message_id, received_at, body FROM senders
+WHERE coalesce({sql.string_of("sender")}, '') NOT IN (FROM users)
+    AND NOT EXISTS (FROM users WHERE value IS NULL AND contains(body, name))
+"""
+
+
 def restore_lake_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Restore a lost week of the lake from the raw archive; each partition's events and time span.
 

@@ -2,8 +2,10 @@
 
 import uuid
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.plans.end_to_end import load_and_serve
 from eventlake.plans.registry import ApplicationRegistry
@@ -17,9 +19,9 @@ from eventlake.plans.serving import (
 from eventlake.queries import sql_parts as sql
 from eventlake.queries.lake import load_history
 from eventlake.schemas import SERVED_COLUMNS
-from eventlake.session import new_workspace
+from eventlake.session import configure, new_workspace
 from eventlake.sources.inputs import input_pattern, read_input
-from eventlake.sources.lake import DEFAULT_TABLE, open_lake, read_days
+from eventlake.sources.lake import DEFAULT_TABLE, open_lake, read_days, with_stored_application
 
 SCANNED_DAYS = (date(2024, 12, 28), date(2025, 1, 3))
 
@@ -30,6 +32,23 @@ SELECT application, timestamp_year, timestamp_month, timestamp_day, type,
     count(*) AS events, max(timestamp) AS last_time
 FROM {DEFAULT_TABLE} GROUP BY ALL
 """
+_COVERAGE = f"""
+SELECT application, count(*) AS events,
+    count(DISTINCT timestamp_year, timestamp_month, timestamp_day) AS partitions,
+    max(timestamp) AS last_time
+FROM {DEFAULT_TABLE} WHERE {{days}} GROUP BY application
+"""
+_YEAR_END = (
+    "10000 * timestamp_year::BIGINT + 100 * timestamp_month::BIGINT + timestamp_day"
+    f" BETWEEN {SCANNED_DAYS[0]:%Y%m%d} AND {SCANNED_DAYS[1]:%Y%m%d}"
+)
+SAVED_REPORTS = {
+    "all_days": (_COVERAGE.format(days="true"), "Each application's events and days so far"),
+    "year_end": (_COVERAGE.format(days=_YEAR_END), "The same for the turn of the year"),
+}
+
+# The history arrives in three loads, the second and third with the files written from these days.
+LOAD_STARTS = (date(2024, 12, 16), date(2025, 1, 1))
 
 
 def _domain(spark: SparkSession, sf_dir: str) -> Domain:
@@ -56,7 +75,7 @@ def queue_to_served_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     queue = input_pattern(sf_dir, "queue_messages")
     domain = _domain(spark, sf_dir)
     served = load_and_serve(spark, queue, new_workspace(spark), domain, _new_database())
-    return served.sql(DAILY_REPORT, refresh=False).drop("last_time")
+    return served.sql(DAILY_REPORT).drop("last_time")
 
 
 QUEUE_TO_SERVED_TABLE_SQL = f"""
@@ -80,7 +99,7 @@ SERVE_EVENT_TABLE_SQL = f"SELECT timestamp, type, {sql.KEYS} FROM lake_rows WHER
 def saved_sample_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save a query that shows ten rows of the served table, and run it by name.
 
-    A saved query is a view, so it always runs on what the lake holds at the time.
+    The query is stored beside the lake, and always runs on what the lake holds at the time.
     """
     served = _served_history(spark, sf_dir)
     served.save_query("sample_rows", PREVIEW, "Any ten rows of the served table")
@@ -102,6 +121,43 @@ FROM lake_rows WHERE {sql.IS_SERVED} GROUP BY ALL
 """
 
 
+def run_saved_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save two reports once and run them after each of three loads; every run's results.
+
+    Each run is a fresh session, which knows only the table's name. It learns of new partitions from
+    the lake's own record of its changes, and a report on some days opens only those days.
+    """
+    work, database = new_workspace(spark), _new_database()
+    lake, served = open_lake(spark, work), ServedTable(spark, database, DEFAULT_TABLE)
+    served.register(lake, _domain(spark, sf_dir))
+    for name, (text, description) in SAVED_REPORTS.items():
+        served.save_query(name, text, description)
+
+    rows = with_stored_application(read_input(spark, sf_dir, "lake_rows"))
+    own_load = 1 + sum((F.to_date("written_at") >= start).cast("int") for start in LOAD_STARTS)
+    results = []
+    for number in range(1, len(LOAD_STARTS) + 2):
+        lake.append(rows.where(own_load == number), f"load-{number}")
+        later = ServedTable(configure(spark.newSession()), database, DEFAULT_TABLE)
+        for name, export in later.export_all_queries(work).items():
+            labels = F.lit(number).alias("load_no"), F.lit(name).alias("report")
+            results.append(read_export(spark, export).select(*labels, "*"))
+    return reduce(DataFrame.union, results)
+
+
+RUN_SAVED_REPORTS_SQL = f"""
+SELECT load_no, report, application, count(*) AS events,
+    count(DISTINCT (timestamp_year, timestamp_month, timestamp_day)) AS partitions,
+    max(timestamp) AS last_time
+FROM lake_rows, (VALUES ('all_days'), ('year_end')) AS reports(report),
+    (VALUES (1, DATE '{LOAD_STARTS[0]}'), (2, DATE '{LOAD_STARTS[1]}'), (3, NULL))
+        AS loads(load_no, next_start)
+WHERE {sql.IS_SERVED} AND coalesce(written_at::DATE < next_start, true)
+    AND (report = 'all_days' OR {_YEAR_END})
+GROUP BY ALL
+"""
+
+
 def projected_range_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The served applications' rows of one week, read from just those partition folders.
 
@@ -125,7 +181,8 @@ def hidden_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     They cost storage and answer no query: a sign of an undeclared application or a wrong clock.
     """
-    return find_hidden_partitions(read_input(spark, sf_dir, "lake_rows"), _domain(spark, sf_dir))
+    rows, served_apps = (read_input(spark, sf_dir, name) for name in ("lake_rows", "served_apps"))
+    return find_hidden_partitions(rows, served_apps)
 
 
 HIDDEN_PARTITIONS_SQL = f"""

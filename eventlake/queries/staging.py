@@ -14,7 +14,13 @@ from eventlake.session import new_workspace
 from eventlake.sources.folders import Folder
 from eventlake.sources.inputs import read_input, read_input_in_parallel
 from eventlake.sources.lake import open_lake, partition_spans
-from eventlake.sources.staging import list_objects, parse_events, read_objects, write_objects
+from eventlake.sources.staging import (
+    list_objects,
+    parse_events,
+    read_objects,
+    stage_objects,
+    write_objects,
+)
 from eventlake.streaming.staging import (
     build_incrementally,
     consume_and_archive,
@@ -41,12 +47,12 @@ def _stage(spark: SparkSession, sf_dir: str, work: str) -> str:
     return f"{work}/staging"
 
 
-def _arrivals(objects: DataFrame) -> Iterator[DataFrame]:
-    """The objects in the order in which they were stored: the older half, then the newer."""
+def _arrivals(objects: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """The objects as two loads, in the order in which they were stored."""
     stored = F.unix_micros("modified_at")
     middle = F.lit(objects.agg(F.percentile_approx(stored, 0.5)).first()[0])
-    yield objects.where(stored <= middle)
-    yield objects.where(stored > middle)
+    yield "older", objects.where(stored <= middle)
+    yield "newer", objects.where(stored > middle)
 
 
 def staging_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -133,9 +139,9 @@ def staging_consume_and_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     staging, archive = f"{work}/staging", f"{work}/archive"
     Folder.at(spark, archive).create()
     output = open_consumed_objects(spark, f"{work}/consumed")
-    for arrived in _arrivals(read_input(spark, sf_dir, "staged_objects")):
-        write_objects(arrived, staging)
-        consume_and_archive(staging, output, archive, f"{work}/checkpoint")
+    for load_id, arrived in _arrivals(read_input(spark, sf_dir, "staged_objects")):
+        stage_objects(arrived, staging, load_id)
+        consume_and_archive(staging, output, archive, f"{work}/checkpoint", discover=False)
 
     def found_in(location: str, folder: str) -> DataFrame:
         digest = F.sha2("payload", 256).alias("content_sha256")
@@ -177,9 +183,9 @@ def build_lake_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     work = new_workspace(spark)
     lake = open_lake(spark, f"{work}/lake")
-    for arrived in _arrivals(read_input(spark, sf_dir, "staged_objects")):
-        write_objects(arrived, f"{work}/staging")
-        build_incrementally(f"{work}/staging", lake, f"{work}/checkpoint")
+    for load_id, arrived in _arrivals(read_input(spark, sf_dir, "staged_objects")):
+        stage_objects(arrived, f"{work}/staging", load_id)
+        build_incrementally(f"{work}/staging", lake, f"{work}/checkpoint", discover=False)
     return partition_spans(lake.read())
 
 

@@ -80,7 +80,7 @@ def stream_device_state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = devices.open_device_states(spark, f"{work}/devices")
     events = stream_input(spark, sf_dir, "app_events")
     devices.maintain_device_states(events, table, f"{work}/checkpoint")
-    return table.read().drop("release_seen")
+    return table.read().drop("release_seen", "bucket")
 
 
 STREAM_DEVICE_STATE_UPSERT_SQL = f"""

@@ -1,16 +1,19 @@
 """The gateway's access log, stored as JSON records in one folder per UTC day."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import whole_number
 from eventlake.functions.times import parse_access_time
+from eventlake.operators.joins import side_by_side
 from eventlake.schemas import ACCESS_LOG_MEMBERS
 from eventlake.session import materialize
 from eventlake.sources.changes import Change
-from eventlake.sources.file_table import FileTable
+from eventlake.sources.file_table import NULL_IN_FOLDERS, FileTable
+from eventlake.sources.folders import Folder
+from eventlake.sources.purge import purge, replaced_folders
 
 # What the gateway logs in a field that has no value.
 NO_VALUE = "-"
@@ -34,44 +37,85 @@ def with_types(requests: DataFrame) -> DataFrame:
 
 
 class AccessLog:
-    """The stored log. Requests without a readable time lie in the null day."""
+    """The stored log. Requests without a readable time lie in the null day.
+
+    Each day's number of records is kept beside them, so that expiry need not read what it counts.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._table = FileTable(spark, path, f"{_RECORD}, log_day date", ["log_day"], "json")
+        self._counts = FileTable(spark, f"{path}/_days/counts", "log_day date, records bigint")
 
     def append(self, requests: DataFrame, load_id: str) -> None:
         """Write one record of 16 text fields per request, once per load."""
+        change = Change(self._table.spark, self.path, load_id)
+        if change.applied:
+            return
         records = requests.withColumnsRenamed(ACCESS_LOG_MEMBERS)
-        self._table.append(records.withColumn("log_day", F.to_date(_record_time())), load_id)
+        dated = records.withColumn("log_day", F.to_date(_record_time()))
+        self._table.add(change, self._table.clustered(dated))
+        self._counts.add(change, dated.groupBy("log_day").agg(F.count("*").alias("records")))
+        change.commit()
 
     def read(self) -> DataFrame:
         """The 16 text fields of every stored request."""
-        columns = [F.col(member).alias(name) for name, member in ACCESS_LOG_MEMBERS.items()]
-        return self._table.read().select(*columns)
-
-    def expire(self, as_of: datetime, retention: timedelta = timedelta(days=30)) -> DataFrame:
+        return _as_requests(self._table.read())
+
+    def read_replaced(self) -> DataFrame:
+        """The requests in the files that readers no longer see, but that are not yet purged."""
+        spark = self._table.spark
+        folders = replaced_folders(spark, self.path)
+        return _as_requests(spark.read.json(folders, _RECORD, recursiveFileLookup=True))
+
+    def expire(
+        self,
+        as_of: datetime,
+        retention: timedelta = timedelta(days=30),
+        grace: timedelta = timedelta(0),
+    ) -> DataFrame:
         """Take out the records that are older than the retention or have no readable time.
 
-        Only files that straddle the cut-off are rewritten. Returns the number of ``kept`` and
-        ``expired`` records for each ``log_day``.
+        Whole days go by their folders, and only the day of the cut-off is read. Then ``purge`` runs
+        on what has been out for ``grace``. Returns the number of ``kept`` and ``expired`` records
+        for each ``log_day``.
         """
-        table = self._table
-        change = Change(table.spark, table.path)
-        is_kept = _record_time() >= F.lit(as_of.astimezone(timezone.utc) - retention)
-        files = materialize(
-            table.read_with_file()
-            .groupBy("log_day", "file")
-            .agg(F.count("*").alias("records"), F.count_if(is_kept).alias("kept"))
-            .withColumn("expired", F.col("records") - F.col("kept"))
-        )
-        outdated = files.where("expired > 0")
-        survivors = table.read_files(outdated.where("kept > 0")).where(is_kept)
-        table.add(change, survivors)
-        table.retire(change, outdated)
-        change.commit()
-        return files.groupBy("log_day").agg(
-            F.sum("kept").alias("kept"), F.sum("expired").alias("expired")
-        )
+        table, cutoff = self._table, as_of.astimezone(timezone.utc) - retention
+        change = Change(table.spark, self.path, exclusive=True)
+        is_kept = (_record_time() >= F.lit(cutoff)).eqNullSafe(True)
+        day, last_day = F.col("log_day"), cutoff.date()
+        due = materialize(table.files_in(self._days_until(last_day)))
+        straddling = table.read_files(due.where(day == last_day))
+
+        whole_days = self._counts.read().where(~day.eqNullSafe(last_day))
+        by_day = whole_days.withColumn("kept", F.when(day > last_day, F.col("records")))
+        by_record = straddling.select(day, F.lit(1).alias("records"), is_kept.cast("int"))
+        totals = side_by_side(["log_day"], by_day.union(by_record)).where("records > 0")
+        report = materialize(totals.select(day, "kept", F.expr("records - kept AS expired")))
+
+        if report.where((day == last_day) & (F.col("expired") > 0)).isEmpty():
+            due = due.where(~day.eqNullSafe(last_day))
+        else:
+            table.add(change, straddling.where(is_kept))
+        if not due.isEmpty():
+            table.retire(change, due)
+            gone = report.where("expired > 0").select(day, F.expr("-expired AS records"))
+            self._counts.add(change, gone)
+            change.commit(as_of)
+        purge(table.spark, self.path, as_of, grace)
+        return report
+
+    def _days_until(self, last_day: date) -> DataFrame:
+        """The stored days up to that one, and the null day."""
+        folders = Folder.at(self._table.spark, self.path).entries()
+        names = [name.partition("=")[2] for name, _ in folders if name.startswith("log_day=")]
+        due = [name for name in names if name <= str(last_day) or name == NULL_IN_FOLDERS]
+        days = F.explode(F.lit(due).cast("array<string>").try_cast("array<date>"))
+        return self._table.spark.range(1).select(days.alias("log_day"))
+
+
+def _as_requests(records: DataFrame) -> DataFrame:
+    return records.select(*(F.col(own).alias(name) for name, own in ACCESS_LOG_MEMBERS.items()))
 
 
 def _record_time() -> Column:

@@ -1,7 +1,8 @@
 """Tables kept as plain folders of files, with writes that are safe to stop and to repeat."""
 
+import posixpath
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -14,11 +15,16 @@ from eventlake.operators.joins import join_on
 from eventlake.session import cached, overridden
 from eventlake.sources.changes import Change
 from eventlake.sources.folders import Folder
+from eventlake.sources.purge import purge_replaced
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_DETAILS = "file string, file_name string, written_at timestamp"
 
-# Up to this many files are opened by name; more are picked out of a scan by a join.
+# How Spark names partition folders: the characters that it writes as %XX, and its word for null.
+ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
+NULL_IN_FOLDERS = "__HIVE_DEFAULT_PARTITION__"
+
+# Up to this many files or folders are opened by name; more are picked out of a scan by a join.
 MAX_NAMED_FILES = 10_000
 
 # From this size on, ``top_up`` leaves a file alone.
@@ -45,7 +51,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class FileTable:
     """A folder of files with a declared schema, in ``key=value`` subfolders if partitioned.
 
-    Any engine can read the folder as it is. A table that was never written reads as empty.
+    Any engine can read the folder as it is. A table that was never written reads as empty. Unless
+    it is to ``keep_replaced`` files, a merge purges them at once.
     """
 
     spark: SparkSession
@@ -53,6 +60,7 @@ class FileTable:
     schema: str
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    keep_replaced: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -69,11 +77,11 @@ class FileTable:
 
     def read_with_file(self) -> DataFrame:
         """All rows, each with the URI (``file``), ``file_name`` and ``written_at`` of its file."""
-        return self._scan([] if self.is_new() else [self.path], self.format, self.schema)
+        return self._rows_at([] if self.is_new() else [self.path])
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """The rows in the given files or partition folders. Nothing else is even listed."""
-        return self._scan(paths, self.format, self.schema).select(*self.columns)
+        return self._rows_at(paths).select(*self.columns)
 
     def read_files(self, files: DataFrame) -> DataFrame:
         """The rows of the distinct files in the ``file`` column."""
@@ -84,16 +92,17 @@ class FileTable:
 
     def files(self) -> DataFrame:
         """Each data file's partition keys, URI (``file``) and ``length``, without opening any."""
-        fields = StructType.fromDDL(self.schema)
-        keys = [f"{key} {fields[key].dataType.simpleString()}" for key in self.partition_by]
-        paths = [] if self.is_new() else [self.path]
-        listing = self._scan(paths, "binaryFile", ", ".join([BINARY_FILE, *keys]))
-        return listing.select(*self.partition_by, "file", "length")
+        return self._files_at([] if self.is_new() else [self.path])
 
     def files_in(self, partitions: DataFrame) -> DataFrame:
-        """The rows of ``files`` for the partitions that occur in ``partitions``."""
+        """The rows of ``files`` for the partitions in ``partitions``, without listing the others."""
         wanted = partitions.select(*self.partition_by).distinct()
-        return join_on(self.files(), wanted, self.partition_by, "left_semi")
+        named = wanted.take(MAX_NAMED_FILES + 1)
+        if len(named) > MAX_NAMED_FILES:
+            return join_on(self.files(), wanted, self.partition_by, "left_semi")
+        root = Folder.at(self.spark, self.path)
+        folders = filter(root.holds, (partition_folder(row.asDict()) for row in named))
+        return self._files_at([(root / folder).uri for folder in folders])
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` so that a partition gets one file, or several if it is very large."""
@@ -106,16 +115,22 @@ class FileTable:
         returned table holds just the new files.
         """
         draft = replace(self, path=change.work_folder(self.path))
-        fields = [field for field in StructType.fromDDL(self.schema) if field.name in rows.columns]
-        writer = _writer(rows.select(*(F.col(field.name).cast(field.dataType) for field in fields)))
+        writer = _writer(self.as_stored(rows))
         settings = _PARTITIONED_WRITE_SETTINGS if self.partition_by else {}
         with overridden(rows.sparkSession, settings):
             writer.partitionBy(*self.partition_by).save(
                 draft.path, self.format, maxRecordsPerFile=rows_per_file
             )
-        change.publish(draft.path, self.path)
+        written = Folder.at(self.spark, draft.path).entries(recursive=True)
+        partitions = sorted({posixpath.dirname(name) for name, info in written if info.is_file})
+        change.publish(draft.path, self.path, partitions=partitions, was_empty=self.is_new())
         return draft
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """The columns of ``rows`` that go into files and folder names, in their declared types."""
+        fields = [field for field in StructType.fromDDL(self.schema) if field.name in rows.columns]
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
     def retire(self, change: Change, files: DataFrame) -> None:
         """Have ``change`` take the distinct files in the ``file`` column out of the table."""
         name = F.substring_index("file", "/", -1 - len(self.partition_by))
@@ -135,7 +150,7 @@ class FileTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make each partition that ``rows`` fall into hold exactly those; leave the others."""
-        change = Change(self.spark, self.path)
+        change = Change(self.spark, self.path, exclusive=True)
         draft = self.add(change, self.clustered(rows))
         if not self.is_new():
             self.retire(change, self.files_in(draft.files()))
@@ -168,16 +183,19 @@ class FileTable:
         combine: Combine,
         load_id: str | None,
     ) -> None:
-        change = Change(self.spark, self.path, load_id)
+        change = Change(self.spark, self.path, load_id, exclusive=True)
         if change.applied:
             return
         if self.is_new():
             self.add(change, self.clustered(combine(self.read(), updates)))
-        else:
-            with cached(updates), cached(find_files()) as touched:
-                self.add(change, self.clustered(combine(self.read_files(touched), updates)))
-                self.retire(change, touched)
+            change.commit()
+            return
+        with cached(updates), cached(find_files()) as touched:
+            self.add(change, self.clustered(combine(self.read_files(touched), updates)))
+            self.retire(change, touched)
         change.commit()
+        if not self.keep_replaced:
+            purge_replaced(self.spark, change.moves)
 
     def _files_holding(self, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
         if self.partition_by and set(self.partition_by) <= set(keys):
@@ -189,6 +207,15 @@ class FileTable:
         updated = updates.select(*keys).distinct()
         return join_on(stored, updated, keys, "left_semi").select("file").distinct()
 
+    def _rows_at(self, paths: Sequence[str]) -> DataFrame:
+        return self._scan(paths, self.format, self.schema)
+
+    def _files_at(self, paths: Sequence[str]) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        keys = [f"{key} {fields[key].dataType.simpleString()}" for key in self.partition_by]
+        listing = self._scan(paths, "binaryFile", ", ".join([BINARY_FILE, *keys]))
+        return listing.select(*self.partition_by, "file", "length")
+
     def _scan(self, paths: Sequence[str], file_format: str, schema: str) -> DataFrame:
         if not paths:
             return no_rows(self.spark, f"{schema}, {_FILE_DETAILS}")
@@ -220,6 +247,16 @@ def append_split(
     change.commit()
 
 
+def partition_folder(keys: Mapping[str, object]) -> str:
+    """The path, below its table, of the partition with those text, integer or date keys."""
+
+    def spelled(value: object) -> str:
+        text = "" if value is None else str(value)
+        return re.sub(ESCAPED_IN_FOLDERS, lambda c: f"%{ord(c[0]):02X}", text) or NULL_IN_FOLDERS
+
+    return "/".join(f"{key}={spelled(value)}" for key, value in keys.items())
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]

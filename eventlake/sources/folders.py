@@ -1,31 +1,43 @@
 """The file operations that Spark's readers and writers lack: naming, moving and listing files.
 
 They go through Arrow's file systems, so they work inside tasks and on local, HDFS and object
-storage alike. Nothing here deletes a file or replaces its content.
+storage alike. Nothing here replaces a file's content.
 """
 
+import itertools
 import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-_LOCATION = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)?", re.S)
+from eventlake.sources.storage import hadoop_settings, open_store
 
-# Hadoop's names for storage that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_LOCATION = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)?", re.S)
 
 # Storage on which a file can be seen while it is still being written.
 _SHOWS_PARTIAL_FILES = ("local", "hdfs")
 
-_LISTING = "name string, size_bytes bigint, is_folder boolean"
-_LISTING_ARROW = pa.schema({"name": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
+_LISTING = "name string, size_bytes bigint, modified_at timestamp, is_folder boolean"
+_LISTING_ARROW = pa.schema(
+    {
+        "name": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "is_folder": pa.bool_(),
+    }
+)
+_ENTRIES_AT_ONCE = 10_000
+
+# A task that reads files gets about this many bytes of them; opening one counts as reading 64 kB.
+_BYTES_PER_TASK = 128 * 2**20
+_OPENING_BYTES = 64 * 2**10
 
 
 @dataclass(frozen=True)
@@ -35,12 +47,13 @@ class Folder:
     uri: str
     filesystem: fs.FileSystem
     path: str
+    _created: set[str] = field(default_factory=set, compare=False, repr=False)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Folder":
         """Resolve ``location`` as Spark does: without a scheme it is on the default storage."""
         if not _LOCATION.fullmatch(location):
-            default = spark.sql("SET fs.defaultFS").first()["value"]
+            default = hadoop_settings(spark)("fs.defaultFS")
             if default.startswith("file:"):
                 location = f"file:{os.path.abspath(location)}"
             elif location.startswith("/"):
@@ -51,8 +64,8 @@ class Folder:
         scheme, host, path = _LOCATION.fullmatch(location).groups(default="")
         if scheme == "file":
             return cls(f"file:{path}", fs.LocalFileSystem(), path)
-        filesystem, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/")
-        return cls(location, filesystem, root.rstrip("/") + path)
+        filesystem, root = open_store(hadoop_settings(spark), scheme, host)
+        return cls(location, filesystem, root + path)
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(f"{self.uri}/{name}", self.filesystem, f"{self.path}/{name}")
@@ -72,9 +85,16 @@ class Folder:
         return self.filesystem.get_file_info(f"{self.path}/{name}").type != fs.FileType.NotFound
 
     def entries(self, *, recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
-        """The relative name and details of all that Spark would not treat as hidden."""
-        selector = fs.FileSelector(self.path, allow_not_found=True, recursive=recursive)
-        for info in self.filesystem.get_file_info(selector):
+        """The relative name and details of all that Spark would not treat as hidden.
+
+        A mounted folder is read entry by entry. Other stores hand over one listing at a time.
+        """
+        if self.filesystem.type_name == "local":
+            found = map(self.filesystem.get_file_info, _local_paths(self.path, recursive))
+        else:
+            selector = fs.FileSelector(self.path, allow_not_found=True, recursive=recursive)
+            found = self.filesystem.get_file_info(selector)
+        for info in found:
             name = info.path[len(self.path) + 1 :]
             if not any(part.startswith(("_", ".")) for part in name.split("/")):
                 yield name, info
@@ -93,29 +113,63 @@ class Folder:
         if self.holds(name):
             self._require_content(name, content)
             return
-        final = draft = self._make_room_for(name)
+        final = self._make_room_for(name)
         if self.filesystem.type_name in _SHOWS_PARTIAL_FILES:
-            draft = f"{posixpath.dirname(final)}/.draft-{uuid.uuid4().hex}"
-        with self.filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        if draft != final:
-            self.filesystem.move(draft, final)
+            self.filesystem.move(self._draft_beside(final, content), final)
+        else:
+            self._put(final, content)
+
+    def claim(self, name: str, content: bytes) -> bool:
+        """Create a file in one step unless it exists, and tell whether this call made it.
 
-    def move(self, name: str, target: "Folder") -> None:
-        """Move a file to the same name under ``target``. Moving it again does nothing."""
+        Of calls that race, one wins on mounted storage and on HDFS. Arrow has no conditional write
+        for object stores, where two calls within one round trip of each other can both win.
+        """
+        if self.holds(name):
+            return False
+        if self.filesystem.type_name != "local":
+            self.write(name, content)
+            return self.read(name) == content
+        final = self._make_room_for(name)
+        draft = self._draft_beside(final, content)
+        try:
+            os.link(draft, final)
+        except FileExistsError:
+            return False
+        finally:
+            os.remove(draft)
+        return True
+
+    def move(self, name: str, target: "Folder", prefix: str = "") -> None:
+        """Move a file to the same place under ``target``, with ``prefix`` before its own name.
+
+        Moving it again does nothing.
+        """
+        new_name = posixpath.join(posixpath.dirname(name), prefix + posixpath.basename(name))
         try:
-            if target.holds(name):
-                target._require_content(name, self.read(name))
-            self.filesystem.move(f"{self.path}/{name}", target._make_room_for(name))
+            if target.holds(new_name):
+                target._require_content(new_name, self.read(name))
+            self.filesystem.move(f"{self.path}/{name}", target._make_room_for(new_name))
         except FileNotFoundError:
-            if not target.holds(name):
+            if not target.holds(new_name):
                 raise
 
     def _make_room_for(self, name: str) -> str:
         path = f"{self.path}/{name}"
-        self.filesystem.create_dir(posixpath.dirname(path))
+        if (parent := posixpath.dirname(path)) not in self._created:
+            self.filesystem.create_dir(parent)
+            self._created.add(parent)
         return path
 
+    def _draft_beside(self, path: str, content: bytes) -> str:
+        draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+        self._put(draft, content)
+        return draft
+
+    def _put(self, path: str, content: bytes) -> None:
+        with self.filesystem.open_output_stream(path, compression=None) as stream:
+            stream.write(content)
+
     def _require_content(self, name: str, content: bytes) -> None:
         if self.read(name) != content:
             raise FileExistsError(f"{self.uri}/{name} already exists with other content")
@@ -132,37 +186,46 @@ def write_files(files: DataFrame, folder: Folder) -> None:
     files.select("name", "content").foreachPartition(write)
 
 
-def move_files(files: DataFrame, source: Folder, target: Folder) -> None:
-    """Have the executors move each file in the ``name`` column from one folder to another."""
+def move_files(files: DataFrame, source: Folder, target: Folder, prefix: str = "") -> None:
+    """Have the executors ``Folder.move`` each file in the ``name`` column."""
 
     def move(rows: Iterable[Row]) -> None:
         for (name,) in rows:
-            source.move(name, target)
+            source.move(name, target, prefix)
 
     files.select("name").foreachPartition(move)
 
 
+def missing_files(files: DataFrame, folder: Folder) -> DataFrame:
+    """Those in the ``name`` column that the folder does not hold."""
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter([not folder.holds(name) for name in batch["name"].to_pylist()])
+
+    return files.select("name").mapInArrow(check, "name string")
+
+
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The relative ``name`` and ``size_bytes`` of every file below ``folder``.
+    """The relative ``name``, ``size_bytes`` and ``modified_at`` of every file below ``folder``.
 
-    Unlike Spark's file sources this includes empty files. Subfolders are shared out among tasks.
+    Unlike Spark's file sources, this includes empty files and gathers the list nowhere. One task
+    streams the top level out in chunks, and the subfolders are shared among all tasks.
     """
 
-    def listing(prefix: str, entries: Iterable[tuple[str, fs.FileInfo]]) -> pa.RecordBatch:
-        rows = [
-            {"name": prefix + name, "size_bytes": info.size, "is_folder": not info.is_file}
-            for name, info in entries
-        ]
-        return pa.RecordBatch.from_pylist(rows, _LISTING_ARROW)
+    def listing(prefix: str, found: Iterable[tuple[str, fs.FileInfo]]) -> Iterator[pa.RecordBatch]:
+        rows = ((prefix + name, info.size, info.mtime, not info.is_file) for name, info in found)
+        for some in itertools.batched(rows, _ENTRIES_AT_ONCE):
+            yield pa.record_batch(list(zip(*some)), _LISTING_ARROW)
 
     def list_top(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield listing("", folder.entries())
+        return listing("", folder.entries())
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch
+            yield batch.cast(_LISTING_ARROW)
             for name in batch["name"].filter(batch["is_folder"]).to_pylist():
-                yield listing(f"{name}/", (folder / name).entries(recursive=True))
+                yield from listing(f"{name}/", (folder / name).entries(recursive=True))
 
     return (
         spark.range(1, numPartitions=1)
@@ -172,3 +235,20 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
         .where("NOT is_folder")
         .drop("is_folder")
     )
+
+
+def dealt_for_reading(files: DataFrame) -> DataFrame:
+    """A stored listing, in as many partitions as the files' ``size_bytes`` call for."""
+    work = files.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()[0] or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, work // _BYTES_PER_TASK), "name")
+
+
+def _local_paths(folder: str, recursive: bool) -> Iterator[str]:
+    if not os.path.isdir(folder):
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            yield entry.path
+            if recursive and entry.is_dir() and not entry.name.startswith(("_", ".")):
+                yield from _local_paths(entry.path, recursive)

@@ -1,6 +1,7 @@
 """The lake: Parquet files in one folder per application and UTC day."""
 
-from collections.abc import Callable, Collection, Iterator
+import hashlib
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
 from urllib.parse import unquote
 
@@ -11,19 +12,67 @@ from eventlake.functions.events import data_or_marker
 from eventlake.functions.text import non_empty
 from eventlake.functions.times import calendar_keys
 from eventlake.schemas import CALENDAR_KEYS, LAKE, PARTITION_KEYS
-from eventlake.sources.file_table import FileTable
+from eventlake.sources.file_table import (
+    ESCAPED_IN_FOLDERS,
+    NULL_IN_FOLDERS,
+    FileTable,
+    partition_folder,
+)
 from eventlake.sources.folders import Folder
 
 DEFAULT_TABLE = "app_events"
 
-# The characters that Spark writes as %XX in a folder name, and the room that the name has there.
-_ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
+# The column that holds an application's name if its folder cannot.
+FULL_NAME = "application_name"
+
+_STAND_IN = "sha256-"
 _MAX_NAME_BYTES = 255 - len("application=")
 
 
-def open_lake(spark: SparkSession, root: str, table: str = DEFAULT_TABLE) -> FileTable:
+class Lake(FileTable):
+    """An event table, in which any text can be an application's name.
+
+    Anyone can send a name that no folder can have, and it must neither stop a load nor get lost.
+    Its folder is named ``sha256-`` and its digest, the name goes into the files, and reading puts
+    it back. Only ``files`` and ``files_in`` speak of partitions as their folders do.
+    """
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """The columns that go into files and folder names. Applying this again changes nothing."""
+        if FULL_NAME in rows.columns:
+            return rows
+        name = F.col("application")
+        escaped = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(ESCAPED_IN_FOLDERS))
+        too_long = (3 * F.octet_length(name) > _MAX_NAME_BYTES) & (escaped > _MAX_NAME_BYTES)
+        # Spark reads the first two as null, and skips folders that end like the third.
+        reserved = name.isin("", NULL_IN_FOLDERS) | name.endswith("._COPYING_")
+        unusable = too_long | reserved | name.contains("\0") | name.startswith(_STAND_IN)
+        folder = F.coalesce(F.concat(F.lit(_STAND_IN), F.sha2(FULL_NAME, 256)), name)
+        named = super().as_stored(rows).withColumn(FULL_NAME, F.when(unusable, name))
+        return named.withColumn("application", folder)
+
+    def _rows_at(self, paths: Sequence[str]) -> DataFrame:
+        stored = self._scan(paths, self.format, f"{self.schema}, {FULL_NAME} string")
+        # With two branches, a filter on the application still prunes all ordinary folders.
+        stands_in = F.col("application").startswith(_STAND_IN).eqNullSafe(True)
+        full_name = F.coalesce(FULL_NAME, "application")
+        renamed = stored.where(stands_in).withColumn("application", full_name)
+        return stored.where(~stands_in).union(renamed).drop(FULL_NAME)
+
+
+def open_lake(spark: SparkSession, root: str, table: str = DEFAULT_TABLE) -> Lake:
     """The event table of that name in the lake folder ``root``."""
-    return FileTable(spark, f"{root.rstrip('/')}/{table}", LAKE, PARTITION_KEYS)
+    return Lake(spark, f"{root.rstrip('/')}/{table}", LAKE, PARTITION_KEYS)
+
+
+def folder_name(application: str) -> str:
+    """The partition value under which ``Lake`` stores an application."""
+    folder = partition_folder({"application": application})
+    reserved = application in ("", NULL_IN_FOLDERS) or application.endswith("._COPYING_")
+    unusable = len(folder.encode()) > 255 or reserved or "\0" in application
+    if unusable or application.startswith(_STAND_IN):
+        return _STAND_IN + hashlib.sha256(application.encode()).hexdigest()
+    return application
 
 
 def with_calendar(events: DataFrame) -> DataFrame:
@@ -32,19 +81,8 @@ def with_calendar(events: DataFrame) -> DataFrame:
 
 
 def with_stored_application(rows: DataFrame) -> DataFrame:
-    """Give each row the application name that it will be read back with.
-
-    An empty name becomes null, as a folder name cannot tell the two apart. A name that no folder
-    can have becomes ``sha256-`` and its digest: anyone can send one, and it must not stop a load.
-    """
-    name = F.col("application")
-    escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_FOLDERS))
-    too_long = (3 * F.octet_length(name) > _MAX_NAME_BYTES) & (escaped_bytes > _MAX_NAME_BYTES)
-    # Spark reads the first as null, and skips folders that end like the second.
-    reserved = (name == "__HIVE_DEFAULT_PARTITION__") | name.endswith("._COPYING_")
-    unusable = too_long | reserved | name.contains("\0")
-    stand_in = F.concat(F.lit("sha256-"), F.sha2(name, 256))
-    return rows.withColumn("application", F.when(unusable, stand_in).otherwise(non_empty(name)))
+    """File the rows whose application is empty with those that have none."""
+    return rows.withColumn("application", non_empty(F.col("application")))
 
 
 def to_lake_rows(events: DataFrame, *, keep_data: bool = False) -> DataFrame:
@@ -82,7 +120,7 @@ def read_days(
     The folders are found by walking only the branches that can match, so no partition has to be
     registered, and the cost does not grow with the rest of the lake.
     """
-    wanted = set(applications)
+    wanted = set(map(folder_name, applications))
     first, last = first_day.timetuple()[:3], last_day.timetuple()[:3]
 
     def day_folders(folder: Folder, parts: tuple[int, ...]) -> Iterator[str]:

@@ -1,32 +1,40 @@
-"""The staging folder: one UTF-8 file per batch, holding ``[body,body,...]``."""
+"""The staging folder: one UTF-8 file per batch, holding ``[body,body,...]``.
 
-from collections.abc import Sequence
+A large backlog is hundreds of millions of files, more than Spark's file sources can list in one
+process. So a list of files is a table here, and tasks open the files that it names. The list comes
+from ``folders.list_files``, or from the folder's manifest, to which each load adds its own files.
+"""
 
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions import json_tokens
 from eventlake.functions.strict_json import (
     STRICT_OPTIONS,
     evaluated_once,
     integer_value,
     is_blank,
-    parse_checked,
+    may_exceed_limits,
+    second_look,
     string_value,
+    with_sealed,
 )
 from eventlake.functions.text import percent_decoded
 from eventlake.functions.times import from_epoch_seconds, parse_iso
-from eventlake.sources.file_table import BINARY_FILE
-from eventlake.sources.folders import Folder, list_files, write_files
-from eventlake.sources.inputs import ANY_FILE_AGE
+from eventlake.session import write_out
+from eventlake.sources.changes import Change, ConflictError
+from eventlake.sources.file_table import FileTable
+from eventlake.sources.folders import Folder, dealt_for_reading, list_files, write_files
+from eventlake.sources.inputs import stream_files
 
-# The subfolders that ``object_name`` spreads the objects over.
-SUBFOLDERS = tuple(f"{number:02x}" for number in range(256))
+# ``messages`` is null unless the file's writer knows how many events it holds.
+MANIFEST = "name string, size_bytes bigint, modified_at timestamp, messages bigint"
 
-# An event as it is staged. The time stays a variant until its JSON type has been looked at.
-_STAGED_EVENTS = (
-    "array<struct<application string, timestamp variant, type string, data map<string,string>>>"
-)
-_STAGED_EVENTS_WITHOUT_DATA = "array<struct<application string, timestamp variant, type string>>"
+_CONTENT_BYTES_AT_ONCE = 8 * 2**20
 
 
 def object_name(key: Column) -> Column:
@@ -51,28 +59,105 @@ def write_objects(objects: DataFrame, staging: str) -> None:
     write_files(files, Folder.at(objects.sparkSession, staging))
 
 
+def add_objects(change: Change, objects: DataFrame, staging: str) -> DataFrame:
+    """Have ``change`` stage the objects and add them to the manifest, whose new rows are returned.
+
+    The objects may have a ``message_count``. Each is computed once, and nothing is listed.
+    """
+    spark, draft = objects.sparkSession, change.work_folder(staging)
+    folder = Folder.at(spark, draft)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["name"], batch["content"]):
+                folder.write(name.as_py(), content.as_py())
+            yield batch.drop_columns("content")
+
+    count = F.col("message_count") if "message_count" in objects.columns else F.lit(None)
+    files = objects.select(
+        object_name(F.col("object_key")).alias("name"),
+        F.octet_length("payload").cast("bigint").alias("size_bytes"),
+        count.cast("bigint").alias("messages"),
+        F.col("payload").cast("binary").alias("content"),
+    )
+    written = files.mapInArrow(write, "name string, size_bytes bigint, messages bigint")
+    manifest = open_manifest(spark, staging)
+    entries = manifest.clustered(written.withColumn("modified_at", F.current_timestamp()))
+    added = manifest.add(change, entries).read()
+    change.publish_named(added, draft, staging)
+    return added
+
+
+def stage_objects(objects: DataFrame, staging: str, load_id: str) -> None:
+    """``add_objects`` as a change of its own, once per load."""
+    change = Change(objects.sparkSession, staging, load_id)
+    if not change.applied:
+        add_objects(change, objects, staging)
+        change.commit()
+
+
+def open_manifest(spark: SparkSession, staging: str) -> FileTable:
+    """The files that have been staged in a folder, one load after another."""
+    return FileTable(spark, f"{staging.rstrip('/')}/_loads/manifest", MANIFEST)
+
+
+def discover_objects(spark: SparkSession, staging: str) -> None:
+    """List the folder, and add to its manifest the files that were put there without an entry.
+
+    If a load is staged meanwhile, the listing cannot be trusted and is left to the next call.
+    """
+    change, manifest = Change(spark, staging, exclusive=True), open_manifest(spark, staging)
+    files = list_files(spark, Folder.at(spark, staging)).where("size_bytes > 0")
+    unknown = write_out(manifest.clustered(files.join(manifest.read(), "name", "left_anti")))
+    if not unknown.isEmpty():
+        manifest.add(change, unknown)
+        with suppress(ConflictError):
+            change.commit()
+
+
+def stream_manifest(spark: SparkSession, staging: str) -> DataFrame:
+    """The manifest as a stream, which remembers loads and not files."""
+    folder = Folder.at(spark, open_manifest(spark, staging).path)
+    folder.create()
+    return stream_files(spark, folder.uri, MANIFEST).where("size_bytes > 0")
+
+
 def list_objects(spark: SparkSession, staging: str) -> DataFrame:
     """The ``object_key`` and ``size_bytes`` of every staged file, empty ones included."""
     files = list_files(spark, Folder.at(spark, staging))
     return files.select(_object_key("name"), "size_bytes")
 
 
-def read_objects(spark: SparkSession, staging: str) -> DataFrame:
-    """The ``object_key``, ``modified_at``, ``payload`` and ``path`` of each non-empty file."""
-    return _as_objects(spark.read.load(staging, "binaryFile", recursiveFileLookup=True))
+def staged_files(spark: SparkSession, staging: str) -> DataFrame:
+    """A stored listing of the non-empty files that the folder holds now."""
+    folder = Folder.at(spark, staging)
+    if not folder.holds(""):
+        raise FileNotFoundError(folder.uri)
+    return write_out(list_files(spark, folder).where("size_bytes > 0"))
+
 
+def read_objects(spark: SparkSession, staging: str, files: DataFrame | None = None) -> DataFrame:
+    """The ``object_key``, ``modified_at``, ``payload`` and ``name`` of each of the listed ``files``,
+    which by default are all ``staged_files``.
+    """
+    folder = Folder.at(spark, staging)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, size = [], 0
+            for end, name in enumerate(batch["name"].to_pylist(), 1):
+                contents.append(folder.read(name))
+                size += len(contents[-1])
+                if size >= _CONTENT_BYTES_AT_ONCE or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("content", contents)
+                    contents, size = [], 0
 
-def stream_objects(spark: SparkSession, staging: str, files_per_batch: int = 200_000) -> DataFrame:
-    """The rows of ``read_objects`` as a stream that takes each file once, however old it is."""
-    files = spark.readStream.load(
-        staging,
-        "binaryFile",
-        BINARY_FILE,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=ANY_FILE_AGE,
+    files = dealt_for_reading(staged_files(spark, staging) if files is None else files)
+    return (
+        files.select("name", "modified_at")
+        .mapInArrow(read, "name string, modified_at timestamp, content binary")
+        .select(_object_key("name"), "modified_at", F.expr("string(content) AS payload"), "name")
     )
-    return _as_objects(files)
 
 
 def parse_events(
@@ -85,18 +170,32 @@ def parse_events(
     Member names are case-sensitive, a field that cannot be read is null on its own, and a
     non-string in a text field becomes its JSON text. Times are ISO-8601 text or epoch seconds.
     """
-    schema = _STAGED_EVENTS if keep_data else _STAGED_EVENTS_WITHOUT_DATA
-    payload = F.col("payload")
-    first_try = F.col("_first_try")
+    data = ", data map<string,string>" if keep_data else ""
+    # The time stays a variant until its JSON type has been looked at.
+    schema = f"array<struct<_seal string, application string, timestamp variant, type string{data}>>"
+    payload, first_try = F.col("payload"), F.col("_first_try")
     # Nearly every payload is settled by one parse. A fault may be a bad field or bad syntax, and
-    # it takes a second look to tell which.
-    events = (
-        F.when(first_try.fault.isNull() & F.forall(first_try.value, F.isnotnull), first_try.value)
-        .when(event_count(payload).isNotNull(), F.from_json(payload, schema, STRICT_OPTIONS))
-        .when(~is_blank(payload), F.array(F.lit(None)).cast(schema))
+    # it takes a second parse to tell which.
+    read_by_spark = F.when(F.forall(first_try, F.isnotnull), first_try).when(
+        _count_by_spark(payload).isNotNull(), F.from_json(payload, schema, STRICT_OPTIONS)
+    )
+    doubtful = F.when(F.col("_events").isNull() & may_exceed_limits(payload), payload)
+    with_text_times = second_look(
+        doubtful, _events_in, schema.replace("variant", "string"), alone=False
+    )
+    events = F.coalesce(
+        "_events",
+        F.transform(
+            with_text_times, lambda own: own.withField("timestamp", F.try_parse_json(own.timestamp))
+        ),
+        F.when(~is_blank(payload), F.array(F.lit(None)).cast(schema)),
+    )
+    exploded = (
+        with_sealed(objects, payload, "_first_try", schema)
+        .withColumn("_events", evaluated_once(read_by_spark))
+        .select(*carry, F.inline(events))
+        .drop("_seal")
     )
-    tried = objects.withColumn("_first_try", evaluated_once(parse_checked(payload, schema)))
-    exploded = tried.select(*carry, F.inline(events))
     sent = F.col("timestamp")
     parsed = (
         exploded.withColumn("_text", evaluated_once(string_value(sent)))
@@ -114,10 +213,36 @@ def event_time(sent: Column, text: Column) -> Column:
 
 def event_count(payload: Column) -> Column:
     """How many objects the payload's first JSON value is or holds; null if it is anything else."""
+    doubtful = F.when(may_exceed_limits(payload) & _count_by_spark(payload).isNull(), payload)
+    events = second_look(doubtful, _events_in, "array<struct<type string>>", alone=False)
+    return F.coalesce(F.array_size(events), _count_by_spark(payload))
+
+
+def _count_by_spark(payload: Column) -> Column:
     elements = F.from_json(payload, "array<struct<>>", STRICT_OPTIONS)
     return F.aggregate(elements, F.lit(0), lambda seen, event: F.when(event.isNotNull(), seen + 1))
 
 
+def _events_in(value: json_tokens.Value) -> list[dict] | None:
+    """The events of an object or an array of objects, with their times as JSON text."""
+    objects = list(json_tokens.elements(value)) if json_tokens.kind_of(value) == "array" else [value]
+    if any(json_tokens.kind_of(one) != "object" for one in objects):
+        return None
+    events = []
+    for members in map(json_tokens.members, objects):
+        application, time, kind, data = (
+            members.get(name, ["null"]) for name in ("application", "timestamp", "type", "data")
+        )
+        event = {"application": json_tokens.text_of(application), "type": json_tokens.text_of(kind)}
+        if len(time) == 1:
+            event["timestamp"] = time[0]
+        if json_tokens.kind_of(data) == "object":
+            entries = json_tokens.members(data).items()
+            event["data"] = [(key, json_tokens.text_of(entry)) for key, entry in entries]
+        events.append(event)
+    return events
+
+
 def _last_value_wins(data: Column) -> Column:
     """``from_json`` keeps repeated keys in a map, which other map functions reject."""
     keys = F.map_keys(data)
@@ -129,14 +254,5 @@ def _last_value_wins(data: Column) -> Column:
     return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(data)
 
 
-def _as_objects(files: DataFrame) -> DataFrame:
-    return files.select(
-        _object_key("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("payload"),
-        "path",
-    )
-
-
 def _object_key(path: str) -> Column:
     return percent_decoded(F.substring_index(path, "/", -1)).alias("object_key")

@@ -3,8 +3,9 @@
 The table itself is the memory of what was seen. Streaming state would have to hold every body for
 good, because a redelivery may come at any time.
 
-Redeliveries are counted in a narrow table beside it. They are scattered over all recent files, so
-counting them in the messages' own rows would rewrite a day's bodies in every micro-batch.
+Each message has one narrow row, which is kept up to date. Its body lies in a table beside that and
+is never rewritten. Both are partitioned by ranges of ids, and ids rise with time, so a micro-batch
+lists and opens only the last few partitions.
 """
 
 from dataclasses import dataclass
@@ -16,99 +17,78 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.session import cached
 from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
+from eventlake.sources.purge import purge_replaced
 from eventlake.streaming.runner import run_stream
 
-FIRST_DELIVERY = "message_id bigint, first_received timestamp, body string, first_day date"
-REDELIVERIES = "message_id bigint, last_received timestamp, repeats bigint"
+DELIVERED = (
+    "message_id bigint, first_received timestamp, last_received timestamp, deliveries bigint,"
+    " id_range int"
+)
+BODY = "message_id bigint, first_received timestamp, body string, id_range int"
+
+# The ranges wrap around, so that even random ids make only so many partitions.
+IDS_PER_RANGE = 2**22
+RANGES = 2**14
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """``firsts`` has one row per message, and ``repeats`` counts its further deliveries."""
+    """``messages`` has one row per message; ``bodies`` has each delivery that was once its first."""
 
-    firsts: FileTable
-    repeats: FileTable
+    messages: FileTable
+    bodies: FileTable
 
     def read(self) -> DataFrame:
         """Each message with its first and last arrival, its deliveries and its earliest body."""
-        repeats = (
-            self.repeats.read()
-            .groupBy("message_id")
-            .agg(F.max("last_received").alias("last_received"), F.sum("repeats").alias("repeats"))
-        )
-        messages = self.firsts.read().join(repeats, "message_id", "left")
-        return messages.select(
-            "message_id",
-            "first_received",
-            F.coalesce("last_received", "first_received").alias("last_received"),
-            (F.coalesce("repeats", F.lit(0)) + 1).alias("deliveries"),
-            "body",
-        )
+        messages, bodies = (table.read().drop("id_range") for table in (self.messages, self.bodies))
+        return messages.join(bodies, ["message_id", "first_received"])
 
 
 def open_first_deliveries(spark: SparkSession, path: str) -> Deliveries:
-    """The messages, partitioned by the day of their first arrival, and their redeliveries."""
+    """The messages and their bodies."""
     return Deliveries(
-        FileTable(spark, f"{path}/firsts", FIRST_DELIVERY, ["first_day"]),
-        FileTable(spark, f"{path}/repeats", REDELIVERIES),
+        FileTable(spark, f"{path}/messages", DELIVERED, ["id_range"]),
+        FileTable(spark, f"{path}/bodies", BODY, ["id_range"]),
     )
 
 
 def maintain_first_deliveries(
     messages: DataFrame, tables: Deliveries, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each message's earliest body, and count its other deliveries.
-
-    A stored file is rewritten only if a delivery turns up that is earlier than one that it holds.
-    """
+    """Keep each message's earliest body, its first and last arrival and its count of deliveries."""
+    table, bodies = tables.messages, tables.bodies
 
     def merge(batch: DataFrame, load_id: str) -> None:
-        change = Change(batch.sparkSession, tables.firsts.path, load_id)
+        change = Change(table.spark, table.path, load_id, exclusive=True)
         if change.applied:
             return
-        with cached(_arrivals(batch, tables.firsts)) as arrivals:
-            _add_repeats(change, arrivals, tables.repeats)
-            _add_firsts(change, arrivals, tables.firsts)
+        with cached(_arrivals(batch)) as arrivals, cached(table.files_in(arrivals)) as touched:
+            stored = table.read_files(touched)
+            known = stored.select("message_id", F.col("first_received").alias("stored_at"))
+            compared = arrivals.join(known, "message_id", "left")
+            earliest = compared.where("stored_at IS NULL OR first_received < stored_at")
+            bodies.add(change, bodies.clustered(earliest))
+            table.add(change, table.clustered(_added_up(stored.unionByName(arrivals.drop("body")))))
+            table.retire(change, touched)
         change.commit()
+        purge_replaced(table.spark, change.moves)
 
     return run_stream(messages, checkpoint, merge, every)
 
 
-def _arrivals(batch: DataFrame, firsts: FileTable) -> DataFrame:
-    """One row per message of the batch. A known one has its ``stored_at`` time and ``file``."""
-    # Ids rise with time, so their range lets the scan skip most of the stored files.
-    low, high = map(F.lit, batch.agg(F.min("message_id"), F.max("message_id")).first())
-    known = (
-        firsts.read_with_file()
-        .where(F.col("message_id").between(low, high))
-        .select("message_id", F.col("first_received").alias("stored_at"), "file")
-    )
-    arrived = batch.groupBy("message_id").agg(
+def _arrivals(batch: DataFrame) -> DataFrame:
+    id_range = F.pmod(F.floor(F.col("message_id") / IDS_PER_RANGE), F.lit(RANGES)).cast("int")
+    return batch.groupBy("message_id", id_range.alias("id_range")).agg(
         F.min_by("body", "received_at").alias("body"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
         F.count("*").alias("deliveries"),
     )
-    return arrived.join(known, "message_id", "left")
-
-
-def _add_repeats(change: Change, arrivals: DataFrame, repeats: FileTable) -> None:
-    counts = arrivals.select(
-        "message_id",
-        F.greatest("last_received", "stored_at").alias("last_received"),
-        (F.col("deliveries") - F.col("file").isNull().cast("int")).alias("repeats"),
-    )
-    repeats.add(change, repeats.clustered(counts.where("repeats > 0")))
 
 
-def _add_firsts(change: Change, arrivals: DataFrame, firsts: FileTable) -> None:
-    rows = arrivals.where("file IS NULL OR first_received < stored_at").select(
-        "message_id", "first_received", "body", F.to_date("first_received").alias("first_day")
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("message_id", "id_range").agg(
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+        F.sum("deliveries").alias("deliveries"),
     )
-    overtaken = arrivals.where("first_received < stored_at").select("message_id", "file")
-    if not overtaken.isEmpty():
-        outdated = overtaken.select("file").distinct()
-        neighbours = firsts.read_files(outdated).join(overtaken, "message_id", "left_anti")
-        rows = rows.unionByName(neighbours)
-        firsts.retire(change, outdated)
-    firsts.add(change, firsts.clustered(rows))

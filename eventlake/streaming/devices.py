@@ -12,10 +12,11 @@ from eventlake.sources.file_table import FileTable
 from eventlake.streaming.runner import run_stream
 
 SESSION_GAP_SECONDS = 30 * MINUTE
+DEVICE_BUCKETS = 64
 
 DEVICE_STATE = (
     "application string, device string, events bigint, first_seen timestamp, last_seen timestamp,"
-    " release string, release_seen timestamp"
+    " release string, release_seen timestamp, bucket int"
 )
 SESSION_PIECE = (
     "application string, device string, session_start timestamp, session_end timestamp,"
@@ -27,18 +28,27 @@ _DEVICE_DAY = ("event_day", *_DEVICE)
 
 def open_device_states(spark: SparkSession, path: str) -> FileTable:
     """One row per application and device. ``release_seen`` is when its release was reported."""
-    return FileTable(spark, path, DEVICE_STATE)
+    return FileTable(spark, path, DEVICE_STATE, ["bucket"], keep_replaced=False)
 
 
 def maintain_device_states(
-    events: DataFrame, table: FileTable, checkpoint: str, *, every: str | None = None
+    events: DataFrame,
+    table: FileTable,
+    checkpoint: str,
+    *,
+    buckets: int = DEVICE_BUCKETS,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each device's event count, lifetime and latest release, by event time."""
+    """Keep each device's event count, lifetime and latest release, by event time.
+
+    Devices are hashed into ``buckets``, and a micro-batch opens and rewrites only those of its own
+    devices. Choose the number for the size of the fleet, and keep it for the life of the table.
+    """
 
     def merge(batch: DataFrame, load_id: str) -> None:
         table.upsert(
             _fold_states(batch),
-            _DEVICE,
+            [*_DEVICE, "bucket"],
             lambda stored, new: _fold_states(stored.unionByName(new)),
             load_id,
         )
@@ -46,6 +56,7 @@ def maintain_device_states(
     time, release = F.col("timestamp"), identifier("release")
     sightings = _device_events(events).select(
         *_DEVICE,
+        F.pmod(F.xxhash64(*_DEVICE), F.lit(buckets)).cast("int").alias("bucket"),
         F.lit(1).alias("events"),
         time.alias("first_seen"),
         time.alias("last_seen"),
@@ -60,7 +71,7 @@ def open_session_pieces(spark: SparkSession, path: str) -> FileTable:
 
     They are cut at midnight and between full files, so that a late event rewrites very little.
     """
-    return FileTable(spark, path, SESSION_PIECE, ["event_day"])
+    return FileTable(spark, path, SESSION_PIECE, ["event_day"], keep_replaced=False)
 
 
 def maintain_sessions(
@@ -107,7 +118,7 @@ def _device_events(events: DataFrame) -> DataFrame:
 
 def _fold_states(states: DataFrame) -> DataFrame:
     latest = F.max(F.struct("release_seen", "release"))
-    return states.groupBy(*_DEVICE).agg(
+    return states.groupBy(*_DEVICE, "bucket").agg(
         F.sum("events").alias("events"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

@@ -20,8 +20,8 @@ from eventlake.schemas import MESSAGE
 from eventlake.session import cached
 from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
-from eventlake.sources.staging import write_objects
-from eventlake.streaming.runner import run_stream
+from eventlake.sources.staging import add_objects
+from eventlake.streaming.runner import require_balance, run_stream
 
 # A busy window is divided into lanes of about this many batches, each filled by its own task.
 BATCHES_PER_LANE = 50
@@ -47,20 +47,21 @@ def land_messages(
 ) -> StreamingQuery:
     """Stage every body that is a JSON object, and quarantine the others.
 
-    The staged files, quarantined rows and receipts of a micro-batch are published as one change.
+    A micro-batch's staged files, manifest entries, quarantined rows and receipts are published as
+    one change, and only if the staged and the quarantined messages add up to all.
     """
 
     def land(batch: DataFrame, load_id: str) -> None:
         change = Change(batch.sparkSession, staging, load_id)
-        if change.applied or batch.isEmpty():
+        if change.applied or not (messages := batch.count()):
             return
         with cached(_check_and_batch(batch, policy, f"batch-{load_id}")) as landed:
-            quarantine.add(change, quarantine.clustered(landed.where("NOT accepted")))
+            refused = quarantine.add(change, quarantine.clustered(landed.where("NOT accepted")))
             accepted = landed.where("accepted")
             batches = pack_batches(accepted, ["window_start", "lane", "batch_key"])
-            draft = change.work_folder(staging)
-            write_objects(batches.withColumnRenamed("batch_key", "object_key"), draft)
-            change.publish(draft, staging)
+            files = add_objects(change, batches.withColumn("object_key", batches.batch_key), staging)
+            staged = files.agg(F.sum("messages")).first()[0] or 0
+            require_balance(messages, staged + refused.read().count())
             if receipts is not None:
                 receipts.add(change, accepted)
         change.commit()

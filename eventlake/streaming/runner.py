@@ -12,6 +12,16 @@ from eventlake.sources.folders import Folder
 BatchHandler = Callable[[DataFrame, str], object]
 
 
+class UnbalancedLoadError(RuntimeError):
+    """What a load has written does not account for its messages. Nothing was published."""
+
+
+def require_balance(messages: int, written: int) -> None:
+    """Stop a load, before its commit, that has lost or invented rows."""
+    if messages != written:
+        raise UnbalancedLoadError(f"the load has {messages} messages, but {written} were written")
+
+
 def run_stream(
     rows: DataFrame,
     checkpoint: str,

@@ -4,14 +4,15 @@ A stream-to-stream join would need a watermark to bound its state, and would the
 So slow calls and errors are stored by day, and each micro-batch is joined with the days it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.events import attribute, duration_ms, identifier, is_error
 from eventlake.functions.times import DAY, MICROS_PER_SECOND, micros_between, period_number
 from eventlake.operators.copies import repeat_rows
-from eventlake.session import cached
+from eventlake.operators.joins import broadcast_if_small
+from eventlake.session import cached, shuffle_partitions
 from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
 from eventlake.streaming.runner import run_stream
@@ -25,6 +26,10 @@ _SIGNAL = (
     "application string, session string, timestamp timestamp, duration_ms bigint, code string,"
     " count bigint, day_number bigint"
 )
+_PERIOD = ["application", "session", "period"]
+
+# A session's period with more calls than this is divided among several tasks.
+CALLS_PER_SALT = 100
 
 
 def open_slow_call_errors(spark: SparkSession, path: str) -> FileTable:
@@ -54,10 +59,8 @@ def match_slow_calls(
         with cached(batch.groupBy(*batch.columns).count()) as new:
             days = new.select(F.explode(days_in_reach).alias("day_number"))
             old = seen.read_files(seen.files_in(days))
-            with_new_call = _pair_up(new, old.unionByName(new), within_seconds)
-            with_old_call = _pair_up(old, new, within_seconds)
-            found = repeat_rows(with_new_call.unionByName(with_old_call), "count")
-            pairs.add(change, pairs.clustered(found))
+            both = old.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+            pairs.add(change, pairs.clustered(repeat_rows(new_pairs(both, within_seconds), "count")))
             seen.add(change, seen.clustered(new))
         change.commit()
 
@@ -70,29 +73,45 @@ def match_slow_calls(
     return run_stream(signals, checkpoint, match, every)
 
 
-def _pair_up(call_signals: DataFrame, error_signals: DataFrame, within_seconds: int) -> DataFrame:
-    """Join on the clock period too, so a call only meets the errors of its own and the next."""
+def new_pairs(signals: DataFrame, within_seconds: int) -> DataFrame:
+    """The pairs in which the call or the error ``is_new``, each with its ``count``.
+
+    The join is on the clock period too, so a call only meets the errors of its own and the next.
+    The calls of a busy period are salted, and its errors are copied to every salt.
+    """
     period = period_number("timestamp", within_seconds)
-    calls = call_signals.where("duration_ms IS NOT NULL").select(
+    calls = signals.where("duration_ms IS NOT NULL").select(
         "application",
         "session",
         F.explode(F.array(period, period + 1)).alias("period"),
         F.col("timestamp").alias("slow_time"),
         "duration_ms",
         F.col("count").alias("calls"),
+        F.col("is_new").alias("new_call"),
     )
-    errors = error_signals.where("duration_ms IS NULL").select(
+    errors = signals.where("duration_ms IS NULL").select(
         "application",
         "session",
         period.alias("period"),
         F.col("timestamp").alias("error_time"),
         F.col("code").alias("error_code"),
         F.col("count").alias("errors"),
+        F.col("is_new").alias("new_error"),
     )
+    needed = calls.groupBy(*_PERIOD).agg(F.ceil(F.count("*") / CALLS_PER_SALT).alias("salts"))
+    busy, salts = broadcast_if_small(needed.where("salts > 1")), F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        # The pairs are far larger than their input, by whose size Spark would merge the tasks.
+        rows = side.join(busy, _PERIOD, "left").withColumn("salt", salt).drop("salts")
+        return rows.repartition(shuffle_partitions(side.sparkSession), *_PERIOD, "salt")
+
     delay = micros_between("slow_time", "error_time")
     return (
-        calls.join(errors, ["application", "session", "period"])
+        salted(calls, F.pmod(F.xxhash64("slow_time", "duration_ms"), salts))
+        .join(salted(errors, F.explode(F.sequence(F.lit(0), salts - 1))), [*_PERIOD, "salt"])
         .where(delay.between(0, within_seconds * MICROS_PER_SECOND))
+        .where("new_call OR new_error")
         .withColumn("count", F.col("calls") * F.col("errors"))
-        .drop("period", "calls", "errors")
+        .drop("period", "salt", "calls", "errors", "new_call", "new_error")
     )

@@ -1,15 +1,20 @@
-"""Consuming the staging folder one file at a time."""
+"""Consuming the staging folder load by load, as a stream of its manifest.
+
+A run costs what its new files hold, however many came before. Files that another writer put there
+are in no manifest. ``discover`` lists the folder for them when the stream starts; turn it off if
+only this library stages.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.plans.build import staged_lake_rows
 from eventlake.schemas import STAGED_OBJECT
 from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
-from eventlake.sources.folders import Folder
-from eventlake.sources.staging import stream_objects
-from eventlake.streaming.runner import run_stream
+from eventlake.sources.staging import discover_objects, read_objects, stream_manifest
+from eventlake.streaming.runner import require_balance, run_stream
 
 
 def build_incrementally(
@@ -18,15 +23,30 @@ def build_incrementally(
     checkpoint: str,
     *,
     keep_data: bool = False,
+    archive: str | None = None,
+    discover: bool = True,
     every: str | None = None,
 ) -> StreamingQuery:
     """Add the events of each staged file to the lake once. Late events join their own day.
 
-    The files stay where they are, so the stream lists and remembers all of them. Where they may be
-    moved, ``plans.build.drain_staging`` does without either.
+    A load whose files say how many messages they hold is published only if it has that many rows.
+    With an ``archive``, its files move there in the same change.
     """
-    rows = staged_lake_rows(stream_objects(lake.spark, staging), keep_data=keep_data)
-    return run_stream(rows, checkpoint, lake.append, every)
+
+    def build(files: DataFrame, load_id: str) -> None:
+        change = Change(lake.spark, lake.path, load_id)
+        if change.applied:
+            return
+        objects = read_objects(lake.spark, staging, files)
+        added = lake.add(change, lake.clustered(staged_lake_rows(objects, keep_data=keep_data)))
+        messages, all_known = files.agg(F.sum("messages"), F.every(F.isnotnull("messages"))).first()
+        if all_known:
+            require_balance(messages, added.read().count())
+        if archive:
+            change.retire(files, staging, archive)
+        change.commit()
+
+    return run_stream(_new_files(lake.spark, staging, discover), checkpoint, build, every)
 
 
 def open_consumed_objects(spark: SparkSession, path: str) -> FileTable:
@@ -35,20 +55,31 @@ def open_consumed_objects(spark: SparkSession, path: str) -> FileTable:
 
 
 def consume_and_archive(
-    staging: str, output: FileTable, archive: str, checkpoint: str, *, every: str | None = None
+    staging: str,
+    output: FileTable,
+    archive: str,
+    checkpoint: str,
+    *,
+    discover: bool = True,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Store each staged file's content in ``output``, then move the file to ``archive``.
 
     Both happen in one change, so a restart finishes the moves without reading any file again.
     Empty files have no content to store, and stay behind.
     """
-    name = Folder.at(output.spark, staging).relative_name("path")
 
-    def consume(objects: DataFrame, load_id: str) -> None:
+    def consume(files: DataFrame, load_id: str) -> None:
         change = Change(output.spark, output.path, load_id)
         if not change.applied:
-            stored = output.add(change, objects.withColumn("name", name))
-            change.retire(stored.read(), staging, archive)
+            output.add(change, read_objects(output.spark, staging, files))
+            change.retire(files, staging, archive)
             change.commit()
 
-    return run_stream(stream_objects(output.spark, staging), checkpoint, consume, every)
+    return run_stream(_new_files(output.spark, staging, discover), checkpoint, consume, every)
+
+
+def _new_files(spark: SparkSession, staging: str, discover: bool) -> DataFrame:
+    if discover:
+        discover_objects(spark, staging)
+    return stream_manifest(spark, staging)

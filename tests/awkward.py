@@ -9,8 +9,10 @@ from datetime import datetime, timedelta, timezone
 
 from tests.support import utc
 
+LONG_NAME = "長" * 100
 APPLICATIONS = ["shop"] * 8 + ["007", "a/b=c %2F+", "it's ${x}\\{[*]}", "naïve🙂", "Shop", "", None]
-SERVED = ["shop", "007", "a/b=c %2F+", "it's ${x}\\{[*]}", "idle", "sh*"]
+APPLICATIONS += [LONG_NAME]
+SERVED = ["shop", "007", "a/b=c %2F+", "it's ${x}\\{[*]}", "idle", "sh*", LONG_NAME]
 ODD_TYPES = ["eRRor", "0", "2", "3", "Error\n", 'a,"b"', "", None]
 TYPES = ["Error", "Performance"] * 4 + ["Trace", *ODD_TYPES]
 

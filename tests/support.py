@@ -4,7 +4,7 @@ import io
 import json
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
@@ -120,20 +120,20 @@ def stopping(point: str) -> Iterator[None]:
     def stop(*_: object) -> None:
         raise RuntimeError("simulated stop")
 
-    def stop_amid_last_moves(change: changes.Change) -> None:
-        steps_left = len(change._moves)
+    def stop_amid_last_moves(change: changes.Change, *time: datetime) -> None:
+        steps_left = len(change.moves)
 
-        def move_all_but_the_last(files, source, target) -> None:
+        def move_all_but_the_last(files, *places) -> None:
             nonlocal steps_left
             steps_left -= 1
-            move_files(files if steps_left else files.limit(1), source, target)
+            move_files(files if steps_left else files.limit(1), *places)
 
         patch.setattr(changes, "move_files", move_all_but_the_last)
-        patch.setattr(changes.Change, "_mark_applied", stop)
-        commit(change)
+        patch.setattr(changes.Journal, "_mark_done", stop)
+        commit(change, *time)
 
-    def commit_then_stop(change: changes.Change) -> None:
-        commit(change)
+    def commit_then_stop(change: changes.Change, *time: datetime) -> None:
+        commit(change, *time)
         stop()
 
     commits = [stop, stop_amid_last_moves, commit_then_stop]
@@ -142,6 +142,27 @@ def stopping(point: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def overtaken_by(rival: Callable[[], object]) -> Iterator[None]:
+    """A block in which ``rival`` runs from start to end just before the first commit."""
+    commit = changes.Change.commit
+
+    def commit_late(change: changes.Change, *time: datetime) -> None:
+        patch.undo()
+        rival()
+        commit(change, *time)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(changes.Change, "commit", commit_late)
+        yield
+
+
+def stored_files(folder: Path | str, suffix: str = ".parquet") -> list[Path]:
+    """All files of a table's rows that exist, replaced and unpublished ones included."""
+    files = Path(folder).rglob(f"*{suffix}")
+    return [path for path in files if not path.parent.name.startswith("names-")]
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from eventlake.schemas import ACCESS_LOG_MEMBERS
 from eventlake.sources.access_log import AccessLog
 from eventlake.sources.inputs import read_input
-from tests.support import assert_same_rows, data_files, tuples, utc
+from tests.support import assert_same_rows, data_files, stored_files, tuples, utc
 
 TIME_FORMAT = "%d/%b/%Y:%H:%M:%S %z"
 
@@ -42,3 +42,17 @@ def test_expiry_leaves_exactly_the_recent_records(spark, tmp_path, awkward_data,
     files = data_files(tmp_path)
     assert log.expire(as_of).where("expired > 0").isEmpty()
     assert data_files(tmp_path) == files
+
+
+def test_expiry_reads_only_the_boundary_day_and_frees_the_storage(spark, tmp_path, awkward_data):
+    requests = read_input(spark, awkward_data, "gateway_requests")
+    log = AccessLog(spark, str(tmp_path))
+    log.append(requests, "load")
+    # An emptied day would be missing from the report if its files were read.
+    for path in (tmp_path / "log_day=2025-01-01").iterdir():
+        path.write_text("")
+    cutoff = utc("2024-12-14T12:00:00")
+    report = tuples(log.expire(cutoff + timedelta(days=30)))
+    assert sum(kept + expired for _, kept, expired in report) == requests.count()
+    lines = [line for path in stored_files(tmp_path, ".c000.json") for line in path.open("rb")]
+    assert lines and all(time_of(json.loads(line)["requestTime"]) >= cutoff for line in lines)

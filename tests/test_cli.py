@@ -101,3 +101,22 @@ def test_named_queries_and_log_expiry(spark, tmp_path, run, awkward_data):
     assert log.read().count() == read_input(spark, awkward_data, "gateway_requests").count()
     run("expire-log --log @log --as-of 2030-01-01")
     assert log.read().isEmpty()
+
+
+def test_a_saved_report_runs_by_name_once_the_catalog_has_forgotten_it(spark, tmp_path, run):
+    served = "--lake @system/lake --database reports --applications shop"
+    run("load --queue @queue --root @system --database reports --applications shop")
+    run(f"save-report {served} --report total --statement 'SELECT count(*) AS n FROM app_events'")
+    spark.sql("DROP VIEW reports.app_events")
+    spark.sql("DROP TABLE reports.app_events_stored")
+    assert read_export(spark, run(f"list-reports {served} --export @out")).first().name == "total"
+    assert tuples(read_export(spark, run(f"run-report {served} --report total --export @out"))) == [(2,)]
+    assert run(f"run-reports {served} --output @out").startswith("total file:")
+
+
+def test_erasing_and_purging(spark, tmp_path, run):
+    deliver(tmp_path / "users", "user string", [("oops",)])
+    run("archive --queue @queue --archive @archive --checkpoint @archiving")
+    run("erase --archive @archive --source @users")
+    assert spark.read.parquet(f"{tmp_path}/archive").count() == 2
+    assert read_export(spark, run("purge --folder @archive --as-of 2100-01-01 --export @out")).isEmpty()

@@ -7,19 +7,31 @@ from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from eventlake.plans import maintenance
-from eventlake.plans.build import drain_backlog, drain_staging, rebuild_lake, staged_lake_rows
+from eventlake.plans.adoption import adopt_lake
+from eventlake.plans.build import drain_staging, rebuild_lake, staged_lake_rows
 from eventlake.plans.reruns import drop_rerun_files
 from eventlake.schemas import EVENT, LAKE, LAKE_FILE_ROW
 from eventlake.session import overridden
-from eventlake.sources import file_table
-from eventlake.sources.lake import open_lake, read_days
-from eventlake.sources.staging import read_objects
+from eventlake.sources import file_table, staging
+from eventlake.sources.changes import ConflictError
+from eventlake.sources.lake import folder_name, open_lake, read_days
+from eventlake.sources.purge import purge
 from eventlake.streaming.staging import build_incrementally
-from tests.support import assert_same_rows, data_files, frame, plan_of, tuples, utc
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    frame,
+    overtaken_by,
+    plan_of,
+    stored_files,
+    tuples,
+    utc,
+)
 
 FIRST, SECOND, THIRD = (utc(f"2025-01-0{day}T10:30:00") for day in (1, 2, 3))
 
@@ -57,7 +69,7 @@ def test_a_rebuild_writes_one_file_per_partition_and_adds_nothing_twice(spark, t
         f"events/application=a/timestamp_year=2025/timestamp_month=1/timestamp_day={day}"
         for day in (1, 2)
     ]
-    assert pq.read_schema(tmp_path / "lake" / files[0]).names == ["timestamp", "type"]
+    assert pq.read_schema(tmp_path / "lake" / files[0]).names[:2] == ["timestamp", "type"]
 
 
 def test_the_ends_of_the_calendar_and_bytes_that_are_no_utf8_stop_no_build(spark, tmp_path):
@@ -70,11 +82,12 @@ def test_the_ends_of_the_calendar_and_bytes_that_are_no_utf8_stop_no_build(spark
     assert_same_rows(lake.read(), [*expected, (None,) * 7])
 
 
-def test_the_build_is_one_shuffle_without_python(spark, tmp_path, lake):
+def test_the_build_shuffles_only_names_and_rows_and_lists_files_in_tasks(spark, tmp_path, lake):
     stage(tmp_path / "staging", "1.json", FIRST)
-    plan = plan_of(lake.clustered(staged_lake_rows(read_objects(spark, f"{tmp_path}/staging"))))
-    assert plan.count("Exchange") == 1
-    assert "Python" not in plan
+    rows = lake.clustered(staged_lake_rows(staging.read_objects(spark, f"{tmp_path}/staging")))
+    assert plan_of(rows).count("Exchange") == 2
+    assert "Exchange hashpartitioning(name" in plan_of(rows)
+    assert not any(name.endswith(".json") for name in rows.inputFiles())
 
 
 def test_a_very_large_partition_is_written_by_several_tasks(spark, lake, monkeypatch):
@@ -113,16 +126,57 @@ def test_draining_adds_each_file_once_and_empties_staging(tmp_path, lake, crash)
     assert data_files(tmp_path / "archive") == {"1.json", "2.json", "3.json"}
 
 
-def test_a_backlog_is_drained_one_subfolder_at_a_time(tmp_path, lake, crash):
-    arguments = (f"{tmp_path}/staging", lake, f"{tmp_path}/archive")
-    for subfolder in ("", "00", "ff"):
-        stage(tmp_path / "staging" / subfolder, "1.json", FIRST)
+def test_a_build_by_manifest_neither_lists_nor_opens_earlier_files(spark, tmp_path, lake, monkeypatch):
+    monkeypatch.delattr(staging, "list_files")
+    folder = tmp_path / "staging"
+    for load, time in enumerate([FIRST, SECOND]):
+        payload = stage(tmp_path / "made", "any.json", time).read_text()
+        objects = frame(spark, "object_key string, payload string", [(f"{load}.json", payload)])
+        staging.stage_objects(objects, str(folder), str(load))
+        build_incrementally(str(folder), lake, f"{tmp_path}/checkpoint", discover=False)
+        for name in data_files(folder):
+            (folder / name).write_text("spoiled after it was read")
+    assert_same_rows(lake.read(), [stored(FIRST), stored(SECOND)])
+
+
+@pytest.mark.parametrize("rival", [maintenance.compact, maintenance.repair_days])
+def test_of_overlapping_rewrites_the_later_publishes_nothing(spark, lake, rival):
+    loads = [[stored(FIRST, day=2)] * 5] * 2
+    fill(lake, *loads)
+    with overtaken_by(lambda: rival(lake)), pytest.raises(ConflictError):
+        maintenance.compact(lake)
+    assert lake.append(frame(spark, LAKE, [stored(THIRD)]), "next")
+    assert_same_rows(lake.read().select("timestamp"), [(FIRST,)] * 10 + [(THIRD,)])
+
+
+def test_a_load_may_overlap_a_compaction_or_its_own_retry(spark, lake):
+    fill(lake, [stored(FIRST)], [stored(FIRST)])
+    rows = frame(spark, LAKE, [stored(FIRST)])
+    with overtaken_by(lambda: lake.append(rows, "beside")):
+        maintenance.compact(lake)
+    with overtaken_by(lambda: lake.append(rows, "retried")):
+        lake.append(rows, "retried")
+    assert_same_rows(lake.read(), [stored(FIRST)] * 4)
+
+
+def test_a_lake_written_with_pandas_is_adopted_once(spark, tmp_path, lake, crash):
+    nanoseconds = pd.Timestamp("1969-12-31T23:59:59.999999999")
+    files = {
+        "application=None/timestamp_year=nan/a": (pd.NaT, None, None, *[float("nan")] * 3),
+        "application=None/timestamp_year=1/b": (nanoseconds, "x", "None", 1970, 1, 1),
+        "application=ops/cron/timestamp_year=1/c": (nanoseconds, "x", "ops/cron", 1970.0, 1, 1),
+    }
+    for name, row in files.items():
+        (tmp_path / "old" / name).parent.mkdir(parents=True)
+        columns = [column for column in lake.columns if column != "data"]
+        pd.DataFrame([row] * 2, columns=columns).to_parquet(tmp_path / "old" / name)
     with crash():
-        drain_backlog(*arguments)
-    assert data_files(tmp_path / "staging") >= {"1.json", "ff/1.json"}
-    drain_backlog(*arguments)
-    assert_same_rows(lake.read(), [stored(FIRST)] * 3)
-    assert data_files(tmp_path / "archive") == {"1.json", "00/1.json", "ff/1.json"}
+        adopt_lake(f"{tmp_path}/old", lake)
+    adopt_lake(f"{tmp_path}/old", lake)
+    time = utc("1969-12-31T23:59:59.999999")
+    expected = [(time, "x", None, name, 1970, 1, 1) for name in ("None", "ops/cron")]
+    assert_same_rows(lake.read(), [*expected, (None,) * 7] * 2)
+    assert data_files(tmp_path / "old") == set(files)
 
 
 def test_appending_leaves_old_files_alone_and_can_start_keeping_data(spark, lake):
@@ -173,14 +227,15 @@ def test_compacted_files_are_sorted_by_time(lake):
     assert times == sorted(row[0] for row in rows)
 
 
-def test_a_name_that_no_folder_can_have_stops_no_load(spark, lake):
-    usable = ["x" * 243, "/" * 81, "..", "_a"]
-    unusable = ["x" * 244, "x" * 245, "/" * 82, "a\0", "a._COPYING_", "__HIVE_DEFAULT_PARTITION__"]
-    events = frame(spark, EVENT, [(name, FIRST, name, None) for name in usable + unusable])
-    maintenance.append_events(lake, events, "load")
-    stored_as = dict(tuples(lake.read().select("type", "application")))
-    assert [name for name in usable + unusable if stored_as[name] == name] == usable
-    assert len(set(stored_as.values())) == len(stored_as)
+def test_a_name_that_no_folder_can_have_comes_back_unchanged(spark, lake):
+    names = ["x" * 243, "x" * 244, "/" * 81, "/" * 82, "長" * 100, "..", "_a", "a\0", "a._COPYING_"]
+    names += ["", "__HIVE_DEFAULT_PARTITION__", folder_name("x" * 244)]
+    rows = [stored(FIRST, application=name) for name in names]
+    fill(lake, rows, rows)
+    maintenance.compact(lake)
+    assert_same_rows(lake.read(), rows * 2)
+    assert_same_rows(read_days(lake, names, FIRST.date(), FIRST.date()), rows * 2)
+    assert_same_rows(lake.files().select("application"), [(folder_name(name),) for name in names])
 
 
 def test_repair_empties_wrong_partitions_and_spares_right_ones(lake, crash):
@@ -207,13 +262,13 @@ def test_rolling_up_neither_doubles_nor_loses_counts(spark, tmp_path, lake, cras
     assert_same_rows(lake.read(), raw)
 
 
-def test_a_rolled_up_load_stores_only_recent_rows_and_counts_once(spark, tmp_path, lake):
+def test_rolling_up_and_purging_leave_no_old_raw_file(spark, tmp_path, lake):
     summary = maintenance.open_hourly_summary(spark, f"{tmp_path}/summary")
-    rows = frame(spark, LAKE, [stored(FIRST), stored(SECOND)])
-    for _ in range(2):
-        maintenance.load_rolled_up(rows, lake, summary, SECOND, "history")
-    assert tuples(summary.read().select("events")) == [(1,)]
-    assert tuples(lake.read()) == [stored(SECOND)]
+    fill(lake, [stored(FIRST), stored(SECOND)])
+    maintenance.roll_up(lake, summary, SECOND)
+    assert tuples(purge(spark, lake.path).select("deleted")) == [(True,)]
+    (left,) = stored_files(lake.path)
+    assert pq.ParquetFile(left).read()["timestamp"].to_pylist() == [SECOND]
 
 
 def test_superseded_files_agree_with_comparing_all_files(spark, lake):

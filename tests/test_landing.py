@@ -2,13 +2,18 @@
 
 import itertools
 import json
+import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from eventlake.operators import batching
 from eventlake.operators.batching import BatchPolicy
+from eventlake.plans.erasure import erase_users
 from eventlake.plans.replay import open_batch_audit, replay_messages
 from eventlake.plans.salvage import open_fragments, salvage_objects, split_spoiled
 from eventlake.plans.validation import open_checked_messages
@@ -24,7 +29,9 @@ from tests.support import (
     deliver,
     frame,
     input_records,
+    plan_of,
     records,
+    stored_files,
     tuples,
     utc,
     verdict_of,
@@ -121,6 +128,47 @@ def test_a_replay_can_be_repeated_but_not_contradicted(spark, tmp_path):
         replay_messages(messages, f"{tmp_path}/staging", audit, BatchPolicy(3))
 
 
+def test_a_replay_shuffles_bodies_once_and_divides_floods_among_lanes(spark, monkeypatch):
+    monkeypatch.setattr(batching, "MESSAGES_PER_LANE", 70)
+    rng, policy = random.Random(3), BatchPolicy(10)
+    rows = [(n, NOON + timedelta(seconds=n * 7 % 400), str(n) if n % 9 else None) for n in range(300)]
+    rows += rng.choices(rows, k=200) + rows[5:6] * 400
+    messages = frame(spark, MESSAGE, rows)
+    slots = batching.plan_slots(messages, policy)
+    keys = ["window_start", "batch_seq", "lane"]
+    batches = batching.pack_batches(batching.fill_slots(slots, messages, policy), keys)
+    assert "body" not in slots.columns
+    assert len(re.findall(r"\bExchange", plan_of(batches))) == 1
+
+    rows.sort(key=lambda row: (row[1], row[0]))
+    windows = itertools.groupby(rows, lambda row: row[1].minute // 5)
+    in_order = [batch for _, window in windows for batch in itertools.batched(window, 10)]
+    expected = [f"[{','.join(body or '' for *_, body in batch)}]" for batch in in_order]
+    assert [row[-1] for row in sorted(tuples(batches))] == expected
+
+
+def test_erasure_leaves_no_body_of_the_users_in_any_file(spark, tmp_path, crash):
+    # The users are made up for this test.
+    erased = ['{"DATA":{"user":"x","User":"\\u00e9va"}}', '{"data":{"user":"bo', '["xévax"]']
+    kept = [None, '{"data":{"user":"bo","USER":"x"}}', '{"user":"bo"}', '{"data":{"user":"bob"}}']
+    kept += ['{"data":"{\\"user\\":\\"bo\\"}"}', '{"data":{"user":7}}', "b"]
+    rows = [(n, NOON, body) for n, body in enumerate(erased + kept)] + [(99, NOON + timedelta(1), "")]
+    deliver(tmp_path / "queue", MESSAGE, rows * 2)
+    archive = landing.open_message_archive(spark, f"{tmp_path}/archive")
+    messages = stream_files(spark, f"{tmp_path}/queue", MESSAGE)
+    landing.archive_messages(messages, archive, f"{tmp_path}/checkpoint")
+    before = data_files(archive.path)
+
+    users = frame(spark, "user string", [("éva",), ("bo",), ("7",), ("",), (None,)])
+    with crash():
+        erase_users(archive, users)
+    assert erase_users(archive, users).where("NOT deleted").isEmpty()
+    assert_same_rows(landing.read_archive(archive).drop("day_prefix"), rows[len(erased) :] * 2)
+    assert len(before & data_files(archive.path)) == 1
+    for path in stored_files(archive.path):
+        assert not set(erased) & set(pq.ParquetFile(path).read()["body"].to_pylist())
+
+
 def test_consuming_and_archiving_resume_wherever_they_stop(spark, tmp_path, crash):
     (tmp_path / "staging").mkdir()
     files = {"a.json": "[]", "b c.json": "[]", "d.json": "cut {"}

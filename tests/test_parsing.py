@@ -6,10 +6,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from eventlake.analytics.ingestion import path_census
+from eventlake.functions import json_tokens
 from eventlake.functions.times import parse_access_time, parse_declared, parse_iso
 from eventlake.plans.staging_audit import with_state
 from eventlake.plans.validation import classify_messages, decode_events
 from eventlake.queries.ingestion import body_path_census
+from eventlake.schemas import MESSAGE
 from eventlake.sources.staging import parse_events
 from tests.support import assert_same_rows, frame, input_records, tuples, utc, verdict_of
 
@@ -46,7 +49,7 @@ def damaged(sound, count):
         text = sound
         for _ in range(rng.randint(1, 3)):
             at = rng.randrange(len(text) + 1)
-            inserted = rng.choice(["", *'{}[],:"\\ 0e.-\n'])
+            inserted = rng.choice(["", *'{}[],:"\\ 0e.-\n', '],"value":[', '],"fault":null'])
             text = text[:at] + inserted + text[at + rng.randint(0, 4) :]
         texts.add(text)
     return texts
@@ -79,6 +82,35 @@ def test_randomly_damaged_payloads_give_the_events_of_their_first_value(spark, k
     assert_same_rows([(row[0], row[3] is not None) for row in parsed], expected)
 
 
+def test_the_second_look_agrees_with_python_on_damaged_bodies():
+    bodies = damaged('{"a":[1,-2.5e3,{"b":null},[]],"c":"x\\"\\u00e9","a":{},"d":true}', 20_000)
+    for body in [*bodies, *filter(None, sum(VERDICTS.values(), []))]:
+        value = json_tokens.first_value(body, alone=True)
+        assert (value is None) == (body == "[" * 5000 or verdict_of(body) == "malformed")
+        assert value is None or json.loads("".join(value)) == json.loads(body)
+
+
+def test_json_beyond_the_limits_of_sparks_parser_is_read_like_any_other(spark):
+    deep, number, name = "[" * 1100 + "]" * 1100, "7" * 1100, "n" * 60_000
+    entries = [("k", deep), ("k", number), (name, "1"), ("k", "[" * 50_000 + "]" * 50_000)]
+    bodies = [f'{{"type":"Error","timestamp":60,"data":{{"{k}":{v}}}}}' for k, v in entries]
+    expected = dict.fromkeys(bodies, "object") | {deep: "non_object", bodies[0] + "]": "malformed"}
+    assert verdicts(spark, expected) == expected
+    time = utc("1970-01-01T00:01:00")
+    messages = frame(spark, MESSAGE, [(1, time, body) for body in bodies[:3]])
+    assert tuples(decode_events(messages).select("type")) == [("Error",)] * 3
+
+    payloads = [(f'[{{"type":"Trace"}},{body}]',) for body in bodies]
+    objects = frame(spark, "payload string", payloads)
+    events = [[(None, None, "Trace", None), (None, time, "Error", [entry])] for entry in entries]
+    assert tuples(parse_events(objects, carry=[])) == sum(events, [])
+    assert tuples(with_state(objects).drop("payload")) == [("ok", 2)] * 4
+
+    paths = {row[:2] for row in tuples(path_census(messages))}
+    assert len(paths) == 1105
+    assert {("$.data.k" + "[]" * 1099, "array"), (f"$.data.{name}", "number")} <= paths
+
+
 def test_typed_decoding(spark):
     at, time = '"timestamp":"2024-01-01T05:00:00+10:00"', utc("2023-12-31T19:00:00")
     expected = {
@@ -99,6 +131,9 @@ def test_staged_payloads(spark):
     expected = {
         f"[{event},\n {event}]": [plain, plain],
         f"{event}\n{event}": [plain],
+        f'[{event},{event}],"value":[{{"application":"z"}}]': [plain, plain],
+        f'[{event},{event}],"value":[]': [plain, plain],
+        f'[{event}]],"value":[[],[]': [plain],
         "[]": [],
         " \n": [],
         **{f"[{event},{bad},{event}]": [nothing] for bad in ("x", "4", "null", "[]", '""', "")},

@@ -5,12 +5,14 @@ from collections import Counter
 
 import pytest
 
-from eventlake.plans.end_to_end import UnbalancedLoadError, load_and_serve
+from eventlake.plans.end_to_end import load_and_serve
 from eventlake.plans.registry import ApplicationRegistry
 from eventlake.plans.serving import EXPORT_FORMATS, Domain, ServedTable, export_result, read_export
 from eventlake.queries.serving import SERVE_EVENT_TABLE_SQL, saved_sample_query
 from eventlake.schemas import EVENT, LAKE, MESSAGE
 from eventlake.sources.lake import open_lake
+from eventlake.streaming import landing, staging
+from eventlake.streaming.runner import UnbalancedLoadError
 from tests.support import assert_same_rows, deliver, frame, plan_of, run_sql, tuples, utc
 
 NOON = utc("2025-01-01T12:00:00.123456")
@@ -26,7 +28,8 @@ def add_rows(lake, *partitions):
     lake.append(frame(lake.spark, LAKE, rows), repr(partitions[0]))
 
 
-def test_the_table_shows_its_domain_and_later_partitions(spark, tmp_path, served):
+def test_the_table_shows_its_domain_and_later_partitions(spark, tmp_path, served, monkeypatch):
+    monkeypatch.delattr(ServedTable, "discover_partitions")
     lake = open_lake(spark, str(tmp_path))
     add_rows(lake, ("007", 2023), ("007", 2024), ("7", 2024), (None, 2024), ("007", None))
     served.register(lake, Domain(("007",)))
@@ -36,7 +39,7 @@ def test_the_table_shows_its_domain_and_later_partitions(spark, tmp_path, served
     add_rows(lake, ("007", 2099), ("007", 2100), ("007", 2024))
     assert_same_rows(served.run_query("years"), [(2024,), (2024,), (2099,)])
     assert "DataFilters: []" in plan_of(served.run_query("years"))
-    assert spark.catalog.getTable(f"{served.database}.years").description == "It's the years"
+    assert served.saved_queries().first().description == "It's the years"
 
     served.save_query("years", "SELECT max(timestamp_year) AS last FROM events")
     assert tuples(served.run_query("years")) == [(2099,)]
@@ -88,7 +91,7 @@ def test_the_registry_adds_up_loads_and_takes_each_once(spark, tmp_path):
     assert_same_rows(registry.read(), expected)
 
 
-def test_the_whole_system_resumes_and_notices_missing_rows(spark, tmp_path, crash):
+def test_the_whole_system_resumes_wherever_it_stops(spark, tmp_path, crash):
     body = json.dumps({"application": "a", "timestamp": NOON.isoformat()})
     arguments = (spark, f"{tmp_path}/queue", str(tmp_path), Domain(("a",)), tmp_path.name)
     deliver(tmp_path / "queue", MESSAGE, [(1, NOON, body), (2, NOON, None), (3, NOON, "{}")])
@@ -98,6 +101,24 @@ def test_the_whole_system_resumes_and_notices_missing_rows(spark, tmp_path, cras
     for _ in range(2):
         assert tuples(load_and_serve(*arguments).sql("SELECT count(*) FROM app_events")) == [(2,)]
 
-    add_rows(open_lake(spark, f"{tmp_path}/lake"), ("stray", 2025))
-    with pytest.raises(UnbalancedLoadError):
-        load_and_serve(*arguments)
+
+@pytest.mark.parametrize(("module", "step"), [(landing, "pack_batches"), (staging, "read_objects")])
+def test_a_load_that_loses_rows_is_not_published(spark, tmp_path, monkeypatch, module, step):
+    body = json.dumps({"application": "a", "timestamp": NOON.isoformat()})
+    arguments = (spark, f"{tmp_path}/queue", str(tmp_path), Domain(("a",)), tmp_path.name)
+    deliver(tmp_path / "queue", MESSAGE, [(1, NOON, body)])
+    sound = getattr(module, step)
+    with monkeypatch.context() as patch:
+        patch.setattr(module, step, lambda *given: sound(*given).where("payload IS NULL"))
+        with pytest.raises(Exception, match=UnbalancedLoadError.__name__):
+            load_and_serve(*arguments)
+    assert tuples(load_and_serve(*arguments).sql("SELECT count(*) FROM app_events")) == [(1,)]
+
+
+def test_a_lake_that_another_writer_began_is_discovered(spark, tmp_path, served):
+    lake = open_lake(spark, str(tmp_path))
+    rows = frame(spark, LAKE, [(NOON, "Trace", None, "a", 2024, 1, 1)])
+    rows.write.parquet(lake.path, partitionBy=list(lake.partition_by))
+    add_rows(lake, ("a", 2025))
+    served.register(lake, Domain(("a",)))
+    assert_same_rows(served.sql("SELECT timestamp_year FROM events"), [(2024,), (2025,)])

@@ -1,5 +1,6 @@
 """Folders, changes, file tables and the shared folder."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,11 +8,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from eventlake.session import new_workspace, shared_folder
-from eventlake.sources import file_table
+from eventlake.session import Scratch, new_workspace, overridden, shared_folder
+from eventlake.sources import changes, file_table, folders
 from eventlake.sources.file_table import FileTable, append_split
 from eventlake.sources.folders import Folder, list_files, write_files
-from tests.support import assert_same_rows, data_files, frame, tuples
+from eventlake.sources.purge import purge
+from eventlake.sources.storage import hadoop_settings, s3_options
+from tests.support import assert_same_rows, data_files, frame, overtaken_by, stored_files, tuples
 
 SCHEMA = "n bigint, key string"
 ROWS = [(1, "a"), (2, "b}*"), (3, None)]
@@ -60,11 +63,12 @@ def test_a_move_can_be_repeated_but_a_lost_file_is_an_error(spark, tmp_path):
         here.move("other", there)
 
 
-def test_listing_includes_empty_and_nested_files_but_no_hidden_ones(spark, tmp_path):
+def test_listing_includes_empty_and_nested_files_but_no_hidden_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_ENTRIES_AT_ONCE", 1)
     folder = Folder.at(spark, str(tmp_path))
     for name, content in {"empty": b"", "a/b/c": b"abc", "_x/y": b"y", "a/.z": b"z"}.items():
         folder.write(name, content)
-    assert_same_rows(list_files(spark, folder), [("empty", 0), ("a/b/c", 3)])
+    assert_same_rows(list_files(spark, folder).drop("modified_at"), [("empty", 0), ("a/b/c", 3)])
 
 
 def test_a_load_is_added_once_wherever_it_stops(spark, table, crash):
@@ -143,3 +147,64 @@ def test_a_split_load_reaches_both_tables_once(spark, tmp_path, crash):
     append_split(*arguments)
     assert tuples(passed.read()) == ROWS[:1]
     assert_same_rows(failed.read(), ROWS[1:])
+
+
+def test_a_merge_does_not_overlook_a_rival_that_added_its_key(spark, table):
+    updates = frame(spark, SCHEMA, [(1, "a")])
+    with overtaken_by(lambda: table.upsert(updates, ["key"], add_up)):
+        with pytest.raises(changes.ConflictError):
+            table.upsert(updates, ["key"], add_up)
+    table.upsert(updates, ["key"], add_up)
+    assert tuples(table.read()) == [(2, "a")]
+
+
+def test_only_one_job_takes_a_number_in_the_journal(spark, tmp_path):
+    journal = changes.Journal(spark, str(tmp_path))
+    for number in range(1, 20):
+        assert journal.latest() == number - 1
+        assert journal.claim(number, {"name": "first"})
+        assert not journal.claim(number, {"name": "second"})
+    assert journal.record(7) == {"name": "first"}
+
+
+def test_a_purge_spares_live_files_files_in_grace_and_files_of_others(spark, table, monkeypatch):
+    rows = frame(spark, SCHEMA, [(1, "a")])
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(changes, "RUN_PREFIX", "earlier-")
+        table.append(rows, "earlier run")
+    rows.write.parquet(table.path, "append", "key")
+    others = {Path(name).name for name in data_files(table.path)}
+    table.append(rows, "this run")
+    table.replace_partitions(rows)
+
+    assert purge(spark, table.path, grace=timedelta(hours=1)).isEmpty()
+    assert_same_rows(purge(spark, table.path).select("deleted"), [(True,), (False,), (False,)])
+    assert {Path(row.file).name for row in purge(spark, table.path).collect()} == others
+    assert len(stored_files(table.path)) == 3
+    assert tuples(table.read()) == [(1, "a")]
+
+
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with Scratch(spark) as scratch:
+        (file,) = scratch.write(spark.range(1, numPartitions=1)).inputFiles()
+        assert Path.from_uri(file).exists()
+    assert not Path.from_uri(file).parents[1].exists()
+
+
+def test_arrow_addresses_the_store_that_spark_is_set_to(spark):
+    # The addresses and keys are made up for this test, and nothing is connected to.
+    settings = {
+        "fs.s3a.endpoint": "http://store.invalid:9000",
+        "fs.s3a.endpoint.region": "nowhere-1",
+        "fs.s3a.path.style.access": "true",
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.lake.access.key": "particular",
+        "fs.s3a.secret.key": "made-up",
+    }
+    with overridden(spark, settings):
+        options = s3_options(hadoop_settings(spark), "lake")
+        folder = Folder.at(spark, "s3a://lake/events/")
+    assert (options["scheme"], options["endpoint_override"]) == ("http", "store.invalid:9000")
+    assert (options["access_key"], options["force_virtual_addressing"]) == ("particular", False)
+    assert (folder.filesystem.type_name, folder.path) == ("s3", "lake/events")
+    assert Folder.at(spark, "wasbs://lake@account.blob.invalid/events").path == "lake/events"

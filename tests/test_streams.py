@@ -2,8 +2,10 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlake.queries import streams as expected
 from eventlake.schemas import EVENT, MESSAGE
@@ -18,6 +20,7 @@ from tests.support import (
     input_records,
     run_sql,
     stopping,
+    stored_files,
     tuples,
     utc,
 )
@@ -51,7 +54,7 @@ STREAMS = {
         "app_events",
         devices.open_device_states,
         devices.maintain_device_states,
-        lambda table: table.read().drop("release_seen"),
+        lambda table: table.read().drop("release_seen", "bucket"),
         expected.STREAM_DEVICE_STATE_UPSERT_SQL,
     ),
     "sessions": (
@@ -121,7 +124,7 @@ def test_a_late_event_bridges_two_sessions(spark, tmp_path, monkeypatch, full_by
     assert len(data_files(tmp_path / "table")) == files
 
 
-def test_bodies_are_rewritten_only_for_an_earlier_delivery(spark, tmp_path):
+def test_each_message_has_one_row_and_no_body_is_rewritten(spark, tmp_path):
     tables = deliveries.open_first_deliveries(spark, f"{tmp_path}/table")
     earlier, later = NOON - timedelta(1), NOON + timedelta(1)
 
@@ -129,9 +132,47 @@ def test_bodies_are_rewritten_only_for_an_earlier_delivery(spark, tmp_path):
         deliver(tmp_path / "input", MESSAGE, list(rows))
         messages = stream_files(spark, f"{tmp_path}/input", MESSAGE)
         deliveries.maintain_first_deliveries(messages, tables, f"{tmp_path}/checkpoint")
-        return data_files(tables.firsts.path)
+        return data_files(tables.bodies.path)
 
     files = files_after((1, NOON, "a"), (2, NOON, "b"))
     assert files_after((1, later, "again"), (2, NOON, "b")) == files
-    assert not files_after((1, earlier, None)) & files
+    assert files_after((1, earlier, None)) > files
+    assert_same_rows(tables.messages.read().select("message_id", "deliveries"), [(1, 3), (2, 2)])
     assert_same_rows(tables.read(), [(1, earlier, later, 3, None), (2, NOON, NOON, 2, "b")])
+
+
+@pytest.mark.parametrize("name", ["first deliveries", "device states"])
+def test_a_batch_of_one_row_opens_only_its_own_bucket(spark, tmp_path, name):
+    source, open_table, job, _, _ = STREAMS[name]
+    schema, table = INPUT_SCHEMAS[source], open_table(spark, f"{tmp_path}/table")
+    folder = Path(getattr(table, "messages", table).path)
+    messages = [(n * deliveries.IDS_PER_RANGE, NOON, "{}") for n in range(4)]
+    rows = messages if schema == MESSAGE else [("a", NOON, None, {"device": n}) for n in "wxyz"]
+
+    def files_after(some):
+        deliver(tmp_path / "input", schema, some)
+        job(stream_files(spark, f"{tmp_path}/input", schema), table, f"{tmp_path}/checkpoint")
+        return data_files(folder)
+
+    own = files_after(rows[:1])
+    others = files_after(rows[1:]) - own
+    for other in others:
+        (folder / other).write_text("deliberately corrupt, so that opening it fails")
+    assert len(others) == 3
+    assert len(files_after(rows[:1]) - others - own) == 1
+    assert len(stored_files(folder)) == 4
+
+
+def test_the_pairs_of_a_busy_minute_are_made_by_several_tasks(spark):
+    signals = spark.range(2000).select(
+        F.lit("a").alias("application"),
+        F.lit("s").alias("session"),
+        F.timestamp_micros("id").alias("timestamp"),
+        F.when(F.col("id") < 1000, 5000).alias("duration_ms"),
+        F.lit("E").alias("code"),
+        F.lit(1).alias("count"),
+        F.lit(True).alias("is_new"),
+    )
+    per_task = dict(slow_calls.new_pairs(signals, 60).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 1_000_000
+    assert max(per_task.values()) < 500_000
