@@ -9,7 +9,6 @@ Each stage takes ``(spark, docs, sf_dir)``. ``docs`` is what the stage before it
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlake.llm import queries
 from eventlake.llm.decontamination import drop_contaminated, find_contamination

@@ -83,7 +83,7 @@ def embedding_classes(
 
 
 def _keyed(embeddings: DataFrame, vec_id: str, vector: str, label: str | None) -> DataFrame:
-    """Vectors of one ``scope`` are compared. Equal ones share a ``key``; unusable ones have none."""
+    """Vectors of one ``scope`` are compared. Equal ones share a ``key``; unusable ones lack it."""
     values, group = F.col(vector), F.col(label) if label else F.lit(0)
     finite = F.forall(values, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = group.isNotNull() & finite & F.exists(values, lambda value: value != 0)
@@ -174,7 +174,7 @@ def _tiles(signed: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
 
 
 def _search(tiles: DataFrame, indexes: Mapping[int, PivotIndex], threshold: float) -> DataFrame:
-    """For each tile and linked node: its ``key``, its ``links`` there, and a connected ``centre``."""
+    """For each tile and linked node: its ``key``, its ``links`` there, and their ``centre``."""
 
     def search(tile: pa.Table) -> pa.Table:
         vectors, weights = _unit_rows(tile["vector"]), tile["weight"].to_numpy()
@@ -189,8 +189,8 @@ def _search(tiles: DataFrame, indexes: Mapping[int, PivotIndex], threshold: floa
         return pa.table(columns, ["key", "links", "centre"])
 
     tile_key = [*_LIST, "low", "high"]
-    by_tile = tiles.repartition(shuffle_partitions(tiles.sparkSession), *tile_key).groupBy(*tile_key)
-    return by_tile.applyInArrow(search, "key binary, links bigint, centre binary")
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *tile_key)
+    return spread.groupBy(*tile_key).applyInArrow(search, "key binary, links bigint, centre binary")
 
 
 def _verified_pairs(

@@ -52,7 +52,7 @@ class Mix:
     block_words: int
 
     def pieces(self) -> DataFrame:
-        """For each slot, the runs of ``n_words`` words, from a document's ``first``, that fill it."""
+        """The runs that fill each slot: ``n_words`` words of a document, from its ``first``."""
         offset, end = F.col("offset"), F.col("offset") + F.col("size")
         blocks = F.sequence(_div(offset, self.block_words), _div(end - 1, self.block_words))
         spread = self.layout.where("size > 0").withColumn("block", F.explode(blocks))
@@ -99,7 +99,8 @@ class Mix:
                 F.sum("n_words").alias("n_words"),
                 F.sort_array(F.collect_list("line")).alias("lines"),
             )
-            .withColumns({"doc_ids": F.col("lines.doc_id"), "text": F.concat_ws("\n", "lines.text")})
+            .withColumn("doc_ids", F.col("lines.doc_id"))
+            .withColumn("text", F.concat_ws("\n", "lines.text"))
             .drop("lines")
         )
 
@@ -211,7 +212,8 @@ def _lay_out(sizes: DataFrame, seed: int) -> DataFrame:
 def _draw_sources(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
     """For each ``shard`` and ``source``, the ``slots`` that drew it; their number is its count."""
     size, quota = F.col("source_size"), F.round("target").cast("long")
-    blocks = _div(quota, size) * _blocks_in(size, block_words) + _blocks_in(quota % size, block_words)
+    whole_passes = _div(quota, size) * _blocks_in(size, block_words)
+    blocks = whole_passes + _blocks_in(quota % size, block_words)
     up_to_here = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, 0)
     quantiles = sources.where(quota > 0).select(
         "source",
@@ -225,7 +227,8 @@ def _draw_sources(sources: DataFrame, block_words: int, shard_blocks: int, seed:
     return (
         _numbered(quantiles, F.col("blocks"), "ticket")
         .withColumn("place", F.explode(F.array(place)))
-        .groupBy("source", "source_size", "quota", _div(F.col("place"), shard_blocks).alias("shard"))
+        .withColumn("shard", _div(F.col("place"), shard_blocks))
+        .groupBy("source", "source_size", "quota", "shard")
         .agg(F.sort_array(F.collect_list(F.col("place") % shard_blocks)).alias("slots"))
     )
 
@@ -239,7 +242,8 @@ def _assign_blocks(draws: DataFrame, block_words: int, seed: int) -> DataFrame:
     counts = {"before": Running(F.sum, F.size("slots").cast("long"))}
     numbered = with_preceding(draws, ["source"], ["shard"], _div(F.col("shard"), 4096), counts)
     size, place = F.col("source_size"), F.col("place")
-    number, per_epoch = F.coalesce("before", F.lit(0)) + F.col("turn"), _blocks_in(size, block_words)
+    number = F.coalesce("before", F.lit(0)) + F.col("turn")
+    per_epoch = _blocks_in(size, block_words)
     full_blocks = _div(size, block_words)
     shuffled = permuted(place, full_blocks, F.xxhash64(F.lit(seed), "source", "epoch"))
     left = F.least(size, F.col("quota") - F.col("epoch") * size) - place * block_words

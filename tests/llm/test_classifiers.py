@@ -53,7 +53,8 @@ def test_the_presence_kernel_counts_shared_ngrams():
 
 
 def test_languages_are_told_apart_by_whole_texts(spark):
-    examples = [(prose(n, 40, name), name) for name in SYLLABLES for n in range(3 + 40 * (name == "aa"))]
+    examples = [(prose(n, 40, name), name) for name in SYLLABLES for n in range(3)]
+    examples += [(prose(n, 40, "aa"), "aa") for n in range(3, 43)]
     examples += [(None, "aa"), ("123", "ee"), (prose(0, 9), None)]
     model = language.fit_language_model(frame(spark, "text string, lang string", examples))
     cases = [(prose(99, 15, name), name) for name in SYLLABLES]
@@ -81,7 +82,8 @@ def test_the_subsequence_kernel_equals_its_definition():
 def toxicity_model(spark, request):
     words = request.param
     examples = [(prose(n, 2 * words), 0) for n in range(200)] + [(None, 1), ("", 0), ("a", None)]
-    examples += [(f"{prose(n, words)} {INSULTS[n % 3]} {prose(-n, words)}", 1) for n in range(300, 360)]
+    for n in range(300, 360):
+        examples.append((f"{prose(n, words)} {INSULTS[n % 3]} {prose(-n, words)}", 1))
     return toxicity.fit_toxicity_model(frame(spark, "text string, label int", examples))
 
 
@@ -94,7 +96,8 @@ def test_disguised_and_buried_insults_are_toxic(spark, toxicity_model):
     scores = by_id(toxicity.score_toxicity(documents, toxicity_model), "score")
     assert [n for n, score in scores.items() if score >= 0.5] == list(range(len(toxic)))
     assert all(0 <= score <= 1 for score in scores.values())
-    assert records(toxicity.drop_toxic(documents, toxicity_model)) == records(documents)[len(toxic) :]
+    kept = toxicity.drop_toxic(documents, toxicity_model)
+    assert records(kept) == records(documents)[len(toxic) :]
 
 
 def test_the_quality_gradients_match_finite_differences():
@@ -118,7 +121,8 @@ def test_attention_finds_the_passage_that_spoils_a_document(spark):
     def spoiled(seed, words):
         return f"{prose(seed, words)} {'CLICK $$$ HERE | ' * 40}"
 
-    examples = [(prose(n, 500), 1) for n in range(60)] + [(spoiled(n, 400), 0) for n in range(60, 120)]
+    examples = [(prose(n, 500), 1) for n in range(60)]
+    examples += [(spoiled(n, 400), 0) for n in range(60, 120)]
     model = quality.fit_quality_model(frame(spark, "text string, label int", examples), steps=200)
     rows = list(enumerate([spoiled(500, 3000), prose(501, 100_000), *ODD_TEXTS]))
     bad, good, *odd = records(quality.score_quality(texts(spark, rows), model))

@@ -74,14 +74,17 @@ def zipf_text(seed, words):
     return " ".join(f"W{int(rng.paretovariate(0.5))}" for _ in range(words))
 
 
-@pytest.mark.parametrize(("order", "shard_entries"), [(1, 10**6), (2, 10**6), (3, 2000), (4, 10**6)])
+@pytest.mark.parametrize(
+    ("order", "shard_entries"), [(1, 10**6), (2, 10**6), (3, 2000), (4, 10**6)]
+)
 def test_scores_equal_those_of_a_plain_model(spark, order, shard_entries):
     training = [zipf_text(n, n % 90) for n in range(200)] + ODD_TEXTS + ["a a a a a a"] * 3
     others = [zipf_text(n, 50) for n in range(300, 310)] + ["unseen w1 words", "  W1\tw1 "]
     model = count_model(texts(spark, list(enumerate(training))), order, shard_entries=shard_entries)
     found = records(score_documents(texts(spark, list(enumerate(training + others))), model))
     assert_same_scores(found, PlainModel(training, order).scores(training + others))
-    assert all(row["perplexity"] == pytest.approx(10 ** (-row["score"] / row["n_tokens"])) for row in found)
+    for row in found:
+        assert row["perplexity"] == pytest.approx(10 ** (-row["score"] / row["n_tokens"]))
 
 
 def test_a_text_longer_than_one_step_is_scored_whole(spark):
@@ -107,7 +110,7 @@ def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
 @pytest.mark.parametrize("key_bits", [32, 64])
 def test_hash_arrays_return_what_was_stored(spark, tmp_path, key_bits):
     rng = np.random.default_rng(0)
-    hashes = np.unique(np.append(rng.integers(0, 2**64, 5000, np.uint64), np.uint64([0, 2**64 - 1])))
+    hashes = np.union1d(rng.integers(0, 2**64, 5000, np.uint64), np.uint64([0, 2**64 - 1]))
     columns = np.array([rng.integers(1, 4, len(hashes)), rng.integers(0, 2**40, len(hashes))])
     table = HashArrays(Folder.at(spark, f"file:{tmp_path}"), 4, 2, key_bits)
     for shard in range(3):

@@ -33,13 +33,15 @@ def uneven_sources():
     rows = []
     for source, documents, words in plan:
         for n in range(len(rows), len(rows) + documents):
-            rows.append((n, "\t ".join(f"{n}:{k}" for k in range(words + n % 3 * bool(words))), source))
+            size = words + n % 3 if words else 0
+            rows.append((n, "\t ".join(f"{n}:{k}" for k in range(size)), source))
     return rows + [(900, None, "a"), (901, "", "d"), (None, "x y", "b"), rows[0], rows[0], rows[5]]
 
 
 @pytest.mark.parametrize("size", [1, 2, 97, 1000])
 def test_the_shuffle_is_a_permutation(spark, size):
-    places = spark.range(size).select(*(permuted(F.col("id"), F.lit(size), F.lit(k)) for k in (1, 2)))
+    shuffles = [permuted(F.col("id"), F.lit(size), F.lit(key)) for key in (1, 2)]
+    places = spark.range(size).select(*shuffles)
     one, other = zip(*places.collect())
     assert sorted(one) == sorted(other) == list(range(size))
     assert size < 97 or sum(a == b for a, b in zip(one, other)) < 10
@@ -68,7 +70,8 @@ def test_the_mix_meets_its_targets_and_is_repeatable(spark):
     assert sorted(row["shard"] * 40 + row["slot"] for row in blocks) == list(range(len(blocks)))
     assert all(len(row["text"].split()) == row["n_words"] <= 16 for row in blocks)
     assert sum(row["n_words"] < 16 for row in blocks) <= 3 * len(sizes)
-    in_text = Counter(word.split(":")[0] for row in blocks for word in row["text"].split() if ":" in word)
+    words = (word for row in blocks for word in row["text"].split())
+    in_text = Counter(word.split(":")[0] for word in words if ":" in word)
     by_id = Counter()
     for row in usage:
         by_id[str(row["doc_id"])] += row["taken"] * (row["doc_id"] is not None)

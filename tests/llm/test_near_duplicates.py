@@ -28,14 +28,16 @@ def plain_fingerprint(text):
 
 def plain_classes(ids, prints, max_distance=3):
     pairs = itertools.combinations(range(len(ids)), 2)
-    close = [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance]
+    bits = [signed % 2**64 for signed in prints]
+    close = [(a, b) for a, b in pairs if (bits[a] ^ bits[b]).bit_count() <= max_distance]
     return least_connected(ids, close)
 
 
 def copies_and_odd_rows():
     some = [prose(n % 4, 600) + " more" * (n // 4) for n in range(24)] + ODD_TEXTS
     some += [prose(9, 40_000), prose(1, 600).upper(), "one two three four"]
-    return [*enumerate(some), (None, some[0]), (None, prose(20, 50)), (2, some[2]), (5, prose(21, 9))]
+    odd_ids = [(None, some[0]), (None, prose(20, 50)), (2, some[2]), (5, prose(21, 9))]
+    return [*enumerate(some), *odd_ids]
 
 
 def test_fingerprints_and_classes_equal_the_plain_ones(spark):
@@ -61,10 +63,12 @@ def test_dense_clusters_and_chains_lose_no_link(spark, max_distance, max_bucket)
     prints, weak = [rng.getrandbits(64) for _ in range(50)], rng.sample(range(64), 18)
     prints += [prints[0] ^ sum(1 << bit for bit in weak if rng.random() < 0.25) for _ in range(700)]
     for _ in range(200):
-        prints.append(prints[-1] ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 4))))
+        flipped = rng.sample(range(64), rng.randint(1, 4))
+        prints.append(prints[-1] ^ sum(1 << bit for bit in flipped))
     prints = [bits - 2**63 for bits in prints]
     table = frame(spark, "doc_id bigint, fingerprint bigint", list(enumerate(prints)))
-    found = fingerprint_classes(table, max_distance, max_bucket).select("fingerprint", "component_id")
+    classes = fingerprint_classes(table, max_distance, max_bucket)
+    found = classes.select("fingerprint", "component_id")
     expected = plain_classes(range(len(prints)), prints, max_distance)
     assert dict(tuples(found)) == dict(zip(prints, expected))
 
@@ -80,7 +84,8 @@ def at_cosine(rng, vectors, cosine):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     aside = rng.normal(size=units.shape)
     aside -= (aside * units).sum(axis=1, keepdims=True) * units
-    return cosine * units + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
 def classes_of(spark, vectors, labels, **options):
@@ -111,7 +116,8 @@ def test_floods_of_near_copies_are_counted_exactly(spark, block_size):
     linked = plain_links(vectors, labels)
     found = classes_of(spark, vectors, labels, block_size=block_size)
     assert found[:, 1].tolist() == linked.sum(axis=1).tolist()
-    assert found[:, 2].tolist() == least_connected(range(len(vectors)), np.argwhere(linked).tolist())
+    links = np.argwhere(linked).tolist()
+    assert found[:, 2].tolist() == least_connected(range(len(vectors)), links)
 
 
 def test_odd_vectors_link_with_nothing(spark):

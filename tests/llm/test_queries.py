@@ -113,10 +113,14 @@ def test_language_model_scores_equal_a_plain_model(spark, small_data, documents)
 
 def test_overlap_and_mixing_are_right_and_run_no_python(spark, small_data, documents, monkeypatch):
     plans, write_table = [], session._write_table
-    monkeypatch.setattr(
-        session, "_write_table", lambda rows, to: plans.append(plan_of(rows)) or write_table(rows, to)
-    )
-    overlap, mix = queries.benchmark_overlap(spark, small_data), queries.source_mix(spark, small_data)
+
+    def note_and_write(rows, path):
+        plans.append(plan_of(rows))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(session, "_write_table", note_and_write)
+    overlap = queries.benchmark_overlap(spark, small_data)
+    mix = queries.source_mix(spark, small_data)
     for plan in [*plans, plan_of(overlap), plan_of(mix)]:
         assert not any(step in plan for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
@@ -143,9 +147,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     leaking = {400: f"{prose(400, 80)} {leak}"}
     odd = dict(enumerate(ODD_TEXTS, 500))
     texts = clean | toxic | copies | sharing | leaking | odd
-    rows = [(n, text, None, "ab"[n % 2] if n % 9 else None, len(text or "")) for n, text in texts.items()]
+    sources = {n: "ab"[n % 2] if n % 9 else None for n in texts}
+    rows = [(n, text, None, sources[n], len(text or "")) for n, text in texts.items()]
     labels = [(n, None, int(n in toxic)) for n in clean | toxic]
-    folder = write_corpus(tmp_path, documents=rows + rows[2:4], labels=labels, benchmark=[(1, leak)])
+    rows += rows[2:4]
+    folder = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, leak)])
 
     docs = queries.read_documents(spark, folder).withColumns(dict.fromkeys(CLASHING, F.lit("own")))
     columns, left = docs.dtypes, set(texts)

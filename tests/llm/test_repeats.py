@@ -17,7 +17,8 @@ from tests.support import records
 def repeated_spans(all_texts, length):
     """For each text, the maximal runs of bytes in windows that occur more than once."""
     data = [(text or "").encode() for text in all_texts]
-    seen = Counter(hash(one[at : at + length]) for one in data for at in range(len(one) - length + 1))
+    windows = (one[at : at + length] for one in data for at in range(len(one) - length + 1))
+    seen = Counter(map(hash, windows))
     result = []
     for one in data:
         spans = []
@@ -53,7 +54,9 @@ def test_the_index_equals_that_of_sorted_suffixes(spark, tmp_path, seed):
     bwt = [alphabet.index(strings[n][at - 1]) + 1 if at else START for _, n, at in order]
     assert index.bwt.tolist() == bwt
     assert index.lcp.tolist() == [0, *(min(length, max_lcp) for length in shared)]
-    assert list(index.ranks()) == [entry[n, at] for n, s in enumerate(strings) for at in range(len(s))]
+    assert index.ranks().tolist() == [
+        entry[n, at] for n, string in enumerate(strings) for at in range(len(string))
+    ]
     assert not list(tmp_path.iterdir())
 
 
@@ -64,7 +67,8 @@ def test_removal_equals_counting_every_window(spark, length):
     some += [prose(n, 70) + passage[rng.randrange(400) :] + prose(-n, n) for n in range(1, 12)]
     some += ["q" * length, "r" * (length + 1), "spam " * 60_000, prose(50, 40_000) + passage]
     some += [f"<{'0123456789' * 40}>"[: length + 1] + end for end in "AB"] + ODD_TEXTS
-    rows = [*enumerate(some), (3, prose(60, 90)), (None, prose(61, 90)), *[(900, prose(62, 90))] * 2]
+    rows = [*enumerate(some), (3, prose(60, 90)), (None, prose(61, 90))]
+    rows += [(900, prose(62, 90))] * 2
 
     found = records(remove_repeats(texts(spark, rows), length))
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
@@ -79,7 +83,8 @@ def test_crowded_groups_are_split_without_losing_a_repeat(spark):
     passage = prose(0, 30)
     some = [f"{prose(n, 15)} {passage} {prose(-n - 99, 15)}" for n in range(1, 80)]
     found = records(find_repeats(texts(spark, list(enumerate(some + some[:5]))), 60, max_group=3))
-    assert sorted(as_pairs(row["spans"]) for row in found) == sorted(repeated_spans(some + some[:5], 60))
+    expected = repeated_spans(some + some[:5], 60)
+    assert sorted(as_pairs(row["spans"]) for row in found) == sorted(expected)
 
 
 def test_cut_texts_stay_valid_and_emptied_ones_go(spark):

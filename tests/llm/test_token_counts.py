@@ -12,7 +12,7 @@ from eventlake.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.corpus import ODD_TEXTS, prose, texts
 from tests.support import records
 
-PARTS = ["<|endoftext|>", "<|end", " ", "  ", "\n", "\x1c", "\x85", "'s", "'LL", "aaa", "the", "12", "é"]
+PARTS = [*"<|endoftext|> <|end 's 'LL aaa the 12 é".split(), " ", "  ", "\n", "\x1c", "\x85"]
 
 
 @pytest.fixture(scope="module")
