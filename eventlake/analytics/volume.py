@@ -122,7 +122,8 @@ def _pauses_of_one_day(day: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         times = batch["timestamp"].cast(pa.int64()).fill_null(0).to_numpy()
         instants = np.union1d(instants[-2:], times)
         index = np.searchsorted(instants, times)
-        yield batch.append_column("pause_us", pa.array(times - instants[index - 1], mask=index == 0))
+        since_earlier = pa.array(times - instants[index - 1], mask=index == 0)
+        yield batch.append_column("pause_us", since_earlier)
 
 
 def pauses_by_slices(events: DataFrame) -> DataFrame:

@@ -61,9 +61,10 @@ def fill_slots(slots: DataFrame, messages: DataFrame, policy: BatchPolicy) -> Da
     and one at random: a lane in between holds tens of thousands of copies, and cannot be missed.
     """
     order = F.struct(*DELIVERY_ORDER)
+    extent = F.struct("lane", F.min(order).alias("first"), F.max(order).alias("last"))
     bounds = (
         slots.groupBy("window_start", "lane")
-        .agg(F.struct("lane", F.min(order).alias("first"), F.max(order).alias("last")).alias("span"))
+        .agg(extent.alias("span"))
         .groupBy("window_start")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
         .where(F.size("spans") > 1)

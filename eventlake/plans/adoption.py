@@ -62,7 +62,8 @@ def _read_old(files: DataFrame, folder: Folder, columns: Sequence[str]) -> DataF
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
             with folder.filesystem.open_input_file(f"{folder.path}/{name}") as file:
                 for rows in parquet.ParquetFile(file).iter_batches(columns=list(columns)):
-                    yield pa.record_batch([_converted(rows[f.name], f.type) for f in fields], fields)
+                    values = [_converted(rows[field.name], field.type) for field in fields]
+                    yield pa.record_batch(values, fields)
 
     return with_stored_application(files.mapInArrow(read, schema))
 

@@ -31,7 +31,7 @@ def load_and_serve(
     and the staged ones must all be in the lake. No step looks at what earlier calls have loaded.
     """
     configure(spark)
-    staging, consumed, progress = (f"{root}/{name}" for name in ("staging", "consumed", "checkpoint"))
+    staging, consumed, progress = f"{root}/staging", f"{root}/consumed", f"{root}/checkpoint"
     quarantine = open_checked_messages(spark, f"{root}/quarantine")
     lake = open_lake(spark, f"{root}/lake", table)
     messages = stream_files(spark, queue, MESSAGE)

@@ -95,7 +95,7 @@ class FileTable:
         return self._files_at([] if self.is_new() else [self.path])
 
     def files_in(self, partitions: DataFrame) -> DataFrame:
-        """The rows of ``files`` for the partitions in ``partitions``, without listing the others."""
+        """The rows of ``files`` for the partitions in ``partitions``. No others are listed."""
         wanted = partitions.select(*self.partition_by).distinct()
         named = wanted.take(MAX_NAMED_FILES + 1)
         if len(named) > MAX_NAMED_FILES:

@@ -45,7 +45,8 @@ def replaced_folders(spark: SparkSession, table: str) -> list[str]:
     journal, uri = Journal(spark, table), Folder.at(spark, table).uri
     records = map(journal.record, range(1, journal.latest() + 1))
     moves = (move for record in records for move in record["moves"])
-    folders = (move["target"] for move in moves if (move["kind"], move["source"]) == ("replace", uri))
+    own = (move for move in moves if move["source"] == uri)
+    folders = (move["target"] for move in own if move["kind"] == "replace")
     return [folder for folder in folders if not Folder.at(spark, folder).is_empty()]
 
 

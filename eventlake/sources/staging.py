@@ -137,7 +137,7 @@ def staged_files(spark: SparkSession, staging: str) -> DataFrame:
 
 
 def read_objects(spark: SparkSession, staging: str, files: DataFrame | None = None) -> DataFrame:
-    """The ``object_key``, ``modified_at``, ``payload`` and ``name`` of each of the listed ``files``,
+    """The ``object_key``, ``modified_at``, ``payload`` and ``name`` of each of the ``files``,
     which by default are all ``staged_files``.
     """
     folder = Folder.at(spark, staging)
@@ -172,7 +172,8 @@ def parse_events(
     """
     data = ", data map<string,string>" if keep_data else ""
     # The time stays a variant until its JSON type has been looked at.
-    schema = f"array<struct<_seal string, application string, timestamp variant, type string{data}>>"
+    fields = f"application string, timestamp variant, type string{data}"
+    schema = f"array<struct<_seal string, {fields}>>"
     payload, first_try = F.col("payload"), F.col("_first_try")
     # Nearly every payload is settled by one parse. A fault may be a bad field or bad syntax, and
     # it takes a second parse to tell which.
@@ -225,7 +226,8 @@ def _count_by_spark(payload: Column) -> Column:
 
 def _events_in(value: json_tokens.Value) -> list[dict] | None:
     """The events of an object or an array of objects, with their times as JSON text."""
-    objects = list(json_tokens.elements(value)) if json_tokens.kind_of(value) == "array" else [value]
+    is_array = json_tokens.kind_of(value) == "array"
+    objects = list(json_tokens.elements(value)) if is_array else [value]
     if any(json_tokens.kind_of(one) != "object" for one in objects):
         return None
     events = []

@@ -14,7 +14,7 @@ def hadoop_settings(spark: SparkSession) -> Settings:
 
 
 def open_store(settings: Settings, scheme: str, host: str) -> tuple[fs.FileSystem, str]:
-    """The file system for addresses that begin with ``scheme://host``, and the path of that root."""
+    """The file system of the addresses that begin ``scheme://host``, and that root's path."""
     if scheme in ("s3", "s3a", "s3n"):
         return fs.S3FileSystem(**s3_options(settings, host)), host
     if scheme in ("abfs", "abfss", "wasb", "wasbs"):

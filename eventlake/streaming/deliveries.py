@@ -33,7 +33,7 @@ RANGES = 2**14
 
 @dataclass(frozen=True)
 class Deliveries:
-    """``messages`` has one row per message; ``bodies`` has each delivery that was once its first."""
+    """``messages`` has a row per message; ``bodies`` has each delivery that was once its first."""
 
     messages: FileTable
     bodies: FileTable

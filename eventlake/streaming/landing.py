@@ -59,7 +59,8 @@ def land_messages(
             refused = quarantine.add(change, quarantine.clustered(landed.where("NOT accepted")))
             accepted = landed.where("accepted")
             batches = pack_batches(accepted, ["window_start", "lane", "batch_key"])
-            files = add_objects(change, batches.withColumn("object_key", batches.batch_key), staging)
+            objects = batches.withColumnRenamed("batch_key", "object_key")
+            files = add_objects(change, objects, staging)
             staged = files.agg(F.sum("messages")).first()[0] or 0
             require_balance(messages, staged + refused.read().count())
             if receipts is not None:

@@ -60,7 +60,8 @@ def match_slow_calls(
             days = new.select(F.explode(days_in_reach).alias("day_number"))
             old = seen.read_files(seen.files_in(days))
             both = old.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-            pairs.add(change, pairs.clustered(repeat_rows(new_pairs(both, within_seconds), "count")))
+            found = repeat_rows(new_pairs(both, within_seconds), "count")
+            pairs.add(change, pairs.clustered(found))
             seen.add(change, seen.clustered(new))
         change.commit()
 

@@ -110,7 +110,8 @@ def test_a_saved_report_runs_by_name_once_the_catalog_has_forgotten_it(spark, tm
     spark.sql("DROP VIEW reports.app_events")
     spark.sql("DROP TABLE reports.app_events_stored")
     assert read_export(spark, run(f"list-reports {served} --export @out")).first().name == "total"
-    assert tuples(read_export(spark, run(f"run-report {served} --report total --export @out"))) == [(2,)]
+    export = run(f"run-report {served} --report total --export @out")
+    assert tuples(read_export(spark, export)) == [(2,)]
     assert run(f"run-reports {served} --output @out").startswith("total file:")
 
 
@@ -119,4 +120,5 @@ def test_erasing_and_purging(spark, tmp_path, run):
     run("archive --queue @queue --archive @archive --checkpoint @archiving")
     run("erase --archive @archive --source @users")
     assert spark.read.parquet(f"{tmp_path}/archive").count() == 2
-    assert read_export(spark, run("purge --folder @archive --as-of 2100-01-01 --export @out")).isEmpty()
+    export = run("purge --folder @archive --as-of 2100-01-01 --export @out")
+    assert read_export(spark, export).isEmpty()

@@ -126,7 +126,7 @@ def test_draining_adds_each_file_once_and_empties_staging(tmp_path, lake, crash)
     assert data_files(tmp_path / "archive") == {"1.json", "2.json", "3.json"}
 
 
-def test_a_build_by_manifest_neither_lists_nor_opens_earlier_files(spark, tmp_path, lake, monkeypatch):
+def test_a_build_by_manifest_neither_lists_nor_opens_old_files(spark, tmp_path, lake, monkeypatch):
     monkeypatch.delattr(staging, "list_files")
     folder = tmp_path / "staging"
     for load, time in enumerate([FIRST, SECOND]):

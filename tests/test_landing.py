@@ -131,7 +131,8 @@ def test_a_replay_can_be_repeated_but_not_contradicted(spark, tmp_path):
 def test_a_replay_shuffles_bodies_once_and_divides_floods_among_lanes(spark, monkeypatch):
     monkeypatch.setattr(batching, "MESSAGES_PER_LANE", 70)
     rng, policy = random.Random(3), BatchPolicy(10)
-    rows = [(n, NOON + timedelta(seconds=n * 7 % 400), str(n) if n % 9 else None) for n in range(300)]
+    times = [NOON + timedelta(seconds=n * 7 % 400) for n in range(300)]
+    rows = [(n, time, str(n) if n % 9 else None) for n, time in enumerate(times)]
     rows += rng.choices(rows, k=200) + rows[5:6] * 400
     messages = frame(spark, MESSAGE, rows)
     slots = batching.plan_slots(messages, policy)
@@ -152,7 +153,8 @@ def test_erasure_leaves_no_body_of_the_users_in_any_file(spark, tmp_path, crash)
     erased = ['{"DATA":{"user":"x","User":"\\u00e9va"}}', '{"data":{"user":"bo', '["xévax"]']
     kept = [None, '{"data":{"user":"bo","USER":"x"}}', '{"user":"bo"}', '{"data":{"user":"bob"}}']
     kept += ['{"data":"{\\"user\\":\\"bo\\"}"}', '{"data":{"user":7}}', "b"]
-    rows = [(n, NOON, body) for n, body in enumerate(erased + kept)] + [(99, NOON + timedelta(1), "")]
+    rows = [(n, NOON, body) for n, body in enumerate(erased + kept)]
+    rows.append((99, NOON + timedelta(1), "another day"))
     deliver(tmp_path / "queue", MESSAGE, rows * 2)
     archive = landing.open_message_archive(spark, f"{tmp_path}/archive")
     messages = stream_files(spark, f"{tmp_path}/queue", MESSAGE)

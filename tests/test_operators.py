@@ -149,7 +149,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, edges_per_t
     edges += [(f"r{rng.randrange(300)}", f"r{rng.randrange(300)}") for _ in range(170)]
     edges += [("alone", "alone")]
     found = defaultdict(list)
-    labels = connected_components(frame(spark, "source string, target string", edges), edges_per_task)
+    table = frame(spark, "source string, target string", edges)
+    labels = connected_components(table, edges_per_task)
     for node, label in tuples(labels):
         found[label].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_by_merging(edges)))

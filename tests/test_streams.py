@@ -173,6 +173,7 @@ def test_the_pairs_of_a_busy_minute_are_made_by_several_tasks(spark):
         F.lit(1).alias("count"),
         F.lit(True).alias("is_new"),
     )
-    per_task = dict(slow_calls.new_pairs(signals, 60).groupBy(F.spark_partition_id()).count().collect())
+    pairs = slow_calls.new_pairs(signals, 60)
+    per_task = dict(pairs.groupBy(F.spark_partition_id()).count().collect())
     assert sum(per_task.values()) == 1_000_000
     assert max(per_task.values()) < 500_000
