@@ -154,7 +154,7 @@ def train(
     def fit(landmark_words: np.ndarray, clean_sentences: np.ndarray) -> ToxicityModel:
         kernel = SubsequenceKernel([sample.words[word] for word in landmark_words], decay, degree)
         groups = [toxic_sentences, disguised, [sample.words_of(one) for one in clean_sentences]]
-        signs, costs = np.repeat([[1, 1, -1], [cost, cost / 10, cost]], list(map(len, groups)), 1)
+        signs, costs = np.repeat([[1, 1, -1], [cost, cost / 2, cost]], list(map(len, groups)), 1)
         to_features = nystrom_map(kernel.matrix(kernel.landmarks)).astype(np.float32)
         features = _sentence_kernel(sum(groups, []), kernel) @ to_features
         weights = _solve_svm(features, signs, costs)
