@@ -10,7 +10,8 @@ The workers of a machine share the mapped pages, and load only those that they t
 
 import os
 import posixpath
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -70,35 +71,47 @@ class HashArrays:
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The counts of each hash, as ``width`` rows; zeros for a hash that is absent."""
-        found = np.zeros((len(hashes), self._width))
+        found = np.empty((len(hashes), self._width))
         for shard, members in members_by_value(narrowed(hashes % self.shards)):
             if shard not in self._mapped:
                 self._mapped[shard] = self._map(shard)
-            if self._mapped[shard] is None:
-                continue
-            directory, keys, codes, rows = self._mapped[shard]
-            buckets, wanted = self._split(hashes[members], (len(directory) - 1).bit_length() - 1)
-            place, end = directory[buckets].astype(np.intp), directory[buckets + 1]
-            for power in reversed(range(int((end - place).max()).bit_length())):
-                probe = np.minimum(place + (2**power - 1), end)
-                place += ((keys[probe] < wanted) & (probe < end)) * 2**power
-            place[(keys[place] != wanted) | (place == end)] = -1
-            found[members] = rows.reshape(-1, self._width).take(codes[place], axis=0)
+            found[members] = self._search(self._mapped[shard], hashes[members])
         return found.T
 
+    def open_shard(self, shard: int) -> Callable[[np.ndarray], np.ndarray]:
+        """Looks up one shard's hashes, giving a row of counts for each, without ``distribute``."""
+        return partial(self._search, self._load(shard))
+
     def histogram(self, spark: SparkSession) -> DataFrame:
         """How many ``entries`` of each shard have each ``value`` as their first count."""
 
         def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                names = (f"{shard}.arrow" for shard in batch["id"].to_pylist())
-                for name in filter(self.folder.holds, names):
-                    _, _, codes, rows = _parse(pa.py_buffer(self.folder.read(name)))
+                for _, _, codes, rows in filter(None, map(self._load, batch["id"].to_pylist())):
                     values = rows[:: self._width].astype(np.int64)
                     yield pa.record_batch([values, np.bincount(codes)], ["value", "entries"])[:-1]
 
         return spark.range(self.shards).mapInArrow(tally, "value bigint, entries bigint")
 
+    def _search(self, shard: _Shard | None, hashes: np.ndarray) -> np.ndarray:
+        """Bisect all hashes' buckets at once."""
+        if shard is None:
+            return np.zeros((len(hashes), self._width))
+        directory, keys, codes, rows = shard
+        buckets, wanted = self._split(hashes, (len(directory) - 1).bit_length() - 1)
+        place, end = directory[buckets].astype(np.intp), directory[buckets + 1]
+        for power in reversed(range(int((end - place).max()).bit_length())):
+            probe = np.minimum(place + (2**power - 1), end)
+            place += ((keys[probe] < wanted) & (probe < end)) * 2**power
+        place[(keys[place] != wanted) | (place == end)] = -1
+        return rows.reshape(-1, self._width).take(codes[place], axis=0).astype(np.float64)
+
+    def _load(self, shard: int) -> _Shard | None:
+        name = f"{shard}.arrow"
+        if self._is_mounted:
+            return self._map(shard)
+        return _parse(pa.py_buffer(self.folder.read(name))) if self.folder.holds(name) else None
+
     def _split(self, hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
         keys = hashes << bucket_bits >> (64 - self._key_bits)
         return (hashes >> (64 - bucket_bits)).astype(np.intp), keys.astype(f"uint{self._key_bits}")

@@ -10,11 +10,12 @@ one unknown word. Nothing is pruned.
 
 Counting takes one shuffle per order. The task that finishes a shard of n-grams writes it as a hash
 array, and passes on to the next lower order both what its n-grams add to their suffixes' counts and
-what they add to their contexts' totals. Scoring takes no shuffle: workers map the arrays.
+what they add to their contexts' totals. Scoring takes no shuffle: workers map the arrays. Only if
+the arrays have outgrown a worker are the lookups sent to the shards instead.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.hash_arrays import HashArrays, narrowed, row_hashes
 from eventlake.llm.ngram_counts import Counts, Producer, receive_shard, shuffle_counts
-from eventlake.llm.rows import chunks, text_bytes, with_text_columns
+from eventlake.llm.routed_lookups import compute_with_lookups
+from eventlake.llm.rows import chunks, content_key, text_bytes, with_facts, with_text_columns
 from eventlake.session import Scratch, new_workspace
 from eventlake.sources.folders import Folder
 
-# The number that pads the start of a text. Words are numbered from 1.
-_BEGIN = 0
+# Words are numbered from 1. These numbers pad the start of a text, and stand for all unknown words.
+_BEGIN, _UNKNOWN = 0, 2**53
 
 # An n-gram's count; and, as a context, its total and its followers with a count of 1, 2 and more.
 _STATISTICS = 5
@@ -38,7 +40,16 @@ _STATISTICS = 5
 _CHUNK_BYTES = 3 * 2**20
 _TOKENS_PER_STEP = 2**19
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
+_SCORES = {
+    "n_tokens": "bigint",
+    "n_known": "bigint",
+    "base_score": "double",
+    "score": "double",
+    "perplexity": "double",
+}
+
+# At about six bytes each, this many n-grams still fit into a worker's page cache.
+MAX_MAPPED_NGRAMS = 2_000_000_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +58,8 @@ class KneserNeyModel:
 
     ``vocabulary`` maps a word to its number and its occurrences. ``ngrams`` and ``discounts`` have
     an entry for each order from 1, and ``empty_context`` is the statistics of the context of single
-    words. ``tokens`` and ``words`` count all and the distinct training tokens.
+    words. ``tokens`` and ``words`` count all and the distinct training tokens, and ``entries`` the
+    stored n-grams.
     """
 
     vocabulary: HashArrays
@@ -56,22 +68,32 @@ class KneserNeyModel:
     empty_context: np.ndarray
     tokens: int
     words: int
+    entries: int
+
+    def wanted_hashes(self, texts: list[bytes]) -> list[np.ndarray]:
+        """For each order, the hashes that ``score`` looks up."""
+        stream = self._read(texts)[0]
+        return [row_hashes(_columns(stream, n)) for n in range(1, len(self.ngrams) + 1)]
 
     def score(self, texts: list[bytes]) -> list[np.ndarray]:
         """The columns that ``score_documents`` adds."""
-        hashes, codes, lengths = _tokenise(texts)
-        numbers, occurrences = self.vocabulary.lookup(hashes)
-        numbers = np.where(occurrences > 0, numbers, 2**53).astype(np.uint64)
-        stream = _padded(numbers[codes], lengths, len(self.ngrams))
+        stream, occurrences, lengths = self._read(texts)
         chances = [self._probabilities(step) for step in _steps(stream, len(self.ngrams))]
         base = np.log10((occurrences + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, np.cumsum(lengths) - lengths)
 
-        known = per_text((occurrences > 0).astype(np.int64)[codes])
+        known = per_text((occurrences > 0).astype(np.int64))
         scores = per_text(np.log10(np.concatenate(chances)))
-        return [lengths, known, per_text(base[codes]), scores, 10 ** (-scores / lengths)]
+        return [lengths, known, per_text(base), scores, 10 ** (-scores / lengths)]
+
+    def _read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The padded stream of word numbers, each token's occurrences, and the texts' lengths."""
+        hashes, codes, lengths = _tokenise(texts)
+        numbers, occurrences = self.vocabulary.lookup(hashes)
+        numbers = np.where(occurrences > 0, numbers, _UNKNOWN).astype(np.uint64)
+        return _padded(numbers[codes], lengths, len(self.ngrams)), occurrences[codes], lengths
 
     def _probabilities(self, stream: np.ndarray) -> np.ndarray:
         """The probability of each token of a stream that starts with one whole context."""
@@ -126,21 +148,40 @@ def count_model(
     total, once, twice, thrice, four_times, more = tallies[0]
     empty_context = np.array([total, once, twice, thrice + four_times + more], np.float64)
     discounts = np.array([(0, *estimate_discounts(*tally[1:5])) for tally in tallies])
-    for table in ngrams:
-        table.distribute(spark)
-    return KneserNeyModel(vocabulary, ngrams, discounts, empty_context, tokens, words)
+    entries = sum(sum(tally[1:]) for tally in tallies)
+    return KneserNeyModel(vocabulary, ngrams, discounts, empty_context, tokens, words, entries)
 
 
-def score_documents(documents: DataFrame, model: KneserNeyModel, text: str = "text") -> DataFrame:
+def score_documents(
+    documents: DataFrame,
+    model: KneserNeyModel,
+    text: str = "text",
+    max_mapped_ngrams: int = MAX_MAPPED_NGRAMS,
+) -> DataFrame:
     """Add these columns to every row, replacing any of the same name.
 
     - ``n_tokens``, the end included, and ``n_known``, those that occur in the training texts.
     - ``score``: the log10 probability of the whole text, and its ``perplexity`` per token.
     - ``base_score``: the same under single-word counts with a half added, for comparison.
 
-    A null text is empty, and so one token long. Repeated rows stay repeated.
+    A null text is empty, and so one token long. Repeated rows stay repeated. Every worker maps a
+    model of up to ``max_mapped_ngrams``; of a larger one, only the vocabulary. The scores are the
+    same either way.
     """
-    return with_text_columns(documents, text, model.score, _SCORES, _CHUNK_BYTES)
+    if model.entries <= max_mapped_ngrams:
+        for table in model.ngrams:
+            table.distribute(documents.sparkSession)
+        schema = ", ".join(map(" ".join, _SCORES.items()))
+        return with_text_columns(documents, text, model.score, schema, _CHUNK_BYTES)
+    key = content_key(text)
+    scores = compute_with_lookups(
+        documents.select(key.alias("key"), text_bytes(text).alias("text")).distinct(),
+        model.ngrams,
+        model.wanted_hashes,
+        lambda texts, answers: replace(model, ngrams=answers).score(texts),
+        _SCORES,
+    )
+    return with_facts(documents, key, scores, lambda fact: {name: fact[name] for name in _SCORES})
 
 
 def estimate_discounts(*ngrams_with_count: int) -> tuple[float, float, float]:

@@ -65,7 +65,7 @@ class PlainModel:
 
 
 def assert_same_scores(found, plain):
-    for row, expected in zip(found, plain):
+    for row, expected in zip(found, plain, strict=True):
         assert {name: row[name] for name in expected} == pytest.approx(expected, rel=1e-9)
 
 
@@ -87,6 +87,15 @@ def test_scores_equal_those_of_a_plain_model(spark, order, shard_entries):
         assert row["perplexity"] == pytest.approx(10 ** (-row["score"] / row["n_tokens"]))
 
 
+def test_a_model_too_large_to_map_gives_the_same_scores(spark):
+    training = [zipf_text(n, 60) for n in range(50)] + ODD_TEXTS * 2
+    model = count_model(texts(spark, list(enumerate(training))), shard_entries=1000)
+    rows = list(enumerate([*training, zipf_text(99, 500), "unseen words"]))
+    found = records(score_documents(texts(spark, rows), model, max_mapped_ngrams=10))
+    found.sort(key=lambda row: row["doc_id"])
+    assert_same_scores(found, PlainModel(training, 3).scores(text for _, text in rows))
+
+
 def test_a_text_longer_than_one_step_is_scored_whole(spark):
     training = ["a b c " * 200_000, "c b a"]
     documents = texts(spark, list(enumerate(training)))
