@@ -15,7 +15,7 @@ from eventlake.llm.decontamination import drop_contaminated, find_contamination
 from eventlake.llm.repeats import cut_repeats
 from eventlake.llm.simhash import drop_near_duplicates
 from eventlake.llm.toxicity import drop_toxic
-from eventlake.session import configure, write_out
+from eventlake.session import Scratch, configure, write_out
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +70,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, keeping each one's output as Parquet."""
+    """Apply all stages to the folder's documents. Each reads the last one's output from Parquet."""
+    *cleaning, mixing = (stage for _, stage in STAGES)
     docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = write_out(stage(spark, docs, sf_dir))
-    return docs
+    with Scratch(spark) as scratch:
+        for stage in cleaning:
+            docs = scratch.write(stage(spark, docs, sf_dir))
+        return write_out(mixing(spark, docs, sf_dir))
