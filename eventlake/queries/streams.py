@@ -39,7 +39,7 @@ def stream_daily_counts_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = counts.open_daily_counts(spark, f"{work}/counts")
     events = stream_input(spark, sf_dir, "app_events")
     counts.maintain_daily_counts(events, table, f"{work}/checkpoint")
-    return table.read()
+    return table.read().drop("bucket")
 
 
 STREAM_DAILY_COUNTS_UPSERT_SQL = """

@@ -1,43 +1,65 @@
-"""Tables of event counts, kept current from Spark's streaming state."""
+"""Tables of event counts, to which each micro-batch adds its own.
 
-from collections.abc import Sequence
+No event is ever too late, so a streaming aggregation could never evict a group, and clients choose
+the groups. The stored counts are the state instead. They are bucketed by week, and a micro-batch
+opens only the buckets of its own events.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.events import is_error
-from eventlake.operators.joins import join_on
+from eventlake.functions.times import DAY, period_number
+from eventlake.operators.joins import join_on, side_by_side
+from eventlake.session import cached
 from eventlake.sources.file_table import FileTable
-from eventlake.streaming.runner import BatchHandler, run_aggregation
+from eventlake.streaming.runner import run_stream
 
-DAILY_COUNT = "application string, event_day date, type string, events bigint, last_time timestamp"
-ERROR_ALERT = (
-    "application string, window_start timestamp, events bigint, errors bigint, error_rate double"
+DAILY_COUNT = (
+    "application string, event_day date, type string, events bigint, last_time timestamp,"
+    " bucket int"
 )
+_WINDOW_COUNT = "application string, window_start timestamp, events bigint, errors bigint"
+ERROR_ALERT = f"{_WINDOW_COUNT}, error_rate double"
+
+# The weeks wrap around, so that wrong clocks make only so many partitions.
+_WEEK_BUCKETS = 32
 
 
 def open_daily_counts(spark: SparkSession, path: str) -> FileTable:
     """The number of events for each application, UTC day and type."""
-    return FileTable(spark, path, DAILY_COUNT)
+    return FileTable(spark, path, DAILY_COUNT, ["bucket"], keep_replaced=False)
 
 
 def maintain_daily_counts(
     events: DataFrame, counts: FileTable, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the counts that each micro-batch changes, however old their day."""
-    keys = ["application", "event_day", "type"]
-    totals = (
-        events.withColumn("event_day", F.to_date("timestamp"))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("events"), F.max("timestamp").alias("last_time"))
+    keys = ["application", "event_day", "type", "bucket"]
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.sum("events").alias("events"), F.max("last_time").alias("last_time")
+        )
+
+    def merge(batch: DataFrame, load_id: str) -> None:
+        counts.upsert(add_up(batch), keys, lambda old, new: add_up(old.unionByName(new)), load_id)
+
+    single_counts = events.select(
+        "application",
+        F.to_date("timestamp").alias("event_day"),
+        "type",
+        F.lit(1).alias("events"),
+        F.col("timestamp").alias("last_time"),
+        _week_bucket("timestamp"),
     )
-    return run_aggregation(totals, checkpoint, _replace_rows(counts, keys, F.lit(True)), every)
+    return run_stream(single_counts, checkpoint, merge, every)
 
 
 def open_error_alerts(spark: SparkSession, path: str) -> FileTable:
     """The windows in which an application had too many errors."""
-    return FileTable(spark, path, ERROR_ALERT)
+    return FileTable(spark, path, ERROR_ALERT, keep_replaced=False)
 
 
 def maintain_error_alerts(
@@ -55,22 +77,31 @@ def maintain_error_alerts(
 
     An alert is withdrawn when late events dilute its errors.
     """
-    keys = ["application", "window_start"]
-    totals = (
-        events.groupBy("application", F.window("timestamp", window, slide))
-        .agg(F.count("*").alias("events"), F.count_if(is_error()).alias("errors"))
-        .select("application", F.col("window.start").alias("window_start"), "events", "errors")
-        .withColumn("error_rate", F.col("errors") / F.col("events"))
-    )
+    keys, schema = ["application", "window_start"], f"{_WINDOW_COUNT}, bucket int"
+    bucketed = [*keys, "bucket"]
+    totals = FileTable(alerts.spark, f"{checkpoint}/sums", schema, ["bucket"], keep_replaced=False)
     alarming = (F.col("errors") >= min_errors) & (F.col("error_rate") >= min_rate)
-    return run_aggregation(totals, checkpoint, _replace_rows(alerts, keys, alarming), every)
-
 
-def _replace_rows(table: FileTable, keys: Sequence[str], keep: Column) -> BatchHandler:
-    """A handler that takes the changed keys out of the table and puts back those worth keeping."""
-
-    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    def revise(stored: DataFrame, changed: DataFrame) -> DataFrame:
         unchanged = join_on(stored, changed.select(*keys), keys, "left_anti")
-        return unchanged.unionByName(changed.where(keep))
-
-    return lambda changed, load_id: table.upsert(changed, keys, combine, load_id)
+        rated = changed.drop("bucket").withColumn("error_rate", F.col("errors") / F.col("events"))
+        return unchanged.unionByName(rated.where(alarming))
+
+    def merge(batch: DataFrame, load_id: str) -> None:
+        counted = (
+            batch.groupBy("application", F.window("timestamp", window, slide))
+            .agg(F.count("*").alias("events"), F.count_if("is_error").alias("errors"))
+            .select("application", F.col("window.start").alias("window_start"), "events", "errors")
+            .withColumn("bucket", _week_bucket("window_start"))
+        )
+        with cached(counted):
+            totals.upsert(counted, bucketed, lambda *both: side_by_side(bucketed, *both), load_id)
+            nearby = totals.read_files(totals.files_in(counted))
+            alerts.upsert(join_on(nearby, counted, keys, "left_semi"), keys, revise, load_id)
+
+    judged = events.select("application", "timestamp", is_error().alias("is_error"))
+    return run_stream(judged, checkpoint, merge, every)
+
+
+def _week_bucket(time: str) -> Column:
+    return F.pmod(period_number(time, 7 * DAY), F.lit(_WEEK_BUCKETS)).cast("int").alias("bucket")

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlake.session import cached, overridden
 from eventlake.sources.folders import Folder
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -23,11 +22,7 @@ def require_balance(messages: int, written: int) -> None:
 
 
 def run_stream(
-    rows: DataFrame,
-    checkpoint: str,
-    handle: BatchHandler,
-    every: str | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None = None
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and a load id for it.
 
@@ -43,35 +38,9 @@ def run_stream(
         stream_id = json.loads(progress.read("metadata"))["id"].replace("-", "")
         handle(batch, f"{stream_id[:12]}-{batch_id}")
 
-    writer = (
-        rows.writeStream.foreachBatch(handle_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", progress.uri)
-    )
+    writer = rows.writeStream.foreachBatch(handle_batch).option("checkpointLocation", progress.uri)
     if every is not None:
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
-
-
-def run_aggregation(
-    totals: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None = None
-) -> StreamingQuery:
-    """``run_stream`` for a streaming aggregation: ``handle`` gets the groups that have changed.
-
-    There is no watermark, so a group stays in Spark's state for good and no row is ever too late.
-    That suits groups that grow with the calendar and not with the traffic, and a state that small
-    needs no more partitions than there are cores.
-    """
-
-    def handle_changes(changed: DataFrame, load_id: str) -> None:
-        with cached(changed):
-            # The state only advances when the batch is read, even if its write is to be skipped.
-            changed.count()
-            handle(changed, load_id)
-
-    spark = totals.sparkSession
-    cores = str(spark.sparkContext.defaultParallelism)
-    with overridden(spark, {"spark.sql.shuffle.partitions": cores}):
-        return run_stream(totals, checkpoint, handle_changes, every, "update")

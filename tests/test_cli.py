@@ -82,7 +82,7 @@ def test_checking_and_decoding_messages(spark, tmp_path, run):
 def test_keeping_a_table_current(spark, tmp_path, run):
     deliver(tmp_path / "events", EVENT, [("shop", NOON, "Trace", None)] * 2)
     run("maintain --kind daily-counts --source @events --output @counts --checkpoint @counting")
-    counts = spark.read.parquet(f"{tmp_path}/counts")
+    counts = spark.read.parquet(f"{tmp_path}/counts").drop("bucket")
     assert tuples(counts) == [("shop", NOON.date(), "Trace", 2, NOON)]
 
 

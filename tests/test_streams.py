@@ -40,7 +40,7 @@ STREAMS = {
         "app_events",
         counts.open_daily_counts,
         counts.maintain_daily_counts,
-        lambda table: table.read(),
+        lambda table: table.read().drop("bucket"),
         expected.STREAM_DAILY_COUNTS_UPSERT_SQL,
     ),
     "error alerts": (
