@@ -16,7 +16,7 @@ from eventlake.functions.events import attribute, is_error
 from eventlake.functions.strict_json import evaluated_once
 from eventlake.functions.text import non_empty
 from eventlake.operators.joins import join_lookup
-from eventlake.session import materialize, write_out
+from eventlake.session import Scratch, materialize
 
 SLOT = "<*>"
 
@@ -27,16 +27,17 @@ _SLOT_WORD = "0"
 
 def learn_templates(shapes: DataFrame, min_variants: int = 4) -> DataFrame:
     """Add the ``template`` to a table with one row per ``shape``, which ``shape_of`` gives."""
-    learned = materialize(shapes.withColumn("template", F.col("shape")))
-    while True:
-        widened = materialize(_widen(learned.select("template").distinct(), min_variants))
-        if widened.isEmpty():
-            return learned
-        learned = write_out(
-            learned.join(widened, "template", "left").select(
-                *shapes.columns, F.coalesce("wider", "template").alias("template")
+    with Scratch(shapes.sparkSession) as scratch:
+        learned = scratch.write(shapes.withColumn("template", F.col("shape")))
+        while True:
+            widened = scratch.write(_widen(learned.select("template").distinct(), min_variants))
+            if widened.isEmpty():
+                return materialize(learned)
+            learned = scratch.write(
+                learned.join(widened, "template", "left").select(
+                    *shapes.columns, F.coalesce("wider", "template").alias("template")
+                )
             )
-        )
 
 
 def assign_templates(events: DataFrame, min_variants: int = 4) -> DataFrame:

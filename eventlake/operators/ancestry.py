@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.joins import join_on
-from eventlake.session import write_out
+from eventlake.session import Scratch, write_out
 
 
 def find_roots(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -20,7 +20,12 @@ def find_roots(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     double in length and a tree of depth d takes log2(d) passes. While any walk can still end, each
     pass ends at least one; a pass that ends none therefore leaves only cycles.
     """
-    walks = write_out(
+    with Scratch(nodes.sparkSession) as scratch:
+        return write_out(_walk_to_roots(nodes, scope, scratch))
+
+
+def _walk_to_roots(nodes: DataFrame, scope: Sequence[str], scratch: Scratch) -> DataFrame:
+    walks = scratch.write(
         nodes.select(
             *scope,
             "node",
@@ -36,7 +41,7 @@ def find_roots(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     before, left = None, walks.where(unfinished).count()
     while left not in (0, before):
         finished.append(walks.where(~unfinished))
-        extended = write_out(_extend(walks.where(unfinished), reachable, scope))
+        extended = scratch.write(_extend(walks.where(unfinished), reachable, scope))
         walks = extended.drop("ending")
         # Whatever a walk needs next was needed by another walk in this pass, so of all the walks
         # finished earlier only those matter still. The passes thus shrink with the work left.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.joins import broadcast_if_small, join_on
 from eventlake.schemas import PARTITION_KEYS
-from eventlake.session import materialize, write_out
+from eventlake.session import Scratch, materialize
 from eventlake.sources.file_table import FileTable
 from eventlake.sources.lake import with_stored_application
 
@@ -42,7 +42,8 @@ def find_superseded_files(rows: DataFrame) -> DataFrame:
             F.struct(F.max("written_at").alias("written_at"), "file_name").alias("file"),
         )
     )
-    verdicts = _last_repeats(materialize(_shared_rows(keyed, files)))
+    with Scratch(rows.sparkSession) as scratch:
+        verdicts = materialize(_last_repeats(scratch.write(_shared_rows(keyed, files)), scratch))
     return files.join(verdicts, ["partition", "file"], "left").select(
         "partition.*", "file_name", "events", "superseded_by"
     )
@@ -77,9 +78,9 @@ def _shared_rows(keyed: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _last_repeats(shared: DataFrame) -> DataFrame:
+def _last_repeats(shared: DataFrame, scratch: Scratch) -> DataFrame:
     """``superseded_by`` for the files that have one. Each pass tries more holders than the last."""
-    undecided = materialize(
+    undecided = scratch.write(
         shared.groupBy("partition", "file", "events")
         .agg(
             F.sum("copies").alias("shared_events"),
@@ -98,7 +99,7 @@ def _last_repeats(shared: DataFrame) -> DataFrame:
             .join(holders, ["partition", "row", "place"])
             .select("partition", "file", "other")
         )
-        repeats.append(write_out(_contained(candidates, shared)))
+        repeats.append(scratch.write(_contained(candidates, shared)))
         not_found = undecided.join(repeats[-1], ["partition", "file"], "left_anti")
         undecided, tried = not_found.where(F.col("later_holders") > reach), reach
     return (
