@@ -3,9 +3,9 @@
 1. Each source's documents are shuffled and laid end to end, and that stream of words is packed
    into blocks of a fixed length.
 2. The mix is a row of slots, cut into shards. Each slot draws a source with the chance of its
-   share, so a shard's source counts are multinomial. The draws are stratified over the whole mix:
-   they use every quantile exactly once, in a pseudorandom order. Shards thus vary as by chance,
-   but no source misses its target or passes its limit of repeats.
+   share, so a shard's source counts are multinomial. The draws are conditioned on the totals of the
+   whole mix, by using every quantile exactly once in a pseudorandom order. Shards thus vary by
+   chance, but no source misses its target or passes its limit of repeats.
 3. A source's slots are numbered through the shards, and each number is mapped to a block by a
    pseudorandom permutation, a new one for each pass over the source. So every block is used once
    before any is used again.

@@ -6,6 +6,7 @@ toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, lab
 """
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,32 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+# The same result in DuckDB's SQL, for the tests.
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+windows AS (
+    SELECT item_id::VARCHAR AS item, words[start:start + {BENCHMARK_WINDOW - 1}] AS passage
+    FROM (SELECT *, unnest(range(greatest(len(words) - {BENCHMARK_WINDOW - 1}, 1))) + 1 AS start
+        FROM (SELECT item_id, {_WORDS_SQL} AS words FROM benchmark) WHERE len(words) > 0)),
+places AS (
+    SELECT doc_id, words, size, unnest(range(len(words) - size + 1)) + 1 AS start
+    FROM texts, (SELECT DISTINCT len(passage) AS size FROM windows)),
+hits AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM (SELECT doc_id, item, unnest(range(start, start + size)) AS place
+        FROM places JOIN windows ON passage = words[start:start + size - 1])
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(items, '')) AS items_sha256, hits.doc_id IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+"""
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be of good quality."""
     model = quality.fit_quality_model(_examples(spark, sf_dir, "quality", quality.MAX_EXAMPLES))

@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,6 @@ import corpus_pipeline
 from eventlake import session
 from eventlake.llm import queries
 from tests.llm.corpus import CLASHING, INSULTS, ODD_TEXTS, prose, write_corpus
-from tests.llm.test_decontamination import plain_overlap
 from tests.llm.test_kneser_ney import PlainModel, assert_same_scores
 from tests.llm.test_mixing import plain_targets
 from tests.llm.test_near_duplicates import plain_classes, plain_fingerprint
@@ -124,12 +124,13 @@ def test_overlap_and_mixing_are_right_and_run_no_python(spark, small_data, docum
     for plan in [*plans, plan_of(overlap), plan_of(mix)]:
         assert not any(step in plan for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
-    items = [(row["item_id"], row["text"]) for row in input_records(small_data, "benchmark")]
-    plain = zip(documents, plain_overlap([row["text"] for row in documents], items))
-    assert sorted(tuples(overlap)) == [
-        (row["doc_id"], words, hit, len(names), sha256(",".join(names).encode()), hit > 0)
-        for row, (words, hit, names) in plain
-    ]
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{small_data}/{name}.parquet'")
+        expected = connection.sql(queries.BENCHMARK_OVERLAP_SQL).fetchall()
+    assert any(row[-1] for row in expected)
+    assert sorted(tuples(overlap)) == sorted(expected)
+
     sizes, taken = Counter(), Counter()
     for row in documents:
         sizes[row["source"]] += len(row["text"].encode().split())
