@@ -195,7 +195,7 @@ class FileTable:
             self.retire(change, touched)
         change.commit()
         if not self.keep_replaced:
-            purge_replaced(self.spark, change.moves)
+            purge_replaced(self.spark, change)
 
     def _files_holding(self, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
         if self.partition_by and set(self.partition_by) <= set(keys):

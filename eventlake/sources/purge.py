@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.session import write_out
-from eventlake.sources.changes import RUN_PREFIX, Journal
+from eventlake.sources.changes import RUN_PREFIX, Change, Journal
 from eventlake.sources.folders import Folder
 
 _REPORT = "file string, size_bytes bigint, deleted boolean"
@@ -33,7 +33,7 @@ def purge(
     journal = Journal(spark, table)
     records = map(journal.record, range(1, journal.catch_up() + 1))
     old = (record for record in records if datetime.fromisoformat(record["time"]) <= due)
-    report = purge_replaced(spark, [move for record in old for move in record["moves"]])
+    report = write_out(_clear(spark, [move for record in old for move in record["moves"]]))
     if left := report.where("NOT deleted").count():
         message = "%d replaced files of %s are due, but are not this run's to delete"
         logging.getLogger(__name__).warning(message, left, table)
@@ -50,8 +50,12 @@ def replaced_folders(spark: SparkSession, table: str) -> list[str]:
     return [folder for folder in folders if not Folder.at(spark, folder).is_empty()]
 
 
-def purge_replaced(spark: SparkSession, moves: Sequence[dict]) -> DataFrame:
-    """``purge`` for the ``moves`` of committed changes, at once."""
+def purge_replaced(spark: SparkSession, change: Change) -> None:
+    """``purge`` for just one committed change, at once and without a report."""
+    _clear(spark, change.moves).write.save(format="noop", mode="append")
+
+
+def _clear(spark: SparkSession, moves: Sequence[dict]) -> DataFrame:
     folders = [Folder.at(spark, move["target"]) for move in moves if move["kind"] == "replace"]
     own_prefix = RUN_PREFIX
 

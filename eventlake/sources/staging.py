@@ -25,7 +25,7 @@ from eventlake.functions.strict_json import (
 )
 from eventlake.functions.text import percent_decoded
 from eventlake.functions.times import from_epoch_seconds, parse_iso
-from eventlake.session import write_out
+from eventlake.session import Scratch, write_out
 from eventlake.sources.changes import Change, ConflictError
 from eventlake.sources.file_table import FileTable
 from eventlake.sources.folders import Folder, dealt_for_reading, list_files, write_files
@@ -108,11 +108,13 @@ def discover_objects(spark: SparkSession, staging: str) -> None:
     """
     change, manifest = Change(spark, staging, exclusive=True), open_manifest(spark, staging)
     files = list_files(spark, Folder.at(spark, staging)).where("size_bytes > 0")
-    unknown = write_out(manifest.clustered(files.join(manifest.read(), "name", "left_anti")))
-    if not unknown.isEmpty():
-        manifest.add(change, unknown)
-        with suppress(ConflictError):
-            change.commit()
+    with Scratch(spark) as scratch:
+        unknown = scratch.write(files.join(manifest.read(), "name", "left_anti"))
+        if unknown.isEmpty():
+            return
+        manifest.add(change, manifest.clustered(unknown))
+    with suppress(ConflictError):
+        change.commit()
 
 
 def stream_manifest(spark: SparkSession, staging: str) -> DataFrame:

@@ -71,7 +71,7 @@ def maintain_first_deliveries(
             table.add(change, table.clustered(_added_up(stored.unionByName(arrivals.drop("body")))))
             table.retire(change, touched)
         change.commit()
-        purge_replaced(table.spark, change.moves)
+        purge_replaced(table.spark, change)
 
     return run_stream(messages, checkpoint, merge, every)
 

@@ -12,6 +12,12 @@ from eventlake.sources.inputs import INPUT_SCHEMAS
 from tests.awkward import awkward_tables
 from tests.support import STOPS, stopping, write_tables
 
+# The last is the cheapest way to start the chmod process that Hadoop runs for each local file.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    " -Djdk.lang.Process.launchMechanism=VFORK"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -19,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*,2]",
             "spark.buffer.pageSize": "2m",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "4g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from eventlake.analytics.volume import map_application_days, pauses, pauses_by_slices
 from eventlake.operators import copies, joins
-from eventlake.operators.ancestry import find_roots
+from eventlake.operators.ancestry import _extend, find_roots
 from eventlake.operators.batching import BatchPolicy, assign_batches
-from eventlake.operators.components import connected_components
+from eventlake.operators.components import _between_leaders, connected_components
 from eventlake.operators.groups import map_groups
 from eventlake.operators.ordered import Running, exact_percentiles, with_position, with_preceding
 from eventlake.operators.queue_batches import queue_batches
@@ -234,3 +234,28 @@ def test_repeated_rows_are_shared_out_among_tasks(spark, monkeypatch):
     repeated = copies.repeat_rows(frame(spark, "name string, n bigint", counts), "n")
     assert_same_rows(repeated, [(name,) for name, count in counts for _ in range(count)])
     assert rows_of_largest_task(repeated) < 1000
+
+
+def test_joins_on_a_hot_parent_or_a_giant_component_are_split(spark):
+    ids = spark.range(100_000, numPartitions=16)
+    hub = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    walks = ids.select(
+        F.col("id").alias("node"),
+        F.lit(None).cast("string").alias("status"),
+        F.col("id").alias("root"),
+        F.lit(0).alias("depth"),
+        hub.alias("parent"),
+    )
+    stars = ids.select("id", hub).toDF("node", "centre")
+    leaders = ids.select("id", F.col("id") + 1).toDF("node", "component")
+    # Spark's thresholds for skew, scaled down to these few rows.
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with overridden(spark, small):
+        for joined in (_extend(walks, walks, []), _between_leaders(stars, leaders)):
+            joined.collect()
+            assert "SortMergeJoin(skew=true)" in plan_of(joined)
