@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _ASCII_SIGNS_AS_SPACES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
+_CHARACTERS_PER_STEP = 2**18
 _TEXTS_PER_PRODUCT = 32
 _LANDMARKS_PER_PRODUCT = 128
 
@@ -113,12 +114,16 @@ def spectrum(text: bytes, longest_ngram: int) -> np.ndarray:
     """
     cleaned = f" {text.translate(_ASCII_SIGNS_AS_SPACES).decode(errors='replace').lower()} "
     points = np.frombuffer(cleaned.encode("utf-32-le"), np.uint32)
-    hashes, by_length = np.ones(len(points) + 1, np.uint32), []
-    for last in range(longest_ngram):
-        hashes = (hashes[:-1] + points[last:]) * np.uint32(0x9E3779B1)
-        hashes ^= hashes >> 15
-        by_length.append(hashes)
-    return sorted_distinct(np.concatenate(by_length))
+    found = [np.empty(0, np.uint32)]
+    for start in range(0, len(points), _CHARACTERS_PER_STEP):
+        some = points[start : start + _CHARACTERS_PER_STEP + longest_ngram - 1]
+        hashes = np.ones(len(some) + 1, np.uint32)
+        for last in range(longest_ngram):
+            hashes = (hashes[:-1] + some[last:]) * np.uint32(0x9E3779B1)
+            hashes ^= hashes >> 15
+            found.append(hashes)
+        found = [sorted_distinct(np.concatenate(found))]
+    return found[0]
 
 
 def presence_kernel(spectra: Sequence[np.ndarray], landmarks: Sequence[np.ndarray]) -> np.ndarray:

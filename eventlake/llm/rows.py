@@ -1,5 +1,6 @@
 """Ways to compute facts about texts and to put them beside the rows that they belong to."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2**20
 _CHUNK_ROWS = 2048
+_SECTION_BYTES = 2**18
+_END_OF_WORD = re.compile(rb"[!-~](?=\s)")
 
 
 def text_bytes(text: str) -> Column:
@@ -31,6 +34,15 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[byt
         yield chunk
 
 
+def sections(text: bytes) -> Iterator[bytes]:
+    """A long text in parts that end with a word, so that not all its words are held at once."""
+    start = 0
+    while found := _END_OF_WORD.search(text, start + _SECTION_BYTES):
+        yield text[start : found.end()]
+        start = found.end()
+    yield text[start:]
+
+
 def with_text_columns(
     rows: DataFrame,
     text: str,

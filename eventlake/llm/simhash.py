@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.clusters import smallest_reachable
-from eventlake.llm.rows import content_key, unused_name, whole_groups, with_text_columns
+from eventlake.llm.rows import content_key, sections, unused_name, whole_groups, with_text_columns
 from eventlake.operators.components import lowest_connected
 from eventlake.session import Scratch, write_out
 
@@ -41,9 +41,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     Words are split at ASCII white space, with A to Z lower-cased. Repeated shingles count each
     time. Fewer words than a shingle has are one shingle, and a text without words gives 0.
     """
-    words = text.lower().split()
-    shifted = (words[skipped:] for skipped in range(min(shingle_words, len(words))))
-    hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), itertools.repeat(_SEED))
+    joined = map(b" ".join, itertools.chain.from_iterable(_shingles(text, shingle_words)))
+    hashes = map(xxhash.xxh64_digest, joined, itertools.repeat(_SEED))
     votes, shingles = np.zeros(64, np.int64), 0
     for some in itertools.batched(hashes, _SHINGLES_PER_STEP):
         bits = np.unpackbits(np.frombuffer(b"".join(some), np.uint8))
@@ -123,6 +122,17 @@ def fingerprint_classes(prints: DataFrame, max_distance: int, max_bucket: int =
         return write_out(classes.withColumnRenamed("key", "fingerprint").drop("first_id"))
 
 
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles that end in each section of the text."""
+    words, any_whole = [], False
+    for section in sections(text):
+        words = words[max(0, len(words) - length + 1) :] + section.lower().split()
+        any_whole |= len(words) >= length
+        yield zip(*(words[skipped:] for skipped in range(length)))
+    if words and not any_whole:
+        yield [words]
+
+
 def _first_masks(fingerprints: int, max_distance: int) -> list[int]:
     """The fewest block choices whose buckets hardly ever hold unrelated fingerprints."""
     for equal_blocks in range(1, 5):

@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Regex, pre_tokenizers
 
-from eventlake.llm.rows import with_text_columns
+from eventlake.llm.rows import sections, with_text_columns
 
 # How byte-level tokenizers cut a text into the pieces that merges cannot cross.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -48,20 +48,21 @@ class TokenCounter:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             self._ranks[ids[left], ids[right]] = rank
             self._merged.append(ids[left + right])
-        added = sorted((token["content"] for token in description["added_tokens"]), key=len)
-        self._added = regex.compile("|".join(map(regex.escape, reversed(added))) or "(?!)")
+        added = sorted((own["content"].encode() for own in description["added_tokens"]), key=len)
+        self._added = regex.compile(b"|".join(map(regex.escape, reversed(added))) or b"(?!)")
         self._piece = regex.compile(_PIECE)
         known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
         self._recent_characters = {one for one in known if unicodedata.category(one) == "Cn"}
         self._counts: dict[str, int] = {}
 
-    def count(self, text: str) -> int:
-        """The number of tokens in a text."""
+    def count(self, text: bytes) -> int:
+        """The number of tokens in a UTF-8 text."""
         parts = self._added.split(text)
         total = len(parts) - 1
         remembered = self._counts.get
-        for part in parts:
-            total += sum([remembered(one) or self._learn(one) for one in self._pieces(part)])
+        for section in (section for part in parts for section in sections(part)):
+            pieces = self._pieces(section.decode(errors="replace"))
+            total += sum([remembered(piece) or self._learn(piece) for piece in pieces])
         return total
 
     def _pieces(self, text: str) -> list[str]:
@@ -115,11 +116,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, text: str = "text")
     Repeated rows stay repeated, and a column named ``n_tokens`` is replaced.
     """
     counter = TokenCounter(tokenizer_path)
-
-    def count(texts: list[bytes]) -> list[list[int]]:
-        return [[counter.count(one.decode(errors="replace")) for one in texts]]
-
-    return with_text_columns(documents, text, count, "n_tokens bigint")
+    return with_text_columns(
+        documents, text, lambda texts: [list(map(counter.count, texts))], "n_tokens bigint"
+    )
 
 
 def _require_plain_byte_level(description: dict) -> None:

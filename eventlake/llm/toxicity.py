@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.learning import nystrom_map, sigmoid, sorted_distinct
-from eventlake.llm.rows import unused_name, with_text_columns
+from eventlake.llm.rows import sections, unused_name, with_text_columns
 from eventlake.llm.sampling import training_texts
 from eventlake.llm.subsequence_kernel import SubsequenceKernel
 
@@ -54,15 +54,20 @@ class ToxicityModel:
 
     def scores(self, texts: Sequence[bytes], shares: dict[str, float]) -> np.ndarray:
         """Each text's probability of being toxic. ``shares`` remembers words between calls."""
+        worst = np.full(len(texts), np.nan)
+        # All texts' first sections are scored together, then all second ones, and so on.
+        for turn in itertools.zip_longest(*map(sections, texts), fillvalue=b""):
+            worst = np.fmax(worst, self._worst_sentences(turn, shares))
+        return np.nan_to_num(sigmoid(self.slope * (worst + self.bias) + self.offset))
+
+    def _worst_sentences(self, texts: Sequence[bytes], shares: dict[str, float]) -> list[float]:
         if len(shares) > _REMEMBERED_WORDS:
             shares.clear()
         parsed = [sentences(text) for text in texts]
         unseen = list(set().union(*itertools.chain.from_iterable(parsed)).difference(shares))
         shares.update(zip(unseen, self.word_shares(unseen).tolist()))
         share = shares.__getitem__
-        worst = [max((sum(map(share, words)) for words in own), default=0.0) for own in parsed]
-        chances = sigmoid(self.slope * (np.array(worst) + self.bias) + self.offset)
-        return np.where([bool(own) for own in parsed], chances, 0.0)
+        return [max((sum(map(share, words)) for words in own), default=np.nan) for own in parsed]
 
 
 def fit_toxicity_model(

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from eventlake.llm import simhash
 from eventlake.llm.embedding_dedup import embedding_classes
 from eventlake.llm.simhash import drop_near_duplicates, fingerprint_classes, near_duplicate_classes
 from tests.llm.corpus import CLASHING, ODD_TEXTS, least_connected, prose, texts
@@ -48,6 +49,12 @@ def test_fingerprints_and_classes_equal_the_plain_ones(spark):
     assert Counter(found) == Counter(zip(ids, prints, plain_classes(ids, prints)))
 
 
+def test_cutting_a_text_into_sections_changes_no_fingerprint(monkeypatch):
+    monkeypatch.setattr("eventlake.llm.rows._SECTION_BYTES", 1)
+    for text in [*filter(None, ODD_TEXTS), *(prose(n, n, "cc") + " " * (n % 2) for n in range(9))]:
+        assert simhash.fingerprint(text.encode(), 3) == plain_fingerprint(text)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     rows = sorted(copies_and_odd_rows(), key=lambda row: (row[0] is None, row[0] or 0))
     firsts = plain_classes(range(len(rows)), [plain_fingerprint(text) for _, text in rows])

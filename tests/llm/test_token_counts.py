@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
+from eventlake.llm import rows
 from eventlake.llm.queries import TOKENIZER_FILE
 from eventlake.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.corpus import ODD_TEXTS, prose, texts
@@ -34,13 +35,19 @@ def library_count(path):
 @settings(max_examples=400, deadline=None, database=None)
 @given(parts=strategies.lists(strategies.sampled_from(PARTS) | strategies.text(max_size=4)))
 def test_any_text_counts_as_in_the_library(counter, library_count, parts):
-    assert counter.count("".join(parts)) == library_count("".join(parts))
+    assert counter.count("".join(parts).encode()) == library_count("".join(parts))
 
 
 def test_characters_of_every_age_count_as_in_the_library(counter, library_count):
     points = random.Random(0).sample([*range(0xD800), *range(0xE000, 0x34000)], 4000)
     for text in (f"a{chr(point)}'s 1{chr(point)}" for point in points):
-        assert counter.count(text) == library_count(text)
+        assert counter.count(text.encode()) == library_count(text)
+
+
+def test_cutting_a_text_into_sections_changes_no_count(counter, library_count, monkeypatch):
+    monkeypatch.setattr(rows, "_SECTION_BYTES", 1)
+    text = "".join(random.Random(0).choices(PARTS, k=5000))
+    assert counter.count(text.encode()) == library_count(text)
 
 
 def test_all_rows_are_counted_whole(spark, path, library_count):
