@@ -24,8 +24,9 @@ from eventlake.llm.rows import (
 )
 from eventlake.session import Scratch, write_out
 
-# In a lower-cased text, every ASCII character but the letters and digits parts words.
-_SIGNS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but the letters and digits parts words. Java tests a list of single
+# characters with one lookup, but ranges one after another.
+_SIGNS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 # About 100 MB as a hash table. A benchmark with more windows is searched for in several scans.
 MAX_BROADCAST_WINDOWS = 2_000_000
