@@ -54,8 +54,9 @@ def backfill_days(
     in_range = F.col("timestamp").cast("date").between(first_day, last_day)
     rows = to_lake_rows(events.where(in_range), keep_data=keep_data)
     before = materialize(rows_per_partition(lake.read(), "rows_before"))
-    written = materialize(rows_per_partition(lake.add(change, lake.clustered(rows)).files(), "new"))
-    lake.retire(change, lake.files_in(written))
+    draft = lake.add(change, lake.clustered(rows))
+    written = materialize(rows_per_partition(draft.read(), "new"))
+    lake.retire(change, lake.files_in(lake.as_stored(written)))
     change.commit()
 
     action = (

@@ -62,7 +62,7 @@ def test_a_restore_gives_the_rows_of_a_load_with_late_ones(spark, tmp_path, run)
     deliver(tmp_path / "queue", MESSAGE, [(4, utc("2025-03-01T00:00:00"), late)])
     days = "--first-day 2025-01-01 --last-day 2025-01-01"
     run("land --queue @queue --staging @staging --quarantine @bad --checkpoint @landing")
-    run("drain --staging @staging --lake @lake --archive @done --keep-data --backlog")
+    run("drain --staging @staging --lake @lake --archive @done --keep-data")
     run("archive --queue @queue --archive @archive --checkpoint @archiving")
     run(f"restore --archive @archive --lake @restored {days} --keep-data")
     export = run(f"scan --lake @restored --applications shop {days} --export @out")
