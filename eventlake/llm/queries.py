@@ -49,8 +49,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents for work that is heavy per row: one small file is shared among the cores."""
     documents = read_table(spark, folder, "documents")
     if len(documents.inputFiles()) == 1:
-        file = documents.select("_metadata.file_size").first()
-        if file and 2**20 < file.file_size < _ONE_ROW_GROUP_BYTES:
+        size = documents.select(documents.metadataColumn("_metadata")["file_size"]).first()
+        if size and 2**20 < size[0] < _ONE_ROW_GROUP_BYTES:
             return documents.repartition(spark.sparkContext.defaultParallelism)
     return documents
 

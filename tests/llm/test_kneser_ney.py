@@ -4,10 +4,13 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow import fs
+from pyspark import TaskContext
 
 from eventlake.llm.hash_arrays import HashArrays
 from eventlake.llm.kneser_ney import count_model, estimate_discounts, score_documents
@@ -96,6 +99,34 @@ def test_a_model_too_large_to_map_gives_the_same_scores(spark):
     assert_same_scores(found, PlainModel(training, 3).scores(text for _, text in rows))
 
 
+def test_tasks_that_fail_after_storing_their_shard_are_retried(spark, monkeypatch):
+    write = Folder.write
+
+    def write_and_fail_once(*arguments):
+        write(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost executor")
+
+    monkeypatch.setattr(Folder, "write", write_and_fail_once)
+    training = [zipf_text(n, 60) for n in range(30)]
+    documents = texts(spark, list(enumerate(training)))
+    found = records(score_documents(documents, count_model(documents, shard_entries=1500)))
+    assert_same_scores(found, PlainModel(training, 3).scores(training))
+
+
+def test_arrays_on_storage_that_is_not_mounted_are_copied_to_the_workers(spark, monkeypatch):
+    def as_remote(session, location):
+        folder = at(session, location)
+        return Folder(folder.uri, fs.SubTreeFileSystem("/", folder.filesystem), folder.path[1:])
+
+    at = Folder.at
+    monkeypatch.setattr("eventlake.llm.kneser_ney.Folder", SimpleNamespace(at=as_remote))
+    training = [zipf_text(n, 60) for n in range(10)]
+    documents = texts(spark, list(enumerate(training)))
+    found = records(score_documents(documents, count_model(documents, order=2)))
+    assert_same_scores(found, PlainModel(training, 2).scores(training))
+
+
 def test_a_text_longer_than_one_step_is_scored_whole(spark):
     training = ["a b c " * 200_000, "c b a"]
     documents = texts(spark, list(enumerate(training)))
