@@ -27,6 +27,8 @@ from eventlake.operators.components import lowest_connected
 from eventlake.session import Scratch, shuffle_partitions, write_out
 
 _LIST = ["scope", "pivot"]
+_LEAST_SAMPLE = 1000
+_LEAST_BLOCK = 256
 _VECTORS_PER_STEP = 1024
 
 # Keeps rounding errors from putting a vector into a core that it lies just outside.
@@ -50,7 +52,7 @@ def embedding_classes(
     and a cosine of at least ``threshold``. ``n_links`` counts a row's links, and ``component_id``
     is the least id that they lead to. No link is false. The index is tuned to find the share
     ``recall`` of the pairs right at the threshold, and finds more of closer ones. It is fitted on
-    at most three times ``max_pivots`` distinct vectors, and every vector is indexed.
+    at most three times ``max_pivots`` distinct vectors, or 1,000, and every vector is indexed.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a
     null or non-finite component. Repeated rows stay repeated and link with one another. Null ids
@@ -65,9 +67,11 @@ def embedding_classes(
             .groupBy("key", "scope", "vector")
             .agg(F.count("*").alias("weight"), F.min("vec_id").alias("first_id"))
         )
-        indexes = _fit_indexes(nodes, threshold, recall, max_pivots)
+        # With about √n pivots, signing and searching cost alike, and a usual list is one block.
+        root = math.isqrt(nodes.count())
+        indexes = _fit_indexes(nodes, min(max_pivots, 4 * root + 1), threshold, recall)
         signed = scratch.write(_with_signatures(nodes, indexes, threshold))
-        tiles = _tiles(signed, block_size, scratch)
+        tiles = _tiles(signed, min(block_size, max(_LEAST_BLOCK, 2 * root)), scratch)
         links = scratch.write(_search(tiles, indexes, threshold).union(_in_cores(signed, scratch)))
 
         edges = links.where("key != centre").select("key", "centre").toDF("source", "target")
@@ -96,12 +100,11 @@ def _keyed(embeddings: DataFrame, vec_id: str, vector: str, label: str | None) -
 
 
 def _fit_indexes(
-    nodes: DataFrame, threshold: float, recall: float, max_pivots: int
+    nodes: DataFrame, pivots: int, threshold: float, recall: float
 ) -> dict[int, PivotIndex]:
-    """An index for each length of vector. With √n pivots, signing and searching cost alike."""
-    pivots = min(max_pivots, 4 * math.isqrt(nodes.count()) + 1)
+    """An index for each length of vector."""
     by_length = nodes.select(F.size("vector").alias("label"), "vector")
-    sample = sample_classes(by_length, min(3 * max_pivots, max(3 * pivots, 1000))).toArrow()
+    sample = sample_classes(by_length, max(3 * pivots, _LEAST_SAMPLE)).toArrow()
     sample = sample.sort_by("draw")
     return {
         length: fit_index(_unit_rows(sample["vector"].take(members)), pivots, threshold, recall)
