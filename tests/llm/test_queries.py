@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from eventlake import session
 from eventlake.llm import queries
+from eventlake.llm.__main__ import main
 from tests.llm.corpus import CLASHING, INSULTS, ODD_TEXTS, prose, write_corpus
 from tests.llm.test_kneser_ney import PlainModel, assert_same_scores
 from tests.llm.test_mixing import plain_targets
@@ -139,6 +140,12 @@ def test_overlap_and_mixing_are_right_and_run_no_python(spark, small_data, docum
     assert dict(taken) == pytest.approx(plain_targets(sizes), abs=0.5)
 
 
+def test_the_command_line_writes_a_result(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, "é " * 600, None, None, None)])
+    main(["token_counts", "--data", folder, "--output", f"{folder}/counts"])
+    assert tuples(spark.read.parquet(f"{folder}/counts")) == [(1, 1800, 601, True)]
+
+
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     passage, leak = prose(900, 120), prose(901, 20)
     clean = {n: prose(n, 150) for n in range(100)}
