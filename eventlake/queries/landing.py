@@ -38,7 +38,7 @@ def land_messages_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     outcome = F.when(F.col("batch_key").isNull(), "quarantined").otherwise("staged")
     return (
-        receipts.read()
+        landing.read_staged_messages(receipts, f"{work}/staging")
         .unionByName(quarantine.read(), allowMissingColumns=True)
         .select("message_id", "received_at", "body", outcome.alias("outcome"), "batch_key")
     )

@@ -20,9 +20,13 @@ from eventlake.schemas import MESSAGE
 from eventlake.session import cached
 from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
-from eventlake.sources.staging import add_objects
+from eventlake.sources.staging import add_objects, open_manifest, read_objects
 from eventlake.streaming.runner import require_balance, run_stream
 
+RECEIPT = (
+    "message_id bigint, received_at timestamp, batch_key string, body_start int, body_bytes int"
+)
+
 # A busy window is divided into lanes of about this many batches, each filled by its own task.
 BATCHES_PER_LANE = 50
 
@@ -31,8 +35,22 @@ _ARCHIVE_LEVELS = {"year": "yyyy", "month": "MM", "day": "dd"}
 
 
 def open_receipts(spark: SparkSession, path: str) -> FileTable:
-    """The record of which batch each staged message went into."""
-    return FileTable(spark, path, f"{MESSAGE}, batch_key string")
+    """The record of which batch each staged message went into, and where its body lies there."""
+    return FileTable(spark, path, RECEIPT)
+
+
+def read_staged_messages(receipts: FileTable, staging: str) -> DataFrame:
+    """Each receipt's message and ``batch_key``, with its body cut out of the staged file."""
+    receipt = F.struct(*DELIVERY_ORDER, "body_start", "body_bytes")
+    by_batch = receipts.read().groupBy("batch_key").agg(F.collect_list(receipt).alias("receipts"))
+    files = read_objects(receipts.spark, staging, open_manifest(receipts.spark, staging).read())
+    body = F.substring("content", F.col("body_start") + 1, F.col("body_bytes")).cast("string")
+    return (
+        files.select(F.col("object_key").alias("batch_key"), F.expr("binary(payload) AS content"))
+        .join(by_batch, "batch_key")
+        .select("batch_key", "content", F.inline("receipts"))
+        .select("message_id", "received_at", body.alias("body"), "batch_key")
+    )
 
 
 def land_messages(
@@ -64,7 +82,7 @@ def land_messages(
             staged = files.agg(F.sum("messages")).first()[0] or 0
             require_balance(messages, staged + refused.read().count())
             if receipts is not None:
-                receipts.add(change, accepted)
+                receipts.add(change, _with_body_places(accepted))
         change.commit()
 
     return run_stream(messages, checkpoint, land, every)
@@ -93,6 +111,15 @@ def _check_and_batch(messages: DataFrame, policy: BatchPolicy, prefix: str) -> D
     )
 
 
+def _with_body_places(accepted: DataFrame) -> DataFrame:
+    """Add where ``pack_batches`` puts each body: after the earlier ones, each behind one sign."""
+    in_batch = Window.partitionBy("window_start", "lane", "batch_key")
+    so_far = in_batch.orderBy(*DELIVERY_ORDER, "body").rowsBetween(Window.unboundedPreceding, 0)
+    size = F.octet_length("body")
+    start = F.sum(size + 1).over(so_far) - size
+    return accepted.withColumns({"body_start": start, "body_bytes": size})
+
+
 def open_message_archive(spark: SparkSession, path: str) -> FileTable:
     """The archive of raw messages, in folders by UTC year, month and day of arrival."""
     levels = ", ".join(f"{level} string" for level in _ARCHIVE_LEVELS)

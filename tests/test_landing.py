@@ -76,9 +76,10 @@ def test_landing_stages_each_body_once_wherever_it_stops(spark, tmp_path, monkey
     land()
 
     assert tuples(quarantine.read()) == [(99, NOON, "{", "malformed")]
-    assert_same_rows(receipts.read().drop("batch_key"), good)
+    staged = tuples(landing.read_staged_messages(receipts, f"{tmp_path}/staging"))
+    assert_same_rows([row[:3] for row in staged], good)
     batches = defaultdict(list)
-    for _, _, body, key in sorted(tuples(receipts.read())):
+    for _, _, body, key in sorted(staged):
         batches[key].append(body)
     assert contents(tmp_path / "staging") == {k: f"[{','.join(v)}]" for k, v in batches.items()}
     assert max(map(len, batches.values())) == 3
