@@ -2,11 +2,14 @@
 
 Events have no id, so equal rows prove nothing. A whole file does: it is superseded if one later
 file of its partition holds each of its rows at least as often.
+
+A partition's files are numbered from the last and taken in *blocks* of 64. The holders of a row in
+a block are the bits of one number, so the files that repeat a file are the AND over its rows.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.joins import broadcast_if_small, join_on
@@ -16,17 +19,22 @@ from eventlake.sources.file_table import FileTable
 from eventlake.sources.lake import with_stored_application
 
 _FILE_KEYS = (*PARTITION_KEYS, "file_name")
+_FILE = ["partition", "file"]
+_BLOCK_FILES = 64
 
-# By this factor each pass tries more candidates for the files that are still undecided.
+# By this factor each pass tries more blocks for the files that are still undecided.
 _WIDENING = 8
 
+# So many of a file's rarest rows must be found in a block before all its rows are looked up there.
+_SCREENING_ROWS = 16
+
 
 def find_superseded_files(rows: DataFrame) -> DataFrame:
     """Each file's number of ``events``, and the last file that repeats it as ``superseded_by``.
 
-    ``rows`` are lake rows with their ``file_name`` and ``written_at``. Files are not compared in
-    pairs. A file with a row that no later file has is cleared at once. Any other is tried only
-    against the later holders of its rarest row, last first, until one repeats it. After any chain
+    ``rows`` are lake rows with their ``file_name`` and ``written_at``. No pair of files is ever
+    made. A file with a row that no later file has is cleared at once. Any other is tried only
+    against the blocks that hold its rarest row, last first, until one repeats it. After any chain
     of reruns the first try succeeds.
     """
     keyed = rows.select(
@@ -35,16 +43,17 @@ def find_superseded_files(rows: DataFrame) -> DataFrame:
         "file_name",
         "written_at",
     )
-    # Within a partition, ``file`` both names a file and orders it.
+    last_first = Window.partitionBy("partition").orderBy(F.desc("written_at"), F.desc("file_name"))
     files = broadcast_if_small(
-        keyed.groupBy("partition", "file_name").agg(
-            F.count("*").alias("events"),
-            F.struct(F.max("written_at").alias("written_at"), "file_name").alias("file"),
-        )
+        keyed.groupBy("partition", "file_name")
+        .agg(F.count("*").alias("events"), F.max("written_at").alias("written_at"))
+        .withColumn("file", F.row_number().over(last_first) - 1)
     )
     with Scratch(rows.sparkSession) as scratch:
-        verdicts = materialize(_last_repeats(scratch.write(_shared_rows(keyed, files)), scratch))
-    return files.join(verdicts, ["partition", "file"], "left").select(
+        repeats = _last_repeats(scratch.write(_shared_rows(keyed, files)), scratch)
+        names = files.select(*_FILE, "file_name").toDF("partition", "other", "superseded_by")
+        verdicts = materialize(repeats.join(names, ["partition", "other"]))
+    return files.join(verdicts, _FILE, "left").select(
         "partition.*", "file_name", "events", "superseded_by"
     )
 
@@ -64,62 +73,94 @@ def drop_rerun_files(rows: DataFrame, cleaned: FileTable) -> DataFrame:
 def _shared_rows(keyed: DataFrame, files: DataFrame) -> DataFrame:
     """How many ``copies`` each file has of each row that is in more than one file.
 
-    ``place`` numbers a row's files from the last, so the window has one entry per file at most.
+    ``later_holders`` counts the later files with the row, and ``place`` numbers the row's blocks.
+    The window has one entry per file at most.
     """
     holders = Window.partitionBy("partition", "row")
+    counted = keyed.groupBy("partition", "file_name", "row").agg(F.count("*").alias("copies"))
     return (
-        keyed.groupBy("partition", "file_name", "row")
-        .agg(F.count("*").alias("copies"))
-        .join(files, ["partition", "file_name"])
-        .withColumn("place", F.row_number().over(holders.orderBy(F.desc("file"))))
+        join_on(counted, files, ["partition", "file_name"])
+        .select(*_FILE, "events", "row", "copies")
+        .withColumn("block", F.floor(F.col("file") / _BLOCK_FILES))
+        .withColumn("later_holders", F.row_number().over(holders.orderBy("block", "file")) - 1)
+        .withColumn("place", F.dense_rank().over(holders.orderBy("block")))
         .withColumn("holders", F.count("*").over(holders))
         .where("holders > 1")
-        .drop("file_name", "holders")
+        .drop("holders")
     )
 
 
 def _last_repeats(shared: DataFrame, scratch: Scratch) -> DataFrame:
-    """``superseded_by`` for the files that have one. Each pass tries more holders than the last."""
+    """The last ``other`` file that repeats a file. Each pass tries more blocks than the last."""
     undecided = scratch.write(
-        shared.groupBy("partition", "file", "events")
+        shared.groupBy(*_FILE, "events")
         .agg(
             F.sum("copies").alias("shared_events"),
-            F.min_by("row", "place").alias("row"),
-            (F.min("place") - 1).alias("later_holders"),
+            F.min_by(F.struct("row", "place", "later_holders"), "later_holders").alias("rarest"),
         )
-        .where("shared_events = events AND later_holders > 0")
+        .where("shared_events = events AND rarest.later_holders > 0")
+        .select(*_FILE, "rarest.row", F.col("rarest.place").alias("own_place"))
     )
-    holders = shared.select("partition", "row", "place", F.col("file").alias("other"))
+    holders = scratch.write(_holders(shared))
+    rarity = F.row_number().over(Window.partitionBy(*_FILE).orderBy("later_holders", "row"))
+    rarest_rows = shared.withColumn("rarity", rarity).where(F.col("rarity") <= _SCREENING_ROWS)
+
+    first = F.col("block") * _BLOCK_FILES
+    last_suspect = F.min(first + _lowest_bit(F.col("suspects")))
+    later_files = F.when(F.col("file") < first + _BLOCK_FILES, _bits_below("file")).otherwise(-1)
     repeats, tried = [], 0
     while not repeats or not undecided.isEmpty():
         reach = max(1, tried * _WIDENING)
-        places = F.sequence(F.lit(tried + 1), F.least("later_holders", F.lit(reach)))
+        places = F.sequence(F.lit(tried + 1), F.least("own_place", F.lit(reach)))
         candidates = (
             undecided.withColumn("place", F.explode(places))
             .join(holders, ["partition", "row", "place"])
-            .select("partition", "file", "other")
+            .select(*_FILE, "block", later_files.alias("suspects"))
         )
-        repeats.append(scratch.write(_contained(candidates, shared)))
-        not_found = undecided.join(repeats[-1], ["partition", "file"], "left_anti")
-        undecided, tried = not_found.where(F.col("later_holders") > reach), reach
+        if tried:
+            candidates = _narrowed(candidates, rarest_rows, holders)
+        found = _narrowed(candidates, shared, holders)
+        repeats.append(scratch.write(found.groupBy(*_FILE).agg(last_suspect.alias("other"))))
+        not_found = undecided.join(repeats[-1], _FILE, "left_anti")
+        undecided, tried = not_found.where(F.col("own_place") > reach), reach
+    return reduce(DataFrame.unionByName, repeats)
+
+
+def _holders(shared: DataFrame) -> DataFrame:
+    """For each row and block, its ``offers``: which ``files`` have it in how many ``copies``."""
     return (
-        reduce(DataFrame.unionByName, repeats)
-        .groupBy("partition", "file")
-        .agg(F.max("other")["file_name"].alias("superseded_by"))
+        shared.repartition("partition", "row", "block")
+        .groupBy("partition", "row", "block", "place", "copies")
+        .agg(F.bit_or(_shifted(1, F.col("file"))).alias("files"))
+        .groupBy("partition", "row", "block", "place")
+        .agg(F.collect_list(F.struct("copies", "files")).alias("offers"))
     )
 
 
-def _contained(candidates: DataFrame, shared: DataFrame) -> DataFrame:
-    """The candidates in which ``other`` has every row of ``file`` at least as often."""
-    offered = shared.select(
-        "partition", F.col("file").alias("other"), "row", F.col("copies").alias("offered")
-    )
+def _narrowed(candidates: DataFrame, needed: DataFrame, holders: DataFrame) -> DataFrame:
+    """The candidates with those ``suspects`` that have all ``needed`` rows often enough, if any."""
+    enough = F.filter("offers", lambda offer: offer["copies"] >= F.col("copies"))
+    holding = F.aggregate(enough["files"], F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    remaining = F.col("suspects").bitwiseAND(F.coalesce(holding, F.lit(0)))
     return (
-        shared.join(candidates, ["partition", "file"])
-        .join(offered, ["partition", "other", "row"])
-        .where("offered >= copies")
-        .groupBy("partition", "file", "other", "events")
-        .agg(F.sum("copies").alias("found"))
-        .where("found = events")
-        .select("partition", "file", "other")
+        needed.select(*_FILE, "row", "copies")
+        .join(candidates, _FILE)
+        .join(holders, ["partition", "row", "block"], "left")
+        .groupBy(*_FILE, "block")
+        .agg(F.bit_and(remaining).alias("suspects"))
+        .where("suspects != 0")
     )
+
+
+def _shifted(bits: int, file: Column) -> Column:
+    """``bits`` moved up to the file's place in its block."""
+    return F.call_function("shiftleft", F.lit(bits).cast("long"), file % _BLOCK_FILES)
+
+
+def _bits_below(file: str) -> Column:
+    return F.bitwise_not(_shifted(-1, F.col(file)))
+
+
+def _lowest_bit(bits: Column) -> Column:
+    places = F.sequence(F.lit(0), F.lit(_BLOCK_FILES - 1))
+    return F.array_min(F.filter(places, lambda place: F.bit_get(bits, place) == 1))

@@ -271,17 +271,34 @@ def test_rolling_up_and_purging_leave_no_old_raw_file(spark, tmp_path, lake):
     assert pq.ParquetFile(left).read()["timestamp"].to_pylist() == [SECOND]
 
 
-def test_superseded_files_agree_with_comparing_all_files(spark, lake):
-    rng = random.Random(6)
-    files = [Counter(rng.choices([None, *"abcde"], k=rng.randint(1, 7))) for _ in range(60)]
+def few_small_files(rng):
+    return [Counter(rng.choices([None, *"abcde"], k=rng.randint(1, 7))) for _ in range(60)]
+
+
+def many_overlapping_files(rng):
+    """Most share rows without repeating one another; the first ones are parts of later ones."""
+    files = [Counter(map(str, rng.choices(range(40), k=45))) for _ in range(600)]
+    repeated = [files[n] for n in (0, 1, 87, 88, 300, 535, 536, 599)]
+    parts = [content - Counter([min(content)]) for content in repeated]
+    one_more = [content + Counter([max(content)]) for content in repeated]
+    return one_more + parts + repeated + files
+
+
+def a_chain_of_reruns(rng):
+    return [Counter("aab")] * 130
+
+
+@pytest.mark.parametrize("make", [few_small_files, many_overlapping_files, a_chain_of_reruns])
+def test_superseded_files_agree_with_comparing_all_files(spark, lake, make):
+    files = make(random.Random(6))
     rows = [
-        (f"{number:02}", FIRST, None, kind, "a", None, None, None)
+        (f"{number:03}", FIRST, None, kind, "a", None, None, None)
         for number, content in enumerate(files)
         for kind in content.elements()
     ]
     superseded_by = [
-        max((f"{n:02}" for n in range(number + 1, 60) if content <= files[n]), default=None)
-        for number, content in enumerate(files)
+        max((f"{n:03}" for n in range(at + 1, len(files)) if content <= files[n]), default=None)
+        for at, content in enumerate(files)
     ]
     report = drop_rerun_files(frame(spark, LAKE_FILE_ROW, rows), lake)
     assert [row[-1] for row in tuples(report.orderBy("file_name"))] == superseded_by
