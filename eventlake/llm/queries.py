@@ -27,6 +27,7 @@ from eventlake.session import configure
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 REPEAT_BYTES = 400
+REPEAT_WORDS = 51
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 BENCHMARK_WINDOW = 10

@@ -16,11 +16,13 @@ many collections of short strings, such that equal windows always meet in one co
 4. A group that is too large, such as the many different edges of a common passage, is dealt again
    with longer anchors. At the latest the anchor is the window itself.
 
-Texts are shuffled only to fetch the strings of step 3, and to cut out what was found.
+Texts are shuffled only to fetch the strings of step 3, and to cut out what was found. Passages that
+are measured in words take the same steps, in texts that have a code of fixed length for each word.
 """
 
 import hashlib
 import itertools
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,12 +37,14 @@ from eventlake.llm.rows import (
     covered,
     let,
     merged_spans,
+    sections,
     span,
     spans_or_none,
     text_bytes,
     unused_name,
     whole_groups,
     with_facts,
+    with_text_columns,
 )
 from eventlake.session import Scratch, shuffle_partitions, write_out
 from eventlake.sources.folders import Folder
@@ -62,6 +66,8 @@ _WINDOWS_PER_SECTION = 2**17
 _STRINGS_PER_COLLECTION = 2048
 _HASH_BASE = 0x9E3779B97F4A7C15
 _ALL_WINDOWS = 2**40
+_CODE_BYTES = 4
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 # Turns a hexadecimal number into a name whose symbols no byte can equal.
 _NAME_DIGITS = str.maketrans("0123456789abcdef", "".join(map(chr, range(256, 272))))
@@ -95,6 +101,35 @@ def find_repeats(
         return write_out(runs.select("key", merged_spans(F.col("spans")).alias("spans")))
 
 
+def find_repeated_words(
+    documents: DataFrame,
+    words: int,
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    max_group: int = 1024,
+) -> DataFrame:
+    """``find_repeats`` for passages of ``words`` words, however few bytes they have.
+
+    Words are parted by ASCII white space, whose kind and amount do not matter, and are compared by
+    a 28-bit checksum. A span runs from the first byte of a word to the last of another. A null text
+    has no words, and repeated rows are copies of one another.
+    """
+    if words < 1 or max_group < 2:
+        raise ValueError("words must be at least 1 and max_group at least 2")
+    key, data, length = content_key(doc_id, text), text_bytes(text), words * _CODE_BYTES
+    texts = documents.select(key.alias("key"), F.lit(1).alias("copies"), data.alias("data"))
+    coded = with_text_columns(texts, "data", lambda some: [list(map(_coded, some))], "data binary")
+    first, end = (F.ceil(F.col(bound) / _CODE_BYTES) for bound in ("start", "stop"))
+    with Scratch(documents.sparkSession) as scratch:
+        long_enough = coded.where(F.length("data") >= length)
+        windows = _repeated_windows(long_enough, length, length // 3 + 1, max_group, scratch)
+        in_words = F.collect_set(span(first, end + words - 1))
+        runs = windows.where(first < end).groupBy("key").agg(in_words.alias("spans"))
+        found = scratch.write(runs.select("key", merged_spans(F.col("spans")).alias("spans")))
+        return write_out(_in_bytes(texts.join(found, "key")).distinct())
+
+
 def remove_repeats(
     documents: DataFrame, length: int = 400, *, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -117,12 +152,14 @@ def cut_repeats(
     documents: DataFrame,
     length: int = 400,
     *,
+    words: int | None = None,
     doc_id: str = "doc_id",
     text: str = "text",
     size: str | None = None,
 ) -> DataFrame:
     """The same columns, with what ``find_repeats`` finds cut out of the texts.
 
+    With ``words``, what ``find_repeated_words`` finds goes as well; both judge the uncut texts.
     A character that a cut would split goes whole. A row is dropped if its cuts leave only white
     space. If there is a column ``size``, it gets the number of characters of each shortened text.
     """
@@ -133,6 +170,8 @@ def cut_repeats(
         return {rest: F.explode(F.array(F.when(fact.isNotNull(), kept)))}
 
     found = find_repeats(documents, length, doc_id=doc_id, text=text)
+    if words is not None:
+        found = _in_either(found, find_repeated_words(documents, words, doc_id=doc_id, text=text))
     marked = with_facts(documents, content_key(doc_id, text), found, cut)
     changes = {text: F.coalesce(rest, text)}
     if size in documents.columns:
@@ -288,6 +327,38 @@ def _with_named_anchors(collection: pa.Table, length: int, choices: int) -> tupl
     return shortened, length - width + digits
 
 
+def _coded(text: bytes) -> bytes:
+    """Four bytes for each word. Only the first has its top bit set, so codes match only in step."""
+    words = itertools.chain.from_iterable(map(bytes.split, sections(text)))
+    return (np.fromiter(map(zlib.crc32, words), "<u4") & 0x7F7F7F7F | 0x80).tobytes()
+
+
+def _in_bytes(found: DataFrame) -> DataFrame:
+    """The ``key`` and the ``spans``, turned from words into bytes of the text ``data``."""
+
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            located = batch["spans"].to_pylist()
+            for data, spans in zip(batch["data"], located):
+                in_word = _IN_WORD[np.frombuffer(data.as_buffer(), np.uint8)]
+                edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+                for one in spans:
+                    one.update(start=edges[2 * one["start"]], stop=edges[2 * one["stop"] - 1])
+            spans = pa.array(located, batch["spans"].type)
+            yield pa.record_batch({"key": batch["key"], "spans": spans})
+
+    schema = "key binary, spans array<struct<start bigint, stop bigint>>"
+    return found.select("key", "data", "spans").mapInArrow(locate, schema)
+
+
+def _in_either(found: DataFrame, more: DataFrame) -> DataFrame:
+    """For each ``key``, the maximal ``spans`` of what either table covers."""
+    both = found.union(more).groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    # Starts and stops that are sorted apart cover the same, and leave no span inside another.
+    staggered = F.zip_with(F.sort_array("spans.start"), F.sort_array("spans.stop"), span)
+    return both.select("key", merged_spans(staggered).alias("spans"))
+
+
 def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
     """The bytes outside the spans, concatenated as a string."""
 

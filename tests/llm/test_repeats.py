@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -30,6 +31,17 @@ def repeated_spans(all_texts, length):
     return result
 
 
+def repeated_word_spans(all_texts, words):
+    """For each text, the bytes of every run of so many words that occurs more than once."""
+    runs = []
+    for text in all_texts:
+        found = list(re.finditer(rb"\S+", (text or "").encode()))
+        bounds = ((first.start(), last.end()) for first, last in zip(found, found[words - 1 :]))
+        runs.append({(a, b): tuple(found[0].string[a:b].split()) for a, b in bounds})
+    seen = Counter(run for own in runs for run in own.values())
+    return [[bounds for bounds, run in own.items() if seen[run] > 1] for own in runs]
+
+
 def kept_pieces(text, spans):
     bounds = [0, *(bound for span in spans for bound in span), None]
     return [(text or "").encode()[start:stop] for start, stop in zip(bounds[::2], bounds[1::2])]
@@ -94,3 +106,27 @@ def test_cut_texts_stay_valid_and_emptied_ones_go(spark):
     assert cut.dtypes == documents.dtypes
     found = {row["doc_id"]: (row["text"], row["n_chars"]) for row in records(cut)}
     assert found == {0: ("ab", 2), 1: ("cd", 2), 4: ("", -1), 5: (None, -1)}
+
+
+def test_cutting_by_bytes_and_words_equals_counting_both(spark):
+    rng, length, words = random.Random(2), 40, 7
+    vocabulary, gaps = ["a", "b", "cd", "longer-than-the-rest"], [" ", " ", " ", "\n", " \t"]
+    some = [
+        "".join(rng.choice(vocabulary) + rng.choice(gaps) for _ in range(rng.randrange(60)))
+        for _ in range(40)
+    ]
+    some += ["é1 1 2 3 4 5 6 7 x1", "é2 1\n2  3 4 5 6 7", "u1 q r s t u v w1", "u2 q r s t u v w2"]
+    some += ["<" + "z" * 50 + ">", "go " * 1000 + "stop", prose(5, 50_000) + " 1 2 3 4 5 6 7"]
+    rows = [*enumerate(some + ODD_TEXTS), (None, "n 1 2 3 4 5 6 7"), *[(900, "h i j k l m n")] * 2]
+
+    all_texts, expected = [text for _, text in rows], Counter()
+    both = zip(rows, repeated_spans(all_texts, length), repeated_word_spans(all_texts, words))
+    for (doc_id, text), by_bytes, by_words in both:
+        gone = {at for start, stop in by_bytes + by_words for at in range(start, stop)}
+        rest = bytes(byte for at, byte in enumerate((text or "").encode()) if at not in gone)
+        if not gone or rest.strip():
+            expected[doc_id, text and rest.decode()] += 1
+    assert expected[40, "é1  x1"] == expected[42, some[42]] == expected[44, "<>"] == 1
+
+    cut = records(cut_repeats(texts(spark, rows), length, words=words))
+    assert Counter((row["doc_id"], row["text"]) for row in cut) == expected
