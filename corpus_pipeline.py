@@ -38,11 +38,11 @@ def keep_one_of_each_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every occurrence of a repeated passage out of the texts, and correct ``n_chars``.
 
-    A document goes if the cuts leave it nothing but white space. All others stay, null and empty
-    texts included.
+    A passage counts if it has 400 bytes or over 50 words. A document goes if the cuts leave it
+    nothing but white space. All others stay, null and empty texts included.
     """
     configure(spark)
-    return cut_repeats(docs, queries.REPEAT_BYTES, size="n_chars")
+    return cut_repeats(docs, queries.REPEAT_BYTES, words=queries.REPEAT_WORDS, size="n_chars")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
