@@ -152,9 +152,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     toxic = {n: f"{prose(n, 40)} {INSULTS[n % 3]} {prose(n + 500, 40)}" for n in range(100, 140)}
     copies = {200: clean[0], 201: clean[1].upper().replace(" ", "  ")}
     sharing = {n: f"{prose(n, 80)} [{n}]{passage}({n}" for n in (300, 301, 312)}
+    short_passage = " ".join(f"w{n}" for n in range(51))
+    sharing_words = {n: f"{prose(n, 80)} [{n}] {short_passage} ({n})" for n in (320, 321)}
     leaking = {400: f"{prose(400, 80)} {leak}"}
     odd = dict(enumerate(ODD_TEXTS, 500))
-    texts = clean | toxic | copies | sharing | leaking | odd
+    texts = clean | toxic | copies | sharing | sharing_words | leaking | odd
     sources = {n: "ab"[n % 2] if n % 9 else None for n in texts}
     rows = [(n, text, None, sources[n], len(text or "")) for n, text in texts.items()]
     labels = [(n, None, int(n in toxic)) for n in clean | toxic]
@@ -176,6 +178,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         assert row["n_chars"] == len(row["text"] or "")
         if row["doc_id"] in sharing:
             assert passage[:50] not in row["text"] and row["text"].startswith(original[:300])
+        elif row["doc_id"] in sharing_words:
+            assert row["text"] == original.replace(short_passage, "")
         else:
             assert row["text"] == original
     blocks = records(corpus_pipeline.STAGES[-1][1](spark, docs, folder))
