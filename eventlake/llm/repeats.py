@@ -23,7 +23,7 @@ are measured in words take the same steps, in texts that have a code of fixed le
 import hashlib
 import itertools
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,9 @@ _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 # Turns a hexadecimal number into a name whose symbols no byte can equal.
 _NAME_DIGITS = str.maketrans("0123456789abcdef", "".join(map(chr, range(256, 272))))
 
+# Turns a text into the bytes that are searched in its place.
+_Recode = Callable[[bytes], bytes] | None
+
 
 def find_repeats(
     documents: DataFrame,
@@ -119,11 +122,9 @@ def find_repeated_words(
         raise ValueError("words must be at least 1 and max_group at least 2")
     key, data, length = content_key(doc_id, text), text_bytes(text), words * _CODE_BYTES
     texts = documents.select(key.alias("key"), F.lit(1).alias("copies"), data.alias("data"))
-    coded = with_text_columns(texts, "data", lambda some: [list(map(_coded, some))], "data binary")
     first, end = (F.ceil(F.col(bound) / _CODE_BYTES) for bound in ("start", "stop"))
     with Scratch(documents.sparkSession) as scratch:
-        long_enough = coded.where(F.length("data") >= length)
-        windows = _repeated_windows(long_enough, length, length // 3 + 1, max_group, scratch)
+        windows = _repeated_windows(texts, length, length // 3 + 1, max_group, scratch, _coded)
         in_words = F.collect_set(span(first, end + words - 1))
         runs = windows.where(first < end).groupBy("key").agg(in_words.alias("spans"))
         found = scratch.write(runs.select("key", merged_spans(F.col("spans")).alias("spans")))
@@ -180,14 +181,19 @@ def cut_repeats(
 
 
 def _repeated_windows(
-    texts: DataFrame, length: int, choices: int, max_group: int, scratch: Scratch
+    texts: DataFrame,
+    length: int,
+    choices: int,
+    max_group: int,
+    scratch: Scratch,
+    recode: _Recode = None,
 ) -> DataFrame:
     """Disjoint runs, ``start`` to ``stop``, of repeated windows in the text with that ``key``.
 
     ``texts`` has the columns ``key``, ``copies`` and ``data``. An anchor has ``choices`` possible
     places in its window.
     """
-    fragments = scratch.write(_fragments(texts, length, choices))
+    fragments = scratch.write(_fragments(texts, length, choices, recode))
     copies = F.sum("copies").alias("copies")
     shared = scratch.write(fragments.groupBy("anchor").agg(copies).where("copies > 1"))
     candidates = scratch.write(fragments.join(shared, "anchor", "left_semi"))
@@ -196,7 +202,7 @@ def _repeated_windows(
 
     groups = strings.groupBy("anchor").agg(F.count("*").alias("size"), F.min("copies").alias("few"))
     mixed = scratch.write(groups.where("size > 1 AND few = 1").drop("few"))
-    contested = scratch.write(_with_data(strings.join(mixed, "anchor"), texts, length))
+    contested = scratch.write(_with_data(strings.join(mixed, "anchor"), texts, length, recode))
 
     is_crowded = (F.col("size") > max_group) & F.lit(choices > 1)
     whole = strings.where("copies > 1").select("digest", F.lit(0), F.lit(_ALL_WINDOWS))
@@ -213,12 +219,13 @@ def _repeated_windows(
     )
 
 
-def _fragments(texts: DataFrame, length: int, choices: int) -> DataFrame:
+def _fragments(texts: DataFrame, length: int, choices: int, recode: _Recode) -> DataFrame:
     def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter, rows = _Cutter(length, choices), []
         for batch in batches:
             for key, copies, data in zip(*batch.columns):
-                rows += cutter.fragments(key.as_py(), copies.as_py(), data.as_py())
+                searched = recode(data.as_py()) if recode else data.as_py()
+                rows += cutter.fragments(key.as_py(), copies.as_py(), searched)
                 if len(rows) >= 20_000:
                     yield pa.record_batch(list(zip(*rows)), list(_FRAGMENT))
                     rows = []
@@ -272,16 +279,19 @@ class _Cutter:
         return hashes[places].view(np.int64), places - bounds[:-1], bounds
 
 
-def _with_data(strings: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+def _with_data(strings: DataFrame, texts: DataFrame, length: int, recode: _Recode) -> DataFrame:
     """Fetch each string's bytes from the text of its ``example``."""
     described = ("anchor", "size", "digest", "copies")
     wanted = F.struct(*described, "example.start", "example.windows", "example.lead")
     by_text = strings.groupBy(F.col("example.key")).agg(F.collect_list(wanted).alias("wanted"))
     own_bytes = F.substring("data", F.col("start") + 1, F.col("windows") + length - 1)
+    examples = texts.select("key", "data").join(by_text.hint("shuffle_hash"), "key")
+    if recode:
+        examples = with_text_columns(
+            examples, "data", lambda some: [list(map(recode, some))], "data binary"
+        )
     return (
-        texts.select("key", "data")
-        .join(by_text.hint("shuffle_hash"), "key")
-        .select("data", F.inline("wanted"))
+        examples.select("data", F.inline("wanted"))
         .select(*described, "lead", own_bytes.alias("data"))
         .distinct()
     )
