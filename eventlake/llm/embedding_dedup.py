@@ -20,13 +20,19 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.clusters import smallest_reachable
 from eventlake.llm.hash_arrays import members_by_value
-from eventlake.llm.pivot_index import PivotIndex, fit_index, shared_pivots, unit_vectors
+from eventlake.llm.pivot_index import (
+    LIST_PIVOTS,
+    PivotIndex,
+    fit_index,
+    shared_pivots,
+    unit_vectors,
+)
 from eventlake.llm.rows import content_key
 from eventlake.llm.sampling import sample_classes
 from eventlake.operators.components import lowest_connected
 from eventlake.session import Scratch, shuffle_partitions, write_out
 
-_LIST = ["scope", "pivot"]
+_LIST = ["scope", "list"]
 _LEAST_SAMPLE = 1000
 _LEAST_BLOCK = 256
 _VECTORS_PER_STEP = 1024
@@ -44,6 +50,7 @@ def embedding_classes(
     label: str | None = "label",
     recall: float = 0.99,
     max_pivots: int = 4096,
+    list_pivots: int | None = None,
     block_size: int = 4096,
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links`` and ``component_id``.
@@ -53,6 +60,8 @@ def embedding_classes(
     is the least id that they lead to. No link is false. The index is tuned to find the share
     ``recall`` of the pairs right at the threshold, and finds more of closer ones. It is fitted on
     at most three times ``max_pivots`` distinct vectors, or 1,000, and every vector is indexed.
+    ``list_pivots`` is how many pivots name an inverted list together. By default it grows with the
+    number of vectors under a label, to keep the lists short; the recall is tuned for each choice.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a
     null or non-finite component. Repeated rows stay repeated and link with one another. Null ids
@@ -60,6 +69,8 @@ def embedding_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    if list_pivots not in (None, *LIST_PIVOTS):
+        raise ValueError(f"list_pivots must be one of {LIST_PIVOTS}")
     rows = _keyed(embeddings, vec_id, vector, label)
     with Scratch(embeddings.sparkSession) as scratch:
         nodes = scratch.write(
@@ -67,9 +78,12 @@ def embedding_classes(
             .groupBy("key", "scope", "vector")
             .agg(F.count("*").alias("weight"), F.min("vec_id").alias("first_id"))
         )
+        scopes = nodes.groupBy("scope").count()
+        count, pairs = scopes.agg(F.sum("count"), F.sum(F.pow("count", 2))).first()
         # With about √n pivots, signing and searching cost alike, and a usual list is one block.
-        root = math.isqrt(nodes.count())
-        indexes = _fit_indexes(nodes, min(max_pivots, 4 * root + 1), threshold, recall)
+        root, peers = (math.isqrt(count), pairs / count) if count else (0, 0)
+        pivots = min(max_pivots, 4 * root + 1)
+        indexes = _fit_indexes(nodes, pivots, threshold, recall, peers, list_pivots)
         signed = scratch.write(_with_signatures(nodes, indexes, threshold))
         tiles = _tiles(signed, min(block_size, max(_LEAST_BLOCK, 2 * root)), scratch)
         links = scratch.write(_search(tiles, indexes, threshold).union(_in_cores(signed, scratch)))
@@ -100,22 +114,27 @@ def _keyed(embeddings: DataFrame, vec_id: str, vector: str, label: str | None) -
 
 
 def _fit_indexes(
-    nodes: DataFrame, pivots: int, threshold: float, recall: float
+    nodes: DataFrame,
+    pivots: int,
+    threshold: float,
+    recall: float,
+    peers: float,
+    list_pivots: int | None,
 ) -> dict[int, PivotIndex]:
     """An index for each length of vector."""
     by_length = nodes.select(F.size("vector").alias("label"), "vector")
     sample = sample_classes(by_length, max(3 * pivots, _LEAST_SAMPLE)).toArrow()
-    sample = sample.sort_by("draw")
-    return {
-        length: fit_index(_unit_rows(sample["vector"].take(members)), pivots, threshold, recall)
-        for length, members in members_by_value(sample["label"].to_numpy())
-    }
+    sample, indexes = sample.sort_by("draw"), {}
+    for length, members in members_by_value(sample["label"].to_numpy()):
+        vectors = _unit_rows(sample["vector"].take(members))
+        indexes[length] = fit_index(vectors, pivots, threshold, recall, peers, list_pivots)
+    return indexes
 
 
 def _with_signatures(
     nodes: DataFrame, indexes: Mapping[int, PivotIndex], threshold: float
 ) -> DataFrame:
-    """Add the ``signature``, the number of lists to be ``posted`` in, and the ``core`` or -1."""
+    """Add the ``signature``, the ``lists`` to be posted in, and the ``core`` or -1."""
     core_cosine = math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,16 +145,15 @@ def _with_signatures(
                 signatures = index.signatures(vectors)
                 nearest = signatures[:, 0]
                 in_core = (vectors * index.pivots[nearest]).sum(axis=1) >= core_cosine
-                offsets = np.arange(len(members) + 1, dtype=np.int32) * signatures.shape[1]
                 added = {
-                    "signature": pa.ListArray.from_arrays(offsets, signatures.ravel()),
-                    "posted": np.full(len(members), index.posted, np.int32),
+                    "signature": _as_lists(signatures),
+                    "lists": _as_lists(index.lists(signatures)),
                     "core": np.where(in_core, nearest, -1),
                 }
                 yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
     rows = nodes.select("key", "scope", "vector", "weight")
-    schema = f"{rows.schema.toDDL()}, signature array<int>, posted int, core int"
+    schema = f"{rows.schema.toDDL()}, signature array<int>, lists array<bigint>, core int"
     return rows.mapInArrow(sign, schema)
 
 
@@ -144,7 +162,7 @@ def _tiles(signed: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
 
     A list's largest core gets blocks of its own if it needs many, and those do not meet each other.
     """
-    postings = signed.withColumn("pivot", F.explode(F.slice("signature", 1, "posted")))
+    postings = signed.withColumn("list", F.explode("lists"))
     is_large_core = (F.col("core") >= 0) & (F.col("count") > block_size)
     largest = F.max(F.when(is_large_core, F.struct("count", "core")))
     core_size = F.coalesce(largest["count"], F.lit(0))
@@ -201,9 +219,9 @@ def _verified_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The tile's links, as row numbers. A pair belongs to the lowest list that holds both."""
     signatures, cores = _rows(tile["signature"]), tile["core"].to_numpy()
-    pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
+    name, low, high = (tile[column][0].as_py() for column in ("list", "low", "high"))
     posted = signatures[:, : index.posted]
-    posted_lower = np.where(posted < pivot, posted, -1)
+    posted_lower = np.where(posted < index.highest_pivot(name), posted, -1)
 
     def steps(block: int) -> list[np.ndarray]:
         rows = np.flatnonzero(tile["block"].to_numpy() == block)
@@ -214,7 +232,7 @@ def _verified_pairs(
             if low == high and left[0] > right[0]:
                 continue
             wanted = shared_pivots(signatures[left], signatures[right]) >= index.min_shared
-            wanted &= shared_pivots(posted_lower[left], posted[right]) == 0
+            wanted &= shared_pivots(posted_lower[left], posted[right]) == index.list_pivots - 1
             wanted &= (cores[left, None] != cores[right]) | (cores[right] < 0)
             if low == high:
                 wanted &= left[:, None] < right
@@ -237,6 +255,11 @@ def _in_cores(signed: DataFrame, scratch: Scratch) -> DataFrame:
     return placed.select("key", (F.col("total") - F.col("weight")).alias("links"), "centre")
 
 
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.ravel())
+
+
 def _rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
 

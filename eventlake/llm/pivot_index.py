@@ -5,8 +5,12 @@ the same order (Chávez, Figueroa and Navarro, "Effective proximity retrieval by
 permutations", 2008). A vector is posted in the inverted lists of the first pivots of its signature,
 and two vectors that meet in a list are candidates if their whole signatures share enough pivots
 (Tellez, Chávez and Navarro, "Succinct nearest neighbor search", 2013).
+
+The pivots are bounded in number, so their lists lengthen with the data. A list can therefore be
+named by two or three pivots together. A vector is then posted more often, but in far shorter lists.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,14 +19,25 @@ _SIGNATURE_PIVOTS = 16
 _PROBES = 2000
 _VECTORS_PER_PRODUCT = 512
 
+# How many pivots may name a list together.
+LIST_PIVOTS = (1, 2, 3)
+
+# A posting, with its shuffle and its share of a list's overhead, is taken to cost as much as
+# comparing this many pairs of signatures.
+_POSTING_COST = 5000
+
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Unit ``pivots``; how many lists a vector is ``posted`` in; the pivots that must be shared."""
+    """Unit ``pivots``, of which candidates must share ``min_shared``.
+
+    A vector is in the list of each choice of ``list_pivots`` among its nearest ``posted`` pivots.
+    """
 
     pivots: np.ndarray
     posted: int
     min_shared: int
+    list_pivots: int = 1
 
     def signatures(self, vectors: np.ndarray) -> np.ndarray:
         """The signatures of unit vectors, as rows."""
@@ -35,12 +50,31 @@ class PivotIndex:
             rows.append(np.take_along_axis(nearest, order, 1).astype(np.int32))
         return np.vstack(rows)
 
-
-def fit_index(sample: np.ndarray, pivots: int, threshold: float, recall: float) -> PivotIndex:
+    def lists(self, signatures: np.ndarray) -> np.ndarray:
+        """Each signature's lists, named by numbers whose digits are their pivots, highest first."""
+        choices = np.array(list(itertools.combinations(range(self.posted), self.list_pivots)))
+        digits = np.sort(signatures[:, : self.posted])[:, choices]
+        return digits @ len(self.pivots) ** np.arange(self.list_pivots, dtype=np.int64)
+
+    def highest_pivot(self, name: int) -> int:
+        """The highest of the pivots that name a list."""
+        return name // len(self.pivots) ** (self.list_pivots - 1)
+
+
+def fit_index(
+    sample: np.ndarray,
+    pivots: int,
+    threshold: float,
+    recall: float,
+    peers: float,
+    list_pivots: int | None = None,
+) -> PivotIndex:
     """Choose up to ``pivots`` of the sampled unit vectors, and tune the index to ``recall``.
 
     It is tuned on the hardest pairs that it must find: sampled vectors, each with a neighbour made
-    at exactly the threshold, in a direction in which the sample varies.
+    at exactly the threshold, in a direction in which the sample varies. Unless ``list_pivots`` is
+    given, it is what makes a search among ``peers`` vectors cheapest. Single pivots name the lists
+    wherever more would miss the recall.
     """
     index = PivotIndex(_spread_out(sample, pivots, 2 * threshold**2 - 1), 0, 0)
     random = np.random.default_rng(0)
@@ -52,10 +86,19 @@ def fit_index(sample: np.ndarray, pivots: int, threshold: float, recall: float)
 
     same = index.signatures(probes)[:, :, None] == index.signatures(neighbours)[:, None, :]
     depths, allowed_loss = range(1, same.shape[1] + 1), (1 - recall) / 2
-    missed = {depth: 1 - same[:, :depth, :depth].any(axis=(1, 2)).mean() for depth in depths}
-    posted = next((depth for depth in depths if missed[depth] <= allowed_loss), depths[-1])
-    min_shared = np.quantile(same.sum(axis=(1, 2)), allowed_loss, method="lower")
-    return PivotIndex(index.pivots, posted, int(min_shared))
+    shared = [same[:, :depth, :depth].sum(axis=(1, 2)) for depth in depths]
+    min_shared = int(np.quantile(shared[-1], allowed_loss, method="lower"))
+    tuned = []
+    for size in [list_pivots] if list_pivots else LIST_PIVOTS:
+        enough = [depth for depth in depths if (shared[depth - 1] < size).mean() <= allowed_loss]
+        if enough:
+            tuned.append(PivotIndex(index.pivots, enough[0], min_shared, size))
+
+    # One vector for each nearest pivot, so that a flood of copies counts once.
+    signatures = index.signatures(sample[::-1])
+    unrelated = signatures[np.unique(signatures[:, 0], return_index=True)[1]]
+    widest = PivotIndex(index.pivots, depths[-1], min_shared)
+    return min(tuned, key=lambda one: _search_cost(one.lists(unrelated), peers), default=widest)
 
 
 def shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -80,6 +123,13 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _search_cost(lists: np.ndarray, peers: float) -> float:
+    """A vector's postings and chance meetings, in comparisons, from unrelated vectors' lists."""
+    sizes = np.unique(lists, return_counts=True)[1]
+    meetings_per_pair = sizes @ (sizes - 1) / len(lists) ** 2
+    return lists.shape[1] * _POSTING_COST + peers * meetings_per_pair / 2
+
+
 def _spread_out(sample: np.ndarray, count: int, max_cosine: float) -> np.ndarray:
     """The first vectors that are not close to an earlier choice.
 

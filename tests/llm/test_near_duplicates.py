@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm import simhash
 from eventlake.llm.embedding_dedup import embedding_classes
+from eventlake.llm.pivot_index import fit_index, unit_vectors
 from eventlake.llm.simhash import drop_near_duplicates, fingerprint_classes, near_duplicate_classes
 from tests.llm.corpus import CLASHING, ODD_TEXTS, least_connected, prose, texts
 from tests.support import frame, records, tuples
@@ -112,8 +113,37 @@ def test_recall_just_above_the_threshold_is_high_and_no_link_is_false(spark, shi
     assert found.sum() >= 0.97 * expected.sum()
 
 
-@pytest.mark.parametrize("block_size", [4096, 50])
-def test_floods_of_near_copies_are_counted_exactly(spark, block_size):
+@pytest.mark.parametrize("list_pivots", [2, 3])
+def test_lists_of_several_pivots_find_each_link_once(spark, list_pivots):
+    rng = np.random.default_rng(4)
+    originals = rng.normal(size=(250, 64))
+    near = [at_cosine(rng, originals[:200], 0.9301), at_cosine(rng, originals[200:], 0.9299)]
+    vectors = np.vstack([originals, *near])
+    labels = np.zeros(len(vectors), int)
+    found = classes_of(spark, vectors, labels, max_pivots=24, list_pivots=list_pivots)[:, 1]
+    expected = plain_links(vectors, labels).sum(1)
+    assert (found <= expected).all()
+    assert found.sum() >= 0.97 * expected.sum()
+
+
+def test_among_more_vectors_fewer_pairs_meet_and_close_ones_still_do():
+    rng = np.random.default_rng(3)
+    sample, others = (unit_vectors(rng.normal(size=(rows, 64))) for rows in (12_288, 3000))
+    sample[::3] = at_cosine(rng, np.repeat(sample[:1], 4096, axis=0), 0.99)
+    neighbours, chosen, meetings = at_cosine(rng, others, 0.9301), [], []
+    for peers in (1e5, 1e8, 1e11):
+        index = fit_index(sample, 4096, 0.93, 0.99, peers)
+        own, near = (index.lists(index.signatures(vectors)) for vectors in (others, neighbours))
+        assert np.mean([not set(one).isdisjoint(other) for one, other in zip(own, near)]) >= 0.98
+        sizes = np.unique(own, return_counts=True)[1]
+        chosen.append(index.list_pivots)
+        meetings.append(sizes @ (sizes - 1))
+    assert chosen == [1, 2, 3]
+    assert meetings[0] > 10 * meetings[1] > 10 * meetings[2]
+
+
+@pytest.mark.parametrize(("block_size", "list_pivots"), [(4096, None), (50, None), (50, 2)])
+def test_floods_of_near_copies_are_counted_exactly(spark, block_size, list_pivots):
     rng = np.random.default_rng(2)
     originals = rng.normal(size=(300, 32))
     flood = np.repeat(originals[:1], 400, axis=0)
@@ -121,7 +151,7 @@ def test_floods_of_near_copies_are_counted_exactly(spark, block_size):
     vectors = np.vstack([originals, flood[:60], 3 * flood[:5], *shells])
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
     linked = plain_links(vectors, labels)
-    found = classes_of(spark, vectors, labels, block_size=block_size)
+    found = classes_of(spark, vectors, labels, block_size=block_size, list_pivots=list_pivots)
     assert found[:, 1].tolist() == linked.sum(axis=1).tolist()
     links = np.argwhere(linked).tolist()
     assert found[:, 2].tolist() == least_connected(range(len(vectors)), links)
