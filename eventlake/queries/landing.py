@@ -14,7 +14,7 @@ from eventlake.session import new_workspace
 from eventlake.sources.file_table import FileTable
 from eventlake.sources.inputs import read_input, read_input_in_parallel, stream_input
 from eventlake.sources.lake import open_lake, partition_spans
-from eventlake.sources.staging import read_objects
+from eventlake.sources.staging import read_objects_with
 from eventlake.streaming import landing
 
 RESTORED_DAYS = (date(2024, 12, 25), date(2024, 12, 31))
@@ -53,8 +53,8 @@ def land_messages_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = new_workspace(spark)
     audit = replay.open_batch_audit(spark, f"{work}/audit")
     replay.replay_messages(read_input(spark, sf_dir, "queue_messages"), f"{work}/staging", audit)
-    staged = read_objects(spark, f"{work}/staging").withColumnRenamed("object_key", "batch_key")
-    return staged.join(audit.read(), "batch_key").select(
+    batches = audit.read().withColumn("object_key", F.col("batch_key"))
+    return read_objects_with(batches, f"{work}/staging").select(
         "window_start", "batch_seq", "batch_key", "message_count", "payload"
     )
 

@@ -138,9 +138,13 @@ def staged_files(spark: SparkSession, staging: str) -> DataFrame:
     return write_out(list_files(spark, folder).where("size_bytes > 0"))
 
 
-def read_objects(spark: SparkSession, staging: str, files: DataFrame | None = None) -> DataFrame:
+def read_objects(
+    spark: SparkSession, staging: str, files: DataFrame | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """The ``object_key``, ``modified_at``, ``payload`` and ``name`` of each of the ``files``,
-    which by default are all ``staged_files``.
+    which by default are all ``staged_files``, and then their columns in ``carry``.
+
+    To join the objects with a table, use ``read_objects_with``.
     """
     folder = Folder.at(spark, staging)
 
@@ -155,13 +159,25 @@ def read_objects(spark: SparkSession, staging: str, files: DataFrame | None = No
                     contents, size = [], 0
 
     files = dealt_for_reading(staged_files(spark, staging) if files is None else files)
-    return (
-        files.select("name", "modified_at")
-        .mapInArrow(read, "name string, modified_at timestamp, content binary")
-        .select(_object_key("name"), "modified_at", F.expr("string(content) AS payload"), "name")
+    listed = files.select("name", "modified_at", *carry)
+    filled = listed.withColumn("content", F.lit(None).cast("binary")).schema
+    return listed.mapInArrow(read, filled).select(
+        _object_key("name"), "modified_at", F.expr("string(content) AS payload"), "name", *carry
     )
 
 
+def read_objects_with(facts: DataFrame, staging: str, files: DataFrame | None = None) -> DataFrame:
+    """``read_objects`` joined with ``facts`` on ``object_key``.
+
+    Spark takes the payloads to be as small as the list of their names, and would broadcast them all
+    in a join. So the list is joined before any file is opened, and payloads stay in their tasks.
+    """
+    spark, carry = facts.sparkSession, facts.drop("object_key").columns
+    files = staged_files(spark, staging) if files is None else files
+    keyed = files.select(_object_key("name"), "name", "size_bytes", "modified_at")
+    return read_objects(spark, staging, keyed.join(facts.hint("merge"), "object_key"), carry)
+
+
 def parse_events(
     objects: DataFrame, *, keep_data: bool = True, carry: Sequence[str] = ("object_key",)
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from eventlake.schemas import MESSAGE
 from eventlake.session import cached
 from eventlake.sources.changes import Change
 from eventlake.sources.file_table import FileTable
-from eventlake.sources.staging import add_objects, open_manifest, read_objects
+from eventlake.sources.staging import add_objects, open_manifest, read_objects_with
 from eventlake.streaming.runner import require_balance, run_stream
 
 RECEIPT = (
@@ -41,15 +41,22 @@ def open_receipts(spark: SparkSession, path: str) -> FileTable:
 
 def read_staged_messages(receipts: FileTable, staging: str) -> DataFrame:
     """Each receipt's message and ``batch_key``, with its body cut out of the staged file."""
-    receipt = F.struct(*DELIVERY_ORDER, "body_start", "body_bytes")
-    by_batch = receipts.read().groupBy("batch_key").agg(F.collect_list(receipt).alias("receipts"))
-    files = read_objects(receipts.spark, staging, open_manifest(receipts.spark, staging).read())
-    body = F.substring("content", F.col("body_start") + 1, F.col("body_bytes")).cast("string")
+
+    def cut(content: Column) -> Column:
+        def with_body(receipt: Column) -> Column:
+            body = F.substring(content, receipt["body_start"] + 1, receipt["body_bytes"])
+            return receipt.withField("body", body.cast("string"))
+
+        return F.transform("receipts", with_body)
+
+    places = F.collect_list(F.struct(*DELIVERY_ORDER, "body_start", "body_bytes")).alias("receipts")
+    by_batch = receipts.read().groupBy(F.col("batch_key").alias("object_key")).agg(places)
+    # As a function's argument, a payload is copied once and not again for each of its bodies.
+    messages = F.transform(F.array(F.col("payload").cast("binary")), cut)[0]
     return (
-        files.select(F.col("object_key").alias("batch_key"), F.expr("binary(payload) AS content"))
-        .join(by_batch, "batch_key")
-        .select("batch_key", "content", F.inline("receipts"))
-        .select("message_id", "received_at", body.alias("body"), "batch_key")
+        read_objects_with(by_batch, staging, open_manifest(receipts.spark, staging).read())
+        .select(F.col("object_key").alias("batch_key"), F.inline(messages))
+        .select("message_id", "received_at", "body", "batch_key")
     )
 
 

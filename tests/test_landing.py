@@ -17,7 +17,7 @@ from eventlake.plans.erasure import erase_users
 from eventlake.plans.replay import open_batch_audit, replay_messages
 from eventlake.plans.salvage import open_fragments, salvage_objects, split_spoiled
 from eventlake.plans.validation import open_checked_messages
-from eventlake.queries.landing import land_messages_stream
+from eventlake.queries.landing import land_messages_replay, land_messages_stream
 from eventlake.queries.staging import staging_salvage
 from eventlake.schemas import MESSAGE
 from eventlake.sources.inputs import read_input, stream_files, stream_input
@@ -35,6 +35,7 @@ from tests.support import (
     tuples,
     utc,
     verdict_of,
+    write_tables,
 )
 
 NOON = utc("2025-01-01T12:00:00")
@@ -85,6 +86,15 @@ def test_landing_stages_each_body_once_wherever_it_stops(spark, tmp_path, monkey
     assert max(map(len, batches.values())) == 3
 
 
+@pytest.mark.parametrize("query", [land_messages_stream, land_messages_replay])
+def test_staged_payloads_are_read_back_without_being_broadcast_or_shuffled(spark, tmp_path, query):
+    sent = [(n, NOON + timedelta(minutes=5 * n), f'{{"n":{n}}}') for n in range(20)]
+    result = query(spark, write_tables(tmp_path, {"queue_messages": sent}))
+    after_reading, _ = plan_of(result).split("MapInArrow")
+    assert "Exchange" not in after_reading
+    assert len(tuples(result)) == len(sent)
+
+
 def test_messages_can_come_as_json_lines(spark, tmp_path):
     (tmp_path / "queue").mkdir()
     message = {"message_id": 1, "received_at": NOON.isoformat(), "body": '{"a":1}'}
