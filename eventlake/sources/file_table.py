@@ -37,6 +37,10 @@ _PARTITIONED_WRITE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
+# A row on its way to a table can be a whole staged file. Spark would hand such rows to Python in
+# batches of many megabytes, and each worker holds several times its batch.
+_PYTHON_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # On local disks Hadoop puts a checksum file beside each data file, which publishing would strand.
 _NO_LOCAL_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -117,7 +121,7 @@ class FileTable:
         draft = replace(self, path=change.work_folder(self.path))
         writer = _writer(self.as_stored(rows))
         settings = _PARTITIONED_WRITE_SETTINGS if self.partition_by else {}
-        with overridden(rows.sparkSession, settings):
+        with overridden(rows.sparkSession, _PYTHON_BATCH_SETTINGS | settings):
             writer.partitionBy(*self.partition_by).save(
                 draft.path, self.format, maxRecordsPerFile=rows_per_file
             )

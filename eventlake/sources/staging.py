@@ -34,7 +34,8 @@ from eventlake.sources.inputs import stream_files
 # ``messages`` is null unless the file's writer knows how many events it holds.
 MANIFEST = "name string, size_bytes bigint, modified_at timestamp, messages bigint"
 
-_CONTENT_BYTES_AT_ONCE = 8 * 2**20
+# A worker holds several times this much while it turns the contents into a batch.
+_CONTENT_BYTES_AT_ONCE = 2**20
 
 
 def object_name(key: Column) -> Column:

@@ -90,6 +90,26 @@ def test_the_build_shuffles_only_names_and_rows_and_lists_files_in_tasks(spark,
     assert not any(name.endswith(".json") for name in rows.inputFiles())
 
 
+def test_staging_hands_python_only_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    objects = spark.range(24, numPartitions=1).selectExpr(
+        "concat(id, '.json') AS object_key", "concat('[', space(1000000), id, ']') AS payload"
+    )
+    map_in_arrow = type(objects).mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 6_000_000:
+            raise ValueError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def map_small_batches(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(objects), "mapInArrow", map_small_batches)
+    staging.stage_objects(objects, str(tmp_path), "load")
+    staged = [json.loads((tmp_path / name).read_text()) for name in data_files(tmp_path)]
+    assert sorted(staged) == [[number] for number in range(24)]
+
+
 def test_a_very_large_partition_is_written_by_several_tasks(spark, lake, monkeypatch):
     size_setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     monkeypatch.setitem(file_table._PARTITIONED_WRITE_SETTINGS, size_setting, "10k")
