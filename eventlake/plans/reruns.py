@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.joins import broadcast_if_small, join_on
 from eventlake.schemas import PARTITION_KEYS
-from eventlake.session import Scratch, materialize
+from eventlake.session import Scratch, materialize, overridden, shuffle_partitions
 from eventlake.sources.file_table import FileTable
 from eventlake.sources.lake import with_stored_application
 
@@ -28,6 +28,16 @@ _WIDENING = 8
 # So many of a file's rarest rows must be found in a block before all its rows are looked up there.
 _SCREENING_ROWS = 16
 
+# A row takes a few bytes in Parquet and hundreds in a hash table. Going by the stored size, Spark
+# would give each task millions of rows, and broadcast whole tables of them to every task.
+_SMALL_TASK_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "8m",
+}
+_ROWS_PER_TASK = 500_000
+
 
 def find_superseded_files(rows: DataFrame) -> DataFrame:
     """Each file's number of ``events``, and the last file that repeats it as ``superseded_by``.
@@ -49,7 +59,10 @@ def find_superseded_files(rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), F.max("written_at").alias("written_at"))
         .withColumn("file", F.row_number().over(last_first) - 1)
     )
-    with Scratch(rows.sparkSession) as scratch:
+    spark = rows.sparkSession
+    width = max(shuffle_partitions(spark), rows.count() // _ROWS_PER_TASK)
+    settings = _SMALL_TASK_SETTINGS | {"spark.sql.shuffle.partitions": str(width)}
+    with Scratch(spark) as scratch, overridden(spark, settings):
         repeats = _last_repeats(scratch.write(_shared_rows(keyed, files)), scratch)
         names = files.select(*_FILE, "file_name").toDF("partition", "other", "superseded_by")
         verdicts = materialize(repeats.join(names, ["partition", "other"]))

@@ -16,7 +16,7 @@ from eventlake.plans.adoption import adopt_lake
 from eventlake.plans.build import drain_staging, rebuild_lake, staged_lake_rows
 from eventlake.plans.reruns import drop_rerun_files
 from eventlake.schemas import EVENT, LAKE, LAKE_FILE_ROW
-from eventlake.session import overridden
+from eventlake.session import Scratch, overridden
 from eventlake.sources import file_table, staging
 from eventlake.sources.changes import ConflictError
 from eventlake.sources.lake import folder_name, open_lake, read_days
@@ -326,6 +326,21 @@ def test_superseded_files_agree_with_comparing_all_files(spark, lake, make):
     assert_same_rows(lake.read().select("type"), kept)
 
 
+def test_the_search_for_reruns_broadcasts_no_table_of_rows(spark, lake, monkeypatch):
+    plans, write = [], Scratch.write
+
+    def note_and_write(scratch, rows):
+        plans.append(plan_of(rows))
+        return write(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "write", note_and_write)
+    rows = [(name, FIRST, FIRST, kind, "a", 2025, 1, 1) for name in "12" for kind in "xyz"]
+    report = drop_rerun_files(frame(spark, LAKE_FILE_ROW, rows), lake)
+    assert [row[-3:] for row in sorted(tuples(report))] == [("1", 3, "2"), ("2", 3, None)]
+    row_joins = [plan for plan in plans if "FileScan" in plan and "Join" in plan]
+    assert row_joins and not any("Broadcast" in plan for plan in row_joins)
+
+
 def test_a_range_scan_opens_only_matching_folders(lake):
     names = ["a*", "ab", "{a,b}", "007", "7"]
     rows = [stored(time, application=name) for name in names for time in (FIRST, SECOND, THIRD)]
