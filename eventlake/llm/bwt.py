@@ -1,6 +1,6 @@
 """The Burrows-Wheeler transform and common prefixes of a string collection, built by columns.
 
-The strings are aligned at their ends. Round t inserts, for every string, its suffix of length t:
+A round takes one column, from the last to the first, and inserts each suffix that starts there:
 one symbol into the transform, and one entry into the longest-common-prefix (LCP) array. Where the
 next suffix goes, and what it shares with its neighbours, follows from counts and minima that a
 single scan can gather. So a round reads the previous round's file and writes its own, both from
@@ -8,7 +8,8 @@ front to back, holding one block and a few numbers per string (Bauer, Cox and Ro
 algorithms for constructing and inverting the BWT of string collections", 2013; Cox, Garofalo,
 Rosone and Sciortino, "Lightweight LCP construction for very large collections of strings", 2016).
 
-The work grows with the square of the strings' length, so they should be short and many.
+The work grows with the square of the strings' length, so they should be short and many. They are
+aligned at their starts, so that a short one joins late and costs nothing until then.
 """
 
 import uuid
@@ -77,33 +78,40 @@ def build_index(
     cell_type = np.min_scalar_type((max_lcp + 1) << bits)
 
     files, name = folder.filesystem, f"{folder.path}/{uuid.uuid4().hex}"
-    files.open_output_stream(f"{name}-0", compression=None).close()
-    every_string, nothing = np.arange(len(strings)), np.zeros(len(strings), np.intp)
-    new = _Insertions(every_string, every_string, nothing, nothing)
-    ends, size, column = np.cumsum(lengths), 0, 0
-    while len(new.strings):
+    starts, size, columns = np.cumsum(lengths) - lengths, 0, lengths.max(initial=-1) + 1
+    files.open_output_stream(f"{name}-{columns}", compression=None).close()
+    new = _Insertions(*np.zeros((4, 0), np.intp))
+    for column in reversed(range(columns)):
+        new = _with_empty_suffixes(new, lengths, column)
         preceding = np.full(len(new.strings), START)
-        goes_on = lengths[new.strings] > column
-        preceding[goes_on] = symbols[ends[new.strings[goes_on]] - column - 1]
+        if column:
+            preceding[:] = symbols[starts[new.strings] + column - 1]
         size += len(new.strings)
         scan = _Scan(preceding, bits, symbols.dtype)
         with (
-            files.open_input_stream(f"{name}-{column}", compression=None) as source,
-            files.open_output_stream(f"{name}-{column + 1}", compression=None) as target,
+            files.open_input_stream(f"{name}-{column + 1}", compression=None) as source,
+            files.open_output_stream(f"{name}-{column}", compression=None) as target,
         ):
             for cells, is_new in _merge(source, new, preceding, bits, cell_type, size, block_size):
                 target.write(cells[:-1])
                 scan.add(cells, is_new)
-        files.delete_file(f"{name}-{column}")
-        new = scan.next_insertions(new.strings, max_lcp, len(strings))
-        column += 1
+        files.delete_file(f"{name}-{column + 1}")
+        new = scan.next_insertions(new.strings, max_lcp, np.count_nonzero(lengths >= column - 1))
 
-    with files.open_input_stream(f"{name}-{column}", compression=None) as source:
+    with files.open_input_stream(f"{name}-0", compression=None) as source:
         cells = np.frombuffer(source.read(), cell_type)
-    files.delete_file(f"{name}-{column}")
+    files.delete_file(f"{name}-0")
     return CollectionIndex((cells % 2**bits).astype(symbols.dtype), cells >> bits, lengths)
 
 
+def _with_empty_suffixes(new: _Insertions, lengths: np.ndarray, column: int) -> _Insertions:
+    """Put the empty suffixes of the strings that end at ``column`` before the other insertions."""
+    joined = np.flatnonzero(lengths >= column)
+    entries = np.flatnonzero(lengths[joined] == column)
+    empty = _Insertions(entries, joined[entries], np.zeros_like(entries), np.zeros_like(entries))
+    return _Insertions(*map(np.concatenate, zip(empty, new)))
+
+
 def _merge(
     source: pa.NativeFile,
     new: _Insertions,

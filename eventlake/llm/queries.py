@@ -80,13 +80,18 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document is repeated somewhere, and a digest of the rest."""
-    return remove_repeats(read_documents(spark, sf_dir), REPEAT_BYTES).select(
+    """How much of each document is repeated somewhere, and a digest of the rest.
+
+    Repeats of 400 bytes are removed. ``n_repeated_words`` counts the words in repeated passages of
+    over 50 words, also of those that have too few bytes to be removed.
+    """
+    return remove_repeats(read_documents(spark, sf_dir), REPEAT_BYTES, words=REPEAT_WORDS).select(
         "doc_id",
         _n_bytes(),
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_repeated_words",
     )
 
 

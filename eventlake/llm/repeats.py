@@ -18,15 +18,18 @@ many collections of short strings, such that equal windows always meet in one co
 
 Texts are shuffled only to fetch the strings of step 3, and to cut out what was found. Passages that
 are measured in words take the same steps, in texts that have a code of fixed length for each word.
+Such a code is one *symbol* of ``unit`` bytes, and lengths and positions count symbols.
 """
 
-import hashlib
 import itertools
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +54,7 @@ from eventlake.sources.folders import Folder
 
 # The windows from ``start`` to ``stop`` of the text ``key`` are one fragment of ``windows``
 # windows, or several copies of it in a row. ``copies`` includes those of the whole text, and
-# ``lead`` counts the fragment's bytes before its anchor.
+# ``lead`` counts the fragment's symbols before its anchor.
 _FRAGMENT = {
     "key": "binary",
     "copies": "long",
@@ -64,6 +67,7 @@ _FRAGMENT = {
 }
 _WINDOWS_PER_SECTION = 2**17
 _STRINGS_PER_COLLECTION = 2048
+_MAX_GROUP = 1024
 _HASH_BASE = 0x9E3779B97F4A7C15
 _ALL_WINDOWS = 2**40
 _CODE_BYTES = 4
@@ -72,6 +76,9 @@ _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 # Turns a hexadecimal number into a name whose symbols no byte can equal.
 _NAME_DIGITS = str.maketrans("0123456789abcdef", "".join(map(chr, range(256, 272))))
 
+# The letters that stand for words begin above the names and the surrogates.
+_FIRST_LETTER = 0xE000
+
 # Turns a text into the bytes that are searched in its place.
 _Recode = Callable[[bytes], bytes] | None
 
@@ -82,7 +89,7 @@ def find_repeats(
     *,
     doc_id: str = "doc_id",
     text: str = "text",
-    max_group: int = 1024,
+    max_group: int = _MAX_GROUP,
 ) -> DataFrame:
     """The ``key`` of each row with repeats, and the maximal ``spans`` of its repeated bytes.
 
@@ -94,8 +101,7 @@ def find_repeats(
     """
     if length < 1 or max_group < 2:
         raise ValueError("length must be at least 1 and max_group at least 2")
-    key, data = content_key(doc_id, text), text_bytes(text)
-    texts = documents.select(key.alias("key"), F.lit(1).alias("copies"), data.alias("data"))
+    texts = _texts(documents, doc_id, text)
     with Scratch(documents.sparkSession) as scratch:
         long_enough = texts.where(F.length("data") >= length)
         windows = _repeated_windows(long_enough, length, length // 3 + 1, max_group, scratch)
@@ -110,42 +116,49 @@ def find_repeated_words(
     *,
     doc_id: str = "doc_id",
     text: str = "text",
-    max_group: int = 1024,
+    max_group: int = _MAX_GROUP,
 ) -> DataFrame:
     """``find_repeats`` for passages of ``words`` words, however few bytes they have.
 
     Words are parted by ASCII white space, whose kind and amount do not matter, and are compared by
-    a 28-bit checksum. A span runs from the first byte of a word to the last of another. A null text
+    a 32-bit checksum. A span runs from the first byte of a word to the last of another. A null text
     has no words, and repeated rows are copies of one another.
     """
-    if words < 1 or max_group < 2:
-        raise ValueError("words must be at least 1 and max_group at least 2")
-    key, data, length = content_key(doc_id, text), text_bytes(text), words * _CODE_BYTES
-    texts = documents.select(key.alias("key"), F.lit(1).alias("copies"), data.alias("data"))
-    first, end = (F.ceil(F.col(bound) / _CODE_BYTES) for bound in ("start", "stop"))
+    texts = _texts(documents, doc_id, text)
     with Scratch(documents.sparkSession) as scratch:
-        windows = _repeated_windows(texts, length, length // 3 + 1, max_group, scratch, _coded)
-        in_words = F.collect_set(span(first, end + words - 1))
-        runs = windows.where(first < end).groupBy("key").agg(in_words.alias("spans"))
-        found = scratch.write(runs.select("key", merged_spans(F.col("spans")).alias("spans")))
+        found = scratch.write(_word_spans(texts, words, max_group, scratch))
         return write_out(_in_bytes(texts.join(found, "key")).distinct())
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 400, *, doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    length: int = 400,
+    *,
+    words: int | None = None,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """All rows, with what ``find_repeats`` finds in them; all occurrences of a repeat count.
 
     These columns are added or replaced: ``removed_spans``, their total length ``n_removed``, and
-    ``kept_bytes``, the remaining bytes concatenated.
+    ``kept_bytes``, the remaining bytes concatenated. With ``words`` there is ``n_repeated_words``
+    too, the number of words that ``find_repeated_words`` finds. It does not change what is removed.
     """
 
     def describe(fact: Column) -> dict[str, Column]:
         spans = spans_or_none(fact["spans"])
         kept = let(text_bytes(text), lambda data: _outside(data, spans, False)).cast("binary")
-        return {"removed_spans": spans, "n_removed": covered(spans), "kept_bytes": kept}
+        columns = {"removed_spans": spans, "n_removed": covered(spans), "kept_bytes": kept}
+        if words is not None:
+            columns["n_repeated_words"] = F.coalesce(fact["n_words"], F.lit(0))
+        return columns
 
     found = find_repeats(documents, length, doc_id=doc_id, text=text)
+    if words is not None:
+        with Scratch(documents.sparkSession) as scratch:
+            passages = _word_spans(_texts(documents, doc_id, text), words, _MAX_GROUP, scratch)
+            counts = passages.select("key", covered(F.col("spans")).alias("n_words"))
+            found = write_out(found.join(counts, "key", "full"))
     return with_facts(documents, content_key(doc_id, text), found, describe)
 
 
@@ -180,12 +193,29 @@ def cut_repeats(
     return marked.where(F.isnull(rest) | F.col(rest).rlike(r"\S")).withColumns(changes).drop(rest)
 
 
+def _texts(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    key, data = content_key(doc_id, text), text_bytes(text)
+    return documents.select(key.alias("key"), F.lit(1).alias("copies"), data.alias("data"))
+
+
+def _word_spans(texts: DataFrame, words: int, max_group: int, scratch: Scratch) -> DataFrame:
+    """The ``key`` of each text with repeated passages, and their maximal ``spans`` in words."""
+    if words < 1 or max_group < 2:
+        raise ValueError("words must be at least 1 and max_group at least 2")
+    choices = words // 3 + 1
+    windows = _repeated_windows(texts, words, choices, max_group, scratch, _CODE_BYTES, _coded)
+    in_words = F.collect_set(span(F.col("start"), F.col("stop") + words - 1))
+    runs = windows.groupBy("key").agg(in_words.alias("spans"))
+    return runs.select("key", merged_spans(F.col("spans")).alias("spans"))
+
+
 def _repeated_windows(
     texts: DataFrame,
     length: int,
     choices: int,
     max_group: int,
     scratch: Scratch,
+    unit: int = 1,
     recode: _Recode = None,
 ) -> DataFrame:
     """Disjoint runs, ``start`` to ``stop``, of repeated windows in the text with that ``key``.
@@ -193,7 +223,7 @@ def _repeated_windows(
     ``texts`` has the columns ``key``, ``copies`` and ``data``. An anchor has ``choices`` possible
     places in its window.
     """
-    fragments = scratch.write(_fragments(texts, length, choices, recode))
+    fragments = scratch.write(_fragments(texts, length, choices, unit, recode))
     copies = F.sum("copies").alias("copies")
     shared = scratch.write(fragments.groupBy("anchor").agg(copies).where("copies > 1"))
     candidates = scratch.write(fragments.join(shared, "anchor", "left_semi"))
@@ -202,14 +232,15 @@ def _repeated_windows(
 
     groups = strings.groupBy("anchor").agg(F.count("*").alias("size"), F.min("copies").alias("few"))
     mixed = scratch.write(groups.where("size > 1 AND few = 1").drop("few"))
-    contested = scratch.write(_with_data(strings.join(mixed, "anchor"), texts, length, recode))
+    undecided = strings.join(mixed, "anchor")
+    contested = scratch.write(_with_data(undecided, texts, length, unit, recode))
 
     is_crowded = (F.col("size") > max_group) & F.lit(choices > 1)
     whole = strings.where("copies > 1").select("digest", F.lit(0), F.lit(_ALL_WINDOWS))
-    found = _search(contested.where(~is_crowded), length, choices, scratch).union(whole)
+    found = _search(contested.where(~is_crowded), length, choices, unit, scratch).union(whole)
     crowded = contested.where(is_crowded).select(F.col("digest").alias("key"), "copies", "data")
     if not mixed.where(is_crowded).isEmpty():
-        deeper = _repeated_windows(crowded, length, max(1, choices // 11), max_group, scratch)
+        deeper = _repeated_windows(crowded, length, max(1, choices // 11), max_group, scratch, unit)
         found = found.union(deeper.join(crowded.where("copies = 1"), "key", "left_semi"))
 
     return candidates.join(found.toDF("digest", "first", "end"), "digest").select(
@@ -219,55 +250,91 @@ def _repeated_windows(
     )
 
 
-def _fragments(texts: DataFrame, length: int, choices: int, recode: _Recode) -> DataFrame:
+def _fragments(
+    texts: DataFrame, length: int, choices: int, unit: int, recode: _Recode
+) -> DataFrame:
     def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter, rows = _Cutter(length, choices), []
+        cutter, cuts, size = _Cutter(length, choices, unit), [], 0
         for batch in batches:
             for key, copies, data in zip(*batch.columns):
                 searched = recode(data.as_py()) if recode else data.as_py()
-                rows += cutter.fragments(key.as_py(), copies.as_py(), searched)
-                if len(rows) >= 20_000:
-                    yield pa.record_batch(list(zip(*rows)), list(_FRAGMENT))
-                    rows = []
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), list(_FRAGMENT))
+                for cut in cutter.cuts(key.as_py(), copies.as_py(), searched):
+                    cuts.append(cut)
+                    size += len(cut.digests)
+                    if size >= 20_000:
+                        yield _as_rows(cuts)
+                        cuts, size = [], 0
+        if cuts:
+            yield _as_rows(cuts)
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _FRAGMENT.items())
     return texts.select("key", "copies", "data").mapInArrow(cut_all, schema)
 
 
+class _Cut(NamedTuple):
+    """The fragments of one section of a text, by columns."""
+
+    key: bytes
+    copies: int
+    digests: list[bytes]
+    anchors: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    leads: np.ndarray
+
+
+def _as_rows(cuts: list[_Cut]) -> pa.RecordBatch:
+    """The rows of ``_FRAGMENT``. Equal fragments in a row within a section become one."""
+    keys, copies, digests, *numbers = zip(*cuts)
+    anchors, starts, stops, leads = map(np.concatenate, numbers)
+    owners = np.repeat(np.arange(len(cuts)), list(map(len, digests)))
+    joined = np.frombuffer(b"".join(map(b"".join, digests)), "S16")
+    differs = (joined[1:] != joined[:-1]) | (owners[1:] != owners[:-1])
+    bounds = np.flatnonzero(np.concatenate(([True], differs, [True])))
+    firsts = bounds[:-1]
+    return pa.record_batch(
+        {
+            "key": pa.array(keys).take(owners[firsts]),
+            "copies": np.array(copies)[owners[firsts]] * np.diff(bounds),
+            "anchor": anchors[firsts],
+            "digest": pa.array(joined[firsts], pa.binary(16)).cast(pa.binary()),
+            "start": starts[firsts],
+            "stop": stops[bounds[1:] - 1],
+            "windows": stops[firsts] - starts[firsts],
+            "lead": leads[firsts],
+        }
+    )
+
+
 class _Cutter:
     """Cuts texts into fragments, with a polynomial hash of every possible anchor."""
 
-    def __init__(self, length: int, choices: int) -> None:
-        self._length, self._choices = length, choices
+    def __init__(self, length: int, choices: int, unit: int) -> None:
+        self._length, self._choices, self._unit = length, choices, unit
         size = _WINDOWS_PER_SECTION + length
         self._powers = np.full(size, _HASH_BASE, np.uint64).cumprod()
         self._inverse_powers = np.full(size, pow(_HASH_BASE, -1, 2**64), np.uint64).cumprod()
         self._places = np.arange(size, dtype=np.uint64)
 
-    def fragments(self, key: bytes, copies: int, data: bytes) -> list[list]:
-        """The rows of ``_FRAGMENT`` for one text."""
-        rows, previous, tail = [], None, self._length - 1
-        for offset in range(0, len(data) - tail, _WINDOWS_PER_SECTION):
-            anchors, leads, bounds = self._runs(data[offset : offset + _WINDOWS_PER_SECTION + tail])
-            spans = itertools.pairwise((bounds + offset).tolist())
-            for anchor, lead, (start, stop) in zip(anchors.tolist(), leads.tolist(), spans):
-                fragment = data[start : stop + tail]
-                if fragment == previous:
-                    rows[-1][1] += copies
-                    rows[-1][5] = stop
-                else:
-                    digest = hashlib.sha256(fragment).digest()[:16]
-                    rows.append([key, copies, anchor, digest, start, stop, stop - start, lead])
-                    previous = fragment
-        return rows
-
-    def _runs(self, section: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def cuts(self, key: bytes, copies: int, data: bytes) -> Iterator[_Cut]:
+        """The fragments of one text, section by section."""
+        tail, unit = self._length - 1, self._unit
+        symbols = np.frombuffer(data, f"<u{unit}")
+        for offset in range(0, len(symbols) - tail, _WINDOWS_PER_SECTION):
+            section = symbols[offset : offset + _WINDOWS_PER_SECTION + tail]
+            anchors, leads, bounds = self._runs(section)
+            bounds += offset
+            digests = [
+                xxhash.xxh3_128_digest(data[start : stop + tail * unit])
+                for start, stop in itertools.pairwise((bounds * unit).tolist())
+            ]
+            yield _Cut(key, copies, digests, anchors, bounds[:-1], bounds[1:], leads)
+
+    def _runs(self, section: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The anchors and leads of a section's runs of windows, and the bounds of those runs."""
         size, width = len(section), self._length - self._choices + 1
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(np.frombuffer(section, np.uint8) * self._inverse_powers[:size], out=sums[1:])
+        np.cumsum(section * self._inverse_powers[:size], out=sums[1:])
         hashes = (sums[width:] - sums[:-width]) * self._powers[width : size + 1]
         # With the place in the low bits, a plain minimum finds the leftmost least hash.
         least, reach = hashes >> 32 << 32 | self._places[: len(hashes)], 1
@@ -279,12 +346,15 @@ class _Cutter:
         return hashes[places].view(np.int64), places - bounds[:-1], bounds
 
 
-def _with_data(strings: DataFrame, texts: DataFrame, length: int, recode: _Recode) -> DataFrame:
+def _with_data(
+    strings: DataFrame, texts: DataFrame, length: int, unit: int, recode: _Recode
+) -> DataFrame:
     """Fetch each string's bytes from the text of its ``example``."""
     described = ("anchor", "size", "digest", "copies")
     wanted = F.struct(*described, "example.start", "example.windows", "example.lead")
     by_text = strings.groupBy(F.col("example.key")).agg(F.collect_list(wanted).alias("wanted"))
-    own_bytes = F.substring("data", F.col("start") + 1, F.col("windows") + length - 1)
+    symbols = F.col("windows") + length - 1
+    own_bytes = F.substring("data", F.col("start") * unit + 1, symbols * unit)
     examples = texts.select("key", "data").join(by_text.hint("shuffle_hash"), "key")
     if recode:
         examples = with_text_columns(
@@ -297,14 +367,16 @@ def _with_data(strings: DataFrame, texts: DataFrame, length: int, recode: _Recod
     )
 
 
-def _search(strings: DataFrame, length: int, choices: int, scratch: Scratch) -> DataFrame:
+def _search(
+    strings: DataFrame, length: int, choices: int, unit: int, scratch: Scratch
+) -> DataFrame:
     """Index whole groups of strings; the runs of repeated windows in those without copies."""
     folder = Folder.at(strings.sparkSession, scratch.new_path())
     folder.create()
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in whole_groups(batches, "anchor", _STRINGS_PER_COLLECTION):
-            shortened, window = _with_named_anchors(collection, length, choices)
+            shortened, window = _with_named_anchors(collection, length, choices, unit)
             index = build_index(shortened, folder, window)
             owners = np.repeat(np.arange(len(index.lengths)), index.lengths)
             is_single = collection["copies"].to_numpy() == 1
@@ -324,23 +396,41 @@ def _search(strings: DataFrame, length: int, choices: int, scratch: Scratch) ->
     )
 
 
-def _with_named_anchors(collection: pa.Table, length: int, choices: int) -> tuple[list[str], int]:
+def _with_named_anchors(
+    collection: pa.Table, length: int, choices: int, unit: int
+) -> tuple[list[str], int]:
     """The strings with equal names in place of equal anchors, and a window's length in them."""
     width, digits = length - choices + 1, len(f"{len(collection):x}")
-    numbers: dict[str, int] = {}
+    numbers: dict[bytes, int] = {}
+    places = defaultdict(lambda: [{} for _ in range(2 * (choices - 1))])
     shortened = []
     for data, lead in zip(collection["data"].to_pylist(), collection["lead"].to_pylist()):
-        string = data.decode("latin-1")
-        number = numbers.setdefault(string[lead : lead + width], len(numbers))
+        start, stop = lead * unit, (lead + width) * unit
+        number = numbers.setdefault(data[start:stop], len(numbers))
         name = f"{number:0{digits}x}".translate(_NAME_DIGITS)
-        shortened.append(string[:lead] + name + string[lead + width :])
+        around = data[:start] + data[stop:]
+        if unit == 1:
+            string = around.decode("latin-1")
+        else:
+            string = _lettered(around, places[number][choices - 1 - lead :])
+        shortened.append(string[:lead] + name + string[lead:])
     return shortened, length - width + digits
 
 
+def _lettered(codes: bytes, places: list[dict[int, int]]) -> str:
+    """A letter for each word's code; ``places`` holds the letters given so far, place by place.
+
+    Equal windows have their anchor at the same place, so a word need only be told from the others
+    at its distance from that anchor. That keeps the index's alphabet small.
+    """
+    pairs = zip(places, memoryview(codes).cast("I"))
+    return "".join([chr(seen.setdefault(code, _FIRST_LETTER + len(seen))) for seen, code in pairs])
+
+
 def _coded(text: bytes) -> bytes:
-    """Four bytes for each word. Only the first has its top bit set, so codes match only in step."""
+    """Four bytes for each word: its checksum."""
     words = itertools.chain.from_iterable(map(bytes.split, sections(text)))
-    return (np.fromiter(map(zlib.crc32, words), "<u4") & 0x7F7F7F7F | 0x80).tobytes()
+    return np.fromiter(map(zlib.crc32, words), "<u4").tobytes()
 
 
 def _in_bytes(found: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.llm.bwt import START, build_index
-from eventlake.llm.repeats import cut_repeats, find_repeats, remove_repeats
+from eventlake.llm.repeats import cut_repeats, find_repeated_words, find_repeats, remove_repeats
 from eventlake.sources.folders import Folder
 from tests.llm.corpus import ODD_TEXTS, prose, texts
 from tests.support import records
@@ -42,6 +42,15 @@ def repeated_word_spans(all_texts, words):
     return [[bounds for bounds, run in own.items() if seen[run] > 1] for own in runs]
 
 
+def repeated_word_counts(all_texts, words):
+    """For each text, how many words lie in runs of so many words that occur more than once."""
+    split = [tuple((text or "").encode().split()) for text in all_texts]
+    runs = [[one[at : at + words] for at in range(len(one) - words + 1)] for one in split]
+    seen = Counter(run for own in runs for run in own)
+    starts = ([at for at, run in enumerate(own) if seen[run] > 1] for own in runs)
+    return [len({place for at in own for place in range(at, at + words)}) for own in starts]
+
+
 def kept_pieces(text, spans):
     bounds = [0, *(bound for span in spans for bound in span), None]
     return [(text or "").encode()[start:stop] for start, stop in zip(bounds[::2], bounds[1::2])]
@@ -99,6 +108,31 @@ def test_crowded_groups_are_split_without_losing_a_repeat(spark):
     assert sorted(as_pairs(row["spans"]) for row in found) == sorted(expected)
 
 
+@pytest.mark.parametrize("words", [1, 9, 51])
+def test_repeated_words_equal_counting_every_run(spark, words):
+    rng, passage = random.Random(words), prose(0, 150, "cc").split()
+    some = [" ".join(rng.choices("abé", k=rng.randrange(150))) for _ in range(20)]
+    some += [f"{prose(n, 70)} {'  '.join(passage[n * 5 : -n])} {n}" for n in range(1, 20)]
+    some += ["q " * words, "r " * (words + 1), prose(50, 140_000) + " " + "\n".join(passage)]
+    rows = [*enumerate(some + ODD_TEXTS), (3, prose(60, 90)), (None, prose(61, 90))]
+    rows += [(900, prose(62, 90))] * 2
+
+    found = records(remove_repeats(texts(spark, rows), words=words))
+    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
+    all_texts = [row["text"] for row in found]
+    assert [row["n_repeated_words"] for row in found] == repeated_word_counts(all_texts, words)
+    assert [as_pairs(row["removed_spans"]) for row in found] == repeated_spans(all_texts, 400)
+
+
+def test_crowded_groups_of_words_are_split_without_losing_a_repeat(spark):
+    passage = prose(0, 60)
+    leads = [f"{prose(n, 30)} <{n} " for n in range(1, 40)]
+    some = [f"{lead}{passage} {n}> {prose(n + 99, 30)}" for n, lead in enumerate(leads)]
+    found = records(find_repeated_words(texts(spark, list(enumerate(some))), 51, max_group=3))
+    expected = [[(len(lead), len(lead) + len(passage))] for lead in leads]
+    assert sorted(as_pairs(row["spans"]) for row in found) == sorted(expected)
+
+
 def test_cut_texts_stay_valid_and_emptied_ones_go(spark):
     some = ["aé shared middle 😀b", "cĩ shared middle 😁d", " a whole copy", "a whole copy", "", None]
     documents = texts(spark, list(enumerate(some))).withColumn("n_chars", F.lit(-1))
